@@ -1,0 +1,153 @@
+"""Dense linear algebra on one bounded batch of factor vectors.
+
+The module travels to the executors with the functions that use it, so they need no installation.
+"""
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Score matrices are built in slices of this many numbers, which fit the processor's cache.
+SLICE_SIZE = 2**17
+
+MATCHES = pa.schema(
+    {"query_id": pa.int64(), "rank": pa.int32(), "item_id": pa.int64(), "score": pa.float64()}
+)
+
+
+class DotProduct:
+    """Score by dot product: a user's predicted rating of an item."""
+
+    @staticmethod
+    def scores(queries: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """The score of every query with every item."""
+        return queries @ items.T
+
+    @staticmethod
+    def ceilings(
+        queries: np.ndarray, centres: np.ndarray, radii: np.ndarray, longest: np.ndarray
+    ) -> np.ndarray:
+        """For every query and cell, a score that no item of the cell exceeds."""
+        lengths = np.linalg.norm(queries, axis=1, keepdims=True)
+        return np.minimum(queries @ centres.T + lengths * radii, lengths * longest)
+
+
+class Nearness:
+    """Score by the negated squared Euclidean distance."""
+
+    @staticmethod
+    def scores(queries: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """The score of every query with every item."""
+        squares = (queries**2).sum(axis=1, keepdims=True) + (items**2).sum(axis=1)
+        return np.minimum(2 * queries @ items.T - squares, 0.0)
+
+    @staticmethod
+    def ceilings(
+        queries: np.ndarray, centres: np.ndarray, radii: np.ndarray, longest: np.ndarray
+    ) -> np.ndarray:
+        """A cell's items lie within its radius, and on its side of the plane to any other centre."""
+        to_centres = -Nearness.scores(queries, centres)
+        spacing = np.sqrt(-Nearness.scores(centres[to_centres.argmin(axis=1)], centres))
+        to_plane = (to_centres - to_centres.min(axis=1, keepdims=True)) / (2 * spacing + 1e-6)
+        return -(np.maximum(np.sqrt(to_centres) - radii, to_plane) ** 2)
+
+
+Metric = type[DotProduct] | type[Nearness]
+
+
+def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty Arrow column of equally long lists as a matrix of doubles."""
+    values = pc.list_flatten(vectors).to_numpy(zero_copy_only=False)
+    return values.astype(np.float64).reshape(len(vectors), -1)
+
+
+def to_lists(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as an Arrow column of float lists."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.astype(np.float32).ravel())
+
+
+def to_floors(scores: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Scores to reach, as a column: lowered by a margin for rounding, and lowest where null."""
+    floors = pc.fill_null(scores, -np.inf).to_numpy(zero_copy_only=False)[:, None]
+    return np.maximum(floors - 1e-6 * (1 + np.abs(floors)), np.finfo(float).min)
+
+
+def unit_rows(matrix: np.ndarray) -> np.ndarray:
+    """The rows scaled to length 1. Rows of zeros stay as they are."""
+    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
+    return matrix / np.where(lengths > 0, lengths, 1.0)
+
+
+def row_slices(n_rows: int, n_columns: int) -> Iterator[slice]:
+    """Cut the rows of a matrix into slices of about ``SLICE_SIZE`` numbers."""
+    height = max(SLICE_SIZE // n_columns, 1)
+    return (slice(start, start + height) for start in range(0, n_rows, height))
+
+
+def best_centre(vectors: np.ndarray, centres: np.ndarray, metric: Metric) -> np.ndarray:
+    """The index of each vector's highest-scoring centre."""
+    slices = row_slices(len(vectors), len(centres))
+    return np.concatenate([metric.scores(vectors[rows], centres).argmax(axis=1) for rows in slices])
+
+
+def refine_centres(sample: np.ndarray, n_centres: int, sweeps: int = 8) -> np.ndarray:
+    """Up to ``n_centres`` k-means centres of a sample that is in random order."""
+    centres = np.unique(sample[:n_centres], axis=0)
+    for _ in range(sweeps):
+        nearest = best_centre(sample, centres, Nearness)
+        sums = np.zeros_like(centres)
+        np.add.at(sums, nearest, sample)
+        members = np.bincount(nearest, minlength=len(centres))
+        centres = sums[members > 0] / members[members > 0, None]
+    return centres
+
+
+def best_in_tile(queries: pa.Table, others: pa.Table, k: int, metric: Metric) -> pa.Table:
+    """Each query's ``k`` best items that reach its ``floor``, if any. Ties go to the lower id.
+
+    Rows of ``others`` without a ``query_id`` are the items; the rest are pairs to leave out.
+    """
+    is_item = pc.is_null(others["query_id"])
+    items, excluded = others.filter(is_item), others.filter(pc.invert(is_item))
+    if not (len(queries) and len(items)):
+        return MATCHES.empty_table()
+    query_vectors, item_vectors = to_matrix(queries["factors"]), to_matrix(items["factors"])
+    query_ids, item_ids = queries["query_id"].to_numpy(), items["item_id"].to_numpy()
+    places = {
+        "row": pc.index_in(excluded["query_id"], queries["query_id"]),
+        "column": pc.index_in(excluded["item_id"], items["item_id"]),
+    }
+    banned = pa.table(places).drop_null().sort_by("row")
+    banned_rows, banned_columns = banned["row"].to_numpy(), banned["column"].to_numpy()
+    has_floors = "floor" in queries.column_names
+    given_floors = to_floors(queries["floor"] if has_floors else pa.nulls(len(queries), pa.float64()))
+
+    found = []
+    cut = max(len(items) - k, 0)
+    for rows in row_slices(len(queries), len(items)):
+        scores = metric.scores(query_vectors[rows], item_vectors)
+        within = slice(*np.searchsorted(banned_rows, [rows.start, rows.stop]))
+        scores[banned_rows[within] - rows.start, banned_columns[within]] = -np.inf
+        floors = np.maximum(np.partition(scores, cut, axis=1)[:, [cut]], given_floors[rows])
+        row, column = np.divmod(np.flatnonzero(scores >= floors), len(items))
+        order = np.lexsort((item_ids[column], -scores[row, column], row))
+        rank = np.arange(len(row)) - np.searchsorted(row, row) + 1
+        row, column, rank = row[order][rank <= k], column[order][rank <= k], rank[rank <= k]
+        found.append((query_ids[rows][row], rank, item_ids[column], scores[row, column]))
+    return pa.table([np.concatenate(column) for column in zip(*found)], schema=MATCHES)
+
+
+def solve_symmetric(upper_triangles: np.ndarray, right_sides: np.ndarray) -> np.ndarray:
+    """Solve one symmetric linear system per row, given row by row from its diagonal on."""
+    n_systems, size = right_sides.shape
+    row, column = np.triu_indices(size)
+    matrices = np.empty((n_systems, size, size))
+    matrices[:, row, column] = matrices[:, column, row] = upper_triangles
+    return np.linalg.solve(matrices, right_sides[:, :, None])[:, :, 0]
