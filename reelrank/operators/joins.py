@@ -1,0 +1,24 @@
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows``, whose integer keys may be hot, to a ``table`` with one row per key.
+
+    Spark broadcasts the table if it finds it small enough. Otherwise adaptive execution splits the
+    partitions of hot keys over many tasks, but only where both sides come straight from a shuffle
+    of the join's own and no later step counts on that partitioning. A table that was just
+    aggregated by the key breaks the first condition, and a window or aggregate by the key after
+    the join breaks the second. Matching on the keys' complements finds the same rows and always
+    meets both.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    hidden = {key: f"_lookup_{key}" for key in keys}
+    matches = [F.bitwise_not(key) == F.bitwise_not(other) for key, other in hidden.items()]
+    return rows.join(table.withColumnsRenamed(hidden), matches, how).drop(*hidden.values())
