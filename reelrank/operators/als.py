@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelrank.concurrency import map_concurrently
 from reelrank.defaults import SEED
-from reelrank.functions import kernels
+from reelrank.functions import dense
 from reelrank.functions.geometry import dot
 from reelrank.functions.integers import every_piece, piece_count, piece_of
 from reelrank.operators.bias import BiasModel
@@ -21,9 +21,14 @@ from reelrank.sources.schemas import PAIR
 from reelrank.storage.outputs import Change, OutputFolder, Replace
 from reelrank.storage.scratch import materialize
 
-# ALS gives all ratings of a block of users or items to one task.
+# ALS gives all ratings of a block of users or items to one task. The number of blocks follows from
+# the data alone, so that a seed gives the same model on any cluster.
 ROWS_PER_BLOCK = 2_000_000
-MIN_BLOCKS, MAX_BLOCKS = 8, 4096
+MAX_BLOCKS = 4096
+ROWS_PER_SMALL_BLOCK = 20_000
+MAX_SMALL_BLOCKS = 8
+
+CHECKPOINT_INTERVAL = 5
 
 # The 32-bit codes are handed out in independent series. ALS picks a block by a code's remainder,
 # so the length of a series is a prime: that spreads the series' first codes over all blocks.
@@ -103,8 +108,8 @@ class FactorModel:
 
         @F.arrow_udf("array<float>")
         def solve(triangles: pa.Array, right_sides: pa.Array) -> pa.Array:
-            systems = kernels.to_matrix(triangles), kernels.to_matrix(right_sides)
-            return kernels.to_lists(kernels.solve_symmetric(*systems))
+            systems = dense.to_matrix(triangles), dense.to_matrix(right_sides)
+            return dense.to_lists(dense.solve_symmetric(*systems))
 
         equations = (
             lookup(ratings, self.items.select("item_id", "factors"), "item_id")
@@ -151,7 +156,7 @@ class DebiasedModel:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Ratings with the 32-bit codes that Spark's ALS needs, prepared once for any number of fits.
+    """Ratings with the 32-bit codes that Spark's ALS needs.
 
     A user or item with more ratings than fit a block gets several codes, among which its ratings
     are dealt, so that no task holds them all. Such stand-ins learn nearly the same factors. They
@@ -176,7 +181,10 @@ class TrainingSet:
         ``counted`` may name a table with the same pairs that is cheaper to read.
         """
         entities = materialize(_code_book(ratings if counted is None else counted, rows_per_code))
-        rows = ratings.select(*PAIR, *targets, F.monotonically_increasing_id().alias("turn"))
+        n_entries, most_codes = entities.agg(F.sum("n_ratings"), F.max("n_codes")).first()
+        has_stand_ins = (most_codes or 1) > 1
+        turn = F.monotonically_increasing_id() if has_stand_ins else F.lit(0)
+        rows = ratings.select(*PAIR, *targets, turn.alias("turn"))
         for kind in ("item", "user"):
             codes = _side(entities, kind).select(f"{kind}_id", "first_code", "n_codes")
             code = F.col("first_code") + F.pmod("turn", "n_codes")
@@ -185,9 +193,12 @@ class TrainingSet:
                 .withColumn(f"{kind}_code", code.cast("int"))
                 .drop("first_code", "n_codes")
             )
-        n_entries, most_codes = entities.agg(F.sum("n_ratings"), F.max("n_codes")).first()
-        stored = materialize(rows.drop("turn"))
-        return cls(stored, entities, (n_entries or 0) // 2, (most_codes or 1) > 1)
+        training = cls(rows.drop("turn"), entities, (n_entries or 0) // 2, has_stand_ins)
+        return training.materialized() if has_stand_ins else training
+
+    def materialized(self) -> "TrainingSet":
+        """The same set with its rows computed once, for several fits."""
+        return replace(self, rows=materialize(self.rows))
 
     def fit(self, settings: AlsSettings, target: str = "rating") -> FactorModel:
         """Fit ALS to one target column and store the factors under the original ids."""
@@ -195,7 +206,12 @@ class TrainingSet:
             nothing = F.array().cast("array<float>").alias("factors")
             sides = (_side(self.entities, kind).select(f"{kind}_id", "n_ratings", nothing) for kind in ("user", "item"))
             return FactorModel(settings, *sides)
-        blocks = settings.blocks or min(max(ceil(self.n_rows / ROWS_PER_BLOCK), MIN_BLOCKS), MAX_BLOCKS)
+        blocks = settings.blocks or max(
+            min(ceil(self.n_rows / ROWS_PER_BLOCK), MAX_BLOCKS),
+            min(ceil(self.n_rows / ROWS_PER_SMALL_BLOCK), MAX_SMALL_BLOCKS),
+        )
+        # After a lost executor, a small and short fit is redone faster than it is checkpointed.
+        is_brief = self.n_rows <= ROWS_PER_BLOCK and settings.iterations <= 2 * CHECKPOINT_INTERVAL
         fitted = ALS(
             rank=settings.rank,
             maxIter=settings.iterations,
@@ -203,6 +219,7 @@ class TrainingSet:
             seed=settings.seed,
             numUserBlocks=blocks,
             numItemBlocks=blocks,
+            checkpointInterval=-1 if is_brief else CHECKPOINT_INTERVAL,
             userCol="user_code",
             itemCol="item_code",
             ratingCol=target,

@@ -21,4 +21,9 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     hidden = {key: f"_lookup_{key}" for key in keys}
     matches = [F.bitwise_not(key) == F.bitwise_not(other) for key, other in hidden.items()]
-    return rows.join(table.withColumnsRenamed(hidden), matches, how).drop(*hidden.values())
+    joined = rows.join(table.withColumnsRenamed(hidden), matches, "left" if how == "inner" else how)
+    if how == "inner":
+        # In a true inner join, Spark could broadcast ``rows`` on a mere estimate of their size.
+        key = F.col(keys[0])
+        joined = joined.where(key.isNotNull() & key.eqNullSafe(F.col(hidden[keys[0]])))
+    return joined.drop(*hidden.values())

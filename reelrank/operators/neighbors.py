@@ -1,126 +1,70 @@
 """Exact nearest items, by Euclidean distance or cosine of their rating vectors.
 
-All functions expect one positive rating per user and item. Because no dot product is negative, two
-items are never farther apart than ``square_sum + other_square_sum`` (squared), which is exactly
-their distance if they share no rater. So the k + 1 shortest vectors among the candidates bound how
-far any item's k nearest can be. That bound spares the Euclidean searches every pair without a
-common rater, and discards most other pairs before they are ranked.
+All functions expect one positive rating per user and item. A missing rating counts as 0.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.geometry import ranking_key
-from reelrank.operators.joins import lookup
 from reelrank.operators.ordering import top_per_group
-from reelrank.operators.pairs import (
-    ITEM_PAIR,
-    both_ways,
-    co_rated,
-    item_pairs,
-    pair_totals,
-    similarity,
-    square_sums,
-    squared_distance,
-)
+from reelrank.operators.pairs import similarity, square_sums, squared_distance
+from reelrank.operators.partners import PartnerSearch
 from reelrank.sources.schemas import PAIR
 
-_NEAREST_FIRST = ["squared_distance", "other_id"]
-
 
 def euclidean_neighbors(ratings: DataFrame, k: int, targets: DataFrame | None = None) -> DataFrame:
-    """The ``k`` nearest of all other items, for every rated item or only for the ``targets``."""
+    """The ``k`` nearest of all other items, for every rated item or only for the ``targets``.
+
+    The squared distance of two items without a common rater is the total of their square sums, and
+    a common rater only lowers it. So an item's nearest are all among its k nearest partners and
+    the k + 1 shortest vectors of the whole matrix, and no other pair need be looked at.
+    """
     items = square_sums(ratings)
-    shortest = items.orderBy("square_sum", "item_id").limit(k + 1).collect()
-    sharing = both_ways(item_pairs(ratings, targets))
-    if shortest:
-        sharing = sharing.where(_within(F.lit(shortest[-1].square_sum)))
-    fallbacks = F.arrays_zip(
-        F.lit([row.item_id for row in shortest]).cast("array<long>"),
-        F.lit([row.square_sum for row in shortest]).cast("array<double>"),
-    )
-    strangers = items.select(
-        "*",
-        F.inline(fallbacks).alias("other_id", "other_square_sum"),
-        F.lit(0.0).alias("dot_product"),
-    ).where(F.col("item_id") != F.col("other_id"))
-    candidates = strangers.unionByName(sharing.drop("n_common"))
+    shortest = items.orderBy("square_sum", "item_id").limit(k + 1).toDF("other_id", "other_square_sum")
+    fallbacks = shortest.agg(F.collect_list(F.struct("*"))).scalar()
     if targets is not None:
-        candidates = lookup(candidates, targets.select("item_id").distinct(), "item_id", "left_semi")
-    distances = candidates.groupBy(ITEM_PAIR).agg(F.min(squared_distance()).alias("squared_distance"))
-    nearest = top_per_group(distances, ["item_id"], _NEAREST_FIRST, k)
-    return nearest.select("item_id", "rank", F.col("other_id").alias("neighbor_id"), _distance())
+        items = items.join(targets.select("item_id").distinct(), "item_id")
+    strangers = (
+        items.withColumns({"fallbacks": fallbacks, "dot_product": F.lit(0.0)})
+        .select("item_id", "square_sum", F.inline("fallbacks"), "dot_product")
+        .where(F.col("item_id") != F.col("other_id"))
+    )
+    partners = PartnerSearch(k, "euclidean").per_item(ratings, targets)
+    distances = (
+        strangers.union(partners.select(strangers.columns))
+        .groupBy("item_id", F.col("other_id").alias("neighbor_id"))
+        .agg(F.sqrt(F.min(squared_distance())).alias("distance"))
+    )
+    nearest = top_per_group(distances, ["item_id"], ["distance", "neighbor_id"], k)
+    return nearest.select("item_id", "rank", "neighbor_id", "distance")
 
 
 def cosine_neighbors(ratings: DataFrame, k: int) -> DataFrame:
     """For every item, the ``k`` most similar of the items that share a rater with it."""
-    scored = item_pairs(ratings).select(*ITEM_PAIR, similarity().alias("similarity"), "n_common")
-    return most_similar(scored, k)
-
-
-def most_similar(scored_pairs: DataFrame, k: int) -> DataFrame:
-    """Each item's ``k`` partners of highest ``similarity``, with the other columns of the pair."""
-    order = [ranking_key(F.col("similarity")).desc(), "other_id"]
-    best = top_per_group(both_ways(scored_pairs), ["item_id"], order, k)
-    carried = [name for name in scored_pairs.columns if name not in ITEM_PAIR]
-    return best.select("item_id", "rank", F.col("other_id").alias("neighbor_id"), *carried)
+    partners = PartnerSearch(k, "cosine").per_item(ratings)
+    return partners.select(
+        "item_id",
+        "rank",
+        F.col("other_id").alias("neighbor_id"),
+        similarity().alias("similarity"),
+        "n_common",
+    )
 
 
-def neighbors_in_history(ratings: DataFrame, k: int, details: DataFrame | None = None) -> DataFrame:
-    """For every rating, the ``k`` nearest other items that the same user rated.
+def neighbors_in_history(
+    ratings: DataFrame, k: int, details: DataFrame | None = None, asked: DataFrame | None = None
+) -> DataFrame:
+    """For every rating, or each distinct ``asked`` pair, the user's ``k`` nearest other items.
 
     Gives the pair, ``rank``, ``neighbor_id``, ``neighbor_rating`` and ``distance``. If ``details``
     holds the same ratings with more columns, those come along with the prefix ``neighbor_``.
     """
     details = ratings.select(*PAIR, "rating") if details is None else details
-    lengths = square_sums(ratings)
-    shortest = top_per_group(lookup(ratings, lengths, "item_id"), ["user_id"], ["square_sum"], k + 1)
-    bounds = shortest.where(F.col("rank") > k).select("user_id", F.col("square_sum").alias("bound"))
-    co_ratings = co_rated(lookup(lookup(details, lengths, "item_id"), bounds, "user_id", "left"))
-
-    # Most pairs have one common rater, whose own row already knows their dot product.
-    shared = pair_totals(co_ratings).where(F.col("n_common") > 1).select(*ITEM_PAIR, "dot_product")
-    measured = lookup(co_ratings.drop("other_bound"), shared, ITEM_PAIR, "left").withColumn(
-        "dot_product", F.coalesce("dot_product", F.col("rating") * F.col("other_rating"))
-    )
-    candidates = (
-        both_ways(measured)
-        .where(F.col("bound").isNull() | _within(F.col("bound")))
-        .withColumn("squared_distance", squared_distance())
+    brought = ["id", *(name for name in details.columns if name not in PAIR)]
+    partners = PartnerSearch(k, "euclidean").per_pair(ratings, details, asked)
+    return partners.select(
+        *PAIR,
+        "rank",
+        *(F.col(f"other_{name}").alias(f"neighbor_{name}") for name in brought),
+        F.sqrt(squared_distance()).alias("distance"),
     )
-    nearest = top_per_group(candidates, PAIR, _NEAREST_FIRST, k)
-    return nearest.select(*PAIR, "rank", *_as_neighbor(details), _distance())
-
-
-def neighbors_of_pairs(
-    pairs: DataFrame, ratings: DataFrame, k: int, details: DataFrame | None = None
-) -> DataFrame:
-    """Like ``neighbors_in_history``, for distinct ``pairs`` that need not be rated themselves."""
-    details = ratings.select(*PAIR, "rating") if details is None else details
-    lengths = square_sums(ratings)
-    history = lookup(details, lengths, "item_id")
-    theirs = {name: f"other_{name}" for name in history.columns if name not in PAIR}
-    history = history.withColumnsRenamed({**theirs, "item_id": "other_id"})
-    met = lookup(pairs, lengths, "item_id").join(history, "user_id")
-    dots = both_ways(item_pairs(ratings, pairs).select(*ITEM_PAIR, "dot_product"))
-    candidates = (
-        lookup(met.where(F.col("item_id") != F.col("other_id")), dots, ITEM_PAIR, "left")
-        .fillna(0.0, ["dot_product"])
-        .withColumn("squared_distance", squared_distance())
-    )
-    nearest = top_per_group(candidates, PAIR, _NEAREST_FIRST, k)
-    return nearest.select(*PAIR, "rank", *_as_neighbor(details), _distance())
-
-
-def _within(bound: Column) -> Column:
-    """Whether a pair is at least as near as a stranger whose square sum is ``bound``."""
-    return F.col("other_square_sum") - 2 * F.col("dot_product") <= bound + 1e-6
-
-
-def _distance() -> Column:
-    return F.sqrt("squared_distance").alias("distance")
-
-
-def _as_neighbor(details: DataFrame) -> list[Column]:
-    names = ["id", *(name for name in details.columns if name not in PAIR)]
-    return [F.col(f"other_{name}").alias(f"neighbor_{name}") for name in names]

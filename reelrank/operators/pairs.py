@@ -1,5 +1,7 @@
 """Pairs of items that share a rater: the sparse product of the rating matrix with itself.
 
+This is for jobs whose result is those pairs. To find only the closest, see ``partners``.
+
 All functions expect one row per user and item. A pair's second item is ``other_id``, and each
 column that belongs to it carries the prefix ``other_``.
 """
@@ -40,7 +42,8 @@ def co_rated(
 
     With a ``focus`` condition, only pairs of which at least one entry meets it are formed. A long
     history is cut into pieces, and every two pieces meet under a join key of their own, so a very
-    active user's work spreads over the cluster instead of falling to one task.
+    active user's work spreads over the cluster instead of falling to one task. ``entries`` is read
+    several times, so it should be a stored table.
     """
     carried = [name for name in entries.columns if name not in PAIR]
     marked = entries.withColumn("_focus", F.lit(True) if focus is None else focus)
@@ -52,7 +55,7 @@ def co_rated(
         )
         .where(F.col("_columns") > 1)
     )
-    tiled = materialize(lookup(marked, long_histories, "user_id", "left"))
+    tiled = lookup(marked, long_histories, "user_id", "left")
     n_rows, n_columns = F.greatest("_rows", F.lit(1)), F.greatest("_columns", F.lit(1))
     first = tiled.where("_focus").select(
         *PAIR,
@@ -94,14 +97,9 @@ def pair_totals(co_ratings: DataFrame) -> DataFrame:
     )
 
 
-def item_pairs(ratings: DataFrame, touching: DataFrame | None = None) -> DataFrame:
-    """The ``pair_totals`` of all items that share a rater, or of pairs ``touching`` given items."""
-    entries = with_square_sums(ratings.select(*PAIR, "rating"))
-    if touching is None:
-        return pair_totals(co_rated(entries))
-    wanted = touching.select("item_id", F.lit(True).alias("wanted")).distinct()
-    marked = lookup(entries, wanted, "item_id", "left")
-    return pair_totals(co_rated(marked, focus=F.col("wanted").isNotNull()))
+def item_pairs(ratings: DataFrame) -> DataFrame:
+    """The ``pair_totals`` of every two items that share a rater."""
+    return pair_totals(co_rated(materialize(with_square_sums(ratings.select(*PAIR, "rating")))))
 
 
 def dot_products(pairs: DataFrame, ratings: DataFrame) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.operators.joins import lookup
-from reelrank.operators.neighbors import most_similar
 from reelrank.operators.ordering import top_per_group
-from reelrank.operators.pairs import ITEM_PAIR, co_rated, dot_products, with_square_sums
+from reelrank.operators.pairs import ITEM_PAIR, both_ways, co_rated, dot_products, with_square_sums
+from reelrank.operators.partners import PartnerSearch
 from reelrank.sources.schemas import PAIR
 from reelrank.storage.scratch import materialize
 
@@ -27,27 +27,21 @@ def estimated_cosine_neighbors(
 ) -> DataFrame:
     """Nearly all of each item's ``k`` most similar items, at a cost linear in the ratings.
 
-    A user adds most to the pairs that include one of their weightiest items. Those contributions
-    propose each item's neighbours; the contributions left out are then added for just the
-    proposed pairs, so every similarity that is returned is exact.
+    A user adds most to the pairs among their weightiest items. Those contributions propose each
+    item's neighbours. The proposed pairs are then measured on all ratings, so every similarity
+    that is returned is exact.
     """
     units = materialize(_unit_vectors(ratings))
     weightiest = top_per_group(units, ["user_id"], [F.desc("rating"), "item_id"], proposers)
-    entries = materialize(units.join(weightiest.select(*PAIR, "rank"), PAIR, "left"))
-    is_proposer = F.col("rank").isNotNull()
-    partial = co_rated(entries, is_proposer).groupBy(ITEM_PAIR).agg(_dot().alias("similarity"))
-    proposed = materialize(
-        most_similar(partial, PROPOSALS_PER_PLACE * k)
-        .groupBy(
-            F.least("item_id", "neighbor_id").alias("item_id"),
-            F.greatest("item_id", "neighbor_id").alias("other_id"),
-        )
-        .agg(F.max("similarity").alias("partial"))
+    search = PartnerSearch(PROPOSALS_PER_PLACE * k, "cosine")
+    proposals = search.per_item(materialize(weightiest), unit_length=True)
+    proposed = proposals.select(F.least(*ITEM_PAIR), F.greatest(*ITEM_PAIR)).distinct()
+    measured = both_ways(dot_products(proposed.toDF(*ITEM_PAIR), units)).select(
+        "item_id",
+        F.col("other_id").alias("neighbor_id"),
+        F.least("dot_product", F.lit(1.0)).alias("similarity"),
     )
-    rest = dot_products(proposed, entries.where(~is_proposer))
-    whole = F.least(F.col("partial") + F.coalesce("dot_product", F.lit(0.0)), F.lit(1.0))
-    checked = proposed.join(rest, ITEM_PAIR, "left").select(*ITEM_PAIR, whole.alias("similarity"))
-    return most_similar(checked, k)
+    return top_per_group(measured, ["item_id"], [F.desc("similarity"), "neighbor_id"], k)
 
 
 def pairs_above(ratings: DataFrame, threshold: float) -> DataFrame:
@@ -77,7 +71,7 @@ def pairs_above(ratings: DataFrame, threshold: float) -> DataFrame:
     ceiling = _dot() + F.max(F.greatest("deferred", "other_deferred"))
     least_accepted = threshold - 1e-9
     in_doubt = (
-        co_rated(prefixes)
+        co_rated(materialize(prefixes))
         .groupBy(ITEM_PAIR)
         .agg(ceiling.alias("ceiling"))
         .where(F.col("ceiling") >= least_accepted)

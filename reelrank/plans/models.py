@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.defaults import MIN_SUPPORT, NEIGHBOR_COUNT
-from reelrank.functions.kernels import Nearness
+from reelrank.functions.dense import Nearness
 from reelrank.operators.als import AlsSettings, DebiasedModel, FactorModel
 from reelrank.operators.bias import stack_sides
 from reelrank.operators.cleaning import usable
