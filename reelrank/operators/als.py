@@ -28,6 +28,7 @@ MAX_BLOCKS = 4096
 ROWS_PER_SMALL_BLOCK = 20_000
 MAX_SMALL_BLOCKS = 8
 
+# Ten iterations of lineage can overflow a task's stack, and are costly to redo after a failure.
 CHECKPOINT_INTERVAL = 5
 
 # The 32-bit codes are handed out in independent series. ALS picks a block by a code's remainder,
@@ -210,8 +211,6 @@ class TrainingSet:
             min(ceil(self.n_rows / ROWS_PER_BLOCK), MAX_BLOCKS),
             min(ceil(self.n_rows / ROWS_PER_SMALL_BLOCK), MAX_SMALL_BLOCKS),
         )
-        # After a lost executor, a small and short fit is redone faster than it is checkpointed.
-        is_brief = self.n_rows <= ROWS_PER_BLOCK and settings.iterations <= 2 * CHECKPOINT_INTERVAL
         fitted = ALS(
             rank=settings.rank,
             maxIter=settings.iterations,
@@ -219,7 +218,7 @@ class TrainingSet:
             seed=settings.seed,
             numUserBlocks=blocks,
             numItemBlocks=blocks,
-            checkpointInterval=-1 if is_brief else CHECKPOINT_INTERVAL,
+            checkpointInterval=CHECKPOINT_INTERVAL,
             userCol="user_code",
             itemCol="item_code",
             ratingCol=target,

@@ -15,7 +15,7 @@ from reelrank.sources.schemas import PAIR
 from reelrank.storage.scratch import materialize
 
 # How many of a user's weightiest items propose neighbours, and the proposals checked per place.
-PROPOSERS_PER_USER = 16
+PROPOSERS_PER_USER = 32
 PROPOSALS_PER_PLACE = 2
 
 # The share of the similarity threshold that may be left unmeasured while proposing pairs.

@@ -3,18 +3,22 @@
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelrank.sources.schemas import SCHEMAS
+from reelrank.storage import files
 
 
 def as_arrow(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
@@ -36,6 +40,21 @@ def deliver(data_dir: Path, table: str, rows: Iterable[Sequence]) -> None:
     pq.write_table(as_arrow(rows, SCHEMAS[table]), folder / f"{uuid4().hex}.parquet")
 
 
+def write_lines(folder: Path, name: str, lines: Iterable[str]) -> str:
+    """Add a text file to a folder and return the folder."""
+    folder.mkdir(parents=True, exist_ok=True)
+    (folder / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(folder)
+
+
+def export_lines(data_dir: str, table: str, parent: Path) -> str:
+    """Write a table of archived lines back to its files and return their folder."""
+    statement = f"SELECT file_name, list(raw_line ORDER BY line_id) FROM {table} GROUP BY ALL"
+    for name, lines in rows_of(run_sql(data_dir, statement)):
+        write_lines(parent / table, name, lines)
+    return str(parent / table)
+
+
 def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
@@ -86,6 +105,22 @@ def session_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterat
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def crash_at_commit(nth: int = 1, after_writing: bool = False) -> Iterator[None]:
+    """Expect the block to be stopped at its ``nth`` commit, just before or after the manifest."""
+    create_text, commits = files.create_text, count(1)
+
+    def failing(*arguments: Any) -> None:
+        is_due = next(commits) >= nth
+        if after_writing or not is_due:
+            create_text(*arguments)
+        if is_due:
+            raise OSError("simulated stop")
+
+    with patch.object(files, "create_text", failing), pytest.raises(Exception, match="simulated stop"):
+        yield
+
+
 def _columns(table: pa.Table) -> list[tuple]:
     return [(field.name, getattr(field.type, "value_type", field.type)) for field in table.schema]
 
