@@ -1,8 +1,9 @@
-"""Submit independent Spark actions side by side, so that one fills the slots another leaves idle."""
+"""Keep the cluster's task slots busy."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from math import ceil
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,13 +13,19 @@ Argument = TypeVar("Argument")
 Result = TypeVar("Result")
 
 
+def task_count(spark: SparkSession, work: int, min_share: int, max_share: int) -> int:
+    """Enough tasks to keep each under ``max_share`` of ``work`` and, if worthwhile, fill all slots."""
+    n_slots = spark.sparkContext.defaultParallelism
+    return max(ceil(work / max_share), min(ceil(work / min_share), n_slots), 1)
+
+
 def map_concurrently(
     spark: SparkSession,
     action: Callable[[Argument], Result],
     arguments: Iterable[Argument],
     at_once: int = 4,
 ) -> list[Result]:
-    """Call ``action`` for each argument and return the results in order.
+    """Run an independent Spark ``action`` per argument side by side; results keep their order.
 
     The calls inherit the caller's job group. After a failure, those not yet started are cancelled.
     """

@@ -1,10 +1,9 @@
-"""Multiply one bounded block of rating vectors with the rest of the matrix, keeping the best.
+"""Multiply one bounded block of rating vectors with the rest of the matrix.
 
 The module travels to the executors with the functions that use it, so they need no installation.
 """
 
 import sys
-from collections.abc import Iterator
 from typing import Literal
 
 import numpy as np
@@ -22,14 +21,18 @@ Measure = Literal["euclidean", "cosine"]
 SLICE_SIZE = 2**16
 
 
-def best_in_block(histories: pa.Table, k: int, measure: Measure, per_entry: bool) -> pa.Table:
+def block_partners(
+    histories: pa.Table, k: int | None, measure: Measure, per_entry: bool
+) -> pa.Table:
     """The ``k`` closest partners of a block's items, from the histories of all their raters.
 
     A history has a ``user_id``, the ``block`` it was sent to, and equally long lists that describe
-    its entries: ``home`` (the block of the entry's item), ``item_id``, ``rating``, ``square_sum`` and
-    any others. With ``per_entry``, every entry that ``asks`` gets its own list, chosen within its
-    history. The result has the target's ids and square sum, all of the partner's columns with the
-    prefix ``other_``, and ``n_common``, ``dot_product`` and ``rank``.
+    its entries: ``home`` (the block of the entry's item), ``asks``, ``item_id``, ``rating``,
+    ``square_sum`` and any others. With ``per_entry``, every entry that asks gets its own list,
+    chosen within its history. Without ``k``, an item gets all its partners of higher id.
+
+    The result has the target's ids and square sum, all of the partner's columns with the prefix
+    ``other_``, and ``n_common``, ``dot_product`` and ``rank``.
     """
     lists = histories.drop_columns(["user_id", "block"])
     entries = pa.table({name: pc.list_flatten(lists[name]) for name in lists.column_names})
@@ -43,14 +46,16 @@ def best_in_block(histories: pa.Table, k: int, measure: Measure, per_entry: bool
     found = []
     for targets in _slices_of_whole_items(at_home, item, sizes[history]):
         own, other = _meetings(targets, starts[history[targets]], sizes[history[targets]])
-        is_pair = (item[own] != item[other]) & (rating[other] > 0)
+        is_pair = (item[own] != item[other]) & (rating[other] > 0) if k else item[own] < item[other]
         own, other = own[is_pair], other[is_pair]
         pair = pc.dictionary_encode(item[own] << 32 | item[other]).indices.to_numpy()
         dots, counts = np.bincount(pair, rating[own] * rating[other]), np.bincount(pair)
         contenders = np.flatnonzero(asks[own]) if per_entry else _one_of_each(pair, len(dots))
         own, other, pair = own[contenders], other[contenders], pair[contenders]
-        cost = _cost(measure, square_sum[own], square_sum[other], dots[pair])
-        best, rank = _cheapest(own if per_entry else item[own], cost, item[other], k)
+        best, rank = slice(None), np.zeros(len(pair))
+        if k:
+            cost = _cost(measure, square_sum[own], square_sum[other], dots[pair])
+            best, rank = _cheapest(own if per_entry else item[own], cost, item[other], k)
         found.append((own[best], other[best], counts[pair[best]], dots[pair[best]], rank))
 
     own, other, counts, dots, rank = (np.concatenate(column) for column in zip(*found))
@@ -76,11 +81,11 @@ def _ordinals(ids: pa.Array) -> np.ndarray:
 
 def _slices_of_whole_items(
     targets: np.ndarray, item: np.ndarray, work: np.ndarray
-) -> Iterator[np.ndarray]:
+) -> list[np.ndarray]:
     targets = targets[np.argsort(item[targets])]
     item_starts = np.flatnonzero(np.diff(item[targets], prepend=-1))
     slice_no = np.cumsum(work[targets])[item_starts] // SLICE_SIZE
-    return iter(np.split(targets, item_starts[1:][np.diff(slice_no) > 0]))
+    return np.split(targets, item_starts[1:][np.diff(slice_no) > 0])
 
 
 def _meetings(

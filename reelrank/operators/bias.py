@@ -9,10 +9,11 @@ from reelrank.concurrency import map_concurrently
 from reelrank.operators.joins import lookup
 from reelrank.operators.ordering import with_mean_before
 from reelrank.operators.statistics import global_mean, rating_stats
-from reelrank.sources.schemas import PAIR
 from reelrank.storage.outputs import Change, OutputFolder, Replace
 from reelrank.storage.scratch import materialize
 
+SWEEPS_PER_QUERY = 3
+
 
 def baseline() -> Column:
     """The rating that the three mean columns predict; null if one is missing. Not clamped."""
@@ -124,30 +125,26 @@ def with_baseline_of_earlier_years(ratings: DataFrame) -> DataFrame:
 def alternating_biases(ratings: DataFrame, sweeps: int) -> DataFrame:
     """Fit item and user biases in turn, each to what the other side leaves unexplained.
 
-    Gives ``kind``, ``entity_id``, ``n_ratings`` and ``bias``. The sweeps form one query, so the
-    ratings are shuffled at most once by user and once by item, and later sweeps reuse that.
+    Gives ``kind``, ``entity_id``, ``n_ratings`` and ``bias``. A few sweeps at a time form one
+    query, in which Spark shuffles the ratings once per side and reuses that.
     """
     if sweeps < 1:
         raise ValueError("At least one sweep is needed")
-    overall = F.lit(global_mean(ratings)).cast("double")
-    centred = materialize(ratings.select(*PAIR, (F.col("rating") - overall).alias("excess")))
+    excess = F.col("rating") - F.lit(global_mean(ratings))
 
-    def refit(key: str, unexplained: DataFrame) -> DataFrame:
-        return unexplained.groupBy(key).agg(
-            F.count("*").alias("n_ratings"), F.avg("excess").alias("bias")
+    def refit(key: str, others: DataFrame, other_key: str) -> DataFrame:
+        rows = lookup(ratings, others, other_key, "left")
+        return rows.groupBy(key).agg(
+            F.count("*").alias("n_ratings"), F.avg(excess - F.col("bias")).alias("bias")
         )
 
-    def without(biases: DataFrame, key: str) -> DataFrame:
-        rows = lookup(centred, biases.select(key, "bias"), key)
-        return rows.withColumn("excess", F.col("excess") - F.col("bias"))
-
-    items = refit("item_id", centred)
-    for _ in range(sweeps - 1):
-        users = refit("user_id", without(items, "item_id"))
-        items = refit("item_id", without(users, "user_id"))
-    items = materialize(items)
-    users = refit("user_id", without(items, "item_id"))
-    return stack_sides(users, items)
+    items = rating_stats(ratings.withColumn("rating", excess), "item_id")
+    items = items.withColumnRenamed("mean_rating", "bias")
+    for sweeps_left in reversed(range(sweeps - 1)):
+        items = refit("item_id", refit("user_id", items, "item_id"), "user_id")
+        if sweeps_left % SWEEPS_PER_QUERY == 0:
+            items = materialize(items)
+    return stack_sides(refit("user_id", items, "item_id"), items)
 
 
 def stack_sides(users: DataFrame, items: DataFrame, user_kind: str = "user") -> DataFrame:

@@ -27,3 +27,14 @@ def lookup(
         key = F.col(keys[0])
         joined = joined.where(key.isNotNull() & key.eqNullSafe(F.col(hidden[keys[0]])))
     return joined.drop(*hidden.values())
+
+
+def join_tiles(left: DataFrame, right: DataFrame, tile: Sequence[str]) -> DataFrame:
+    """Join the rows of both sides that lie in the same bounded ``tile``.
+
+    Such a join puts out far more than it reads. Left to judge by the input, Spark would broadcast
+    one side or merge partitions and so leave the work to a few tasks; a fixed shuffle prevents it.
+    """
+    n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, right = (side.repartition(n_tasks, *tile) for side in (left, right))
+    return left.join(right.hint("merge"), list(tile))

@@ -52,16 +52,15 @@ def cosine_neighbors(ratings: DataFrame, k: int) -> DataFrame:
 
 
 def neighbors_in_history(
-    ratings: DataFrame, k: int, details: DataFrame | None = None, asked: DataFrame | None = None
+    ratings: DataFrame, k: int, asked: DataFrame | None = None, details: DataFrame | None = None
 ) -> DataFrame:
     """For every rating, or each distinct ``asked`` pair, the user's ``k`` nearest other items.
 
-    Gives the pair, ``rank``, ``neighbor_id``, ``neighbor_rating`` and ``distance``. If ``details``
-    holds the same ratings with more columns, those come along with the prefix ``neighbor_``.
+    Gives the pair, ``rank``, ``neighbor_id``, ``neighbor_rating`` and ``distance``. The neighbour's
+    columns of the item table ``details`` come along with the prefix ``neighbor_``.
     """
-    details = ratings.select(*PAIR, "rating") if details is None else details
-    brought = ["id", *(name for name in details.columns if name not in PAIR)]
-    partners = PartnerSearch(k, "euclidean").per_pair(ratings, details, asked)
+    brought = ["id", "rating", *([] if details is None else details.drop("item_id").columns)]
+    partners = PartnerSearch(k, "euclidean").per_pair(ratings, asked, details)
     return partners.select(
         *PAIR,
         "rank",

@@ -1,6 +1,4 @@
-"""Pairs of items that share a rater: the sparse product of the rating matrix with itself.
-
-This is for jobs whose result is those pairs. To find only the closest, see ``partners``.
+"""Joins over pairs of items that share a rater, and the measures of such a pair.
 
 All functions expect one row per user and item. A pair's second item is ``other_id``, and each
 column that belongs to it carries the prefix ``other_``.
@@ -11,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions import geometry
 from reelrank.functions.integers import every_piece, piece_count, piece_of
-from reelrank.operators.joins import lookup
+from reelrank.operators.joins import join_tiles, lookup
 from reelrank.sources.schemas import PAIR
 from reelrank.storage.scratch import materialize
 
@@ -71,8 +69,7 @@ def co_rated(
         every_piece(n_rows).alias("_row"),
         piece_of("item_id", n_columns).alias("_column"),
     )
-    # A broadcast join would leave all pairs of a user in the task that read the user's rows.
-    met = first.join(second.hint("merge"), ["user_id", "_row", "_column"])
+    met = join_tiles(first, second, ["user_id", "_row", "_column"])
     in_order = F.col("item_id") < F.col("other_id")
     if focus is None:
         pairs = met.where(in_order)
@@ -97,11 +94,6 @@ def pair_totals(co_ratings: DataFrame) -> DataFrame:
     )
 
 
-def item_pairs(ratings: DataFrame) -> DataFrame:
-    """The ``pair_totals`` of every two items that share a rater."""
-    return pair_totals(co_rated(materialize(with_square_sums(ratings.select(*PAIR, "rating")))))
-
-
 def dot_products(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
     """The ``dot_product`` of just the given distinct pairs; no row if they share no rater.
 

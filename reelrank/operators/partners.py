@@ -1,8 +1,8 @@
-"""Find each item's closest partners among the items that share a rater with it.
+"""Multiply the rating matrix with itself, to find the items that share a rater with each item.
 
-Searching does not need a row for every pair. Items are dealt into blocks of equal work. Each block
-receives the histories of its items' raters as arrays, computes the items' dot products in one task
-and emits only the best partners.
+No row is formed for a user and two of their items. Instead, items are dealt into blocks of about
+equal work. Each block receives the histories of its items' raters as arrays, computes the items'
+dot products in one task and emits only what was asked for.
 
 An item's work is the total length of its raters' histories, which also bounds the data sent for it.
 An item with more work than fits a task, because it is very popular or has an extremely active
@@ -10,11 +10,11 @@ rater, is searched with tiled joins and partial sums instead. Both ways give the
 """
 
 from dataclasses import dataclass
-from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.concurrency import task_count
 from reelrank.functions import sparse
 from reelrank.functions.geometry import ranking_key
 from reelrank.functions.integers import piece_of
@@ -24,24 +24,34 @@ from reelrank.operators.ordering import top_per_group
 from reelrank.sources.schemas import PAIR
 from reelrank.storage.scratch import materialize
 
-MIN_WORK_PER_TASK = 100_000
-MAX_WORK_PER_TASK = 4_000_000
+MIN_WORK_PER_BLOCK = 100_000
+MAX_WORK_PER_BLOCK = 4_000_000
 MAX_TASKS = 2**16
 
 _NOWHERE = -1
 
 
+def item_pairs(ratings: DataFrame) -> DataFrame:
+    """``n_common``, ``dot_product`` and square sums of every two items that share a rater."""
+    return PartnerSearch(k=None).per_item(ratings).drop("rank")
+
+
 @dataclass(frozen=True)
 class PartnerSearch:
     """A search for the ``k`` closest partners by a ``measure``; ties go to the lower item id.
 
-    Ratings must be positive, with one row per user and item. Results have ``item_id``, ``other_id``,
-    ``rank``, ``n_common``, ``dot_product`` and both items' square sums.
+    If ``k`` is None, each item gets all its partners of higher id, unranked. Ratings must be
+    positive, with one row per user and item. Results have ``item_id``, ``other_id``, ``rank``,
+    ``n_common``, ``dot_product`` and both items' square sums.
     """
 
-    k: int
-    measure: sparse.Measure
-    max_work: int = MAX_WORK_PER_TASK
+    k: int | None
+    measure: sparse.Measure = "euclidean"
+    max_work: int = MAX_WORK_PER_BLOCK
+
+    def __post_init__(self) -> None:
+        if self.k is not None and self.k < 1:
+            raise ValueError("At least one neighbour must be asked for")
 
     def per_item(
         self, ratings: DataFrame, targets: DataFrame | None = None, unit_length: bool = False
@@ -60,58 +70,50 @@ class PartnerSearch:
         return self._search(entries, items, per_entry=False).drop("user_id", "other_rating")
 
     def per_pair(
-        self, ratings: DataFrame, details: DataFrame, asked: DataFrame | None = None
+        self, ratings: DataFrame, asked: DataFrame | None = None, details: DataFrame | None = None
     ) -> DataFrame:
         """The partners of each rating, or of each distinct ``asked`` pair, in its user's history.
 
-        ``details`` holds the same ratings with any further columns, which a partner brings along
-        under the prefix ``other_``. An asked pair joins its user's history with a rating of 0, so it
-        meets all the user's items without adding to any dot product.
+        A partner brings along the user's rating of it and its columns of the item table
+        ``details``, under the prefix ``other_``. An asked pair joins its user's history with a
+        rating of 0, so it meets all the user's items without adding to any dot product.
         """
-
-        def as_entries(rated: DataFrame) -> DataFrame:
-            entries = rated.withColumn("asks", F.lit(asked is None))
-            if asked is None:
-                return entries
-            questions = asked.select(*PAIR, F.lit(0.0).alias("rating"), F.lit(True).alias("asks"))
-            return entries.unionByName(questions, allowMissingColumns=True)
-
-        return self._search(as_entries(details), _measure_items(as_entries(ratings)), per_entry=True)
-
-    def order(self) -> list[Column | str]:
-        """The order of a target's partners, closest first."""
-        if self.measure == "euclidean":
-            return [pairs.squared_distance(), "other_id"]
-        return [ranking_key(pairs.similarity()).desc(), "other_id"]
+        entries = ratings.select(*PAIR, "rating", F.lit(asked is None).alias("asks"))
+        if asked is not None:
+            entries = entries.union(asked.select(*PAIR, F.lit(0.0), F.lit(True)))
+        items = _measure_items(entries)
+        if details is not None:
+            items = items.join(details, "item_id", "left")
+        return self._search(entries, items, per_entry=True)
 
     def _search(self, entries: DataFrame, items: DataFrame, per_entry: bool) -> DataFrame:
-        if self.k < 1:
-            raise ValueError("At least one neighbour must be asked for")
         items = materialize(items)
         fits = F.col("is_target") & (F.col("work") <= self.max_work)
         is_crowded = F.col("is_target") & ~fits
-        work, n_crowded = items.agg(F.sum(F.when(fits, F.col("work"))), F.count_if(is_crowded)).first()
-        n_blocks = self._block_count(work or 0, entries.sparkSession.sparkContext.defaultParallelism)
+        totals = items.agg(F.sum(F.when(fits, F.col("work"))), F.count_if(is_crowded))
+        work, n_crowded = totals.first()
+        n_blocks = task_count(items.sparkSession, work or 0, MIN_WORK_PER_BLOCK, self.max_work)
         home = F.when(fits, piece_of("item_id", F.lit(n_blocks))).otherwise(_NOWHERE)
-
-        placed = lookup(entries, items.select("item_id", "square_sum", home.alias("home")), "item_id")
+        homes = items.withColumn("home", home).drop("work", "is_target")
+        placed = lookup(entries, homes, "item_id", "left")
         if not n_crowded:
             return self._in_blocks(placed, n_blocks, per_entry)
+
         # Only a rater of an item that fits is sure to have a history that fits as well.
+        placed = materialize(placed)
         raters = placed.where(F.col("home") != _NOWHERE).select("user_id").distinct()
         found = self._in_blocks(lookup(placed, raters, "user_id", "left_semi"), n_blocks, per_entry)
-        marks = items.select("item_id", "square_sum", is_crowded.alias("is_crowded"))
-        return found.union(self._by_joins(lookup(entries, marks, "item_id"), per_entry).select(found.columns))
-
-    def _block_count(self, work: int, n_slots: int) -> int:
-        """As few blocks as fit, since each needs its own copy of a history, but none idle."""
-        return max(ceil(work / self.max_work), min(ceil(work / MIN_WORK_PER_TASK), n_slots), 1)
+        crowded = items.where(is_crowded).select("item_id", F.lit(True).alias("is_crowded"))
+        rest = self._by_joins(lookup(placed, materialize(crowded), "item_id", "left"), per_entry)
+        return found.unionByName(rest, allowMissingColumns=True).select(found.columns)
 
     def _in_blocks(self, entries: DataFrame, n_blocks: int, per_entry: bool) -> DataFrame:
         fields = [name for name in entries.columns if name != "user_id"]
-        histories = entries.groupBy("user_id").agg(F.collect_list(F.struct(*fields)).alias("entries"))
+        history = F.collect_list(F.struct(*fields))
         deliveries = (
-            histories.select("user_id", *(f"entries.{name}" for name in fields))
+            entries.repartition("user_id")
+            .groupBy("user_id")
+            .agg(*(history[name].alias(name) for name in fields))
             .withColumn("block", F.explode(F.array_remove(F.array_distinct("home"), _NOWHERE)))
             .repartitionById(min(n_blocks, MAX_TASKS), "block")
         )
@@ -125,18 +127,26 @@ class PartnerSearch:
         )
         k, measure = self.k, self.measure
         return deliveries.groupBy("block").applyInArrow(
-            lambda block: sparse.best_in_block(block, k, measure, per_entry), schema
+            lambda block: sparse.block_partners(block, k, measure, per_entry), schema
         )
 
     def _by_joins(self, entries: DataFrame, per_entry: bool) -> DataFrame:
-        met = pairs.both_ways(pairs.co_rated(materialize(entries), F.col("is_crowded")))
-        met = met.where(F.col("is_crowded") & (F.col("other_rating") > 0))
+        is_crowded = F.col("is_crowded").isNotNull()
+        met = pairs.both_ways(pairs.co_rated(entries, focus=is_crowded))
+        met = met.where(is_crowded & (F.col("other_rating") > 0))
         totals = pairs.pair_totals(met)
+        if self.k is None:
+            return totals.where(F.col("item_id") < F.col("other_id"))
         if not per_entry:
-            unnamed = totals.withColumns({"user_id": F.lit(None), "other_rating": F.lit(None)})
-            return top_per_group(unnamed, ["item_id"], self.order(), self.k)
+            return top_per_group(totals, ["item_id"], self._closest_first(), self.k)
         sums = totals.drop("square_sum", "other_square_sum")
-        return top_per_group(lookup(met.where("asks"), sums, pairs.ITEM_PAIR), PAIR, self.order(), self.k)
+        candidates = lookup(met.where("asks"), sums, pairs.ITEM_PAIR)
+        return top_per_group(candidates, PAIR, self._closest_first(), self.k)
+
+    def _closest_first(self) -> list[Column | str]:
+        if self.measure == "euclidean":
+            return [pairs.squared_distance(), "other_id"]
+        return [ranking_key(pairs.similarity()).desc(), "other_id"]
 
 
 def _measure_items(entries: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ def vectors(spark, matrix, key):
     ],
 )
 def test_factor_search_is_exact(spark, monkeypatch, metric, scores, items_per_tile):
-    monkeypatch.setattr(factor_search, "QUERIES_PER_TILE", 30)
+    monkeypatch.setattr(factor_search, "MAX_QUERIES_PER_TILE", 30)
     found = best_matches(
         vectors(spark, QUERIES, "query_id"),
         vectors(spark, ITEMS, "item_id"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions import sparse
 from reelrank.operators import neighbors, pairs
-from reelrank.operators.partners import PartnerSearch
+from reelrank.operators.partners import PartnerSearch, item_pairs
 from reelrank.operators.similarity_search import pairs_above
 from reelrank.storage.scratch import materialize
 from tests.helpers import assert_rows, frame
@@ -67,11 +67,18 @@ def test_partners_of_items(ratings, max_work):
     assert_rows(found.select("item_id", "rank", "other_id", "dot_product", "n_common"), expected)
 
 
+@pytest.mark.parametrize("max_work", WORK_LIMITS)
+def test_every_sharing_pair_is_listed_once(ratings, max_work):
+    found = PartnerSearch(None, max_work=max_work).per_item(ratings)
+    expected = [(*pair, DOTS[pair]) for pair in combinations(ITEMS, 2) if DOTS[pair]]
+    assert_rows(found.select("item_id", "other_id", "dot_product"), expected)
+
+
 @pytest.mark.parametrize("max_work", WORK_LIMITS[:2])
 @pytest.mark.parametrize("asked", [None, [(0, 0), (0, 39), (5, 0), (5, 21), (59, 39), (59, 3)]])
 def test_partners_within_histories(spark, ratings, max_work, asked):
     questions = frame(spark, asked, "user_id long, item_id long") if asked else None
-    found = PartnerSearch(3, "euclidean", max_work).per_pair(ratings, ratings, questions)
+    found = PartnerSearch(3, "euclidean", max_work).per_pair(ratings, questions)
     cost = costs(MATRIX, "euclidean")
     expected = [
         (user, item, rank, other, MATRIX[user, other], DOTS[item, other])
@@ -107,7 +114,7 @@ def test_one_block_agrees_with_dense_search(matrix, measure, k, slice_size):
     ]
     with pytest.MonkeyPatch.context() as patched:
         patched.setattr(sparse, "SLICE_SIZE", slice_size)
-        found = sparse.best_in_block(pa.Table.from_pylist(histories), k, measure, per_entry=True)
+        found = sparse.block_partners(pa.Table.from_pylist(histories), k, measure, per_entry=True)
     expected = [
         (user, item, *partner)
         for user, item in np.argwhere(matrix).tolist()
@@ -131,7 +138,7 @@ def test_only_rated_targets_are_searched(spark):
 
 def test_equal_vectors_are_at_distance_zero_despite_inexact_ratings(spark):
     stars = np.random.default_rng(0).uniform(0.5, 5, (300, 1))
-    totals = pairs.item_pairs(frame(spark, as_ratings(np.hstack([stars, stars]))))
+    totals = item_pairs(frame(spark, as_ratings(np.hstack([stars, stars]))))
     assert totals.select(pairs.squared_distance()).first()[0] == 0
 
 
