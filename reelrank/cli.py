@@ -67,11 +67,13 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in all_jobs().items():
         description = inspect.getdoc(job).replace("``", "'")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         for parameter in _parameters(job):
             if dataclasses.is_dataclass(parameter.annotation):
                 for field in dataclasses.fields(parameter.annotation):
-                    _add_option(command, field.name, field.type, getattr(parameter.default, field.name))
+                    default = getattr(parameter.default, field.name)
+                    _add_option(command, field.name, field.type, default)
             else:
                 _add_option(command, parameter.name, parameter.annotation, parameter.default)
         common = command.add_argument_group("options of every job")

@@ -14,7 +14,10 @@ Result = TypeVar("Result")
 
 
 def task_count(spark: SparkSession, work: int, min_share: int, max_share: int) -> int:
-    """Enough tasks to keep each under ``max_share`` of ``work`` and, if worthwhile, fill all slots."""
+    """How many tasks should share ``work``: none above ``max_share``, and no slot left idle.
+
+    Idle slots are accepted where filling them would make the shares smaller than ``min_share``.
+    """
     n_slots = spark.sparkContext.defaultParallelism
     return max(ceil(work / max_share), min(ceil(work / min_share), n_slots), 1)
 

@@ -51,7 +51,7 @@ class Nearness:
     def ceilings(
         queries: np.ndarray, centres: np.ndarray, radii: np.ndarray, longest: np.ndarray
     ) -> np.ndarray:
-        """A cell's items lie within its radius, and on its side of the plane to any other centre."""
+        """A cell's items lie within its radius, and nearer to its centre than to any other."""
         to_centres = -Nearness.scores(queries, centres)
         spacing = np.sqrt(-Nearness.scores(centres[to_centres.argmin(axis=1)], centres))
         to_plane = (to_centres - to_centres.min(axis=1, keepdims=True)) / (2 * spacing + 1e-6)
@@ -126,8 +126,9 @@ def best_in_tile(queries: pa.Table, others: pa.Table, k: int, metric: Metric) ->
     }
     banned = pa.table(places).drop_null().sort_by("row")
     banned_rows, banned_columns = banned["row"].to_numpy(), banned["column"].to_numpy()
-    has_floors = "floor" in queries.column_names
-    given_floors = to_floors(queries["floor"] if has_floors else pa.nulls(len(queries), pa.float64()))
+    if "floor" not in queries.column_names:
+        queries = queries.append_column("floor", pa.nulls(len(queries), pa.float64()))
+    given_floors = to_floors(queries["floor"])
 
     found = []
     cut = max(len(items) - k, 0)

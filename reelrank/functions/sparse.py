@@ -106,7 +106,8 @@ def _cost(measure: Measure, own: np.ndarray, other: np.ndarray, dots: np.ndarray
     """Non-negative numbers that order partners as the expressions in ``geometry`` do."""
     if measure == "euclidean":
         return np.abs(np.rint((own + other - 2 * dots) * NINE_DECIMALS))
-    return NINE_DECIMALS - np.floor(np.minimum(dots / np.sqrt(own * other), 1) * NINE_DECIMALS + 0.5)
+    cosine = np.minimum(dots / np.sqrt(own * other), 1)
+    return NINE_DECIMALS - np.floor(cosine * NINE_DECIMALS + 0.5)
 
 
 def _cheapest(

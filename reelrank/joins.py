@@ -9,24 +9,23 @@ from pyspark.sql import functions as F
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows``, whose integer keys may be hot, to a ``table`` with one row per key.
+    """Join ``rows``, whose keys may be hot, to a ``table`` with one row per key.
 
     Spark broadcasts the table if it finds it small enough. Otherwise adaptive execution splits the
     partitions of hot keys over many tasks, but only where both sides come straight from a shuffle
     of the join's own and no later step counts on that partitioning. A table that was just
     aggregated by the key breaks the first condition, and a window or aggregate by the key after
-    the join breaks the second. Matching on the keys' complements finds the same rows and always
-    meets both.
+    the join breaks the second. Matching on ``greatest(key, key)`` finds the same rows and, being
+    no plain column, always meets both.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    hidden = {key: f"_lookup_{key}" for key in keys}
-    matches = [F.bitwise_not(key) == F.bitwise_not(other) for key, other in hidden.items()]
-    joined = rows.join(table.withColumnsRenamed(hidden), matches, "left" if how == "inner" else how)
-    if how == "inner":
-        # In a true inner join, Spark could broadcast ``rows`` on a mere estimate of their size.
-        key = F.col(keys[0])
-        joined = joined.where(key.isNotNull() & key.eqNullSafe(F.col(hidden[keys[0]])))
-    return joined.drop(*hidden.values())
+    hidden = {key: f"_lookup_{key}" for key in ([on] if isinstance(on, str) else on)}
+    matches = [f"greatest({key}, {key}) = greatest({twin}, {twin})" for key, twin in hidden.items()]
+    condition, table = F.expr(" AND ".join(matches)), table.withColumnsRenamed(hidden)
+    if how != "inner":
+        return rows.join(table, condition, how).drop(*hidden.values())
+    # In a true inner join, Spark could broadcast ``rows`` on a mere estimate of their size.
+    found = [f"{key} IS NOT NULL AND {key} <=> {twin}" for key, twin in hidden.items()]
+    return rows.join(table, condition, "left").where(" AND ".join(found)).drop(*hidden.values())
 
 
 def join_tiles(left: DataFrame, right: DataFrame, tile: Sequence[str]) -> DataFrame:

@@ -14,11 +14,11 @@ from reelrank.defaults import SEED
 from reelrank.functions import dense
 from reelrank.functions.geometry import dot
 from reelrank.functions.integers import every_piece, piece_count, piece_of
+from reelrank.joins import lookup
 from reelrank.operators.bias import BiasModel
-from reelrank.operators.joins import lookup
 from reelrank.operators.statistics import by_entity
 from reelrank.sources.schemas import PAIR
-from reelrank.storage.outputs import Change, OutputFolder, Replace
+from reelrank.storage.outputs import Change, Note, OutputFolder, Replace
 from reelrank.storage.scratch import materialize
 
 # ALS gives all ratings of a block of users or items to one task. The number of blocks follows from
@@ -55,6 +55,10 @@ class AlsSettings:
         if self.rank < 1 or self.iterations < 1 or self.regularization <= 0:
             raise ValueError(f"Rank, iterations and regularization must be positive: {self}")
 
+    def as_note(self) -> Note:
+        """The settings in the form in which an output folder records them."""
+        return Note(asdict(self))
+
 
 @dataclass(frozen=True)
 class FactorModel:
@@ -75,10 +79,13 @@ class FactorModel:
         settings = AlsSettings(**output.notes["als_settings"])
         return cls(settings, output.read("user_factors"), output.read("item_factors"))
 
-    def contents(self) -> tuple[dict[str, Change], dict]:
-        """The tables and notes to commit in order to store the model."""
-        tables = {"user_factors": Replace(self.users), "item_factors": Replace(self.items)}
-        return tables, {"als_settings": asdict(self.settings)}
+    def contents(self) -> dict[str, Change]:
+        """What to commit in order to store the model."""
+        return {
+            "als_settings": self.settings.as_note(),
+            "user_factors": Replace(self.users),
+            "item_factors": Replace(self.items),
+        }
 
     def predict(self, pairs: DataFrame, column: str = "prediction") -> DataFrame:
         """Add the unclamped prediction to every row; null for an unknown user or item."""
@@ -143,11 +150,9 @@ class DebiasedModel:
         """Read the model that ``contents`` put into an output folder."""
         return cls(BiasModel.load(output), FactorModel.load(output))
 
-    def contents(self) -> tuple[dict[str, Change], dict]:
-        """The tables and notes to commit in order to store means and factors together."""
-        mean_tables, mean_notes = self.means.contents()
-        factor_tables, factor_notes = self.residuals.contents()
-        return mean_tables | factor_tables, mean_notes | factor_notes
+    def contents(self) -> dict[str, Change]:
+        """What to commit in order to store means and factors together."""
+        return self.means.contents() | self.residuals.contents()
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``residual_prediction``, ``baseline`` and their sum, the ``prediction``."""
@@ -204,32 +209,16 @@ class TrainingSet:
     def fit(self, settings: AlsSettings, target: str = "rating") -> FactorModel:
         """Fit ALS to one target column and store the factors under the original ids."""
         if not self.n_rows:
-            nothing = F.array().cast("array<float>").alias("factors")
-            sides = (_side(self.entities, kind).select(f"{kind}_id", "n_ratings", nothing) for kind in ("user", "item"))
-            return FactorModel(settings, *sides)
-        blocks = settings.blocks or max(
-            min(ceil(self.n_rows / ROWS_PER_BLOCK), MAX_BLOCKS),
-            min(ceil(self.n_rows / ROWS_PER_SMALL_BLOCK), MAX_SMALL_BLOCKS),
-        )
-        fitted = ALS(
-            rank=settings.rank,
-            maxIter=settings.iterations,
-            regParam=settings.regularization,
-            seed=settings.seed,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-            checkpointInterval=CHECKPOINT_INTERVAL,
-            userCol="user_code",
-            itemCol="item_code",
-            ratingCol=target,
-        ).fit(self.rows)
-        sides = [
-            self._decoded(fitted.userFactors, "user", settings.rank),
-            self._decoded(fitted.itemFactors, "item", settings.rank),
-        ]
+            nobody = self.entities.withColumn("factors", F.array().cast("array<float>"))
+            nobody = nobody.select("kind", "entity_id", "n_ratings", "factors")
+            return FactorModel(settings, _side(nobody, "user"), _side(nobody, "item"))
+        fitted = _estimator(settings, self.n_rows).setRatingCol(target).fit(self.rows)
+        users = self._decoded(fitted.userFactors, "user", settings.rank)
+        items = self._decoded(fitted.itemFactors, "item", settings.rank)
         if not self.has_stand_ins:
-            return FactorModel(settings, *map_concurrently(self.rows.sparkSession, materialize, sides))
-        merged = FactorModel(settings, sides[0], materialize(sides[1]))
+            users, items = map_concurrently(self.rows.sparkSession, materialize, [users, items])
+            return FactorModel(settings, users, items)
+        merged = FactorModel(settings, users, materialize(items))
         ratings = self.rows.select(*PAIR, F.col(target).alias("rating"))
         return replace(merged, users=materialize(merged.solve_users(ratings)))
 
@@ -246,6 +235,24 @@ class TrainingSet:
         return factors.groupBy(key, "n_ratings").agg(_mean_factors(rank).alias("factors"))
 
 
+def _estimator(settings: AlsSettings, n_rows: int) -> ALS:
+    blocks = settings.blocks or max(
+        min(ceil(n_rows / ROWS_PER_BLOCK), MAX_BLOCKS),
+        min(ceil(n_rows / ROWS_PER_SMALL_BLOCK), MAX_SMALL_BLOCKS),
+    )
+    return ALS(
+        rank=settings.rank,
+        maxIter=settings.iterations,
+        regParam=settings.regularization,
+        seed=settings.seed,
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
+        checkpointInterval=CHECKPOINT_INTERVAL,
+        userCol="user_code",
+        itemCol="item_code",
+    )
+
+
 def _mean_factors(rank: int) -> Column:
     return F.array(*(F.avg(F.col("factors")[at]).cast("float") for at in range(rank)))
 
@@ -266,4 +273,5 @@ def _code_book(ratings: DataFrame, rows_per_code: int) -> DataFrame:
 
 
 def _side(entities: DataFrame, kind: str) -> DataFrame:
-    return entities.where(F.col("kind") == kind).withColumnRenamed("entity_id", f"{kind}_id")
+    side = entities.where(F.col("kind") == kind).drop("kind")
+    return side.withColumnRenamed("entity_id", f"{kind}_id")

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.concurrency import map_concurrently
-from reelrank.operators.joins import lookup
+from reelrank.joins import lookup
 from reelrank.operators.ordering import with_mean_before
 from reelrank.operators.statistics import global_mean, rating_stats
-from reelrank.storage.outputs import Change, OutputFolder, Replace
+from reelrank.storage.outputs import Change, Note, OutputFolder, Replace
 from reelrank.storage.scratch import materialize
 
 SWEEPS_PER_QUERY = 3
@@ -43,12 +43,16 @@ class BiasModel:
     @classmethod
     def load(cls, output: OutputFolder) -> "BiasModel":
         """Read the model that ``contents`` put into an output folder."""
-        return cls(output.notes["global_mean"], output.read("user_means"), output.read("item_means"))
+        users, items = output.read("user_means"), output.read("item_means")
+        return cls(output.notes["global_mean"], users, items)
 
-    def contents(self) -> tuple[dict[str, Change], dict]:
-        """The tables and notes to commit in order to store the model."""
-        tables = {"user_means": Replace(self.users), "item_means": Replace(self.items)}
-        return tables, {"global_mean": self.global_mean}
+    def contents(self) -> dict[str, Change]:
+        """What to commit in order to store the model."""
+        return {
+            "global_mean": Note(self.global_mean),
+            "user_means": Replace(self.users),
+            "item_means": Replace(self.items),
+        }
 
     def materialized(self) -> "BiasModel":
         """The same model with its means computed once, for repeated use."""
@@ -153,4 +157,4 @@ def stack_sides(users: DataFrame, items: DataFrame, user_kind: str = "user") ->
     def as_entities(side: DataFrame, key: str, kind: str) -> DataFrame:
         return side.select(F.lit(kind).alias("kind"), "*").withColumnRenamed(key, "entity_id")
 
-    return as_entities(users, "user_id", user_kind).unionByName(as_entities(items, "item_id", "item"))
+    return as_entities(users, "user_id", user_kind).union(as_entities(items, "item_id", "item"))

@@ -56,45 +56,41 @@ def with_predicted_mean(items: DataFrame, tags: DataFrame) -> DataFrame:
         fallback = average if n_training else (MIN_RATING + MAX_RATING) / 2
         return items.withColumn("predicted_mean", F.lit(fallback))
 
-    known = [
-        F.collect_list(F.when((F.col("source") == source) & F.col("label").isin(words), F.col("label")))
-        for source, words in vocabulary.items()
-    ]
-    lists = {source: f"{source}_list" for source in vocabulary}
-    per_item = labels.groupBy("item_id").agg(*known).toDF("item_id", *lists.values())
-    described = materialize(
-        items.join(per_item, "item_id", "left").withColumns(
-            {name: F.coalesce(name, F.array()) for name in lists.values()}
-        )
-    )
+    described = items
+    for source, words in vocabulary.items():
+        known = labels.where((F.col("source") == source) & F.col("label").isin(words))
+        lists = known.groupBy("item_id").agg(F.collect_list("label").alias(source))
+        described = described.join(lists, "item_id", "left")
+        described = described.withColumn(source, F.coalesce(source, F.array()))
     model = _regression(vocabulary, 1 / n_training).fit(described.where("is_training"))
     predicted = clamp(F.col("prediction"), MIN_RATING, MAX_RATING)
     return model.transform(described).select(*items.columns, predicted.alias("predicted_mean"))
 
 
 def _labels(items: DataFrame, tags: DataFrame) -> DataFrame:
-    genres = items.select(
-        "item_id", F.lit("genre").alias("source"), F.explode(genre_names(F.col("genres"))).alias("label")
-    )
-    return genres.union(tags.select("item_id", F.lit("tag"), "tag").distinct())
+    genres = items.select("item_id", F.lit("genre"), F.explode(genre_names(F.col("genres"))))
+    given = tags.select("item_id", F.lit("tag"), "tag").distinct()
+    return genres.union(given).toDF("item_id", "source", "label")
 
 
 def _vocabulary(training_labels: DataFrame) -> dict[str, list[str]]:
     counts = training_labels.groupBy("source", "label").count()
     common = counts.where((F.col("source") == "genre") | (F.col("count") >= MIN_ITEMS_PER_TAG))
     chosen = top_per_group(common, ["source"], [F.desc("count"), "label"], LABELS_PER_SOURCE)
-    return dict(sorted(chosen.groupBy("source").agg(F.sort_array(F.collect_list("label"))).collect()))
+    words = chosen.groupBy("source").agg(F.sort_array(F.collect_list("label")))
+    return dict(sorted(words.collect()))
 
 
 def _regression(vocabulary: dict[str, list[str]], penalty: float) -> Pipeline:
     stages = []
     for source, words in vocabulary.items():
         stages += [
-            CountVectorizerModel.from_vocabulary(words, f"{source}_list", f"{source}_marks"),
+            CountVectorizerModel.from_vocabulary(words, source, f"{source}_marks"),
             Normalizer(p=1.0, inputCol=f"{source}_marks", outputCol=f"{source}_shares"),
         ]
     shares = [f"{source}_shares" for source in vocabulary]
+    features = VectorAssembler(inputCols=shares, outputCol="features")
     ridge = LinearRegression(
         labelCol="mean_rating", regParam=penalty, standardization=False, solver="normal"
     )
-    return Pipeline(stages=[*stages, VectorAssembler(inputCols=shares, outputCol="features"), ridge])
+    return Pipeline(stages=[*stages, features, ridge])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.operators.joins import lookup
+from reelrank.joins import lookup
 from reelrank.sources.schemas import PAIR, RATING_COLUMNS
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.joins import lookup
+from reelrank.joins import lookup
 from reelrank.operators.statistics import by_entity
 from reelrank.sources.schemas import PAIR
 from reelrank.storage.scratch import iterate, materialize
@@ -43,9 +43,9 @@ def rating_components(ratings: DataFrame) -> DataFrame:
 def supported_core(ratings: DataFrame, min_item_support: int, min_user_support: int) -> DataFrame:
     """The users and items that keep their minimum support when all others are removed.
 
-    Gives ``kind``, ``entity_id``, ``n_pairs`` inside the core and ``n_pairs_before``. Each pass drops
-    those who have fallen short and takes their pairs off their partners' counts. Only the counts
-    are rewritten; the pairs are stored once.
+    Gives ``kind``, ``entity_id``, ``n_pairs`` inside the core and ``n_pairs_before``. Each pass
+    drops those who have fallen short and takes their pairs off their partners' counts. Only the
+    counts are rewritten; the pairs are stored once.
     """
     pairs = materialize(ratings.select(PAIR).distinct())
     minimum = F.when(F.col("kind") == "user", min_user_support).otherwise(min_item_support)
@@ -90,5 +90,7 @@ def _rewire(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a lower neighbour has no other edge."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    nodes = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("degree"))
+    nodes = ends.groupBy("node").agg(
+        F.max("is_high").alias("is_high"), F.count("*").alias("degree")
+    )
     return nodes.where((F.col("is_high") == 1) & (F.col("degree") > 1)).isEmpty()

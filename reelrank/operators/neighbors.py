@@ -20,7 +20,8 @@ def euclidean_neighbors(ratings: DataFrame, k: int, targets: DataFrame | None =
     the k + 1 shortest vectors of the whole matrix, and no other pair need be looked at.
     """
     items = square_sums(ratings)
-    shortest = items.orderBy("square_sum", "item_id").limit(k + 1).toDF("other_id", "other_square_sum")
+    others = items.toDF("other_id", "other_square_sum")
+    shortest = others.orderBy("other_square_sum", "other_id").limit(k + 1)
     fallbacks = shortest.agg(F.collect_list(F.struct("*"))).scalar()
     if targets is not None:
         items = items.join(targets.select("item_id").distinct(), "item_id")

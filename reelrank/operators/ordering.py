@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.operators.joins import lookup
+from reelrank.joins import lookup
 
 Order = Sequence[Column | str]
 
@@ -82,7 +82,9 @@ def totals_before(ratings: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def with_mean_before(rows: DataFrame, ratings: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+def with_mean_before(
+    rows: DataFrame, ratings: DataFrame, keys: Sequence[str], name: str
+) -> DataFrame:
     """Add ``<name>_count`` and ``<name>_mean`` of the strictly earlier ratings with equal keys."""
     past = totals_before(ratings, keys).select(
         *keys,

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from reelrank.functions import geometry
 from reelrank.functions.integers import every_piece, piece_count, piece_of
-from reelrank.operators.joins import join_tiles, lookup
+from reelrank.joins import join_tiles, lookup
 from reelrank.sources.schemas import PAIR
-from reelrank.storage.scratch import materialize
 
 ITEM_PAIR = ["item_id", "other_id"]
 
@@ -101,7 +100,8 @@ def dot_products(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
     pair with a very popular item costs no more than its partner has ratings.
     """
     sizes = ratings.groupBy("item_id").agg(F.count("*").alias("size"))
-    sized = lookup(lookup(pairs, sizes, "item_id"), sizes.toDF("other_id", "other_size"), "other_id")
+    other_sizes = sizes.toDF("other_id", "other_size")
+    sized = lookup(lookup(pairs, sizes, "item_id"), other_sizes, "other_id")
     small_first = _swap_sides(sized, F.col("size") > F.col("other_size")).select(ITEM_PAIR)
     cells = ratings.select(*PAIR, "rating")
     walked = small_first.join(cells, "item_id")
@@ -128,5 +128,5 @@ def _swap_sides(pairs: DataFrame, condition: Column) -> DataFrame:
     twins["item_id"] = "other_id"
     twins |= {other: name for name, other in twins.items()}
     return pairs.withColumns(
-        {name: F.when(condition, F.col(twin)).otherwise(F.col(name)) for name, twin in twins.items()}
+        {name: F.when(condition, F.col(twins[name])).otherwise(F.col(name)) for name in twins}
     )

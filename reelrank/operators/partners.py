@@ -5,7 +5,7 @@ equal work. Each block receives the histories of its items' raters as arrays, co
 dot products in one task and emits only what was asked for.
 
 An item's work is the total length of its raters' histories, which also bounds the data sent for it.
-An item with more work than fits a task, because it is very popular or has an extremely active
+An item that would take up much of a block, because it is very popular or has an extremely active
 rater, is searched with tiled joins and partial sums instead. Both ways give the same rows.
 """
 
@@ -18,8 +18,8 @@ from reelrank.concurrency import task_count
 from reelrank.functions import sparse
 from reelrank.functions.geometry import ranking_key
 from reelrank.functions.integers import piece_of
+from reelrank.joins import lookup
 from reelrank.operators import pairs
-from reelrank.operators.joins import lookup
 from reelrank.operators.ordering import top_per_group
 from reelrank.sources.schemas import PAIR
 from reelrank.storage.scratch import materialize
@@ -88,7 +88,7 @@ class PartnerSearch:
 
     def _search(self, entries: DataFrame, items: DataFrame, per_entry: bool) -> DataFrame:
         items = materialize(items)
-        fits = F.col("is_target") & (F.col("work") <= self.max_work)
+        fits = F.col("is_target") & (F.col("work") <= self.max_work / 4)
         is_crowded = F.col("is_target") & ~fits
         totals = items.agg(F.sum(F.when(fits, F.col("work"))), F.count_if(is_crowded))
         work, n_crowded = totals.first()

@@ -7,7 +7,7 @@ user adds to that item's similarities. Both expect one positive rating per user
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.operators.joins import lookup
+from reelrank.joins import lookup
 from reelrank.operators.ordering import top_per_group
 from reelrank.operators.pairs import ITEM_PAIR, both_ways, co_rated, dot_products, with_square_sums
 from reelrank.operators.partners import PartnerSearch

@@ -1,6 +1,13 @@
 """The results of the bias jobs, as DuckDB SQL."""
 
-from reelrank.plans.inputs_sql import GEOMETRY, REQUESTS, SPLIT, USED, nearest_in_history, with_means
+from reelrank.plans.inputs_sql import (
+    GEOMETRY,
+    REQUESTS,
+    SPLIT,
+    USED,
+    nearest_in_history,
+    with_means,
+)
 
 BASELINE_SCORE_REQUESTS = f"""
 WITH {USED}, {REQUESTS}, {with_means("requests", "used")}

@@ -12,7 +12,9 @@ from reelrank.plans.inputs_sql import (
 )
 
 _BASED = f"""{SPLIT}, {with_means("labelled", "train")},
-scored AS (SELECT *, rating - baseline AS miss FROM based WHERE split <> 'train' AND baseline IS NOT NULL)"""
+scored AS (
+    SELECT *, rating - baseline AS miss FROM based WHERE split <> 'train' AND baseline IS NOT NULL
+)"""
 
 BASELINE_HOLDOUT_ERROR = f"""
 WITH {_BASED}
@@ -85,7 +87,9 @@ GROUP BY ALL"""
 
 BASELINE_RANKING_METRICS = f"""
 WITH {SPLIT},
-eligible AS (SELECT item_id, avg(rating) AS mean_rating FROM train GROUP BY ALL HAVING count(*) >= 25),
+eligible AS (
+    SELECT item_id, avg(rating) AS mean_rating FROM train GROUP BY ALL HAVING count(*) >= 25
+),
 relevant AS (
     SELECT DISTINCT user_id, item_id FROM labelled ANTI JOIN train USING (user_id, item_id)
     WHERE rating >= 4 AND user_id IN (SELECT user_id FROM train)

@@ -32,5 +32,5 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_means(output: OutputFolder, data_dir: str) -> BiasModel:
     """The means kept in an output folder. They are taken from the history if it has none yet."""
     if "user_means" not in output:
-        output.commit(*BiasModel.fit(usable_ratings(output.spark, data_dir)).contents())
+        output.commit(**BiasModel.fit(usable_ratings(output.spark, data_dir)).contents())
     return BiasModel.load(output)

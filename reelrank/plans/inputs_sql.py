@@ -29,7 +29,8 @@ dated AS (
 
 SPLIT = f"""{USED},
 cuts AS (
-    SELECT max(ts) FILTER (place = n * 60 // 100) AS c1, max(ts) FILTER (place = n * 80 // 100) AS c2
+    SELECT max(ts) FILTER (place = n * 60 // 100) AS c1,
+           max(ts) FILTER (place = n * 80 // 100) AS c2
     FROM (SELECT ts, row_number() OVER (ORDER BY ts) AS place, count(*) OVER () AS n FROM used)
 ),
 labelled AS (
@@ -103,7 +104,7 @@ nearest AS (
 
 
 def best_rated_unseen(users: str, seen: str) -> str:
-    """The table ``lists``: for the users in ``users``, the 25 best ``eligible`` films not ``seen``."""
+    """The table ``lists``: for each of ``users``, the 25 best ``eligible`` films not ``seen``."""
     return f"""
 lists AS (
     SELECT *, row_number() OVER (

@@ -19,8 +19,8 @@ def load_ratings_dat(
 ) -> DataFrame:
     """Load ``user::item::rating::ts`` files into the table ``ratings``.
 
-    Malformed lines go to ``quarantine`` with their file and reason, or fail a ``strict`` load before
-    anything is written. A rerun replaces both tables. The other loaders behave alike.
+    Malformed lines go to ``quarantine`` with their file and reason, or fail a ``strict`` load
+    before anything is written. A rerun replaces both tables. The other loaders behave alike.
     """
     return _load(read_lines(spark, path), RATINGS_DAT, "ratings", output_dir, strict)
 
@@ -58,18 +58,13 @@ def merge_catalogue_releases(
     if "movies" not in output:
         old_lines = read_lines(spark, old_path)
         old = last_listing(MOVIES_DAT.accepted(old_lines, "line_id"))
-        output.commit(
-            {"movies": Replace(old), "old_quarantine": Replace(MOVIES_DAT.rejected(old_lines))}
-        )
+        output.commit(movies=Replace(old), old_quarantine=Replace(MOVIES_DAT.rejected(old_lines)))
     new_lines = read_lines(spark, new_path)
     new = last_listing(MOVIES_CSV.accepted(new_lines, "line_id"))
     merged = materialize(merge_catalogues(output.read("movies"), new))
     changed = merged.where(F.col("outcome").isin("inserted", "updated")).drop("outcome")
     output.commit(
-        {
-            "movies": Upsert(changed, ["item_id"]),
-            "new_quarantine": Replace(MOVIES_CSV.rejected(new_lines)),
-        }
+        movies=Upsert(changed, ["item_id"]), new_quarantine=Replace(MOVIES_CSV.rejected(new_lines))
     )
     return merged
 
@@ -81,5 +76,4 @@ def _load(
     if strict and (line := rejected.first()):
         raise MalformedLineError(f"{line.reason} in {line.file_name}: {line.raw_line!r}")
     output = OutputFolder(lines.sparkSession, output_dir)
-    output.commit({table: Replace(line_format.accepted(lines)), "quarantine": Replace(rejected)})
-    return output.read(table)
+    return output.publish(table, line_format.accepted(lines), quarantine=Replace(rejected))

@@ -3,7 +3,8 @@
 from reelrank.plans.inputs_sql import MERGED
 
 APPEND_NEW_USER_RATINGS = """
-SELECT *, 'history' AS origin FROM ratings UNION ALL SELECT *, NULL, 'profile' FROM new_user_ratings"""
+SELECT *, 'history' AS origin FROM ratings
+UNION ALL SELECT *, NULL, 'profile' FROM new_user_ratings"""
 
 MERGE_RATING_UPDATES = f"""
 WITH {MERGED}

@@ -30,7 +30,7 @@ def monthly_rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the users and films of each month, each year and all time, to size a training run."""
+    """Estimate the users and films per month, per year and overall, to size a training run."""
     return statistics.estimated_audience(usable_ratings(spark, data_dir))
 
 

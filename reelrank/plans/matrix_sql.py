@@ -65,8 +65,10 @@ passes (pass, user_id, item_id, n_before) AS (
     QUALIFY count(*) OVER (PARTITION BY item_id) >= 25
         AND count(*) OVER (PARTITION BY user_id) >= 10 AND count(*) OVER () <> n_before
 ),
-core AS (SELECT user_id, item_id, pass FROM passes QUALIFY count(*) OVER (PARTITION BY pass) = n_before),
-marked AS (FROM (SELECT DISTINCT user_id, item_id FROM used) LEFT JOIN core USING (user_id, item_id))
+core AS (FROM passes QUALIFY count(*) OVER (PARTITION BY pass) = n_before),
+marked AS (
+    FROM (SELECT DISTINCT user_id, item_id FROM used) LEFT JOIN core USING (user_id, item_id)
+)
 SELECT 'user' AS kind, user_id AS entity_id, count(pass) AS n_pairs, count(*) AS n_pairs_before
 FROM marked GROUP BY user_id HAVING count(pass) > 0
 UNION ALL
@@ -75,7 +77,9 @@ SELECT 'item', item_id, count(pass), count(*) FROM marked GROUP BY item_id HAVIN
 RATING_GRAPH_COMPONENTS = f"""
 WITH RECURSIVE {USED},
 pairs AS (SELECT DISTINCT user_id, item_id FROM used),
-links AS (SELECT DISTINCT a.item_id, b.item_id AS other_id FROM pairs a JOIN pairs b USING (user_id)),
+links AS (
+    SELECT DISTINCT a.item_id, b.item_id AS other_id FROM pairs a JOIN pairs b USING (user_id)
+),
 reach (root, item_id) AS (
     SELECT item_id, item_id FROM links GROUP BY item_id HAVING item_id = min(other_id)
     UNION

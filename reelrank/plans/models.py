@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from reelrank.defaults import MIN_SUPPORT, NEIGHBOR_COUNT
 from reelrank.functions.dense import Nearness
+from reelrank.joins import lookup
 from reelrank.operators.als import AlsSettings, DebiasedModel, FactorModel
 from reelrank.operators.bias import stack_sides
 from reelrank.operators.cleaning import usable
 from reelrank.operators.factor_search import best_matches
-from reelrank.operators.joins import lookup
 from reelrank.operators.metrics import prediction_error
 from reelrank.operators.updates import after_changes, as_upsert, pending_changes
 from reelrank.plans.inputs import current_ratings, score_requests, usable_ratings
@@ -31,7 +31,7 @@ def als_factors(
 ) -> DataFrame:
     """Train ALS on the whole history, store the model and list its factors."""
     output = OutputFolder(spark, output_dir)
-    output.commit(*FactorModel.fit(usable_ratings(spark, data_dir), settings).contents())
+    output.commit(**FactorModel.fit(usable_ratings(spark, data_dir), settings).contents())
     stored = FactorModel.load(output)
     return stack_sides(stored.users, stored.items)
 
@@ -49,12 +49,12 @@ def als_fold_in_users(
     """
     output = OutputFolder(spark, output_dir)
     if "user_factors" not in output:
-        output.commit(*FactorModel.fit(usable_ratings(spark, data_dir), settings).contents())
+        output.commit(**FactorModel.fit(usable_ratings(spark, data_dir), settings).contents())
     model = FactorModel.load(output)
     feed = usable(read_table(spark, data_dir, "rating_updates"))
     by_newcomers = lookup(feed, model.users.select("user_id"), "user_id", "left_anti")
     newcomers = materialize(model.solve_users(by_newcomers))
-    output.commit({"user_factors": Append(newcomers)})
+    output.commit(user_factors=Append(newcomers))
     return stack_sides(newcomers, model.items, user_kind="new_user")
 
 
@@ -73,8 +73,7 @@ def als_retrain_on_updates(
     output = OutputFolder(spark, output_dir)
     if "ratings" not in output:
         history = current_ratings(spark, data_dir)
-        tables, notes = FactorModel.fit(history, settings).contents()
-        output.commit({"ratings": Replace(history), **tables}, notes)
+        output.commit(ratings=Replace(history), **FactorModel.fit(history, settings).contents())
     fresh = pending_changes(output, usable(read_table(spark, data_dir, "rating_updates")))
     if "report" in output and fresh.isEmpty():
         return output.read("report")
@@ -88,9 +87,7 @@ def als_retrain_on_updates(
     verdict = report.where(F.col("model") == "retrained").first()
     if verdict.n_scored != verdict.n_fresh:
         raise RuntimeError(f"The retrained model misses fresh ratings and is withheld: {verdict}")
-    tables, notes = retrained.contents()
-    output.commit({"ratings": as_upsert(fresh), "report": Replace(report), **tables}, notes)
-    return output.read("report")
+    return output.publish("report", report, ratings=as_upsert(fresh), **retrained.contents())
 
 
 def debiased_als_score_requests(
@@ -102,11 +99,11 @@ def debiased_als_score_requests(
 ) -> DataFrame:
     """Store ``predictions`` for the requests that a stored model of means and residuals knows.
 
-    The model is trained on the history if ``output_dir`` holds none yet, or if asked to ``retrain``.
+    The model is trained on the history if ``output_dir`` holds none, or if asked to ``retrain``.
     """
     output = OutputFolder(spark, output_dir)
     if retrain or "user_means" not in output:
-        output.commit(*DebiasedModel.fit(usable_ratings(spark, data_dir), settings).contents())
+        output.commit(**DebiasedModel.fit(usable_ratings(spark, data_dir), settings).contents())
     scored = DebiasedModel.load(output).predict(score_requests(spark, data_dir))
     answers = scored.where(F.col("baseline").isNotNull()).select(
         "request_id", *PAIR, "baseline", "residual_prediction", "prediction"

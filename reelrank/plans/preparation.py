@@ -14,7 +14,7 @@ from reelrank.operators.splitting import TimeSplit, estimated_cutpoints
 from reelrank.plans import inputs
 from reelrank.sources.schemas import RATING_COLUMNS
 from reelrank.sources.tables import read_table
-from reelrank.storage.outputs import OutputFolder, Replace
+from reelrank.storage.outputs import Note, OutputFolder, Replace
 
 _TIME_ORDER = ["ts", "user_id", "item_id", "rating"]
 
@@ -43,9 +43,10 @@ def preview_ratings(spark: SparkSession, data_dir: str, n_rows: int = 10) -> Dat
 
 def sort_by_time(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the history as files that follow each other in time, and number its rows from 1."""
+    ratings = inputs.usable_ratings(spark, data_dir)
     # Telling copies apart lets a large group of them spread over several files.
-    ratings = inputs.usable_ratings(spark, data_dir).withColumn("copy", F.monotonically_increasing_id())
-    runs = sort_into_runs(ratings, [*_TIME_ORDER, "copy"]).drop("copy")
+    marked = ratings.withColumn("copy", F.monotonically_increasing_id())
+    runs = sort_into_runs(marked, [*_TIME_ORDER, "copy"]).drop("copy")
     stored = OutputFolder(spark, output_dir).publish("ratings", runs)
     return number_runs(stored, "row_no").select("row_no", *RATING_COLUMNS)
 
@@ -63,7 +64,7 @@ def temporal_split(
     ratings = inputs.usable_ratings(spark, data_dir)
     split = TimeSplit.of(ratings, percents)
     output = OutputFolder(spark, output_dir)
-    output.commit({"ratings": Replace(split.label(ratings), ["split"])}, asdict(split))
+    output.commit(ratings=Replace(split.label(ratings), ["split"]), cuts=Note(asdict(split)))
     return output.read("ratings")
 
 

@@ -4,7 +4,8 @@ from reelrank.plans.inputs_sql import GEOMETRY, nearest_in_history
 
 ITEM_EUCLIDEAN_DISTANCES = f"""
 WITH {GEOMETRY}
-SELECT item_id, other_id, n_common, distance FROM measures WHERE item_id < other_id AND n_common > 0"""
+SELECT item_id, other_id, n_common, distance
+FROM measures WHERE item_id < other_id AND n_common > 0"""
 
 ITEM_COSINE_DISTANCES = f"""
 WITH {GEOMETRY}

@@ -20,7 +20,8 @@ def item_top_tags(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 def tag_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each tag whether its users rate the tagged films above or below the baseline."""
     ratings = current_ratings(spark, data_dir)
-    return content.ratings_by_tag(_tags(spark, data_dir), BiasModel.fit(ratings).remove_bias(ratings))
+    residuals = BiasModel.fit(ratings).remove_bias(ratings)
+    return content.ratings_by_tag(_tags(spark, data_dir), residuals)
 
 
 def cold_item_mean_model(

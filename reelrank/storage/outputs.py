@@ -7,8 +7,8 @@ is overwritten or removed, so readers of an earlier version are never disturbed.
 
 import json
 import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import Any
 from uuid import uuid4
@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelrank.concurrency import map_concurrently
+from reelrank.joins import lookup
 from reelrank.storage import files
 from reelrank.storage.scratch import new_folder
 
 log = logging.getLogger(__name__)
 
-MAX_UPSERT_PARTS = 8
+PARTS_PER_FOLD = 8
 
 
 @dataclass(frozen=True)
@@ -49,7 +50,28 @@ class Upsert:
     key: Sequence[str]
 
 
-Change = Replace | Append | Upsert
+@dataclass(frozen=True)
+class Note:
+    """Record a small JSON value, such as a model's settings, beside the tables."""
+
+    value: Any
+
+
+Change = Replace | Append | Upsert | Note
+
+
+def as_notes(**values: Any) -> dict[str, Note]:
+    """Several values as notes to commit."""
+    return {name: Note(value) for name, value in values.items()}
+
+
+@dataclass(frozen=True)
+class _Table:
+    """A table's entry in the manifest. ``parts`` gives each subfolder's bytes, oldest first."""
+
+    schema: dict[str, Any]
+    key: Sequence[str] = ()
+    parts: dict[str, int] = field(default_factory=dict)
 
 
 class OutputFolder:
@@ -62,45 +84,47 @@ class OutputFolder:
         self.spark = spark
         self.root = root.rstrip("/") if root else new_folder(spark, "output")
         self.version = self._latest_version() if version is None else version
-        self._tables: dict[str, dict[str, Any]] = {}
         self.notes: dict[str, Any] = {}
+        self._tables: dict[str, _Table] = {}
         if self.version:
             manifest = json.loads(files.read_text(spark, self._manifest_path(self.version)))
-            self._tables, self.notes = manifest["tables"], manifest["notes"]
+            self.notes = manifest["notes"]
+            self._tables = {name: _Table(**entry) for name, entry in manifest["tables"].items()}
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
     def declare(self, name: str, schema: StructType | str) -> None:
         """Let a table that has not been written yet read as empty."""
-        self._tables.setdefault(name, _blank_table(schema))
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._tables.setdefault(name, _Table(declared.jsonValue()))
 
     def paths(self, name: str) -> list[str]:
         """The Parquet folders of a table, oldest first."""
-        return self._part_paths(self._tables[name])
+        return [f"{self.root}/{part}" for part in self._tables[name].parts]
 
     def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
-        """Read a table, or only its rows that agree with a row of ``matching``.
+        """Read a table, or only its rows that agree with some row of ``matching``.
 
         No upsert may have changed a key's values in the columns of ``matching``.
         """
         return self._read(self._tables[name], matching)
 
-    def commit(self, changes: Mapping[str, Change], notes: Mapping[str, Any] | None = None) -> None:
-        """Apply changes to several tables, and record small JSON ``notes``, as one new version."""
-        written = map_concurrently(self.spark, lambda named: self._apply(*named), changes.items())
-        tables = {**self._tables, **dict(zip(changes, written))}
-        notes = {**self.notes, **(notes or {})}
-        manifest = json.dumps({"notes": notes, "tables": tables}, indent=1)
+    def commit(self, **changes: Change) -> None:
+        """Apply changes to the named tables and notes as one new version."""
+        notes = {name: change.value for name, change in changes.items() if isinstance(change, Note)}
+        names = [name for name in changes if name not in notes]
+        written = map_concurrently(self.spark, lambda name: self._apply(name, changes[name]), names)
+        tables = self._tables | dict(zip(names, written))
+        entries = {name: asdict(table) for name, table in tables.items()}
+        manifest = json.dumps({"notes": self.notes | notes, "tables": entries}, indent=1)
         files.create_text(self.spark, self._manifest_path(self.version + 1), manifest)
-        self.version, self._tables, self.notes = self.version + 1, tables, notes
-        log.info("Wrote %s as version %d of %s", ", ".join(changes), self.version, self.root)
-
-    def publish(
-        self, name: str, rows: DataFrame, notes: Mapping[str, Any] | None = None
-    ) -> DataFrame:
-        """Replace one table and return it as stored."""
-        self.commit({name: Replace(rows)}, notes)
+        self.version, self.notes, self._tables = self.version + 1, self.notes | notes, tables
+        log.info("Version %d of %s: wrote %s, noted %s", self.version, self.root, names, notes)
+
+    def publish(self, name: str, rows: DataFrame, **other_changes: Change) -> DataFrame:
+        """Replace one table, along with any other changes, and return it as stored."""
+        self.commit(**{name: Replace(rows)}, **other_changes)
         return self.read(name)
 
     def _latest_version(self) -> int:
@@ -111,55 +135,51 @@ class OutputFolder:
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/_versions/{version:08d}.json"
 
-    def _part_paths(self, table: Mapping[str, Any]) -> list[str]:
-        return [f"{self.root}/{part}" for part in table["parts"]]
-
-    def _write_part(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        part = f"{name}/{self.version + 1:08d}-{uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.root}/{part}", partitionBy=list(partition_by))
-        return part
-
-    def _apply(self, name: str, change: Change) -> dict[str, Any]:
-        blank = _blank_table(change.rows.schema)
+    def _apply(self, name: str, change: Replace | Append | Upsert) -> _Table:
+        blank = _Table(change.rows.schema.jsonValue())
         if isinstance(change, Replace):
-            return {**blank, "parts": [self._write_part(name, change.rows, change.partition_by)]}
+            return self._with_part(name, blank, change.rows, change.partition_by)
         table = self._tables.get(name, blank)
-        table = {**table, "parts": [*table["parts"], self._write_part(name, change.rows)]}
         if isinstance(change, Upsert):
-            return self._compact(name, {**table, "key": list(change.key)})
+            table = replace(table, key=change.key)
+        return self._folded(name, self._with_part(name, table, change.rows))
+
+    def _with_part(
+        self, name: str, table: _Table, rows: DataFrame, partition_by: Sequence[str] = ()
+    ) -> _Table:
+        part = f"{name}/{self.version + 1:08d}-{uuid4().hex[:12]}"
+        path = f"{self.root}/{part}"
+        rows.write.parquet(path, partitionBy=list(partition_by))
+        return replace(table, parts=table.parts | {part: files.size_of(self.spark, path)})
+
+    def _folded(self, name: str, table: _Table) -> _Table:
+        """Rewrite a table's newest parts as one when there are many.
+
+        A part that outweighs all later ones is left alone. So a row is rewritten only when its part
+        at least doubles, and the number of parts stays logarithmic.
+        """
+        parts, sizes = list(table.parts.items()), list(table.parts.values())
+        for start in range(len(parts) - PARTS_PER_FOLD + 1):
+            if sizes[start] <= sum(sizes[start + 1 :]):
+                newest = self._read(replace(table, parts=dict(parts[start:])))
+                return self._with_part(name, replace(table, parts=dict(parts[:start])), newest)
         return table
 
-    def _compact(self, name: str, table: dict[str, Any]) -> dict[str, Any]:
-        """Fold many upserts into one part, and into the oldest part only once they outweigh it."""
-        if len(table["parts"]) <= MAX_UPSERT_PARTS:
-            return table
-        oldest, *later = (files.size_of(self.spark, path) for path in self._part_paths(table))
-        kept = 1 if oldest > sum(later) else 0
-        folded = self._read({**table, "parts": table["parts"][kept:]})
-        return {**table, "parts": [*table["parts"][:kept], self._write_part(name, folded)]}
-
-    def _read(self, table: Mapping[str, Any], matching: DataFrame | None = None) -> DataFrame:
-        schema, key = StructType.fromJson(table["schema"]), table["key"]
-
-        def scan(*paths: str) -> DataFrame:
-            return self.spark.read.schema(schema).parquet(*paths)
-
-        def narrow(rows: DataFrame) -> DataFrame:
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
-
-        paths = self._part_paths(table)
-        if not key or len(paths) < 2:
-            return narrow(scan(*paths)).select(schema.names)
-        oldest, *later = paths
-        upserts = [scan(path).withColumn("_part", F.lit(at)) for at, path in enumerate(later)]
-        newest = narrow(reduce(DataFrame.union, upserts))
-        if len(later) > 1:
-            winner = F.max_by(F.struct(*schema.names), "_part").alias("row")
-            newest = newest.groupBy(key).agg(winner).select("row.*")
-        untouched = narrow(scan(oldest)).join(newest.select(key), key, "left_anti")
-        return untouched.select(schema.names).union(newest.select(schema.names))
-
-
-def _blank_table(schema: StructType | str) -> dict[str, Any]:
-    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return {"schema": declared.jsonValue(), "key": [], "parts": []}
+    def _read(self, table: _Table, matching: DataFrame | None = None) -> DataFrame:
+        schema, key = StructType.fromJson(table.schema), list(table.key)
+
+        def scan(*parts: str) -> DataFrame:
+            paths = [f"{self.root}/{part}" for part in parts]
+            rows = self.spark.read.schema(schema).parquet(*paths)
+            if matching is not None:
+                rows = lookup(rows, matching.distinct(), matching.columns, "left_semi")
+            return rows.select(schema.names)
+
+        if not key or len(table.parts) < 2:
+            return scan(*table.parts)
+        oldest, newest, *newer = map(scan, table.parts)
+        if newer:
+            aged = [rows.withColumn("_age", F.lit(-at)) for at, rows in enumerate([newest, *newer])]
+            winner = F.min_by(F.struct(*schema.names), "_age").alias("row")
+            newest = reduce(DataFrame.union, aged).groupBy(key).agg(winner).select("row.*")
+        return oldest.join(newest.select(key), key, "left_anti").select(schema.names).union(newest)

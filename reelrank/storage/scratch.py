@@ -1,14 +1,18 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
-A written table outlives any executor, cuts the lineage, and tells the optimizer its true size.
+A written table outlives any executor, cuts the lineage, and tells the optimizer its true size. It
+is removed at the end of the enclosing ``scratch_scope``, or else when the program exits.
 """
 
+import atexit
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
+from functools import cache
 from uuid import uuid4
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.storage import files
@@ -48,9 +52,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         _discard(spark, folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them as a stored table."""
-    return _write(rows)[0]
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once and return them as a stored table, of their own session or another."""
+    return _write(rows, spark)[0]
 
 
 def iterate(
@@ -67,9 +71,22 @@ def iterate(
     return state
 
 
-def _write(rows: DataFrame) -> tuple[DataFrame, str]:
-    spark, scope = rows.sparkSession, _scope.get()
-    folder = f"{scope}/{uuid4().hex}" if scope else new_folder(spark, "scratch")
+@cache
+def _session_scope(spark: SparkSession) -> str:
+    folder = new_folder(spark, "scratch")
+    file_system, own_folder = files.locate(spark, folder)
+
+    @atexit.register
+    def discard() -> None:
+        with suppress(Py4JError, OSError):
+            file_system.delete(own_folder, True)
+
+    return folder
+
+
+def _write(rows: DataFrame, spark: SparkSession | None = None) -> tuple[DataFrame, str]:
+    spark = spark or rows.sparkSession
+    folder = f"{_scope.get() or _session_scope(spark)}/{uuid4().hex}"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder), folder
 

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.operators.cleaning import latest_per_pair, unusable, usable
 from reelrank.sources.line_formats import RATINGS_DAT
-from reelrank.sources.schemas import PAIR
-from reelrank.streaming.runtime import Pace, StreamJob
+from reelrank.sources.schemas import PAIR, SCHEMAS
+from reelrank.storage.outputs import Append, Upsert
+from reelrank.streaming.runtime import Pace, StreamJob, first_arrivals
 
 
 def stream_load_ratings(
@@ -13,14 +14,14 @@ def stream_load_ratings(
 ) -> DataFrame:
     """Watch a folder of ``::`` rating files and append each distinct rating to ``ratings`` once.
 
-    Malformed lines are appended to ``quarantine`` with their file and reason.
+    Malformed lines are set aside in ``quarantine`` with their file and reason.
     """
     job = StreamJob(spark, output_dir, pace)
+    job.output.declare("ratings", SCHEMAS["ratings"])
     lines = job.watch_text(path)
-    stored = job.append("ratings", RATINGS_DAT.accepted(lines).dropDuplicates())
-    job.append("quarantine", RATINGS_DAT.rejected(lines))
-    job.run()
-    return stored()
+    job.set_aside("quarantine", RATINGS_DAT.rejected(lines))
+    job.run(first_arrivals(RATINGS_DAT.accepted(lines)), lambda new: {"ratings": Append(new)})
+    return job.output.read("ratings")
 
 
 def stream_latest_ratings(
@@ -28,11 +29,11 @@ def stream_latest_ratings(
 ) -> DataFrame:
     """Keep ``ratings`` at each user's latest rating of each film in the feed.
 
-    The time of rating decides, not of arrival. Unusable rows are appended to ``quarantine``.
+    The time of rating decides, not of arrival. Unusable rows are set aside in ``quarantine``.
     """
     job = StreamJob(spark, output_dir, pace)
+    job.output.declare("ratings", SCHEMAS["ratings"])
     feed = job.watch_table(data_dir, "rating_updates")
-    job.upsert("ratings", latest_per_pair(usable(feed)), PAIR)
-    job.append("quarantine", unusable(feed))
-    job.run()
+    job.set_aside("quarantine", unusable(feed))
+    job.run(latest_per_pair(usable(feed)), lambda latest: {"ratings": Upsert(latest, PAIR)})
     return job.output.read("ratings")

@@ -4,17 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.defaults import MIN_SUPPORT
+from reelrank.functions.ratings import squared_error
 from reelrank.functions.times import DAY, HOUR, epoch_seconds
 from reelrank.operators import updates
 from reelrank.operators.cleaning import usable
 from reelrank.operators.feedback import with_outcomes
-from reelrank.operators.metrics import prediction_error
 from reelrank.operators.ordering import top_per_group
 from reelrank.plans.inputs import stored_means
 from reelrank.sources.schemas import PAIR, RATING_COLUMNS, SCHEMAS
-from reelrank.storage.outputs import Append, Upsert
+from reelrank.storage.outputs import Append, Change, Upsert
 from reelrank.storage.scratch import materialize
-from reelrank.streaming.runtime import Commit, Pace, StreamJob
+from reelrank.streaming.runtime import Pace, StreamJob, first_arrivals
+
+_ITEMS = "item_id long, n_ratings long, rating_sum double, mean_rating double, last_ts long"
+_HOURS = "hour_start long, n_ratings long, n_users long, rating_sum double, mean_rating double"
+_DAYS = "received_day date, n_total long, n_scored long, error_sum double, mse double, rmse double"
+_PROGRESS = "item_id long, n_ratings long, earliest array<long>"
+_ELIGIBLE = "item_id long, first_ts long, reached_ts long, n_ratings long"
+_OUTCOMES = (
+    "request_id long, user_id long, item_id long, ts long, rating double, delay_seconds long"
+)
 
 
 def stream_item_stats(
@@ -25,21 +34,19 @@ def stream_item_stats(
     The current ``ratings`` are stored too, so a batch moves the totals by just what it changes.
     """
     job = StreamJob(spark, output_dir, pace)
-    output = job.output
-    output.declare("ratings", SCHEMAS["ratings"])
-    output.declare("items", "item_id long, n_ratings long, rating_sum double, ts long, mean_rating double")
-
-    def absorb(batch: DataFrame) -> Commit:
-        changes = updates.pending_changes(output, batch)
-        touched = output.read("items", matching=changes.select("item_id").distinct())
-        parts = updates.as_increments(changes).unionByName(touched, allowMissingColumns=True)
-        totals = updates.summed_means(parts, ["item_id"], F.max("ts").alias("ts"))
-        return {"ratings": updates.as_upsert(changes), "items": Upsert(totals, ["item_id"])}, {}
+    job.output.declare("ratings", SCHEMAS["ratings"])
+    job.output.declare("items", _ITEMS)
+
+    def absorb(batch: DataFrame) -> dict[str, Change]:
+        changes = updates.pending_changes(job.output, batch)
+        increments = updates.as_increments(changes).withColumnRenamed("ts", "last_ts")
+        totals = updates.with_stored(job.output, "items", increments, "item_id").agg(
+            *updates.mean_totals(), F.max("last_ts").alias("last_ts")
+        )
+        return {"ratings": updates.as_upsert(changes), "items": Upsert(totals, ["item_id"])}
 
-    job.each_batch(usable(job.watch_table(data_dir, "rating_updates")), absorb)
-    job.run()
-    films = output.read("items").select("item_id", "n_ratings", "mean_rating", "ts")
-    return films.withColumnsRenamed({"n_ratings": "n_raters", "ts": "last_ts"})
+    job.run(usable(job.watch_table(data_dir, "rating_updates")).select(RATING_COLUMNS), absorb)
+    return job.output.read("items").drop("rating_sum").withColumnRenamed("n_ratings", "n_raters")
 
 
 def stream_hourly_activity(
@@ -51,31 +58,32 @@ def stream_hourly_activity(
 ) -> DataFrame:
     """Keep the distinct ratings, distinct users and mean of each hour of rating time in ``hours``.
 
-    A row that arrived more than ``max_delay_seconds`` after it was given goes to ``late`` instead.
+    A row that arrived more than ``max_delay_seconds`` after it was given is set aside in ``late``.
     Lateness is read from the row itself, so it does not depend on the batches.
     """
     job = StreamJob(spark, output_dir, pace)
+    job.output.declare("hours", _HOURS)
+
+    def absorb(new_facts: DataFrame) -> dict[str, Change]:
+        increments = new_facts.groupBy("hour_start").agg(
+            F.count("event").alias("n_ratings"),
+            F.count_if(F.col("event").isNull()).alias("n_users"),
+            F.sum("event.rating").alias("rating_sum"),
+        )
+        totals = updates.with_stored(job.output, "hours", increments, "hour_start").agg(
+            *updates.mean_totals(), F.sum("n_users").alias("n_users")
+        )
+        return {"hours": Upsert(totals, ["hour_start"])}
+
     feed = usable(job.watch_table(data_dir, "rating_updates"))
     is_late = F.col("ts") < epoch_seconds(F.col("received_at")) - max_delay_seconds
     hour_start = (F.col("ts") - F.pmod("ts", F.lit(HOUR))).alias("hour_start")
-    # A stream cannot count distinct values. So each row also yields an empty mark of its user's
-    # presence in the hour, and one deduplication leaves each rating and each mark once.
+    # A row states two facts: its rating and, with a null event, that its user was active in the
+    # hour. Counting each distinct fact once gives both distinct counts from a single state.
     event = F.explode(F.array(F.struct("item_id", "rating", "ts"), F.lit(None))).alias("event")
-    hours = (
-        feed.where(~is_late)
-        .select(hour_start, "user_id", event)
-        .dropDuplicates()
-        .groupBy("hour_start")
-        .agg(
-            F.count("event").alias("n_ratings"),
-            F.count_if(F.col("event").isNull()).alias("n_users"),
-            F.avg("event.rating").alias("mean_rating"),
-        )
-    )
-    job.upsert("hours", hours, ["hour_start"])
-    job.append("late", feed.where(is_late))
-    job.run()
-    return job.output.read("hours")
+    job.set_aside("late", feed.where(is_late))
+    job.run(first_arrivals(feed.where(~is_late).select(hour_start, "user_id", event)), absorb)
+    return job.output.read("hours").drop("rating_sum")
 
 
 def stream_support_reached(
@@ -90,19 +98,19 @@ def stream_support_reached(
     Per film, only the count and the ``min_support`` earliest times are remembered.
     """
     job = StreamJob(spark, output_dir, pace)
-    output = job.output
-    output.declare("progress", "item_id long, n_ratings long, earliest array<long>")
-    output.declare("eligible", "item_id long, first_ts long, reached_ts long, n_ratings long")
-
-    def absorb(batch: DataFrame) -> Commit:
-        counts = batch.groupBy("item_id").agg(F.count("*").alias("n_ratings"))
-        firsts = top_per_group(batch, ["item_id"], ["ts"], min_support)
-        news = counts.join(firsts.groupBy("item_id").agg(F.collect_list("ts").alias("earliest")), "item_id")
+    job.output.declare("progress", _PROGRESS)
+    job.output.declare("eligible", _ELIGIBLE)
+    key = ["item_id"]
+
+    def absorb(batch: DataFrame) -> dict[str, Change]:
+        counts = batch.groupBy(key).agg(F.count("*").alias("n_ratings"))
+        firsts = top_per_group(batch, key, ["ts"], min_support)
+        times = firsts.groupBy(key).agg(F.collect_list("ts").alias("earliest"))
         earliest = F.slice(F.sort_array(F.flatten(F.collect_list("earliest"))), 1, min_support)
         progress = materialize(
-            news.unionByName(output.read("progress", matching=counts.select("item_id")))
-            .groupBy("item_id")
-            .agg(F.sum("n_ratings").alias("n_ratings"), earliest.alias("earliest"))
+            updates.with_stored(job.output, "progress", counts.join(times, key), *key).agg(
+                F.sum("n_ratings").alias("n_ratings"), earliest.alias("earliest")
+            )
         )
         eligible = progress.where(F.col("n_ratings") >= min_support).select(
             "item_id",
@@ -110,11 +118,10 @@ def stream_support_reached(
             F.array_max("earliest").alias("reached_ts"),
             "n_ratings",
         )
-        return {"progress": Upsert(progress, ["item_id"]), "eligible": Upsert(eligible, ["item_id"])}, {}
+        return {"progress": Upsert(progress, key), "eligible": Upsert(eligible, key)}
 
-    job.each_batch(usable(job.watch_table(data_dir, "ratings")).select("item_id", "ts"), absorb)
-    job.run()
-    return output.read("eligible")
+    job.run(usable(job.watch_table(data_dir, "ratings")).select("item_id", "ts"), absorb)
+    return job.output.read("eligible")
 
 
 def stream_error_monitor(
@@ -125,12 +132,28 @@ def stream_error_monitor(
     A rising error, or a falling share of scored ratings, says that retraining is due.
     """
     job = StreamJob(spark, output_dir, pace)
-    feed = usable(job.watch_table(data_dir, "rating_updates"))
-    scored = stored_means(job.output, data_dir).predict(feed)
-    day = F.col("received_at").cast("date").alias("received_day")
-    job.upsert("days", prediction_error(scored, [day]), ["received_day"])
-    job.run()
-    return job.output.read("days")
+    job.output.declare("days", _DAYS)
+    means = stored_means(job.output, data_dir)
+
+    def absorb(batch: DataFrame) -> dict[str, Change]:
+        increments = materialize(
+            means.predict(batch)
+            .groupBy(F.col("received_at").cast("date").alias("received_day"))
+            .agg(
+                F.count("*").alias("n_total"),
+                F.count("prediction").alias("n_scored"),
+                F.sum(squared_error("prediction")).alias("error_sum"),
+            )
+        )
+        totals = updates.with_stored(job.output, "days", increments, "received_day").agg(
+            *(F.sum(name).alias(name) for name in ("n_total", "n_scored", "error_sum"))
+        )
+        mse = F.try_divide("error_sum", "n_scored")
+        days = totals.withColumns({"mse": mse, "rmse": F.sqrt(mse)})
+        return {"days": Upsert(days, ["received_day"])}
+
+    job.run(usable(job.watch_table(data_dir, "rating_updates")), absorb)
+    return job.output.read("days").drop("error_sum")
 
 
 def stream_request_outcomes(
@@ -146,27 +169,22 @@ def stream_request_outcomes(
     again whenever a rating of its pair arrives.
     """
     job = StreamJob(spark, output_dir, pace)
-    output = job.output
+    job.output.declare("ratings", SCHEMAS["ratings"])
+    job.output.declare("outcomes", _OUTCOMES)
     request_columns = ["request_id", *PAIR, "ts"]
-    output.declare("ratings", SCHEMAS["ratings"])
-    output.declare(
-        "outcomes",
-        "request_id long, user_id long, item_id long, ts long, rating double, delay_seconds long",
-    )
 
-    def absorb(batch: DataFrame) -> Commit:
+    def absorb(batch: DataFrame) -> dict[str, Change]:
         is_request = F.col("request_id").isNotNull()
-        given = materialize(batch.where(~is_request).select(RATING_COLUMNS).distinct())
-        revisited = output.read("outcomes", matching=given.select(PAIR).distinct())
         asked = batch.where(is_request).select(request_columns)
+        given = batch.where(~is_request).select(RATING_COLUMNS)
+        revisited = job.output.read("outcomes", matching=given.select(PAIR))
         requests = materialize(asked.union(revisited.select(request_columns)).distinct())
-        earlier = output.read("ratings", matching=requests.select(PAIR).distinct())
+        earlier = job.output.read("ratings", matching=requests.select(PAIR))
         outcomes = with_outcomes(requests, given.union(earlier), horizon_seconds)
-        return {"ratings": Append(given), "outcomes": Upsert(outcomes, ["request_id"])}, {}
+        return {"ratings": Append(given), "outcomes": Upsert(outcomes, ["request_id"])}
 
     log = job.watch_table(data_dir, "score_requests")
     timed = log.withColumn("ts", epoch_seconds(F.col("requested_at"))).select(request_columns)
     feed = usable(job.watch_table(data_dir, "rating_updates")).select(RATING_COLUMNS)
-    job.each_batch(timed.unionByName(feed, allowMissingColumns=True), absorb)
-    job.run()
-    return output.read("outcomes").drop("ts")
+    job.run(timed.unionByName(feed, allowMissingColumns=True), absorb)
+    return job.output.read("outcomes").drop("ts")

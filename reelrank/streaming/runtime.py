@@ -1,24 +1,22 @@
 """Sources, sinks and start-up that all streaming jobs share."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from reelrank.sources.schemas import SCHEMAS
 from reelrank.sources.tables import table_path
 from reelrank.sources.text_files import watch_lines
-from reelrank.storage.outputs import Change, OutputFolder, Upsert
-from reelrank.storage.scratch import scratch_scope
+from reelrank.storage.outputs import Change, Note, OutputFolder
+from reelrank.storage.scratch import materialize, scratch_scope
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-Commit = tuple[Mapping[str, Change], Mapping[str, Any]]
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -28,13 +26,24 @@ class Pace:
     max_batch_bytes: int = 16 * 2**30
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it.
+
+    ``dropDuplicates`` would send all copies of a row to one task. An aggregate combines them before
+    the shuffle, and a row is new as long as it has been seen under a single batch time.
+    """
+    timed = stream.withColumn("batch_time", F.current_timestamp())
+    is_new = F.min("batch_time") == F.max("batch_time")
+    return timed.groupBy(stream.columns).agg(is_new.alias("is_new")).where("is_new").drop("is_new")
+
+
 class StreamJob:
     """Streaming queries that share an output folder, where their checkpoints also live."""
 
     def __init__(self, spark: SparkSession, output_dir: str | None, pace: Pace):
         self.spark, self.pace = spark, pace
         self.output = OutputFolder(spark, output_dir)
-        self._writers: list[DataStreamWriter] = []
+        self._side_outputs: list[DataStreamWriter] = []
 
     def watch_table(self, data_dir: str, name: str) -> DataFrame:
         """The stream of rows in the Parquet files that appear in a table."""
@@ -45,41 +54,31 @@ class StreamJob:
         """The stream of lines in the text files that appear in a folder."""
         return watch_lines(self._reader(), path)
 
-    def append(self, name: str, stream: DataFrame) -> Callable[[], DataFrame]:
-        """Add each row once to the Parquet folder ``name``. Returns a reader of that folder."""
-        path = f"{self.output.root}/{name}"
-        self._add(name, stream.writeStream.format("parquet").option("path", path))
-        return lambda: self.spark.read.schema(stream.schema).parquet(path)
-
-    def upsert(self, name: str, aggregate: DataFrame, key: Sequence[str]) -> None:
-        """Keep a table equal to a streaming aggregate. Repeating a batch rewrites the same rows."""
+    def set_aside(self, name: str, stream: DataFrame) -> None:
+        """While the job runs, append each row of ``stream`` once to the Parquet folder ``name``."""
+        writer = stream.writeStream.format("parquet").option("path", f"{self.output.root}/{name}")
+        self._side_outputs.append(self._paced(name, writer))
 
-        def write(updated: DataFrame, _batch_id: int) -> None:
-            self.output.commit({name: Upsert(updated, key)})
+    def run(self, stream: DataFrame, absorb: Callable[[DataFrame], Mapping[str, Change]]) -> None:
+        """Commit the changes that ``absorb`` derives from each batch's new or updated rows.
 
-        self.output.declare(name, aggregate.schema)
-        self._add(name, aggregate.writeStream.outputMode("update").foreachBatch(write))
-
-    def each_batch(self, stream: DataFrame, work: Callable[[DataFrame], Commit]) -> None:
-        """Commit the changes and notes that ``work`` derives from each batch, exactly once.
-
-        The batch's number is committed with them, so a batch that Spark repeats is skipped.
+        The batch's number is committed with them, so a batch that Spark repeats after a stop is not
+        absorbed twice. If one of the job's queries fails, the others are stopped too.
         """
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            if batch_id > self.output.notes.get("last_batch", -1):
-                with scratch_scope(self.spark):
-                    changes, notes = work(batch)
-                    self.output.commit(changes, {**notes, "last_batch": batch_id})
-
-        self._add("batches", stream.writeStream.foreachBatch(write))
-
-    def run(self) -> None:
-        """Start all queries and wait for them. If one fails, the others are stopped too."""
+            with scratch_scope(self.spark):
+                # Storing the batch advances the stream's state exactly once. It also hands the rows
+                # to the job's own session, where adaptive execution can split hot keys.
+                rows = materialize(batch, self.spark)
+                if batch_id > self.output.notes.get("last_batch", -1):
+                    self.output.commit(**absorb(rows), last_batch=Note(batch_id))
+
+        main = self._paced("batches", stream.writeStream.outputMode("update").foreachBatch(write))
         queries = []
         try:
             with _state_on_disk(self.spark):
-                for writer in self._writers:
+                for writer in (main, *self._side_outputs):
                     queries.append(writer.start())
             waiting = queries
             while waiting:
@@ -89,15 +88,15 @@ class StreamJob:
                 query.stop()
 
     def _reader(self) -> DataStreamReader:
-        # Spark would ignore a file that is dated more than a week before the newest one.
+        # By default, Spark ignores a file that is dated more than a week before the newest one.
         options = {"maxBytesPerTrigger": self.pace.max_batch_bytes, "maxFileAge": "36500d"}
         return self.spark.readStream.options(**options)
 
-    def _add(self, name: str, writer: DataStreamWriter) -> None:
+    def _paced(self, name: str, writer: DataStreamWriter) -> DataStreamWriter:
         interval = self.pace.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         checkpoint = f"{self.output.root}/_checkpoints/{name}"
-        self._writers.append(writer.trigger(**trigger).option("checkpointLocation", checkpoint))
+        return writer.trigger(**trigger).option("checkpointLocation", checkpoint)
 
 
 @contextmanager

@@ -24,7 +24,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             # Tiny jobs finish sooner with the JVM's quick compiler alone.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             # Any join without keys fails, and so does any reliance on a UTC session.
             "spark.sql.crossJoin.enabled": "false",
             "spark.sql.session.timeZone": "America/St_Johns",

@@ -117,7 +117,7 @@ def crash_at_commit(nth: int = 1, after_writing: bool = False) -> Iterator[None]
         if is_due:
             raise OSError("simulated stop")
 
-    with patch.object(files, "create_text", failing), pytest.raises(Exception, match="simulated stop"):
+    with patch.object(files, "create_text", failing), pytest.raises(Exception, match="simulated"):
         yield
 
 
@@ -133,7 +133,8 @@ def _sort_key(row: tuple) -> tuple:
 
 def _close(left: Any, right: Any, tolerance: float) -> bool:
     if isinstance(left, (list, tuple)) and isinstance(right, (list, tuple)):
-        return len(left) == len(right) and all(_close(*both, tolerance) for both in zip(left, right))
+        agree = (_close(*both, tolerance) for both in zip(left, right))
+        return len(left) == len(right) and all(agree)
     if isinstance(left, float) and isinstance(right, (int, float)):
         both_nan = math.isnan(left) and math.isnan(right)
         return both_nan or math.isclose(left, right, rel_tol=0, abs_tol=tolerance)

@@ -1,5 +1,7 @@
 """Small made-up rating sets, and brute-force answers computed from them."""
 
+from collections.abc import Iterable
+
 import numpy as np
 from pyspark.sql import DataFrame
 
@@ -22,7 +24,7 @@ TWELVE = [
 
 
 def skewed_matrix(seed: int, n_users: int = 60, n_items: int = 40) -> np.ndarray:
-    """Sparse ratings with many ties, a film everyone rated, a user who rated all, and twin films."""
+    """Sparse ratings with many ties, a very popular film, a very active user, and twin films."""
     rng = np.random.default_rng(seed)
     stars = rng.choice([1.0, 3.0, 4.5], (n_users, n_items))
     is_rated = rng.random(stars.shape) < 0.06
@@ -79,12 +81,15 @@ def assert_same_vectors(found: dict, expected: dict, tolerance: float = 1e-4) ->
     assert all(np.abs(found[key] - expected[key]).max() <= tolerance for key in found)
 
 
-def best_unseen(users: dict, items: dict, offered, seen: list[tuple], length: int = 25) -> list[tuple]:
-    """Each user's best unseen ``offered`` items as user, rank, item and score, by scoring them all."""
-    ids, seen_pairs = sorted(offered), {row[:2] for row in seen}
+def best_unseen(
+    users: dict, items: dict, offered: Iterable[int], ratings: list[tuple], length: int = 25
+) -> list[tuple]:
+    """Each user's best unrated ``offered`` items, as user, rank, item and score."""
+    ids, seen = sorted(offered), {row[:2] for row in ratings}
     vectors, lists = np.array([items[item] for item in ids]), []
     for user, taste in users.items():
         scores = (vectors * taste).sum(axis=1)
-        unseen = (at for at in np.argsort(-scores, kind="stable") if (user, ids[at]) not in seen_pairs)
-        lists += [(user, rank, ids[at], scores[at]) for rank, at in zip(range(1, length + 1), unseen)]
+        unseen = (at for at in np.argsort(-scores, kind="stable") if (user, ids[at]) not in seen)
+        for rank, at in zip(range(1, length + 1), unseen):
+            lists.append((user, rank, ids[at], scores[at]))
     return lists

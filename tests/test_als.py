@@ -42,7 +42,7 @@ def test_trained_and_folded_in_users_solve_their_normal_equations(spark, model):
 
 
 def test_reloaded_model_predicts_dot_products(spark, model, output_dir):
-    OutputFolder(spark, output_dir).commit(*model.contents())
+    OutputFolder(spark, output_dir).commit(**model.contents())
     reloaded = FactorModel.load(OutputFolder(spark, output_dir))
     users, items = factors(model)
     strangers = [(123, 0, 1.0, 0), (0, 123, 1.0, 0), (None, None, 1.0, 0)]
@@ -80,6 +80,6 @@ def test_meaningless_settings_are_refused(wrong):
 
 
 def test_blend_copes_with_identical_predictions(spark):
-    scored = frame(spark, [(x, x, 1 + 2 * x) for x in (1.0, 2.0)], "a double, b double, rating double")
+    scored = frame(spark, [(1.0, 1.0, 3.0), (2.0, 2.0, 5.0)], "a double, b double, rating double")
     blend = Blend.fit(scored, ["a", "b"])
     assert_rows(blend.predict(scored).select("prediction"), [(3.0,), (5.0,)])

@@ -31,7 +31,8 @@ def test_restoring_bias_undoes_its_removal(spark):
     train = frame(spark, TWELVE[:6])
     model = BiasModel.fit(train)
     residuals = model.remove_bias(train).drop("rating", "baseline")
-    assert [row.residual for row in residuals.orderBy("ts").collect()] == [-0.5, -0.5, 0, -0.5, 0, 1.5]
+    in_order = [row.residual for row in residuals.orderBy("ts").collect()]
+    assert in_order == [-0.5, -0.5, 0, -0.5, 0, 1.5]
     restored = model.restore_bias(residuals).select("user_id", "item_id", "prediction", "ts")
     assert_rows(restored, TWELVE[:6])
 
@@ -51,7 +52,10 @@ def test_repeated_pairs_are_not_multiplied_in_the_error(spark):
 def test_neighbour_offsets_under_both_weightings(spark):
     unbiased = F.col("rating") + F.col("global_mean") - F.col("baseline")
     corrected = adjustment.with_neighbor_offsets(frame(spark, TWELVE), 10).select(
-        "user_id", "item_id", unbiased + F.col("distance_offset"), unbiased + F.col("swapped_offset")
+        "user_id",
+        "item_id",
+        unbiased + F.col("distance_offset"),
+        unbiased + F.col("swapped_offset"),
     )
     assert_rows(corrected, CORRECTED, tolerance=1e-6)
 

@@ -15,7 +15,8 @@ def test_long_chains_are_joined_up(spark, shuffled):
         Random(5).shuffle(items)
     chains = [items[:200], items[200:299], items[299:]]
     links = [link for chain in chains for link in zip(chain, chain[1:])] + [(items[0], items[0])]
-    found = item_components(frame(spark, zip(items), "item_id long"), frame(spark, links, "a long, b long"))
+    nodes = frame(spark, zip(items), "item_id long")
+    found = item_components(nodes, frame(spark, links, "a long, b long"))
     assert_rows(found, [(item, min(chain)) for chain in chains for item in chain])
 
 

@@ -41,7 +41,8 @@ def test_factor_search_is_exact(spark, monkeypatch, metric, scores, items_per_ti
     )
     expected = []
     for query, row in enumerate(scores):
-        allowed = [int(item) for item in np.argsort(-row, kind="stable") if not IS_EXCLUDED[query, item]]
+        order = np.argsort(-row, kind="stable")
+        allowed = order[~IS_EXCLUDED[query, order]].tolist()
         expected += [(query, rank, item, row[item]) for rank, item in enumerate(allowed[:7], 1)]
     assert_rows(found, expected)
 
@@ -64,7 +65,7 @@ def test_ceilings_hold_and_rule_out_most_cells(metric):
 @pytest.mark.parametrize("length", [3, 70])
 def test_first_unseen_reaches_as_deep_as_needed(spark, length):
     places = range(1, 201)
-    seen = {1: [], 2: places[:64], 3: places[:198], 4: places, 5: places[::2], 6: [*places[:63], 65]}
+    seen = dict(enumerate([[], places[:64], places[:198], places, places[::2], [*places[:63], 65]]))
     pairs = frame(spark, [(user, -p, 1.0, 0) for user in seen for p in [*seen[user], 999]])
     users = pairs.groupBy("user_id").agg(F.count("*").alias("user_count"))
     ranking = frame(spark, [(-place, place) for place in places], "item_id long, place long")

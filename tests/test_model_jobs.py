@@ -37,7 +37,8 @@ def eligible(data_dir):
 @pytest.fixture(scope="module")
 def factors(spark, data_dir):
     listed = models.als_factors(spark, data_dir)
-    return [vectors_by_id(listed.where(listed.kind == kind), "entity_id") for kind in ("user", "item")]
+    sides = (listed.where(listed.kind == kind) for kind in ("user", "item"))
+    return [vectors_by_id(side, "entity_id") for side in sides]
 
 
 def refitted(spark, ratings):
@@ -55,8 +56,8 @@ def test_stored_factors_fit_the_history(factors, history):
 def test_folding_in_adds_only_new_users(spark, data_dir, output_dir, factors):
     users, items = factors
     listed = models.als_fold_in_users(spark, data_dir, output_dir)
-    feed = [row for row in rows_of(run_sql(data_dir, f"WITH {FEED} FROM feed")) if row[0] not in users]
-    newcomers = ridge_solutions(feed, items, 0.1)
+    feed = rows_of(run_sql(data_dir, f"WITH {FEED} FROM feed"))
+    newcomers = ridge_solutions([row for row in feed if row[0] not in users], items, 0.1)
     assert newcomers
     assert_same_vectors(vectors_by_id(listed.where("kind = 'new_user'"), "entity_id"), newcomers)
     assert_same_vectors(vectors_by_id(listed.where("kind = 'item'"), "entity_id"), items)
@@ -98,12 +99,14 @@ def test_requests_get_the_bias_back(spark, data_dir):
     rows = answers.toArrow().to_pandas()
     rated = rows.merge(run_sql(data_dir, f"WITH {USED} FROM used").to_pandas())
     assert np.allclose(rows.prediction, rows.baseline + rows.residual_prediction)
-    assert ((rated.rating - rated.prediction) ** 2).sum() < ((rated.rating - rated.baseline) ** 2).sum()
+    errors = (rated[["prediction", "baseline"]].sub(rated.rating, axis=0) ** 2).mean()
+    assert errors.prediction < errors.baseline
 
 
 def test_films_nearest_by_factors(spark, data_dir):
     films = models.als_similar_items(spark, data_dir).orderBy("item_id").collect()
-    ids, vectors = np.array([film.item_id for film in films]), np.array([film.factors for film in films])
+    ids = np.array([film.item_id for film in films])
+    vectors = np.array([film.factors for film in films])
     statement = f"WITH {USED} SELECT item_id, count(*) AS n FROM used GROUP BY ALL HAVING n >= 25"
     assert [film[:2] for film in films] == sorted(rows_of(run_sql(data_dir, statement)))
     for film, vector in zip(films, vectors):
@@ -149,7 +152,7 @@ def test_lists_for_newcomers(spark, data_dir, output_dir, eligible, history):
 
 def test_list_for_one_profile_from_files(spark, data_dir, tmp_path, output_dir):
     profile = {1: 3.0, 2: 5.0, 16: 1.0, 123_456: 4.0}
-    paths = [export_lines(data_dir, table, tmp_path) for table in ("rating_lines", "movie_csv_lines")]
+    paths = [export_lines(data_dir, name, tmp_path) for name in ("rating_lines", "movie_csv_lines")]
     best = recommendations.recommend_profile_from_files(spark, *paths, profile, output_dir)
 
     ratings = rows_of(run_sql(data_dir, f"WITH {PARSED_RATING_LINES} FROM file_ratings"))

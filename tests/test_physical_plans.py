@@ -5,8 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from reelrank.joins import lookup
 from reelrank.operators.bias import BiasModel
-from reelrank.operators.joins import lookup
 from reelrank.operators.ordering import top_per_group
 from reelrank.operators.pairs import co_rated
 from reelrank.plans import evaluation, recommendations
@@ -48,7 +48,8 @@ def final_plan(capsys):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_hot_key_is_split_between_an_aggregate_and_a_window(hot_ratings, final_plan, how):
-    joined = lookup(hot_ratings, hot_ratings.groupBy("item_id").count().where("item_id != 1"), "item_id", how)
+    counts = hot_ratings.groupBy("item_id").count().where("item_id != 1")
+    joined = lookup(hot_ratings, counts, "item_id", how)
     plan = final_plan(top_per_group(joined, ["item_id"], ["rating"], 2))
     assert "skew=true" in plan
     assert "row_number(), 2, Partial" in plan

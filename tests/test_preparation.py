@@ -21,7 +21,7 @@ TIMES = {
     "all equal": [7] * 20,
     "microseconds": [10**15 + rng.randrange(10**14) for _ in range(500)],
     "clustered": [base + rng.randrange(10**6) for base in (2**40, 2**62) for _ in range(200)],
-    "extremes": [-(2**63), -(2**63) + 1, -70_000, -1, 0, 2**32 - 1, 2**32, 2**63 - 2, 2**63 - 1] * 2,
+    "extremes": [-(2**63), 1 - 2**63, -70_000, -1, 0, 2**32 - 1, 2**32, 2**63 - 2, 2**63 - 1] * 2,
 }
 
 
@@ -58,12 +58,13 @@ def test_each_stored_split_can_be_read_alone(spark, tmp_path, output_dir):
     output = OutputFolder(spark, output_dir)
     (folder,) = output.paths("ratings")
     assert_rows(spark.read.parquet(f"{folder}/split=validation"), TWELVE[6:8])
-    assert output.notes == {"validation_from": 999_999_999, "test_from": 1_000_000_000}
+    assert output.notes["cuts"] == {"validation_from": 999_999_999, "test_from": 1_000_000_000}
 
 
 def test_sorted_files_follow_each_other_and_share_out_copies(spark, awkward_dir, output_dir):
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        numbered = preparation.sort_by_time(spark, awkward_dir, output_dir).toArrow().sort_by("row_no")
+        result = preparation.sort_by_time(spark, awkward_dir, output_dir)
+    numbered = result.toArrow().sort_by("row_no")
     (folder,) = OutputFolder(spark, output_dir).paths("ratings")
     files = [pq.read_table(path)["ts"].to_pylist() for path in sorted(Path(folder).glob("part-*"))]
     times = sum(files, [])

@@ -23,7 +23,7 @@ DOTS = MATRIX.T @ MATRIX
 ITEMS = range(MATRIX.shape[1])
 
 # Limits on a task's work under which no item, some items and all items are searched by joins.
-WORK_LIMITS = [10**6, 60, 1]
+WORK_LIMITS = [10**6, 240, 1]
 
 
 def costs(matrix: np.ndarray, measure: str) -> np.ndarray:
@@ -92,7 +92,9 @@ def test_partners_within_histories(spark, ratings, max_work, asked):
 @settings(deadline=None, database=None)
 @given(
     matrix=arrays(
-        float, array_shapes(min_dims=2, max_dims=2, max_side=9), elements=st.sampled_from([0, 1, 2.5])
+        float,
+        array_shapes(min_dims=2, max_dims=2, max_side=9),
+        elements=st.sampled_from([0, 1, 2.5]),
     ).filter(np.any),
     measure=st.sampled_from(["euclidean", "cosine"]),
     k=st.integers(1, 4),
@@ -145,6 +147,7 @@ def test_equal_vectors_are_at_distance_zero_despite_inexact_ratings(spark):
 @pytest.mark.parametrize("threshold", [0.2, 0.7, 1.0])
 def test_prefix_filter_misses_no_pair(ratings, threshold):
     cosines = -costs(MATRIX, "cosine")
-    expected = [(*pair, cosines[pair]) for pair in combinations(ITEMS, 2) if cosines[pair] >= threshold]
+    measured = [(*pair, cosines[pair]) for pair in combinations(ITEMS, 2)]
+    expected = [row for row in measured if row[2] >= threshold]
     assert expected
     assert_rows(pairs_above(ratings, threshold), expected)

@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from reelrank.storage import outputs
-from reelrank.storage.outputs import Append, OutputFolder, Replace, Upsert
+from reelrank.storage.outputs import Append, Note, OutputFolder, Replace, Upsert
 from reelrank.storage.scratch import iterate, materialize, scratch_scope, shared_root
 from tests.helpers import assert_rows, crash_at_commit, frame
 
@@ -20,13 +20,13 @@ def folder_of(table) -> Path:
 
 def test_tables_change_together_and_old_versions_stay(spark, output_dir):
     old, new = frame(spark, [(1, 1)], KEYED), frame(spark, [(2, 2)], KEYED)
-    OutputFolder(spark, output_dir).commit({"a": Replace(old), "b": Replace(old)}, {"note": 1})
+    OutputFolder(spark, output_dir).commit(a=Replace(old), b=Replace(old), note=Note(1))
     changes = {"a": Replace(new), "b": Append(new.select("value"))}
     with crash_at_commit():
-        OutputFolder(spark, output_dir).commit(changes, {"note": 2})
+        OutputFolder(spark, output_dir).commit(**changes, note=Note(2))
     assert OutputFolder(spark, output_dir).notes == {"note": 1}
 
-    OutputFolder(spark, output_dir).commit(changes)
+    OutputFolder(spark, output_dir).commit(**changes)
     assert_rows(OutputFolder(spark, output_dir).read("a"), [(2, 2)])
     assert_rows(OutputFolder(spark, output_dir).read("b"), [(1, 1), (None, 2)])
     assert_rows(OutputFolder(spark, output_dir, version=1).read("a"), [(1, 1)])
@@ -36,22 +36,31 @@ def test_tables_change_together_and_old_versions_stay(spark, output_dir):
 def test_upserts_are_folded_without_loss(
     spark, output_dir, monkeypatch, n_first_rows, keeps_first_part
 ):
-    monkeypatch.setattr(outputs, "MAX_UPSERT_PARTS", 3)
+    monkeypatch.setattr(outputs, "PARTS_PER_FOLD", 3)
     output, expected = OutputFolder(spark, output_dir), {}
     for step, keys in enumerate([range(n_first_rows), [0, -1], [-1, -2], [], [-2]]):
         expected |= dict.fromkeys(keys, step)
-        output.commit({"t": Upsert(frame(spark, [(key, step) for key in keys], KEYED), ["key"])})
+        output.commit(t=Upsert(frame(spark, [(key, step) for key in keys], KEYED), ["key"]))
     assert len(output.paths("t")) <= 3
     assert ("/00000001-" in output.paths("t")[0]) == keeps_first_part
     assert_rows(output.read("t"), expected.items())
     assert_rows(output.read("t", frame(spark, [(0,), (-2,)], "key long")), [(0, 1), (-2, 4)])
 
 
+def test_appends_are_folded_without_loss(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(outputs, "PARTS_PER_FOLD", 3)
+    output = OutputFolder(spark, output_dir)
+    for _ in range(4):
+        output.commit(t=Append(frame(spark, [(1, 1)], KEYED)))
+    assert len(output.paths("t")) == 2
+    assert_rows(output.read("t"), [(1, 1)] * 4)
+
+
 def test_second_writer_of_a_version_is_refused(spark, output_dir):
     first, second = OutputFolder(spark, output_dir), OutputFolder(spark, output_dir)
-    first.commit({}, {"writer": 1})
+    first.commit(writer=Note(1))
     with pytest.raises(FileExistsError):
-        second.commit({}, {"writer": 2})
+        second.commit(writer=Note(2))
 
 
 def test_scope_removes_only_its_own_tables(spark):

@@ -11,7 +11,14 @@ import pytest
 
 from reelrank.operators.als import AlsSettings, FactorModel
 from reelrank.storage.outputs import OutputFolder
-from reelrank.streaming import ingestion, ingestion_sql, monitoring, monitoring_sql, serving, serving_sql
+from reelrank.streaming import (
+    ingestion,
+    ingestion_sql,
+    monitoring,
+    monitoring_sql,
+    serving,
+    serving_sql,
+)
 from reelrank.streaming.runtime import Pace
 from tests.helpers import (
     assert_matches_sql,
@@ -95,15 +102,17 @@ def test_watched_folder_takes_each_rating_once(spark, tmp_path, output_dir):
     os.utime(tmp_path / "in" / "a.dat", (0, 0))
     stored = ingestion.stream_load_ratings(spark, path, output_dir)
     assert_rows(stored, [(1, 2, 4.0, 5), (1, 2, 4.0, 6)])
-    quarantine = spark.read.parquet(f"{output_dir}/quarantine").selectExpr("right(file_name, 5)", "reason")
-    assert_rows(quarantine, [("a.dat", "blank"), ("b.dat", "field_count")])
+    quarantine = spark.read.parquet(f"{output_dir}/quarantine")
+    reasons = quarantine.selectExpr("right(file_name, 5)", "reason")
+    assert_rows(reasons, [("a.dat", "blank"), ("b.dat", "field_count")])
 
 
 def test_rows_over_a_day_late_go_to_the_side_output(spark, tmp_path, output_dir):
     arrival = datetime(1970, 1, 3, microsecond=999_999)
     in_time, too_late = (1, 1, 4.0, 86_400, arrival), (1, 2, 2.0, 86_399, arrival)
     deliver(tmp_path, "rating_updates", [in_time, too_late])
-    assert_rows(monitoring.stream_hourly_activity(spark, str(tmp_path), output_dir), [(86_400, 1, 1, 4.0)])
+    hours = monitoring.stream_hourly_activity(spark, str(tmp_path), output_dir)
+    assert_rows(hours, [(86_400, 1, 1, 4.0)])
     assert_rows(spark.read.parquet(f"{output_dir}/late"), [too_late])
 
 
@@ -126,7 +135,8 @@ def test_als_lists_follow_the_feed_and_switch_models(spark, tmp_path, output_dir
     late = [(3, 0, 2.0, 1, start + timedelta(days=14))]
 
     def run():
-        return serving.stream_als_recommendations(spark, str(tmp_path), output_dir, settings=settings)
+        data_dir = str(tmp_path)
+        return serving.stream_als_recommendations(spark, data_dir, output_dir, settings=settings)
 
     def expected_lists(users, feed, version):
         model = FactorModel.load(OutputFolder(spark, output_dir))
