@@ -209,7 +209,7 @@ class TrainingSet:
     def fit(self, settings: AlsSettings, target: str = "rating") -> FactorModel:
         """Fit ALS to one target column and store the factors under the original ids."""
         if not self.n_rows:
-            nobody = self.entities.withColumn("factors", F.array().cast("array<float>"))
+            nobody = self.entities.withColumn("factors", F.lit(None).cast("array<float>"))
             nobody = nobody.select("kind", "entity_id", "n_ratings", "factors")
             return FactorModel(settings, _side(nobody, "user"), _side(nobody, "item"))
         fitted = _estimator(settings, self.n_rows).setRatingCol(target).fit(self.rows)

@@ -1,6 +1,6 @@
 """The results of the data quality jobs, as DuckDB SQL."""
 
-from reelrank.plans.inputs_sql import USED
+from reelrank.plans.inputs_sql import ON_SCALE, USED
 from reelrank.sources.line_formats_sql import PARSED_RATING_LINES
 
 RATING_FILE_AUDIT = f"""
@@ -8,15 +8,14 @@ WITH {PARSED_RATING_LINES}
 SELECT file_name, status, count(*) AS n_lines, min(line_id) AS first_line_id
 FROM judged_lines GROUP BY ALL"""
 
-RATINGS_VALIDATION_REPORT = """
+RATINGS_VALIDATION_REPORT = f"""
 WITH checks (check_name, n_rows) AS (
     SELECT 'total', count(*) FROM ratings
     UNION ALL SELECT 'null_user', count(*) FROM ratings WHERE user_id IS NULL
     UNION ALL SELECT 'null_item', count(*) FROM ratings WHERE item_id IS NULL
     UNION ALL SELECT 'null_rating', count(*) FROM ratings WHERE rating IS NULL
     UNION ALL SELECT 'null_ts', count(*) FROM ratings WHERE ts IS NULL
-    UNION ALL SELECT 'rating_out_of_range', count(*) FILTER (rating NOT BETWEEN 0.5 AND 5)
-        FROM ratings
+    UNION ALL SELECT 'rating_out_of_range', count(*) FILTER (NOT {ON_SCALE}) FROM ratings
     UNION ALL SELECT 'unknown_item', count(item_id) FROM ratings ANTI JOIN movies USING (item_id)
     UNION ALL SELECT 'repeated_row', count(*) - count(DISTINCT (user_id, item_id, rating, ts))
         FROM ratings
