@@ -1,6 +1,6 @@
 """Reports on what is wrong with raw ratings, rating files and the catalogue."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import on_scale
@@ -14,6 +14,25 @@ def line_audit(parsed_lines: DataFrame) -> DataFrame:
     )
 
 
+def text_file_audit(parsed_lines: DataFrame) -> DataFrame:
+    """``line_audit`` for lines read straight from files; they are numbered from 1 in each file.
+
+    Numbers follow from the line counts of the blocks in which Spark has read each file.
+    """
+    blocks = parsed_lines.groupBy("file_name", "line_id.file_block_start", "status").agg(
+        F.count("*").alias("n_lines"), F.min("line_id.position").alias("first")
+    )
+    so_far = Window.partitionBy("file_name").orderBy("file_block_start")
+    own_block = so_far.rangeBetween(Window.currentRow, Window.currentRow)
+    in_earlier_blocks = F.sum("n_lines").over(so_far) - F.sum("n_lines").over(own_block)
+    number = in_earlier_blocks + F.col("first") - F.min("first").over(own_block) + 1
+    return (
+        blocks.withColumn("number", number)
+        .groupBy("file_name", "status")
+        .agg(F.sum("n_lines").alias("n_lines"), F.min("number").alias("first_line_id"))
+    )
+
+
 def validation_report(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The number and share of rows that fail each check, from one scan.
 

@@ -6,10 +6,17 @@ from reelrank.operators import quality
 from reelrank.plans import inputs
 from reelrank.sources.line_formats import RATINGS_DAT
 from reelrank.sources.tables import check_schema, read_table
+from reelrank.sources.text_files import read_lines
 
 
-def rating_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each archived rating file's sound lines, and its others by their first fault."""
+def rating_file_audit(spark: SparkSession, data_dir: str, text_files: bool = False) -> DataFrame:
+    """Count each rating file's sound lines, and its other lines by their first fault.
+
+    The lines come from the table ``rating_lines`` or, with ``text_files``, from the files that
+    ``data_dir`` itself holds.
+    """
+    if text_files:
+        return quality.text_file_audit(RATINGS_DAT.parse(read_lines(spark, data_dir)))
     return quality.line_audit(RATINGS_DAT.parse(read_table(spark, data_dir, "rating_lines")))
 
 

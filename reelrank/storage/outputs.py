@@ -103,6 +103,15 @@ class OutputFolder:
         """The Parquet folders of a table, oldest first."""
         return [f"{self.root}/{part}" for part in self._tables[name].parts]
 
+    def superseded_paths(self) -> list[str]:
+        """The folders that only earlier versions use, which may go once nothing reads them."""
+        return [
+            f"{self.root}/{name}/{folder}"
+            for name, table in self._tables.items()
+            for folder in sorted(files.list_names(self.spark, f"{self.root}/{name}"))
+            if f"{name}/{folder}" not in table.parts and folder < f"{self.version + 1:08d}"
+        ]
+
     def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
         """Read a table, or only its rows that agree with some row of ``matching``.
 

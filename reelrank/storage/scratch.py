@@ -23,13 +23,15 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="reelrank-"))
-    return context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
+        root = tempfile.mkdtemp(prefix="reelrank-")
+    if not context.getCheckpointDir():
+        # ALS asks the context, and would silently go without checkpoints.
+        context.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

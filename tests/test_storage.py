@@ -29,7 +29,10 @@ def test_tables_change_together_and_old_versions_stay(spark, output_dir):
     OutputFolder(spark, output_dir).commit(**changes)
     assert_rows(OutputFolder(spark, output_dir).read("a"), [(2, 2)])
     assert_rows(OutputFolder(spark, output_dir).read("b"), [(1, 1), (None, 2)])
-    assert_rows(OutputFolder(spark, output_dir, version=1).read("a"), [(1, 1)])
+    first_version = OutputFolder(spark, output_dir, version=1)
+    assert_rows(first_version.read("a"), [(1, 1)])
+    superseded = OutputFolder(spark, output_dir).superseded_paths()
+    assert [first_version.paths(name)[0] in superseded for name in "ab"] == [True, False]
 
 
 @pytest.mark.parametrize(("n_first_rows", "keeps_first_part"), [(1, False), (5_000, True)])
