@@ -17,55 +17,54 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Measure = Literal["euclidean", "cosine"]
 
-# Products are formed for a few target items at a time, about this many in all.
+# Products are formed for a few of the block's items at a time, about this many in all.
 SLICE_SIZE = 2**16
 
 
 def block_partners(
-    histories: pa.Table, k: int | None, measure: Measure, per_entry: bool
+    entries: pa.Table, histories: pa.Table, k: int | None, measure: Measure, per_entry: bool
 ) -> pa.Table:
-    """The ``k`` closest partners of a block's items, from the histories of all their raters.
+    """The ``k`` closest partners of a block's items; without ``k``, all those of higher id.
 
-    A history has a ``user_id``, the ``block`` it was sent to, and equally long lists that describe
-    its entries: ``home`` (the block of the entry's item), ``asks``, ``item_id``, ``rating``,
-    ``square_sum`` and any others. With ``per_entry``, every entry that asks gets its own list,
-    chosen within its history. Without ``k``, an item gets all its partners of higher id.
+    ``entries`` holds all ratings of those items: ``user_id``, ``item_id``, ``rating``, ``asks`` and
+    ``square_sum``. ``histories`` has a row for each of their users, with equally long lists
+    ``other_id``, ``other_rating``, ``other_square_sum`` and any more of that prefix. With
+    ``per_entry``, each entry that asks gets its own partners, chosen within its user's history.
 
-    The result has the target's ids and square sum, all of the partner's columns with the prefix
-    ``other_``, and ``n_common``, ``dot_product`` and ``rank``.
+    The result has an entry's ids and square sum, the partner's columns, ``n_common``,
+    ``dot_product`` and ``rank``.
     """
-    lists = histories.drop_columns(["user_id", "block"])
-    entries = pa.table({name: pc.list_flatten(lists[name]) for name in lists.column_names})
-    entries = entries.combine_chunks()
-    rating, square_sum = entries["rating"].to_numpy(), entries["square_sum"].to_numpy()
-    asks, item = entries["asks"].to_numpy(), _ordinals(entries["item_id"].chunk(0))
-    sizes = pc.list_value_length(histories["home"]).to_numpy()
-    history, starts = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes) - sizes
-    at_home = np.flatnonzero(entries["home"].to_numpy() == histories["block"][0].as_py())
+    listed = [name for name in histories.column_names if name.startswith("other_")]
+    others = pa.table({name: pc.list_flatten(histories[name]) for name in listed}).combine_chunks()
+    lengths = pc.list_value_length(histories["other_id"]).to_numpy()
+    history = pc.index_in(entries["user_id"], histories["user_id"]).to_numpy()
+    starts, sizes = (np.cumsum(lengths) - lengths)[history], lengths[history]
+    item, rating, square_sum, asks = _columns(entries, "item_id", "rating", "square_sum", "asks")
+    other_item, other_rating, other_square_sum = _columns(
+        others, "other_id", "other_rating", "other_square_sum"
+    )
+    item_code, other_code = _codes(item), _codes(other_item)
 
     found = []
-    for targets in _slices_of_whole_items(at_home, item, sizes[history]):
-        own, other = _meetings(targets, starts[history[targets]], sizes[history[targets]])
-        is_pair = (item[own] != item[other]) & (rating[other] > 0) if k else item[own] < item[other]
+    for chosen in _slices_of_whole_items(item_code, sizes):
+        own, other = _meetings(chosen, starts[chosen], sizes[chosen])
+        is_pair = item[own] != other_item[other] if k else item[own] < other_item[other]
         own, other = own[is_pair], other[is_pair]
-        pair = pc.dictionary_encode(item[own] << 32 | item[other]).indices.to_numpy()
-        dots, counts = np.bincount(pair, rating[own] * rating[other]), np.bincount(pair)
+        pair = _codes(item_code[own] << 32 | other_code[other])
+        dots, counts = np.bincount(pair, rating[own] * other_rating[other]), np.bincount(pair)
         contenders = np.flatnonzero(asks[own]) if per_entry else _one_of_each(pair, len(dots))
         own, other, pair = own[contenders], other[contenders], pair[contenders]
         best, rank = slice(None), np.zeros(len(pair))
         if k:
-            cost = _cost(measure, square_sum[own], square_sum[other], dots[pair])
-            best, rank = _cheapest(own if per_entry else item[own], cost, item[other], k)
+            cost = _cost(measure, square_sum[own], other_square_sum[other], dots[pair])
+            best, rank = _cheapest(own if per_entry else item[own], cost, other_item[other], k)
         found.append((own[best], other[best], counts[pair[best]], dots[pair[best]], rank))
 
     own, other, counts, dots, rank = (np.concatenate(column) for column in zip(*found))
-    partners = entries.drop_columns(["home", "asks"]).rename_columns({"item_id": "id"}).take(other)
     return pa.table(
         {
-            "user_id": histories["user_id"].take(history[own]),
-            "item_id": entries["item_id"].take(own),
-            "square_sum": square_sum[own],
-            **{f"other_{name}": partners[name] for name in partners.column_names},
+            **{name: entries[name].take(own) for name in ("user_id", "item_id", "square_sum")},
+            **{name: others[name].take(other) for name in listed},
             "n_common": counts,
             "dot_product": dots.astype(np.float64),
             "rank": rank.astype(np.int32),
@@ -73,30 +72,33 @@ def block_partners(
     )
 
 
-def _ordinals(ids: pa.Array) -> np.ndarray:
-    """Small numbers that compare like the ids."""
-    coded = ids.dictionary_encode()
-    return pc.rank(coded.dictionary).to_numpy().astype(np.int64)[coded.indices.to_numpy()]
+def _columns(table: pa.Table, *names: str) -> list[np.ndarray]:
+    return [table[name].to_numpy() for name in names]
+
+
+def _codes(values: np.ndarray) -> np.ndarray:
+    """Number the distinct values from 0."""
+    return pc.dictionary_encode(values).indices.to_numpy().astype(np.int64)
 
 
-def _slices_of_whole_items(
-    targets: np.ndarray, item: np.ndarray, work: np.ndarray
-) -> list[np.ndarray]:
-    targets = targets[np.argsort(item[targets])]
-    item_starts = np.flatnonzero(np.diff(item[targets], prepend=-1))
-    slice_no = np.cumsum(work[targets])[item_starts] // SLICE_SIZE
-    return np.split(targets, item_starts[1:][np.diff(slice_no) > 0])
+def _slices_of_whole_items(item_code: np.ndarray, work: np.ndarray) -> list[np.ndarray]:
+    """The entries' numbers in slices of about equal work, keeping each item's entries together."""
+    by_item = np.argsort(item_code)
+    item_starts = np.flatnonzero(np.diff(item_code[by_item], prepend=-1))
+    slice_no = np.cumsum(work[by_item])[item_starts] // SLICE_SIZE
+    return np.split(by_item, item_starts[1:][np.diff(slice_no) > 0])
 
 
 def _meetings(
-    targets: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+    entries: np.ndarray, starts: np.ndarray, sizes: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each target entry beside every entry of its history, as two arrays of entry numbers."""
+    """Each entry's number beside the position of every item in its user's history."""
     shifts = starts - (np.cumsum(sizes) - sizes)
-    return np.repeat(targets, sizes), np.arange(sizes.sum()) + np.repeat(shifts, sizes)
+    return np.repeat(entries, sizes), np.arange(sizes.sum()) + np.repeat(shifts, sizes)
 
 
 def _one_of_each(codes: np.ndarray, n_codes: int) -> np.ndarray:
+    """One position at which each code occurs."""
     places = np.empty(n_codes, np.int64)
     places[codes] = np.arange(len(codes))
     return places
@@ -118,7 +120,7 @@ def _cheapest(
     One quick sort of group and single-precision cost, packed into an integer, sifts out most
     contenders. Only the rest are sorted exactly.
     """
-    codes = pc.dictionary_encode(group).indices.to_numpy().astype(np.int64)
+    codes = _codes(group)
     packed = codes << 32 | cost.astype(np.float32).view(np.int32)
     sizes = np.bincount(codes)
     limits = np.sort(packed)[np.cumsum(sizes) - sizes + np.minimum(sizes, k) - 1]

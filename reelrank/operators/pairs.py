@@ -32,49 +32,54 @@ def with_square_sums(ratings: DataFrame) -> DataFrame:
     return lookup(ratings, square_sums(ratings), "item_id")
 
 
-def co_rated(
-    entries: DataFrame, focus: Column | None = None, tile_side: int = TILE_SIDE
-) -> DataFrame:
-    """One row per user and two of their entries, with ``item_id < other_id``.
+def as_others(entries: DataFrame) -> DataFrame:
+    """Rename the columns of entries to those of a pair's second item."""
+    names = {name: f"other_{name}" for name in entries.columns if name not in PAIR}
+    return entries.withColumnsRenamed({"item_id": "other_id", **names})
 
-    With a ``focus`` condition, only pairs of which at least one entry meets it are formed. A long
-    history is cut into pieces, and every two pieces meet under a join key of their own, so a very
-    active user's work spreads over the cluster instead of falling to one task. ``entries`` is read
-    several times, so it should be a stored table.
+
+def meet(entries: DataFrame, others: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
+    """Each of ``entries`` beside each of the same user's ``others`` for a different item.
+
+    A user's rows are cut into pieces on either side, and every two pieces meet under a join key of
+    their own, so a very active user's work spreads over the cluster instead of falling to one task.
+    Both inputs are read more than once, so they should come from stored tables.
     """
-    carried = [name for name in entries.columns if name not in PAIR]
-    marked = entries.withColumn("_focus", F.lit(True) if focus is None else focus)
-    long_histories = (
-        marked.groupBy("user_id")
-        .agg(
-            piece_count(F.count_if("_focus"), tile_side).alias("_rows"),
-            piece_count(F.count("*"), tile_side).alias("_columns"),
-        )
-        .where(F.col("_columns") > 1)
+
+    def n_pieces(is_other: bool) -> Column:
+        return piece_count(F.count_if(F.col("is_other") == is_other), tile_side)
+
+    sides = entries.select("user_id", F.lit(False).alias("is_other"))
+    grids = (
+        sides.union(others.select("user_id", F.lit(True)))
+        .groupBy("user_id")
+        .agg(n_pieces(is_other=False).alias("_rows"), n_pieces(is_other=True).alias("_columns"))
+        .where(F.greatest("_rows", "_columns") > 1)
     )
-    tiled = lookup(marked, long_histories, "user_id", "left")
     n_rows, n_columns = F.greatest("_rows", F.lit(1)), F.greatest("_columns", F.lit(1))
-    first = tiled.where("_focus").select(
-        *PAIR,
-        *carried,
-        piece_of("item_id", n_rows).alias("_row"),
-        every_piece(n_columns).alias("_column"),
+    first = lookup(entries, grids, "user_id", "left").withColumns(
+        {"_row": piece_of("item_id", n_rows), "_column": every_piece(n_columns)}
     )
-    second = tiled.select(
-        "user_id",
-        F.col("item_id").alias("other_id"),
-        *(F.col(name).alias(f"other_{name}") for name in carried),
-        "_focus",
-        every_piece(n_rows).alias("_row"),
-        piece_of("item_id", n_columns).alias("_column"),
+    second = lookup(as_others(others), grids, "user_id", "left").withColumns(
+        {"_row": every_piece(n_rows), "_column": piece_of("other_id", n_columns)}
     )
     met = join_tiles(first, second, ["user_id", "_row", "_column"])
+    return met.where("item_id != other_id").drop("_rows", "_columns", "_row", "_column")
+
+
+def co_rated(
+    entries: DataFrame, focus: Column | None = None, tile_side: int = TILE_SIDE
+) -> DataFrame:
+    """One row per user and two of their entries, with ``item_id < other_id``.
+
+    With a ``focus`` condition, only pairs of which at least one entry meets it are formed.
+    """
     in_order = F.col("item_id") < F.col("other_id")
     if focus is None:
-        pairs = met.where(in_order)
-    else:
-        pairs = _swap_sides(met.where(in_order | ~F.col("_focus")), ~in_order)
-    return pairs.drop("_row", "_column", "_focus")
+        return meet(entries, entries, tile_side).where(in_order)
+    met = meet(entries.where(focus), entries.withColumn("in_focus", focus), tile_side)
+    once_each = met.where(in_order | ~F.col("other_in_focus")).drop("other_in_focus")
+    return _swap_sides(once_each, ~in_order)
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:
@@ -84,7 +89,7 @@ def both_ways(pairs: DataFrame) -> DataFrame:
 
 
 def pair_totals(co_ratings: DataFrame) -> DataFrame:
-    """Sum ``co_rated`` rows that carry square sums into ``n_common`` and ``dot_product``."""
+    """Sum the rows of ``meet`` that carry square sums into ``n_common`` and ``dot_product``."""
     return co_ratings.groupBy(ITEM_PAIR).agg(
         F.count("*").alias("n_common"),
         F.sum(F.col("rating") * F.col("other_rating")).alias("dot_product"),

@@ -11,7 +11,7 @@ rater, is searched with tiled joins and partial sums instead. Both ways give the
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelrank.concurrency import task_count
@@ -28,7 +28,8 @@ MIN_WORK_PER_BLOCK = 100_000
 MAX_WORK_PER_BLOCK = 4_000_000
 MAX_TASKS = 2**16
 
-_NOWHERE = -1
+# Stands in for the block number of an item that is searched with joins.
+_BY_JOINS = -1
 
 
 def item_pairs(ratings: DataFrame) -> DataFrame:
@@ -61,13 +62,14 @@ class PartnerSearch:
         With ``unit_length``, all vectors are taken to have length 1 instead of being measured.
         """
         entries = ratings.select(*PAIR, "rating", F.lit(True).alias("asks"))
-        items = _measure_items(entries)
+        items = _measure_items(entries, ratings)
         if targets is not None:
             wanted = targets.select("item_id", F.lit(True).alias("is_target")).distinct()
             items = items.drop("is_target").join(wanted, "item_id", "left").fillna(False)
         if unit_length:
             items = items.withColumn("square_sum", F.lit(1.0))
-        return self._search(entries, items, per_entry=False).drop("user_id", "other_rating")
+        found = self._search(entries, entries.limit(0), items, per_entry=False)
+        return found.drop("user_id", "other_rating")
 
     def per_pair(
         self, ratings: DataFrame, asked: DataFrame | None = None, details: DataFrame | None = None
@@ -75,65 +77,74 @@ class PartnerSearch:
         """The partners of each rating, or of each distinct ``asked`` pair, in its user's history.
 
         A partner brings along the user's rating of it and its columns of the item table
-        ``details``, under the prefix ``other_``. An asked pair joins its user's history with a
-        rating of 0, so it meets all the user's items without adding to any dot product.
+        ``details``, under the prefix ``other_``. An asked pair counts as a rating of 0, so it meets
+        all the user's items without adding to any dot product.
         """
-        entries = ratings.select(*PAIR, "rating", F.lit(asked is None).alias("asks"))
+        rated = ratings.select(*PAIR, "rating", F.lit(asked is None).alias("asks"))
+        questions = rated.limit(0)
         if asked is not None:
-            entries = entries.union(asked.select(*PAIR, F.lit(0.0), F.lit(True)))
-        items = _measure_items(entries)
+            by_raters = lookup(asked, ratings.select("user_id").distinct(), "user_id", "left_semi")
+            unrated = by_raters.select(*PAIR, F.lit(0.0).alias("rating"), F.lit(True).alias("asks"))
+            questions = materialize(unrated)
+        items = _measure_items(rated.union(questions), ratings)
         if details is not None:
             items = items.join(details, "item_id", "left")
-        return self._search(entries, items, per_entry=True)
+        return self._search(rated, questions, items, per_entry=True)
 
-    def _search(self, entries: DataFrame, items: DataFrame, per_entry: bool) -> DataFrame:
+    def _search(
+        self, rated: DataFrame, questions: DataFrame, items: DataFrame, per_entry: bool
+    ) -> DataFrame:
         items = materialize(items)
         fits = F.col("is_target") & (F.col("work") <= self.max_work / 4)
         is_crowded = F.col("is_target") & ~fits
         totals = items.agg(F.sum(F.when(fits, F.col("work"))), F.count_if(is_crowded))
         work, n_crowded = totals.first()
         n_blocks = task_count(items.sparkSession, work or 0, MIN_WORK_PER_BLOCK, self.max_work)
-        home = F.when(fits, piece_of("item_id", F.lit(n_blocks))).otherwise(_NOWHERE)
-        homes = items.withColumn("home", home).drop("work", "is_target")
-        placed = lookup(entries, homes, "item_id", "left")
+        block = F.when(fits, piece_of("item_id", F.lit(n_blocks))).when(is_crowded, _BY_JOINS)
+        homes = items.withColumn("block", block).drop("work", "is_target")
+        rated, questions = (lookup(rows, homes, "item_id", "left") for rows in (rated, questions))
         if not n_crowded:
-            return self._in_blocks(placed, n_blocks, per_entry)
-
-        # Only a rater of an item that fits is sure to have a history that fits as well.
-        placed = materialize(placed)
-        raters = placed.where(F.col("home") != _NOWHERE).select("user_id").distinct()
-        found = self._in_blocks(lookup(placed, raters, "user_id", "left_semi"), n_blocks, per_entry)
-        crowded = items.where(is_crowded).select("item_id", F.lit(True).alias("is_crowded"))
-        rest = self._by_joins(lookup(placed, materialize(crowded), "item_id", "left"), per_entry)
+            return self._in_blocks(rated, questions, n_blocks, per_entry)
+
+        rated = materialize(rated)
+        entries = rated.union(questions)
+        # Only a user with an entry in some block is sure to have a history that fits one.
+        users = entries.where(F.col("block") != _BY_JOINS).select("user_id").distinct()
+        short_histories = lookup(rated, users, "user_id", "left_semi")
+        found = self._in_blocks(short_histories, questions, n_blocks, per_entry)
+        rest = self._by_joins(entries.where(F.col("block") == _BY_JOINS), rated, per_entry)
         return found.unionByName(rest, allowMissingColumns=True).select(found.columns)
 
-    def _in_blocks(self, entries: DataFrame, n_blocks: int, per_entry: bool) -> DataFrame:
-        fields = [name for name in entries.columns if name != "user_id"]
-        history = F.collect_list(F.struct(*fields))
-        deliveries = (
-            entries.repartition("user_id")
+    def _in_blocks(
+        self, rated: DataFrame, questions: DataFrame, n_blocks: int, per_entry: bool
+    ) -> DataFrame:
+        others = pairs.as_others(rated.drop("asks")).withColumnRenamed("other_block", "block")
+        brought = dict(others.drop("user_id", "block").dtypes)
+        history = F.collect_list(F.when(F.col("other_id").isNotNull(), F.struct(*brought)))
+        asked_from = questions.select("user_id", "block").distinct()
+        histories = (
+            others.unionByName(asked_from, allowMissingColumns=True)
+            .repartition("user_id")
             .groupBy("user_id")
-            .agg(*(history[name].alias(name) for name in fields))
-            .withColumn("block", F.explode(F.array_remove(F.array_distinct("home"), _NOWHERE)))
-            .repartitionById(min(n_blocks, MAX_TASKS), "block")
-        )
-        brought = entries.drop(*PAIR, "home", "asks").dtypes
-        schema = ", ".join(
-            [
-                "user_id long, item_id long, square_sum double, other_id long",
-                *(f"other_{name} {kind}" for name, kind in brought),
-                "n_common long, dot_product double, rank int",
-            ]
+            .agg(F.collect_set("block").alias("block"), *(history[n].alias(n) for n in brought))
+            .withColumn("block", F.explode("block"))
         )
+
+        def by_block(rows: DataFrame) -> GroupedData:
+            placed = rows.where(F.col("block") != _BY_JOINS).toDF(*rows.columns)
+            return placed.repartitionById(min(n_blocks, MAX_TASKS), "block").groupBy("block")
+
+        partner = ", ".join(f"{name} {kind}" for name, kind in brought.items())
         k, measure = self.k, self.measure
-        return deliveries.groupBy("block").applyInArrow(
-            lambda block: sparse.block_partners(block, k, measure, per_entry), schema
+        blocks = by_block(rated.union(questions)).cogroup(by_block(histories))
+        return blocks.applyInArrow(
+            lambda own, theirs: sparse.block_partners(own, theirs, k, measure, per_entry),
+            f"user_id long, item_id long, square_sum double, {partner},"
+            " n_common long, dot_product double, rank int",
         )
 
-    def _by_joins(self, entries: DataFrame, per_entry: bool) -> DataFrame:
-        is_crowded = F.col("is_crowded").isNotNull()
-        met = pairs.both_ways(pairs.co_rated(entries, focus=is_crowded))
-        met = met.where(is_crowded & (F.col("other_rating") > 0))
+    def _by_joins(self, entries: DataFrame, rated: DataFrame, per_entry: bool) -> DataFrame:
+        met = pairs.meet(entries, rated)
         totals = pairs.pair_totals(met)
         if self.k is None:
             return totals.where(F.col("item_id") < F.col("other_id"))
@@ -149,10 +160,10 @@ class PartnerSearch:
         return [ranking_key(pairs.similarity()).desc(), "other_id"]
 
 
-def _measure_items(entries: DataFrame) -> DataFrame:
+def _measure_items(entries: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per item: its ``square_sum``, its ``work``, and ``is_target`` if one of its entries asks."""
     return (
-        lookup(entries, entries.groupBy("user_id").count(), "user_id")
+        lookup(entries, ratings.groupBy("user_id").count(), "user_id")
         .groupBy("item_id")
         .agg(
             F.sum(F.col("rating") * F.col("rating")).alias("square_sum"),

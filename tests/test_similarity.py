@@ -89,6 +89,12 @@ def test_partners_within_histories(spark, ratings, max_work, asked):
     assert_rows(found.select(columns), expected)
 
 
+def test_many_questions_of_one_user_cost_only_their_history(spark, ratings):
+    questions = frame(spark, [(59, item) for item in range(200_000)], "user_id long, item_id long")
+    found = PartnerSearch(3, "euclidean").per_pair(ratings, questions)
+    assert_rows(found.groupBy("other_id").count(), [(39, 199_999)])
+
+
 @settings(deadline=None, database=None)
 @given(
     matrix=arrays(
@@ -101,22 +107,14 @@ def test_partners_within_histories(spark, ratings, max_work, asked):
     slice_size=st.integers(1, 40),
 )
 def test_one_block_agrees_with_dense_search(matrix, measure, k, slice_size):
-    histories = [
-        {
-            "user_id": user,
-            "block": 0,
-            "item_id": items,
-            "rating": matrix[user, items],
-            "square_sum": (matrix[:, items] ** 2).sum(axis=0),
-            "asks": [True] * len(items),
-            "home": [0] * len(items),
-        }
-        for user, items in enumerate(map(np.flatnonzero, matrix))
-        if len(items)
-    ]
+    users, items = np.nonzero(matrix)
+    columns = {"rating": matrix[users, items], "square_sum": (matrix**2).sum(axis=0)[items]}
+    entries = pa.table({"user_id": users, "item_id": items, "asks": [True] * len(items), **columns})
+    lists = entries.group_by("user_id").aggregate([(n, "list") for n in ["item_id", *columns]])
+    histories = lists.rename_columns(["user_id", "other_id", "other_rating", "other_square_sum"])
     with pytest.MonkeyPatch.context() as patched:
         patched.setattr(sparse, "SLICE_SIZE", slice_size)
-        found = sparse.block_partners(pa.Table.from_pylist(histories), k, measure, per_entry=True)
+        found = sparse.block_partners(entries, histories, k, measure, per_entry=True)
     expected = [
         (user, item, *partner)
         for user, item in np.argwhere(matrix).tolist()
