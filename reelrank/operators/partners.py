@@ -6,12 +6,13 @@ dot products in one task and emits only what was asked for.
 
 An item's work is the total length of its raters' histories, which also bounds the data sent for it.
 An item that would take up much of a block, because it is very popular or has an extremely active
-rater, is searched with tiled joins and partial sums instead. Both ways give the same rows.
+rater, is searched with tiled joins and partial sums instead. And if a few users cause nearly all
+the work, ``dominant_users`` avoids theirs. Every way gives the same rows.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelrank.concurrency import task_count
@@ -20,6 +21,7 @@ from reelrank.functions.geometry import ranking_key
 from reelrank.functions.integers import piece_of
 from reelrank.joins import lookup
 from reelrank.operators import pairs
+from reelrank.operators.dominant_users import DominantUsers
 from reelrank.operators.ordering import top_per_group
 from reelrank.sources.schemas import PAIR
 from reelrank.storage.scratch import materialize
@@ -28,6 +30,9 @@ MIN_WORK_PER_BLOCK = 100_000
 MAX_WORK_PER_BLOCK = 4_000_000
 MAX_TASKS = 2**16
 
+# A search of no more blocks than this is done before looking for dominant users would pay off.
+SMALL_SEARCH_BLOCKS = 64
+
 # Stands in for the block number of an item that is searched with joins.
 _BY_JOINS = -1
 
@@ -43,7 +48,7 @@ class PartnerSearch:
 
     If ``k`` is None, each item gets all its partners of higher id, unranked. Ratings must be
     positive, with one row per user and item. Results have ``item_id``, ``other_id``, ``rank``,
-    ``n_common``, ``dot_product`` and both items' square sums.
+    ``dot_product`` and both items' square sums.
     """
 
     k: int | None
@@ -57,7 +62,7 @@ class PartnerSearch:
     def per_item(
         self, ratings: DataFrame, targets: DataFrame | None = None, unit_length: bool = False
     ) -> DataFrame:
-        """The partners of all items, or of the ``targets``.
+        """The partners of all items, or of the ``targets``, with their ``n_common`` raters.
 
         With ``unit_length``, all vectors are taken to have length 1 instead of being measured.
         """
@@ -89,25 +94,27 @@ class PartnerSearch:
         items = _measure_items(rated.union(questions), ratings)
         if details is not None:
             items = items.join(details, "item_id", "left")
-        return self._search(rated, questions, items, per_entry=True)
+        return self._search(rated, questions, items, per_entry=True).drop("n_common")
 
     def _search(
         self, rated: DataFrame, questions: DataFrame, items: DataFrame, per_entry: bool
     ) -> DataFrame:
         items = materialize(items)
-        fits = F.col("is_target") & (F.col("work") <= self.max_work / 4)
-        is_crowded = F.col("is_target") & ~fits
-        totals = items.agg(F.sum(F.when(fits, F.col("work"))), F.count_if(is_crowded))
-        work, n_crowded = totals.first()
-        n_blocks = task_count(items.sparkSession, work or 0, MIN_WORK_PER_BLOCK, self.max_work)
-        block = F.when(fits, piece_of("item_id", F.lit(n_blocks))).when(is_crowded, _BY_JOINS)
+        work = F.when(F.col("is_target"), F.col("work"))
+        fits = work <= self.max_work / 4
+        totals = items.agg(F.sum(work), F.sum(F.when(fits, work))).first()
+        total_work, fitting_work = (total or 0 for total in totals)
+        n_blocks = task_count(items.sparkSession, fitting_work, MIN_WORK_PER_BLOCK, self.max_work)
+        block = F.when(fits, piece_of("item_id", F.lit(n_blocks))).when(~fits, _BY_JOINS)
         homes = items.withColumn("block", block).drop("work", "is_target")
         rated, questions = (lookup(rows, homes, "item_id", "left") for rows in (rated, questions))
-        if not n_crowded:
+        if total_work == fitting_work <= SMALL_SEARCH_BLOCKS * self.max_work:
             return self._in_blocks(rated, questions, n_blocks, per_entry)
 
         rated = materialize(rated)
-        entries = rated.union(questions)
+        entries = rated.union(questions).where(F.col("block").isNotNull())
+        if self.k and (dominant := DominantUsers.find(entries, rated, total_work)):
+            return self._closest(dominant.candidates(entries, rated, self.k, per_entry), per_entry)
         # Only a user with an entry in some block is sure to have a history that fits one.
         users = entries.where(F.col("block") != _BY_JOINS).select("user_id").distinct()
         short_histories = lookup(rated, users, "user_id", "left_semi")
@@ -148,16 +155,14 @@ class PartnerSearch:
         totals = pairs.pair_totals(met)
         if self.k is None:
             return totals.where(F.col("item_id") < F.col("other_id"))
-        if not per_entry:
-            return top_per_group(totals, ["item_id"], self._closest_first(), self.k)
         sums = totals.drop("square_sum", "other_square_sum")
-        candidates = lookup(met.where("asks"), sums, pairs.ITEM_PAIR)
-        return top_per_group(candidates, PAIR, self._closest_first(), self.k)
+        candidates = lookup(met.where("asks"), sums, pairs.ITEM_PAIR) if per_entry else totals
+        return self._closest(candidates, per_entry)
 
-    def _closest_first(self) -> list[Column | str]:
-        if self.measure == "euclidean":
-            return [pairs.squared_distance(), "other_id"]
-        return [ranking_key(pairs.similarity()).desc(), "other_id"]
+    def _closest(self, candidates: DataFrame, per_entry: bool) -> DataFrame:
+        costs = {"euclidean": pairs.squared_distance(), "cosine": -ranking_key(pairs.similarity())}
+        target = PAIR if per_entry else ["item_id"]
+        return top_per_group(candidates, target, [costs[self.measure], "other_id"], self.k)
 
 
 def _measure_items(entries: DataFrame, ratings: DataFrame) -> DataFrame:

@@ -23,11 +23,11 @@ TWELVE = [
 ]
 
 
-def skewed_matrix(seed: int, n_users: int = 60, n_items: int = 40) -> np.ndarray:
+def skewed_matrix(seed: int, n_items: int = 40, density: float = 0.06) -> np.ndarray:
     """Sparse ratings with many ties, a very popular film, a very active user, and twin films."""
     rng = np.random.default_rng(seed)
-    stars = rng.choice([1.0, 3.0, 4.5], (n_users, n_items))
-    is_rated = rng.random(stars.shape) < 0.06
+    stars = rng.choice([1.0, 3.0, 4.5], (60, n_items))
+    is_rated = rng.random(stars.shape) < density
     is_rated[0, :-3] = is_rated[:-1, 0] = True
     is_rated[-1], is_rated[:, -1] = False, False
     is_rated[-1, -1] = is_rated[1, -2] = is_rated[2, -3] = True

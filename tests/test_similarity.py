@@ -1,6 +1,7 @@
 """Sparse pair totals and searches, against dense matrices."""
 
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from tests.samples import TWELVE, as_ratings, skewed_matrix
 MATRIX = skewed_matrix(seed=3)
 DOTS = MATRIX.T @ MATRIX
 ITEMS = range(MATRIX.shape[1])
+ASKED = [(0, 0), (0, 39), (5, 0), (5, 21), (59, 39), (59, 3), *((3, item) for item in range(20))]
 
 # Limits on a task's work under which no item, some items and all items are searched by joins.
 WORK_LIMITS = [10**6, 240, 1]
@@ -55,16 +57,38 @@ def test_tiles_form_every_pair_once(ratings, focused):
     assert_rows(formed.select("user_id", "item_id", "other_id", "rating", "other_rating"), expected)
 
 
-@pytest.mark.parametrize("max_work", WORK_LIMITS)
-def test_partners_of_items(ratings, max_work):
-    found = PartnerSearch(3, "cosine", max_work).per_item(ratings)
-    cost = costs(MATRIX, "cosine")
+def assert_partners_of_items(search, ratings, matrix):
+    cost, dots, is_rated = costs(matrix, search.measure), matrix.T @ matrix, np.sign(matrix)
+    expected = [
+        (item, rank, other, dots[item, other], int(is_rated[:, item] @ is_rated[:, other]))
+        for item in range(len(dots))
+        for rank, other in closest(cost, item, np.flatnonzero(dots[item]), search.k)
+    ]
+    columns = ["item_id", "rank", "other_id", "dot_product", "n_common"]
+    assert_rows(search.per_item(ratings).select(columns), expected)
+
+
+def assert_partners_within_histories(search, ratings, matrix, asked):
+    questions = frame(ratings.sparkSession, asked, "user_id long, item_id long") if asked else None
+    cost, dots = costs(matrix, search.measure), matrix.T @ matrix
     expected = [
-        (item, rank, other, DOTS[item, other], int(MATRIX[:, [item, other]].all(axis=1).sum()))
-        for item in ITEMS
-        for rank, other in closest(cost, item, np.flatnonzero(DOTS[item]), 3)
+        (user, item, rank, other, matrix[user, other], dots[item, other])
+        for user, item in asked or np.argwhere(matrix).tolist()
+        for rank, other in closest(cost, item, np.flatnonzero(matrix[user]), search.k)
     ]
-    assert_rows(found.select("item_id", "rank", "other_id", "dot_product", "n_common"), expected)
+    columns = ["user_id", "item_id", "rank", "other_id", "other_rating", "dot_product"]
+    assert_rows(search.per_pair(ratings, questions).select(columns), expected)
+
+
+@pytest.mark.parametrize("max_work", WORK_LIMITS)
+def test_partners_of_items(ratings, max_work):
+    assert_partners_of_items(PartnerSearch(3, "cosine", max_work), ratings, MATRIX)
+
+
+@pytest.mark.parametrize("max_work", WORK_LIMITS[:2])
+@pytest.mark.parametrize("asked", [None, ASKED])
+def test_partners_within_histories(ratings, max_work, asked):
+    assert_partners_within_histories(PartnerSearch(3, max_work=max_work), ratings, MATRIX, asked)
 
 
 @pytest.mark.parametrize("max_work", WORK_LIMITS)
@@ -74,19 +98,18 @@ def test_every_sharing_pair_is_listed_once(ratings, max_work):
     assert_rows(found.select("item_id", "other_id", "dot_product"), expected)
 
 
-@pytest.mark.parametrize("max_work", WORK_LIMITS[:2])
-@pytest.mark.parametrize("asked", [None, [(0, 0), (0, 39), (5, 0), (5, 21), (59, 39), (59, 3)]])
-def test_partners_within_histories(spark, ratings, max_work, asked):
-    questions = frame(spark, asked, "user_id long, item_id long") if asked else None
-    found = PartnerSearch(3, "euclidean", max_work).per_pair(ratings, questions)
-    cost = costs(MATRIX, "euclidean")
-    expected = [
-        (user, item, rank, other, MATRIX[user, other], DOTS[item, other])
-        for user, item in asked or np.argwhere(MATRIX).tolist()
-        for rank, other in closest(cost, item, np.flatnonzero(MATRIX[user]), 3)
-    ]
-    columns = ["user_id", "item_id", "rank", "other_id", "other_rating", "dot_product"]
-    assert_rows(found.select(columns), expected)
+def test_dominant_users_are_searched_exactly_without_pairing_their_histories(spark):
+    matrix = skewed_matrix(seed=5, n_items=400, density=0.015)
+    matrix[3] = np.random.default_rng(6).choice([0, 2.0, 2.0, 5.0], 400)
+    ratings = materialize(frame(spark, as_ratings(matrix)))
+    spy = {"autospec": True, "side_effect": PartnerSearch._closest}
+    with patch.object(PartnerSearch, "_closest", **spy) as ranking:
+        assert_partners_of_items(PartnerSearch(3, "cosine", 1), ratings, matrix)
+        for asked in (None, ASKED):
+            assert_partners_within_histories(PartnerSearch(3, max_work=1), ratings, matrix, asked)
+    candidates = [call.args[1] for call in ranking.call_args_list]
+    assert all("marks" in table.columns for table in candidates)
+    assert candidates[0].count() < 400**2 / 5
 
 
 def test_many_questions_of_one_user_cost_only_their_history(spark, ratings):
