@@ -20,13 +20,16 @@ Measure = Literal["euclidean", "cosine"]
 # Products are formed for a few of the block's items at a time, about this many in all.
 SLICE_SIZE = 2**16
 
+# An item column with this prefix is one more coordinate of the item's vector, carried by every row.
+MARK = "mark_"
+
 
 def block_partners(
     entries: pa.Table, histories: pa.Table, k: int | None, measure: Measure, per_entry: bool
 ) -> pa.Table:
     """The ``k`` closest partners of a block's items; without ``k``, all those of higher id.
 
-    ``entries`` holds all ratings of those items: ``user_id``, ``item_id``, ``rating``, ``asks`` and
+    ``entries`` holds all entries of those items: ``user_id``, ``item_id``, ``weight``, ``asks`` and
     ``square_sum``. ``histories`` has a row for each of their users, with equally long lists
     ``other_id``, ``other_rating``, ``other_square_sum`` and any more of that prefix. With
     ``per_entry``, each entry that asks gets its own partners, chosen within its user's history.
@@ -39,11 +42,16 @@ def block_partners(
     lengths = pc.list_value_length(histories["other_id"]).to_numpy()
     history = pc.index_in(entries["user_id"], histories["user_id"]).to_numpy()
     starts, sizes = (np.cumsum(lengths) - lengths)[history], lengths[history]
-    item, rating, square_sum, asks = _columns(entries, "item_id", "rating", "square_sum", "asks")
+    item, weight, square_sum, asks = _columns(entries, "item_id", "weight", "square_sum", "asks")
     other_item, other_rating, other_square_sum = _columns(
         others, "other_id", "other_rating", "other_square_sum"
     )
     item_code, other_code = _codes(item), _codes(other_item)
+    marks = [
+        (entries[name].to_numpy(), others[f"other_{name}"].to_numpy())
+        for name in entries.column_names
+        if name.startswith(MARK)
+    ]
 
     found = []
     for chosen in _slices_of_whole_items(item_code, sizes):
@@ -51,14 +59,19 @@ def block_partners(
         is_pair = item[own] != other_item[other] if k else item[own] < other_item[other]
         own, other = own[is_pair], other[is_pair]
         pair = _codes(item_code[own] << 32 | other_code[other])
-        dots, counts = np.bincount(pair, rating[own] * other_rating[other]), np.bincount(pair)
+        dots = np.bincount(pair, weight[own] * other_rating[other])
+        counts = np.bincount(pair[weight[own] > 0], minlength=len(dots))
         contenders = np.flatnonzero(asks[own]) if per_entry else _one_of_each(pair, len(dots))
         own, other, pair = own[contenders], other[contenders], pair[contenders]
+        dots, counts = dots[pair].astype(np.float64), counts[pair]
+        for own_marks, other_marks in marks:
+            product = own_marks[own] * other_marks[other]
+            dots, counts = dots + product, counts + (product > 0)
         best, rank = slice(None), np.zeros(len(pair))
         if k:
-            cost = _cost(measure, square_sum[own], other_square_sum[other], dots[pair])
+            cost = _cost(measure, square_sum[own], other_square_sum[other], dots)
             best, rank = _cheapest(own if per_entry else item[own], cost, other_item[other], k)
-        found.append((own[best], other[best], counts[pair[best]], dots[pair[best]], rank))
+        found.append((own[best], other[best], counts[best], dots[best], rank))
 
     own, other, counts, dots, rank = (np.concatenate(column) for column in zip(*found))
     return pa.table(
@@ -66,7 +79,7 @@ def block_partners(
             **{name: entries[name].take(own) for name in ("user_id", "item_id", "square_sum")},
             **{name: others[name].take(other) for name in listed},
             "n_common": counts,
-            "dot_product": dots.astype(np.float64),
+            "dot_product": dots,
             "rank": rank.astype(np.int32),
         }
     )

@@ -1,92 +1,61 @@
-"""Search for close partners without pairing up the histories of a few overwhelmingly active users.
+"""Thin out the histories of a few overwhelmingly active users without changing a search's result.
 
-Give each item ``marks``: the ratings that those users gave it. Their share of any dot product then
+Give each item marks: the ratings that those users gave it. Their share of any dot product then
 follows from the two items' marks. And among items with equal marks and no other rater in common
 with a target, the shorter vector is always the closer one. So only the k + 1 shortest items of each
-kind of marks need be offered to every target; any other item can win only through an ordinary
-rater, and is found through them. With ratings in half stars there are few kinds of marks, which
-makes the search linear in those users' histories and still exact.
+kind of marks need stay in those histories; any other item can win only through an ordinary rater,
+and is found through them. Ratings in half stars allow few kinds of marks, so the search becomes
+linear in those histories instead of quadratic.
+
+``entries`` and ``items`` are the tables of those names in ``partners``.
 """
 
 from dataclasses import dataclass
-from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.geometry import dot
+from reelrank.functions.sparse import MARK
 from reelrank.joins import lookup
 from reelrank.operators.ordering import top_per_group
-from reelrank.operators.pairs import ITEM_PAIR, meet
-from reelrank.sources.schemas import PAIR
-from reelrank.storage.scratch import materialize
 
 MAX_USERS = 3
-
-# Everyone else's pairs are formed as rows, at several times the cost, so much must be saved.
-MIN_SHARE_OF_WORK = 0.9
+MIN_SHARE_OF_WORK = 0.1
 
 
 @dataclass(frozen=True)
 class DominantUsers:
-    """The users whose histories are not to be paired up.
-
-    In both methods, ``entries`` are the ratings of the target items with the column ``asks``, and
-    ``rated`` all ratings. Both carry their item's ``square_sum``.
-    """
+    """Each dominant user's id, with the name of the item column that holds their marks."""
 
-    ids: list[int]
+    marks: dict[int, str]
 
     @classmethod
-    def find(cls, entries: DataFrame, rated: DataFrame, total_work: int) -> "DominantUsers | None":
-        """The fewest users who cause nearly all of ``total_work``, if there are so few."""
-        sizes = rated.groupBy("user_id").agg(F.count("*").alias("size"))
-        work = entries.groupBy("user_id").count().join(sizes, "user_id")
-        work = work.select("user_id", (F.col("count") * F.col("size")).alias("work"))
-        busiest = work.orderBy(F.desc("work"), "user_id").take(MAX_USERS)
-        for n_users, covered in enumerate(accumulate(user.work for user in busiest), 1):
-            if covered >= MIN_SHARE_OF_WORK * total_work:
-                return cls([user.user_id for user in busiest[:n_users]])
-        return None
-
-    def candidates(
-        self, entries: DataFrame, rated: DataFrame, k: int, per_entry: bool
-    ) -> DataFrame:
-        """Fully measured pairs that include the ``k`` closest of each item, or of each entry."""
-        is_dominant = F.col("user_id").isin(self.ids)
-        given = [F.max(F.when(F.col("user_id") == one, F.col("rating"))) for one in self.ids]
-        marks = materialize(
-            rated.where(is_dominant)
-            .groupBy("item_id", "square_sum")
-            .agg(F.array(*(F.coalesce(stars, F.lit(0.0)) for stars in given)).alias("marks"))
-        )
-
-        def marked(rows: DataFrame) -> DataFrame:
-            known = lookup(rows, marks.drop("square_sum"), "item_id", "left")
-            unmarked = F.array_repeat(F.lit(0.0), len(self.ids))
-            return materialize(known.withColumn("marks", F.coalesce("marks", unmarked)))
-
-        shortest = top_per_group(marks, ["marks"], ["square_sum", "item_id"], k + 1)
-        offered = lookup(rated.where(is_dominant), shortest, "item_id", "left_semi")
-        met = meet(marked(entries), marked(rated.where(~is_dominant).union(offered)))
-
-        of_entry = ["user_id", "rating", "asks", "other_rating", "other_asks"]
-        product = F.when(is_dominant, 0.0).otherwise(F.col("rating") * F.col("other_rating"))
-        both_marked = F.array_remove(F.zip_with("marks", "other_marks", lambda a, b: a * b), 0.0)
-        totals = met.groupBy(met.drop(*of_entry).columns).agg(
-            (F.count_if(~is_dominant) + F.size(both_marked)).alias("n_common"),
-            (F.sum(product) + dot("marks", "other_marks", len(self.ids))).alias("dot_product"),
-        )
-        if not per_entry:
-            return totals
-
-        sums = totals.select(*ITEM_PAIR, "n_common", "dot_product")
-        of_ordinary = lookup(met.where(F.col("asks") & ~is_dominant), sums, ITEM_PAIR)
-        askers = entries.where(F.col("asks") & is_dominant).select(PAIR)
-        place = F.array_position(F.lit(self.ids).cast("array<long>"), F.col("user_id")).cast("int")
-        of_dominant = (
-            lookup(totals, askers, "item_id")
-            .withColumn("other_rating", F.element_at("other_marks", place))
-            .where(F.col("other_rating") > 0)
+    def find(cls, entries: DataFrame, items: DataFrame, total_work: int) -> "DominantUsers":
+        """The users, if any, who each cause a large share of ``total_work``."""
+        known = lookup(entries, items.select("item_id", "is_target"), "item_id", "left")
+        work = (F.count_if("is_target") * F.count_if("offered")).alias("work")
+        users = known.groupBy("user_id").agg(work)
+        heavy = users.where(F.col("work") >= MIN_SHARE_OF_WORK * total_work)
+        busiest = heavy.orderBy(F.desc("work"), "user_id").take(MAX_USERS)
+        return cls({user.user_id: f"{MARK}{at}" for at, user in enumerate(busiest)})
+
+    def with_marks(self, items: DataFrame, entries: DataFrame) -> DataFrame:
+        """Add to each item the dominant users' ratings of it, or 0."""
+        given = [
+            F.max(F.when(F.col("user_id") == user, F.col("rating"))).alias(mark)
+            for user, mark in self.marks.items()
+        ]
+        marks = entries.where(F.col("user_id").isin(*self.marks)).groupBy("item_id").agg(*given)
+        return items.join(marks, "item_id", "left").fillna(0.0, list(self.marks.values()))
+
+    def thinned(self, entries: DataFrame, marked_items: DataFrame, k: int) -> DataFrame:
+        """Let the dominant users' entries weigh nothing, and offer only the shortest items."""
+        kinds = list(self.marks.values())
+        shortest = top_per_group(marked_items, kinds, ["square_sum", "item_id"], k + 1)
+        is_ordinary = ~F.col("user_id").isin(*self.marks)
+        return (
+            lookup(entries, shortest.select("item_id", "rank"), "item_id", "left")
+            .withColumn("weight", F.when(is_ordinary, F.col("weight")).otherwise(0.0))
+            .withColumn("offered", F.col("offered") & (is_ordinary | F.col("rank").isNotNull()))
+            .drop("rank")
         )
-        return of_ordinary.unionByName(of_dominant, allowMissingColumns=True)

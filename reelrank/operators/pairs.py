@@ -25,11 +25,8 @@ def square_sums(ratings: DataFrame) -> DataFrame:
 
 
 def with_square_sums(ratings: DataFrame) -> DataFrame:
-    """Add to each rating its item's ``square_sum``.
-
-    Carrying it into the pairs saves two joins of the far larger pair table.
-    """
-    return lookup(ratings, square_sums(ratings), "item_id")
+    """Add to each rating its item's ``square_sum``."""
+    return lookup(ratings, square_sums(ratings), "item_id", "left")
 
 
 def as_others(entries: DataFrame) -> DataFrame:
@@ -88,16 +85,6 @@ def both_ways(pairs: DataFrame) -> DataFrame:
     return _swap_sides(doubled, F.col("_flip")).drop("_flip")
 
 
-def pair_totals(co_ratings: DataFrame) -> DataFrame:
-    """Sum the rows of ``meet`` that carry square sums into ``n_common`` and ``dot_product``."""
-    return co_ratings.groupBy(ITEM_PAIR).agg(
-        F.count("*").alias("n_common"),
-        F.sum(F.col("rating") * F.col("other_rating")).alias("dot_product"),
-        F.max("square_sum").alias("square_sum"),
-        F.max("other_square_sum").alias("other_square_sum"),
-    )
-
-
 def dot_products(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
     """The ``dot_product`` of just the given distinct pairs; no row if they share no rater.
 

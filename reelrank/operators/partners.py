@@ -1,18 +1,26 @@
 """Multiply the rating matrix with itself, to find the items that share a rater with each item.
 
 No row is formed for a user and two of their items. Instead, items are dealt into blocks of about
-equal work. Each block receives the histories of its items' raters as arrays, computes the items'
-dot products in one task and emits only what was asked for.
+equal work. Each block receives its items' ratings and, as arrays, the histories of their raters. It
+computes the items' dot products in one task and emits only what was asked for.
 
 An item's work is the total length of its raters' histories, which also bounds the data sent for it.
 An item that would take up much of a block, because it is very popular or has an extremely active
-rater, is searched with tiled joins and partial sums instead. And if a few users cause nearly all
-the work, ``dominant_users`` avoids theirs. Every way gives the same rows.
+rater, is searched with tiled joins and partial sums instead. And if a few users cause much of all
+work, ``dominant_users`` first thins out their histories. None of this changes the result.
+
+Internally, a search runs on two tables. ``entries`` holds a user, an item and:
+
+* ``weight``: what the entry adds to its item's dot products, normally its ``rating``;
+* ``offered``: whether it is part of the user's history, and so a partner for their other entries;
+* ``asks``: whether it wants partners.
+
+``items`` holds each item's ``square_sum``, ``work``, ``is_target`` and any details to bring along.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelrank.concurrency import task_count
@@ -30,7 +38,7 @@ MIN_WORK_PER_BLOCK = 100_000
 MAX_WORK_PER_BLOCK = 4_000_000
 MAX_TASKS = 2**16
 
-# A search of no more blocks than this is done before looking for dominant users would pay off.
+# A search of this many blocks is over before a look for dominant users would pay off.
 SMALL_SEARCH_BLOCKS = 64
 
 # Stands in for the block number of an item that is searched with joins.
@@ -48,7 +56,7 @@ class PartnerSearch:
 
     If ``k`` is None, each item gets all its partners of higher id, unranked. Ratings must be
     positive, with one row per user and item. Results have ``item_id``, ``other_id``, ``rank``,
-    ``dot_product`` and both items' square sums.
+    ``n_common``, ``dot_product`` and both items' square sums.
     """
 
     k: int | None
@@ -62,19 +70,17 @@ class PartnerSearch:
     def per_item(
         self, ratings: DataFrame, targets: DataFrame | None = None, unit_length: bool = False
     ) -> DataFrame:
-        """The partners of all items, or of the ``targets``, with their ``n_common`` raters.
+        """The partners of all items, or of the ``targets``.
 
         With ``unit_length``, all vectors are taken to have length 1 instead of being measured.
         """
-        entries = ratings.select(*PAIR, "rating", F.lit(True).alias("asks"))
-        items = _measure_items(entries, ratings)
+        entries = _as_entries(ratings, offered=True, asks=True)
+        items = _measure_items(entries)
         if targets is not None:
-            wanted = targets.select("item_id", F.lit(True).alias("is_target")).distinct()
-            items = items.drop("is_target").join(wanted, "item_id", "left").fillna(False)
+            items = _aimed_at(items, targets)
         if unit_length:
             items = items.withColumn("square_sum", F.lit(1.0))
-        found = self._search(entries, entries.limit(0), items, per_entry=False)
-        return found.drop("user_id", "other_rating")
+        return self._search(entries, items, per_entry=False).drop("user_id", "other_rating")
 
     def per_pair(
         self, ratings: DataFrame, asked: DataFrame | None = None, details: DataFrame | None = None
@@ -82,97 +88,160 @@ class PartnerSearch:
         """The partners of each rating, or of each distinct ``asked`` pair, in its user's history.
 
         A partner brings along the user's rating of it and its columns of the item table
-        ``details``, under the prefix ``other_``. An asked pair counts as a rating of 0, so it meets
-        all the user's items without adding to any dot product.
+        ``details``, under the prefix ``other_``.
         """
-        rated = ratings.select(*PAIR, "rating", F.lit(asked is None).alias("asks"))
-        questions = rated.limit(0)
+        entries = _as_entries(ratings, offered=True, asks=asked is None)
         if asked is not None:
-            by_raters = lookup(asked, ratings.select("user_id").distinct(), "user_id", "left_semi")
-            unrated = by_raters.select(*PAIR, F.lit(0.0).alias("rating"), F.lit(True).alias("asks"))
-            questions = materialize(unrated)
-        items = _measure_items(rated.union(questions), ratings)
+            unrated = materialize(asked).withColumn("rating", F.lit(0.0))
+            entries = entries.union(_as_entries(unrated, offered=False, asks=True))
+        items = _measure_items(entries)
         if details is not None:
             items = items.join(details, "item_id", "left")
-        return self._search(rated, questions, items, per_entry=True).drop("n_common")
-
-    def _search(
-        self, rated: DataFrame, questions: DataFrame, items: DataFrame, per_entry: bool
+        return self._search(entries, items, per_entry=True)
+
+    def _search(self, entries: DataFrame, items: DataFrame, per_entry: bool) -> DataFrame:
+        layout = _Layout.of(items, self.max_work)
+        if self.k and layout.total_work > SMALL_SEARCH_BLOCKS * self.max_work:
+            dominant = DominantUsers.find(entries, layout.items, layout.total_work)
+            if dominant.marks:
+                return self._search_thinned(entries, layout.items, dominant, per_entry)
+        return self._run(entries, layout, per_entry)
+
+    def _search_thinned(
+        self, entries: DataFrame, items: DataFrame, dominant: DominantUsers, per_entry: bool
     ) -> DataFrame:
-        items = materialize(items)
-        work = F.when(F.col("is_target"), F.col("work"))
-        fits = work <= self.max_work / 4
-        totals = items.agg(F.sum(work), F.sum(F.when(fits, work))).first()
-        total_work, fitting_work = (total or 0 for total in totals)
-        n_blocks = task_count(items.sparkSession, fitting_work, MIN_WORK_PER_BLOCK, self.max_work)
-        block = F.when(fits, piece_of("item_id", F.lit(n_blocks))).when(~fits, _BY_JOINS)
-        homes = items.withColumn("block", block).drop("work", "is_target")
-        rated, questions = (lookup(rows, homes, "item_id", "left") for rows in (rated, questions))
-        if total_work == fitting_work <= SMALL_SEARCH_BLOCKS * self.max_work:
-            return self._in_blocks(rated, questions, n_blocks, per_entry)
-
-        rated = materialize(rated)
-        entries = rated.union(questions).where(F.col("block").isNotNull())
-        if self.k and (dominant := DominantUsers.find(entries, rated, total_work)):
-            return self._closest(dominant.candidates(entries, rated, self.k, per_entry), per_entry)
+        def run(changed: DataFrame, targets: DataFrame, per_entry: bool) -> DataFrame:
+            work = _measure_items(changed).select("item_id", "work")
+            layout = _Layout.of(targets.drop("work").join(work, "item_id"), self.max_work)
+            return self._run(changed, layout, per_entry)
+
+        items = materialize(dominant.with_marks(items, entries))
+        entries = materialize(dominant.thinned(entries, items, self.k))
+        ordinary_asks = F.col("asks") & ~F.col("user_id").isin(*dominant.marks)
+        found = run(entries.withColumn("asks", ordinary_asks), items, per_entry)
+        if not per_entry:
+            return found
+        # A dominant user's lists are their items' closest partners among the items they marked.
+        for user, mark in dominant.marks.items():
+            marked = lookup(entries, items.select("item_id", mark), "item_id", "left")
+            narrowed = marked.withColumn("offered", F.col("offered") & (F.col(mark) > 0)).drop(mark)
+            asked = entries.where(F.col("asks") & (F.col("user_id") == user))
+            lists = run(narrowed, _aimed_at(items, asked), per_entry=False)
+            owned = {"user_id": F.lit(user), "other_rating": F.col(f"other_{mark}")}
+            found = found.union(lists.withColumns(owned))
+        return found
+
+    def _run(self, entries: DataFrame, layout: "_Layout", per_entry: bool) -> DataFrame:
+        placed = layout.place(entries)
+        if not layout.needs_joins:
+            return self._in_blocks(placed, layout, per_entry)
+        placed = materialize(placed)
         # Only a user with an entry in some block is sure to have a history that fits one.
-        users = entries.where(F.col("block") != _BY_JOINS).select("user_id").distinct()
-        short_histories = lookup(rated, users, "user_id", "left_semi")
-        found = self._in_blocks(short_histories, questions, n_blocks, per_entry)
-        rest = self._by_joins(entries.where(F.col("block") == _BY_JOINS), rated, per_entry)
+        users = placed.where(F.col("block") != _BY_JOINS).select("user_id").distinct()
+        found = self._in_blocks(lookup(placed, users, "user_id", "left_semi"), layout, per_entry)
+        rest = self._by_joins(placed, per_entry)
         return found.unionByName(rest, allowMissingColumns=True).select(found.columns)
 
-    def _in_blocks(
-        self, rated: DataFrame, questions: DataFrame, n_blocks: int, per_entry: bool
-    ) -> DataFrame:
-        others = pairs.as_others(rated.drop("asks")).withColumnRenamed("other_block", "block")
+    def _in_blocks(self, placed: DataFrame, layout: "_Layout", per_entry: bool) -> DataFrame:
+        others = pairs.as_others(_offered(placed)).withColumnRenamed("other_block", "block")
         brought = dict(others.drop("user_id", "block").dtypes)
         history = F.collect_list(F.when(F.col("other_id").isNotNull(), F.struct(*brought)))
-        asked_from = questions.select("user_id", "block").distinct()
+        also_needed_by = placed.where("NOT offered").select("user_id", "block").distinct()
         histories = (
-            others.unionByName(asked_from, allowMissingColumns=True)
+            others.unionByName(also_needed_by, allowMissingColumns=True)
             .repartition("user_id")
             .groupBy("user_id")
             .agg(F.collect_set("block").alias("block"), *(history[n].alias(n) for n in brought))
             .withColumn("block", F.explode("block"))
         )
-
-        def by_block(rows: DataFrame) -> GroupedData:
-            placed = rows.where(F.col("block") != _BY_JOINS).toDF(*rows.columns)
-            return placed.repartitionById(min(n_blocks, MAX_TASKS), "block").groupBy("block")
-
-        partner = ", ".join(f"{name} {kind}" for name, kind in brought.items())
         k, measure = self.k, self.measure
-        blocks = by_block(rated.union(questions)).cogroup(by_block(histories))
-        return blocks.applyInArrow(
+        partner = ", ".join(f"{name} {kind}" for name, kind in brought.items())
+        entries = layout.by_block(placed.drop("rating", "offered"))
+        return entries.cogroup(layout.by_block(histories)).applyInArrow(
             lambda own, theirs: sparse.block_partners(own, theirs, k, measure, per_entry),
             f"user_id long, item_id long, square_sum double, {partner},"
             " n_common long, dot_product double, rank int",
         )
 
-    def _by_joins(self, entries: DataFrame, rated: DataFrame, per_entry: bool) -> DataFrame:
-        met = pairs.meet(entries, rated)
-        totals = pairs.pair_totals(met)
+    def _by_joins(self, placed: DataFrame, per_entry: bool) -> DataFrame:
+        met = pairs.meet(placed.where(F.col("block") == _BY_JOINS), _offered(placed))
+        n_common = F.count_if(F.col("weight") > 0)
+        dot_product = F.sum(F.col("weight") * F.col("other_rating"))
+        for mark in (name for name in placed.columns if name.startswith(sparse.MARK)):
+            product = F.max(F.col(mark) * F.col(f"other_{mark}"))
+            n_common, dot_product = n_common + (product > 0).cast("int"), dot_product + product
+        of_partner = [name for name in met.columns if name.startswith("other_")]
+        fixed = ["square_sum", *sorted(set(of_partner) - {"other_id", "other_rating"})]
+        candidates = met.groupBy(pairs.ITEM_PAIR).agg(
+            n_common.alias("n_common"),
+            dot_product.alias("dot_product"),
+            *(F.max(name).alias(name) for name in fixed),
+        )
         if self.k is None:
-            return totals.where(F.col("item_id") < F.col("other_id"))
-        sums = totals.drop("square_sum", "other_square_sum")
-        candidates = lookup(met.where("asks"), sums, pairs.ITEM_PAIR) if per_entry else totals
-        return self._closest(candidates, per_entry)
-
-    def _closest(self, candidates: DataFrame, per_entry: bool) -> DataFrame:
+            return candidates.where(F.col("item_id") < F.col("other_id"))
+        if per_entry:
+            candidates = lookup(met.where("asks").drop(*fixed), candidates, pairs.ITEM_PAIR, "left")
         costs = {"euclidean": pairs.squared_distance(), "cosine": -ranking_key(pairs.similarity())}
         target = PAIR if per_entry else ["item_id"]
         return top_per_group(candidates, target, [costs[self.measure], "other_id"], self.k)
 
 
-def _measure_items(entries: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Per item: its ``square_sum``, its ``work``, and ``is_target`` if one of its entries asks."""
+@dataclass(frozen=True)
+class _Layout:
+    """How the target items are shared out: ``block`` is an expression over the stored ``items``."""
+
+    items: DataFrame
+    block: Column
+    n_blocks: int
+    total_work: int
+    needs_joins: bool
+
+    @classmethod
+    def of(cls, items: DataFrame, max_work: int) -> "_Layout":
+        """Deal the items that fill at most a quarter of a block; the others need joins."""
+        items = materialize(items)
+        work = F.when(F.col("is_target"), F.col("work"))
+        fits = work <= max_work / 4
+        totals = items.agg(F.sum(work), F.sum(F.when(fits, work))).first()
+        total_work, fitting_work = (total or 0 for total in totals)
+        n_blocks = task_count(items.sparkSession, fitting_work, MIN_WORK_PER_BLOCK, max_work)
+        block = F.when(fits, piece_of("item_id", F.lit(n_blocks))).when(~fits, _BY_JOINS)
+        return cls(items, block, n_blocks, total_work, needs_joins=fitting_work < total_work)
+
+    def place(self, entries: DataFrame) -> DataFrame:
+        """Add each entry's item columns and its ``block``, which is null unless it is a target."""
+        homes = self.items.withColumn("block", self.block).drop("work", "is_target")
+        return lookup(entries, homes, "item_id", "left")
+
+    def by_block(self, rows: DataFrame) -> GroupedData:
+        """Group the rows that belong to a block, dealing the blocks evenly to the tasks."""
+        # Renaming gives the columns new identities, as both sides come from the same table.
+        dealt = rows.where(F.col("block") != _BY_JOINS).toDF(*rows.columns)
+        return dealt.repartitionById(min(self.n_blocks, MAX_TASKS), "block").groupBy("block")
+
+
+def _as_entries(ratings: DataFrame, offered: bool, asks: bool) -> DataFrame:
+    flags = {"weight": F.col("rating"), "offered": F.lit(offered), "asks": F.lit(asks)}
+    return ratings.select(*PAIR, "rating").withColumns(flags)
+
+
+def _offered(entries: DataFrame) -> DataFrame:
+    return entries.where("offered").drop("weight", "offered", "asks")
+
+
+def _measure_items(entries: DataFrame) -> DataFrame:
+    history_lengths = entries.where("offered").groupBy("user_id").count()
     return (
-        lookup(entries, ratings.groupBy("user_id").count(), "user_id")
+        lookup(entries, history_lengths, "user_id", "left")
         .groupBy("item_id")
         .agg(
             F.sum(F.col("rating") * F.col("rating")).alias("square_sum"),
-            F.sum("count").alias("work"),
+            F.sum(F.coalesce("count", F.lit(1))).alias("work"),
             F.bool_or("asks").alias("is_target"),
         )
     )
+
+
+def _aimed_at(items: DataFrame, targets: DataFrame) -> DataFrame:
+    wanted = targets.select("item_id", F.lit(True).alias("is_target")).distinct()
+    return items.drop("is_target").join(wanted, "item_id", "left").fillna(False, ["is_target"])

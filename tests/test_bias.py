@@ -1,11 +1,14 @@
 """Means, residuals and neighbour corrections, against values worked out by hand."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
-from reelrank.operators import adjustment
+from reelrank.operators import adjustment, neighbors, partners
 from reelrank.operators.bias import BiasModel
 from reelrank.operators.metrics import error_by_split, join_predictions, prediction_error
+from reelrank.operators.partners import PartnerSearch
 from reelrank.operators.splitting import HELD_OUT, TimeSplit
 from tests.helpers import assert_rows, frame
 from tests.samples import TWELVE
@@ -49,7 +52,10 @@ def test_repeated_pairs_are_not_multiplied_in_the_error(spark):
     assert_rows(prediction_error(join_predictions(ratings, predictions)), [(3, 2, 1.0, 1.0)])
 
 
-def test_neighbour_offsets_under_both_weightings(spark):
+@pytest.mark.parametrize("max_work", [10**6, 1], ids=["in blocks", "thinned and joined"])
+def test_neighbour_offsets_under_both_weightings(spark, monkeypatch, max_work):
+    monkeypatch.setattr(partners, "SMALL_SEARCH_BLOCKS", 1)
+    monkeypatch.setattr(neighbors, "PartnerSearch", partial(PartnerSearch, max_work=max_work))
     unbiased = F.col("rating") + F.col("global_mean") - F.col("baseline")
     corrected = adjustment.with_neighbor_offsets(frame(spark, TWELVE), 10).select(
         "user_id",

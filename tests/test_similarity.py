@@ -12,7 +12,7 @@ from hypothesis.extra.numpy import array_shapes, arrays
 from pyspark.sql import functions as F
 
 from reelrank.functions import sparse
-from reelrank.operators import neighbors, pairs
+from reelrank.operators import neighbors, pairs, partners
 from reelrank.operators.partners import PartnerSearch, item_pairs
 from reelrank.operators.similarity_search import pairs_above
 from reelrank.storage.scratch import materialize
@@ -45,6 +45,11 @@ def ratings(spark):
     return materialize(frame(spark, as_ratings(MATRIX)))
 
 
+@pytest.fixture
+def nobody_dominates(monkeypatch):
+    monkeypatch.setattr(partners, "SMALL_SEARCH_BLOCKS", 10**9)
+
+
 @pytest.mark.parametrize("focused", [False, True])
 def test_tiles_form_every_pair_once(ratings, focused):
     formed = pairs.co_rated(ratings, F.col("rating") > 4 if focused else None, tile_side=4)
@@ -81,13 +86,13 @@ def assert_partners_within_histories(search, ratings, matrix, asked):
 
 
 @pytest.mark.parametrize("max_work", WORK_LIMITS)
-def test_partners_of_items(ratings, max_work):
+def test_partners_of_items(ratings, nobody_dominates, max_work):
     assert_partners_of_items(PartnerSearch(3, "cosine", max_work), ratings, MATRIX)
 
 
 @pytest.mark.parametrize("max_work", WORK_LIMITS[:2])
 @pytest.mark.parametrize("asked", [None, ASKED])
-def test_partners_within_histories(ratings, max_work, asked):
+def test_partners_within_histories(ratings, nobody_dominates, max_work, asked):
     assert_partners_within_histories(PartnerSearch(3, max_work=max_work), ratings, MATRIX, asked)
 
 
@@ -98,18 +103,21 @@ def test_every_sharing_pair_is_listed_once(ratings, max_work):
     assert_rows(found.select("item_id", "other_id", "dot_product"), expected)
 
 
-def test_dominant_users_are_searched_exactly_without_pairing_their_histories(spark):
+@pytest.mark.parametrize("case", ["items", "ratings", "asked pairs"])
+def test_dominant_users_cost_little_and_change_nothing(spark, case):
     matrix = skewed_matrix(seed=5, n_items=400, density=0.015)
     matrix[3] = np.random.default_rng(6).choice([0, 2.0, 2.0, 5.0], 400)
     ratings = materialize(frame(spark, as_ratings(matrix)))
-    spy = {"autospec": True, "side_effect": PartnerSearch._closest}
-    with patch.object(PartnerSearch, "_closest", **spy) as ranking:
-        assert_partners_of_items(PartnerSearch(3, "cosine", 1), ratings, matrix)
-        for asked in (None, ASKED):
-            assert_partners_within_histories(PartnerSearch(3, max_work=1), ratings, matrix, asked)
-    candidates = [call.args[1] for call in ranking.call_args_list]
-    assert all("marks" in table.columns for table in candidates)
-    assert candidates[0].count() < 400**2 / 5
+    with patch.object(PartnerSearch, "_run", autospec=True, side_effect=PartnerSearch._run) as run:
+        if case == "items":
+            assert_partners_of_items(PartnerSearch(3, "cosine", 400), ratings, matrix)
+        else:
+            asked = ASKED if case == "asked pairs" else None
+            search = PartnerSearch(3, max_work=200 if asked else 3_000)
+            assert_partners_within_histories(search, ratings, matrix, asked)
+    for layout in (call.args[2] for call in run.call_args_list):
+        assert {"mark_0", "mark_1"} <= set(layout.items.columns)
+        assert layout.total_work < 400**2 / 4
 
 
 def test_many_questions_of_one_user_cost_only_their_history(spark, ratings):
@@ -133,6 +141,7 @@ def test_one_block_agrees_with_dense_search(matrix, measure, k, slice_size):
     users, items = np.nonzero(matrix)
     columns = {"rating": matrix[users, items], "square_sum": (matrix**2).sum(axis=0)[items]}
     entries = pa.table({"user_id": users, "item_id": items, "asks": [True] * len(items), **columns})
+    entries = entries.append_column("weight", entries["rating"])
     lists = entries.group_by("user_id").aggregate([(n, "list") for n in ["item_id", *columns]])
     histories = lists.rename_columns(["user_id", "other_id", "other_rating", "other_square_sum"])
     with pytest.MonkeyPatch.context() as patched:
