@@ -55,24 +55,31 @@ eligible AS (
     FROM used JOIN movies USING (item_id) GROUP BY ALL HAVING count(*) >= 25
 )"""
 
+
+def measured(pairs: str) -> str:
+    """A query, for use after ``GEOMETRY``, that adds distance and similarity to item ``pairs``."""
+    return f"""
+    SELECT p.*, n_common,
+           sqrt(greatest(a.squares + b.squares - 2 * coalesce(dot, 0), 0)) AS distance,
+           dot / sqrt(a.squares) / sqrt(b.squares) AS similarity
+    FROM {pairs} p
+    JOIN lengths a ON a.item_id = p.item_id
+    JOIN lengths b ON b.item_id = p.other_id
+    LEFT JOIN common c ON c.item_id = p.item_id AND c.other_id = p.other_id"""
+
+
 GEOMETRY = f"""{KEPT},
 lengths AS (SELECT item_id, sum(rating * rating) AS squares FROM kept GROUP BY ALL),
 common AS (
     SELECT a.item_id, b.item_id AS other_id, count(*) AS n_common, sum(a.rating * b.rating) AS dot
     FROM kept a JOIN kept b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY ALL
 ),
-measures AS (
-    SELECT a.item_id, b.item_id AS other_id, n_common,
-           sqrt(greatest(a.squares + b.squares - 2 * coalesce(dot, 0), 0)) AS distance,
-           dot / sqrt(a.squares) / sqrt(b.squares) AS similarity
-    FROM lengths a JOIN lengths b ON a.item_id <> b.item_id
-    LEFT JOIN common ON common.item_id = a.item_id AND common.other_id = b.item_id
-),
+measures AS ({measured("(SELECT item_id, other_id FROM common)")}),
 by_cosine AS (
     SELECT item_id, row_number() OVER (
                PARTITION BY item_id ORDER BY round(similarity, 9) DESC, other_id)::INT AS rank,
            other_id AS neighbor_id, similarity, n_common
-    FROM measures WHERE n_common > 0
+    FROM measures
 )"""
 
 
@@ -92,15 +99,17 @@ based AS (
 
 def nearest_in_history(pairs: str) -> str:
     """The table ``nearest``: for each of ``pairs``, the ten nearest items that its user rated."""
+    candidates = f"""(
+        SELECT DISTINCT user_id, asked.item_id, kept.item_id AS other_id, kept.rating
+        FROM {pairs} asked JOIN kept USING (user_id) WHERE asked.item_id <> kept.item_id
+    )"""
     return f"""
 nearest AS (
-    SELECT p.user_id, p.item_id,
+    SELECT user_id, item_id,
            row_number() OVER (
-               PARTITION BY p.user_id, p.item_id ORDER BY distance, other_id)::INT AS rank,
-           other_id AS neighbor_id, k.rating AS neighbor_rating, distance
-    FROM (SELECT DISTINCT user_id, item_id FROM {pairs}) p
-    JOIN kept k ON k.user_id = p.user_id
-    JOIN measures m ON m.item_id = p.item_id AND m.other_id = k.item_id
+               PARTITION BY user_id, item_id ORDER BY distance, other_id)::INT AS rank,
+           other_id AS neighbor_id, rating AS neighbor_rating, distance
+    FROM ({measured(candidates)})
     QUALIFY rank <= 10
 )"""
 

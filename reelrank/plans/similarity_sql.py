@@ -1,22 +1,24 @@
-"""The results of the similarity jobs, as DuckDB SQL that measures every two films."""
+"""The results of the similarity jobs, as DuckDB SQL that measures every candidate pair."""
 
-from reelrank.plans.inputs_sql import GEOMETRY, nearest_in_history
+from reelrank.plans.inputs_sql import GEOMETRY, measured, nearest_in_history
 
 ITEM_EUCLIDEAN_DISTANCES = f"""
 WITH {GEOMETRY}
 SELECT item_id, other_id, n_common, distance
-FROM measures WHERE item_id < other_id AND n_common > 0"""
+FROM measures WHERE item_id < other_id"""
 
 ITEM_COSINE_DISTANCES = f"""
 WITH {GEOMETRY}
 SELECT item_id, other_id, n_common, greatest(1 - similarity, 0) AS distance
-FROM measures WHERE item_id < other_id AND n_common > 0"""
+FROM measures WHERE item_id < other_id"""
+
+_ALL_PAIRS = "(SELECT a.item_id, b.item_id AS other_id FROM lengths a, lengths b)"
 
 ITEM_KNN = f"""
 WITH {GEOMETRY}
 SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY distance, other_id)::INT AS rank,
        other_id AS neighbor_id, distance
-FROM measures QUALIFY rank <= 10"""
+FROM ({measured(_ALL_PAIRS)}) WHERE item_id <> other_id QUALIFY rank <= 10"""
 
 SIMILAR_ITEMS = f"""
 SELECT nearest.*, title
