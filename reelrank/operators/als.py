@@ -162,7 +162,7 @@ class DebiasedModel:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Ratings with the 32-bit codes that Spark's ALS needs.
+    """Ratings with the 32-bit codes that Spark's ALS needs, ready for any number of fits.
 
     A user or item with more ratings than fit a block gets several codes, among which its ratings
     are dealt, so that no task holds them all. Such stand-ins learn nearly the same factors. They
@@ -188,23 +188,18 @@ class TrainingSet:
         """
         entities = materialize(_code_book(ratings if counted is None else counted, rows_per_code))
         n_entries, most_codes = entities.agg(F.sum("n_ratings"), F.max("n_codes")).first()
-        has_stand_ins = (most_codes or 1) > 1
-        turn = F.monotonically_increasing_id() if has_stand_ins else F.lit(0)
-        rows = ratings.select(*PAIR, *targets, turn.alias("turn"))
+        rows = ratings.select(*PAIR, *targets, F.monotonically_increasing_id().alias("turn"))
         for kind in ("item", "user"):
             codes = _side(entities, kind).select(f"{kind}_id", "first_code", "n_codes")
             code = F.col("first_code") + F.pmod("turn", "n_codes")
             rows = (
-                lookup(rows, codes, f"{kind}_id")
+                lookup(rows, codes, f"{kind}_id", "left")
                 .withColumn(f"{kind}_code", code.cast("int"))
                 .drop("first_code", "n_codes")
             )
-        training = cls(rows.drop("turn"), entities, (n_entries or 0) // 2, has_stand_ins)
-        return training.materialized() if has_stand_ins else training
-
-    def materialized(self) -> "TrainingSet":
-        """The same set with its rows computed once, for several fits."""
-        return replace(self, rows=materialize(self.rows))
+        # Stored, the rows are joined and dealt just once, however often ALS reads them.
+        stored = materialize(rows.drop("turn"))
+        return cls(stored, entities, (n_entries or 0) // 2, has_stand_ins=(most_codes or 1) > 1)
 
     def fit(self, settings: AlsSettings, target: str = "rating") -> FactorModel:
         """Fit ALS to one target column and store the factors under the original ids."""
