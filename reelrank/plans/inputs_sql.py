@@ -3,8 +3,7 @@
 The statements say what a result is in the most direct way, and suit small data only.
 """
 
-# DuckDB skips a range test that Parquet's statistics seem to settle, and those leave out NaN.
-ON_SCALE = "(rating BETWEEN 0.5 AND 5 AND NOT isnan(rating))"
+ON_SCALE = "rating BETWEEN 0.5 AND 5"
 
 IS_USABLE = f"user_id IS NOT NULL AND item_id IS NOT NULL AND ts IS NOT NULL AND {ON_SCALE}"
 

@@ -61,8 +61,10 @@ def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+                pattern = path / "*.parquet" if path.is_dir() else path
+                # Otherwise DuckDB trusts Parquet's statistics, which leave out NaN.
+                source = f"read_parquet('{pattern}', can_have_nan = true)"
+                connection.execute(f"CREATE VIEW {name} AS FROM {source}")
         return pa.table(connection.sql(statement))
 
 
