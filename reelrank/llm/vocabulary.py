@@ -43,9 +43,7 @@ def encode_by_words(
     """
     data = np.frombuffer(b"".join(as_objects(texts.cast(pa.large_binary()))), np.uint8)
     text_bounds = offsets_of(pc.binary_length(texts).to_numpy())
-    cuts = _certain_cuts(data)
-    cuts[text_bounds] = True
-    bounds = np.flatnonzero(cuts)
+    bounds = _certain_cuts(data, text_bounds)
     words = pa.LargeStringArray.from_buffers(
         len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data)
     ).dictionary_encode()
@@ -62,8 +60,8 @@ def encode_by_words(
     return pc.binary_join(pa.ListArray.from_arrays(first_words, encoded), b"")
 
 
-def _certain_cuts(data: np.ndarray) -> np.ndarray:
-    """Mark the byte offsets at which a piece ends whatever the surrounding text is.
+def _certain_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """The bounds of the texts, and the byte offsets within them at which a piece must end.
 
     Those are the end of ASCII letters before other ASCII, the start of the last blank or line feed
     before a visible character, and the end of such a line feed.
@@ -73,9 +71,12 @@ def _certain_cuts(data: np.ndarray) -> np.ndarray:
     is_visible = data > ord(" ")
     for lead in _WIDE_SPACE_LEADS:
         is_visible &= data != lead
+    # A text's first character does not follow the white space that ends the text before it.
+    is_visible[text_bounds[text_bounds < len(data)]] = False
     last_blank = (data[:-1] == ord(" ")) & is_visible[1:]
     last_feed = (data[:-1] == ord("\n")) & is_visible[1:]
     cuts = np.zeros(len(data) + 1, bool)
     cuts[1:-1] = last_feed | (is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80))
     cuts[:-2] |= last_blank | last_feed
-    return cuts
+    cuts[text_bounds] = True
+    return np.flatnonzero(cuts)
