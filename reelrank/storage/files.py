@@ -47,3 +47,9 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if file_system.exists(target) or not file_system.rename(draft, target):
         raise FileExistsError(f"{path} was written by another job")
+
+
+def remove_own(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that this run made under a fresh name."""
+    file_system, located = locate(spark, own_folder)
+    file_system.delete(located, True)

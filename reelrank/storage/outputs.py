@@ -3,6 +3,9 @@
 Spark writes new rows to new subfolders; then one small numbered JSON manifest names the subfolders
 that make up each table. A job that stops before the manifest appears has changed nothing. Nothing
 is overwritten or removed, so readers of an earlier version are never disturbed.
+
+A table that is looked up by a column names it as ``bucket_by``. Its parts are then split into
+folders by a hash of that column, and a lookup opens only the folders of the keys that it asks for.
 """
 
 import json
@@ -10,10 +13,11 @@ import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
+from math import ceil
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,6 +29,8 @@ from reelrank.storage.scratch import new_folder
 log = logging.getLogger(__name__)
 
 PARTS_PER_FOLD = 8
+BYTES_PER_BUCKET = 32 << 20
+MAX_BUCKETS = 2**16
 
 
 @dataclass(frozen=True)
@@ -33,6 +39,7 @@ class Replace:
 
     rows: DataFrame
     partition_by: Sequence[str] = ()
+    bucket_by: str | None = None
 
 
 @dataclass(frozen=True)
@@ -40,6 +47,7 @@ class Append:
     """Add ``rows``. Columns are matched by name, and those they lack read as null."""
 
     rows: DataFrame
+    bucket_by: str | None = None
 
 
 @dataclass(frozen=True)
@@ -48,6 +56,7 @@ class Upsert:
 
     rows: DataFrame
     key: Sequence[str]
+    bucket_by: str | None = None
 
 
 @dataclass(frozen=True)
@@ -67,11 +76,17 @@ def as_notes(**values: Any) -> dict[str, Note]:
 
 @dataclass(frozen=True)
 class _Table:
-    """A table's entry in the manifest. ``parts`` gives each subfolder's bytes, oldest first."""
+    """A table's entry in the manifest.
+
+    ``parts`` gives each subfolder's bytes, oldest first. ``n_buckets`` gives a power of two for
+    those parts that have more than one bucket.
+    """
 
     schema: dict[str, Any]
     key: Sequence[str] = ()
     parts: dict[str, int] = field(default_factory=dict)
+    bucket_by: str | None = None
+    n_buckets: dict[str, int] = field(default_factory=dict)
 
 
 class OutputFolder:
@@ -115,7 +130,8 @@ class OutputFolder:
     def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
         """Read a table, or only its rows that agree with some row of ``matching``.
 
-        No upsert may have changed a key's values in the columns of ``matching``.
+        No upsert may have changed a key's values in the columns of ``matching``. If those include
+        the table's ``bucket_by``, the cost follows the keys asked for and not the table's size.
         """
         return self._read(self._tables[name], matching)
 
@@ -145,10 +161,11 @@ class OutputFolder:
         return f"{self.root}/_versions/{version:08d}.json"
 
     def _apply(self, name: str, change: Replace | Append | Upsert) -> _Table:
-        blank = _Table(change.rows.schema.jsonValue())
+        blank = _Table(change.rows.schema.jsonValue(), bucket_by=change.bucket_by)
         if isinstance(change, Replace):
             return self._with_part(name, blank, change.rows, change.partition_by)
         table = self._tables.get(name, blank)
+        table = replace(table, bucket_by=table.bucket_by or change.bucket_by)
         if isinstance(change, Upsert):
             table = replace(table, key=change.key)
         return self._folded(name, self._with_part(name, table, change.rows))
@@ -159,7 +176,17 @@ class OutputFolder:
         part = f"{name}/{self.version + 1:08d}-{uuid4().hex[:12]}"
         path = f"{self.root}/{part}"
         rows.write.parquet(path, partitionBy=list(partition_by))
-        return replace(table, parts=table.parts | {part: files.size_of(self.spark, path)})
+        size = files.size_of(self.spark, path)
+        counts = {old: count for old, count in table.n_buckets.items() if old in table.parts}
+        if table.bucket_by and size > BYTES_PER_BUCKET:
+            part += "-buckets"
+            counts[part] = min(1 << (ceil(size / BYTES_PER_BUCKET) - 1).bit_length(), MAX_BUCKETS)
+            stored = self.spark.read.schema(rows.schema).parquet(path)
+            dealt = stored.withColumn("_bucket", _bucket_of(table, counts[part]))
+            ordered = dealt.hint("rebalance", "_bucket").sortWithinPartitions("_bucket")
+            ordered.write.parquet(f"{self.root}/{part}", partitionBy="_bucket")
+            files.remove_own(self.spark, path)
+        return replace(table, parts=table.parts | {part: size}, n_buckets=counts)
 
     def _folded(self, name: str, table: _Table) -> _Table:
         """Rewrite a table's newest parts as one when there are many.
@@ -174,12 +201,25 @@ class OutputFolder:
                 return self._with_part(name, replace(table, parts=dict(parts[:start])), newest)
         return table
 
+    def _folders_to_read(self, table: _Table, matching: DataFrame | None) -> dict[str, list[str]]:
+        """For each part, its folder or just the buckets that can hold a row of ``matching``."""
+        folders = {part: [f"{self.root}/{part}"] for part in table.parts}
+        if matching is not None and table.n_buckets and table.bucket_by in matching.columns:
+            finest = matching.select(_bucket_of(table, MAX_BUCKETS)).distinct().collect()
+            for part in folders.keys() & table.n_buckets.keys():
+                wanted = {f"_bucket={bucket % table.n_buckets[part]}" for (bucket,) in finest}
+                present = wanted.intersection(files.list_names(self.spark, f"{self.root}/{part}"))
+                folders[part] = [f"{self.root}/{part}/{bucket}" for bucket in sorted(present)]
+        return folders
+
     def _read(self, table: _Table, matching: DataFrame | None = None) -> DataFrame:
         schema, key = StructType.fromJson(table.schema), list(table.key)
+        folders = self._folders_to_read(table, matching)
 
         def scan(*parts: str) -> DataFrame:
-            paths = [f"{self.root}/{part}" for part in parts]
-            rows = self.spark.read.schema(schema).parquet(*paths)
+            paths = [path for part in parts for path in folders[part]]
+            reader = self.spark.read.schema(schema)
+            rows = reader.parquet(*paths, recursiveFileLookup=bool(table.n_buckets))
             if matching is not None:
                 rows = lookup(rows, matching.distinct(), matching.columns, "left_semi")
             return rows.select(schema.names)
@@ -192,3 +232,9 @@ class OutputFolder:
             winner = F.min_by(F.struct(*schema.names), "_age").alias("row")
             newest = reduce(DataFrame.union, aged).groupBy(key).agg(winner).select("row.*")
         return oldest.join(newest.select(key), key, "left_anti").select(schema.names).union(newest)
+
+
+def _bucket_of(table: _Table, n_buckets: int) -> Column:
+    # Equal values of different types would hash differently.
+    stored_type = StructType.fromJson(table.schema)[table.bucket_by].dataType
+    return F.pmod(F.xxhash64(F.col(table.bucket_by).cast(stored_type)), F.lit(n_buckets))

@@ -51,7 +51,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope.reset(token)
-        _discard(spark, folder)
+        files.remove_own(spark, folder)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -69,7 +69,7 @@ def iterate(
     while not is_settled(state):
         superseded = folder
         state, folder = _write(step(state))
-        _discard(state.sparkSession, superseded)
+        files.remove_own(state.sparkSession, superseded)
     return state
 
 
@@ -91,8 +91,3 @@ def _write(rows: DataFrame, spark: SparkSession | None = None) -> tuple[DataFram
     folder = f"{_scope.get() or _session_scope(spark)}/{uuid4().hex}"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder), folder
-
-
-def _discard(spark: SparkSession, own_folder: str) -> None:
-    file_system, located = files.locate(spark, own_folder)
-    file_system.delete(located, True)

@@ -59,6 +59,25 @@ def test_appends_are_folded_without_loss(spark, output_dir, monkeypatch):
     assert_rows(output.read("t"), [(1, 1)] * 4)
 
 
+def test_a_small_batch_reads_a_small_share_of_a_large_table(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(outputs, "BYTES_PER_BUCKET", 20_000)
+    monkeypatch.setattr(outputs, "PARTS_PER_FOLD", 3)
+    output = OutputFolder(spark, output_dir)
+    for step, n_keys in enumerate([200_000, 10_000, 10_000, 3]):
+        rows = spark.range(n_keys).selectExpr("id AS key", f"{step}L AS value")
+        output.commit(t=Upsert(rows, ["key"]) if step else Replace(rows, bucket_by="key"))
+
+    def bytes_read(table):
+        return sum(Path(urlparse(file).path).stat().st_size for file in table.inputFiles())
+
+    output = OutputFolder(spark, output_dir)
+    found = output.read("t", frame(spark, [(2,), (77,), (150_000,), (-1,), (None,)], "key int"))
+    assert_rows(found, [(2, 3), (77, 2), (150_000, 0)])
+    assert bytes_read(found) < bytes_read(output.read("t")) / 5
+    assert_rows(output.read("t").groupBy("value").count(), [(0, 190_000), (2, 9_997), (3, 3)])
+    assert output.read("t", frame(spark, [], "key long")).isEmpty()
+
+
 def test_second_writer_of_a_version_is_refused(spark, output_dir):
     first, second = OutputFolder(spark, output_dir), OutputFolder(spark, output_dir)
     first.commit(writer=Note(1))
