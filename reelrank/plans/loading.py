@@ -56,24 +56,20 @@ def merge_catalogue_releases(
     """
     output = OutputFolder(spark, output_dir)
     if "movies" not in output:
-        old_lines = read_lines(spark, old_path)
-        old = last_listing(MOVIES_DAT.accepted(old_lines, "line_id"))
-        output.commit(movies=Replace(old), old_quarantine=Replace(MOVIES_DAT.rejected(old_lines)))
-    new_lines = read_lines(spark, new_path)
-    new = last_listing(MOVIES_CSV.accepted(new_lines, "line_id"))
-    merged = materialize(merge_catalogues(output.read("movies"), new))
+        old, rejected = MOVIES_DAT.sort_out(read_lines(spark, old_path), "line_id")
+        output.commit(movies=Replace(last_listing(old)), old_quarantine=Replace(rejected))
+    new, rejected = MOVIES_CSV.sort_out(read_lines(spark, new_path), "line_id")
+    merged = materialize(merge_catalogues(output.read("movies"), last_listing(new)))
     changed = merged.where(F.col("outcome").isin("inserted", "updated")).drop("outcome")
-    output.commit(
-        movies=Upsert(changed, ["item_id"]), new_quarantine=Replace(MOVIES_CSV.rejected(new_lines))
-    )
+    output.commit(movies=Upsert(changed, ["item_id"]), new_quarantine=Replace(rejected))
     return merged
 
 
 def _load(
     lines: DataFrame, line_format: LineFormat, table: str, output_dir: str | None, strict: bool
 ) -> DataFrame:
-    rejected = line_format.rejected(lines)
+    accepted, rejected = line_format.sort_out(lines)
     if strict and (line := rejected.first()):
         raise MalformedLineError(f"{line.reason} in {line.file_name}: {line.raw_line!r}")
     output = OutputFolder(lines.sparkSession, output_dir)
-    return output.publish(table, line_format.accepted(lines), quarantine=Replace(rejected))
+    return output.publish(table, accepted, quarantine=Replace(rejected))

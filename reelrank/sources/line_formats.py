@@ -5,16 +5,18 @@ repairs bad quoting and gives no reason for a failure. Here every line is either
 rejected with a reason, in batch and streaming jobs alike.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import on_scale
+from reelrank.storage.scratch import materialize
 
 OK = "ok"
 
+_EVIDENCE = ("file_name", "raw_line")
 _WHOLE_NUMBER = r"\A *+[0-9]{1,18}+ *+\z"
 _DECIMAL_NUMBER = r"\A *+[0-9]++(?:\.[0-9]++)? *+\z"
 _CSV_FIELD = r'("(?:[^"]++|"")*+"|[^",]*+)'
@@ -98,13 +100,27 @@ class LineFormat:
 
     def accepted(self, lines: DataFrame, *carried: str) -> DataFrame:
         """The typed rows of the sound lines, with the ``carried`` columns of ``lines``."""
-        names = [field.name for field in self.fields]
-        return self.parse(lines).where(F.col("status") == OK).select(*names, *carried)
+        return self._sound(self.parse(lines), carried)
 
     def rejected(self, lines: DataFrame) -> DataFrame:
         """The malformed lines: ``file_name``, ``raw_line`` and ``reason``."""
-        malformed = self.parse(lines).where(F.col("status") != OK)
-        return malformed.select("file_name", "raw_line", F.col("status").alias("reason"))
+        return _malformed(self.parse(lines))
+
+    def sort_out(self, lines: DataFrame, *carried: str) -> tuple[DataFrame, DataFrame]:
+        """The ``accepted`` and the ``rejected`` rows of a batch, from one pass over its lines."""
+        is_malformed = F.col("status") != OK
+        evidence = [F.when(is_malformed, F.col(name)).alias(name) for name in _EVIDENCE]
+        names = [field.name for field in self.fields]
+        parsed = materialize(self.parse(lines).select(*names, *carried, *evidence, "status"))
+        return self._sound(parsed, carried), _malformed(parsed)
+
+    def _sound(self, parsed: DataFrame, carried: Sequence[str]) -> DataFrame:
+        names = [field.name for field in self.fields]
+        return parsed.where(F.col("status") == OK).select(*names, *carried)
+
+
+def _malformed(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("status") != OK).select(*_EVIDENCE, F.col("status").alias("reason"))
 
 
 _USER = Field("user_id", _whole_number, "bad_id")
