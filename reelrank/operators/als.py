@@ -1,7 +1,7 @@
-"""Matrix factorisation with Spark's ALS, for 64-bit ids and for very popular users or items."""
+"""Matrix factorisation with Spark's ALS, for 64-bit ids."""
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 from math import ceil
 
 import pyarrow as pa
@@ -13,9 +13,9 @@ from reelrank.concurrency import map_concurrently
 from reelrank.defaults import SEED
 from reelrank.functions import dense
 from reelrank.functions.geometry import dot
-from reelrank.functions.integers import every_piece, piece_count, piece_of
+from reelrank.functions.integers import piece_of
 from reelrank.joins import lookup
-from reelrank.operators.bias import BiasModel
+from reelrank.operators.bias import BiasModel, baseline
 from reelrank.operators.statistics import by_entity
 from reelrank.sources.schemas import PAIR
 from reelrank.storage.outputs import Change, Note, OutputFolder, Replace
@@ -80,9 +80,10 @@ class FactorModel:
         return cls(settings, output.read("user_factors"), output.read("item_factors"))
 
     def contents(self) -> dict[str, Change]:
-        """What to commit in order to store the model."""
+        """What to commit in order to store the model, into which no batch is folded yet."""
         return {
             "als_settings": self.settings.as_note(),
+            "folded_batches": Note([]),
             "user_factors": Replace(self.users),
             "item_factors": Replace(self.items),
         }
@@ -97,7 +98,8 @@ class FactorModel:
 
     def average_user(self) -> Column:
         """The mean of all users' factors, which stands in for someone of unknown taste."""
-        return self.users.agg(_mean_factors(self.settings.rank)).scalar()
+        means = (F.avg(F.col("factors")[at]).cast("float") for at in range(self.settings.rank))
+        return self.users.agg(F.array(*means)).scalar()
 
     def solve_users(self, ratings: DataFrame) -> DataFrame:
         """The best factors of the users in ``ratings``, given this model's item factors.
@@ -141,9 +143,8 @@ class DebiasedModel:
     @classmethod
     def fit(cls, ratings: DataFrame, settings: AlsSettings) -> "DebiasedModel":
         """Take the means of ``ratings`` and fit ALS to the residuals."""
-        means = BiasModel.fit(ratings).materialized()
-        training = TrainingSet.of(means.remove_bias(ratings), ["residual"], counted=ratings)
-        return cls(means, training.fit(settings, "residual"))
+        training = TrainingSet.of(ratings, ["residual"])
+        return cls(training.means, training.fit(settings, "residual"))
 
     @classmethod
     def load(cls, output: OutputFolder) -> "DebiasedModel":
@@ -164,15 +165,14 @@ class DebiasedModel:
 class TrainingSet:
     """Ratings with the 32-bit codes that Spark's ALS needs, ready for any number of fits.
 
-    A user or item with more ratings than fit a block gets several codes, among which its ratings
-    are dealt, so that no task holds them all. Such stand-ins learn nearly the same factors. They
-    are averaged after training, and the users are then solved once more against the merged items.
+    Each user and item has one code, which depends only on the ids that occur. ``entities`` holds
+    the codes together with the ``means``, so one join per side brings both to the ratings.
     """
 
     rows: DataFrame
     entities: DataFrame
     n_rows: int
-    has_stand_ins: bool
+    global_mean: float | None
 
     @classmethod
     def of(
@@ -180,26 +180,37 @@ class TrainingSet:
         ratings: DataFrame,
         targets: Sequence[str] = ("rating",),
         counted: DataFrame | None = None,
-        rows_per_code: int = ROWS_PER_BLOCK,
     ) -> "TrainingSet":
-        """Code ``ratings`` for fitting any of its ``targets`` columns.
+        """Code ``ratings`` for fitting any of ``targets``: its columns, or the ``residual``.
 
-        ``counted`` may name a table with the same pairs that is cheaper to read.
+        ``counted`` may name a table with the same pairs and ratings that is cheaper to read.
         """
-        entities = materialize(_code_book(ratings if counted is None else counted, rows_per_code))
-        n_entries, most_codes = entities.agg(F.sum("n_ratings"), F.max("n_codes")).first()
-        rows = ratings.select(*PAIR, *targets, F.monotonically_increasing_id().alias("turn"))
+        entities = materialize(_code_book(ratings if counted is None else counted))
+        n_rows, global_mean = (
+            _side(entities, "item")
+            .agg(F.sum("n_ratings"), F.sum("rating_sum") / F.sum("n_ratings"))
+            .first()
+        )
+        rows = ratings.withColumn("global_mean", F.lit(global_mean).cast("double"))
         for kind in ("item", "user"):
-            codes = _side(entities, kind).select(f"{kind}_id", "first_code", "n_codes")
-            code = F.col("first_code") + F.pmod("turn", "n_codes")
-            rows = (
-                lookup(rows, codes, f"{kind}_id", "left")
-                .withColumn(f"{kind}_code", code.cast("int"))
-                .drop("first_code", "n_codes")
+            side = _side(entities, kind).select(
+                f"{kind}_id", *(F.col(name).alias(f"{kind}_{name}") for name in ("code", "mean"))
             )
-        # Stored, the rows are joined and dealt just once, however often ALS reads them.
-        stored = materialize(rows.drop("turn"))
-        return cls(stored, entities, (n_entries or 0) // 2, has_stand_ins=(most_codes or 1) > 1)
+            rows = lookup(rows, side, f"{kind}_id", "left")
+        rows = rows.withColumn("residual", F.col("rating") - baseline())
+        # Stored, the rows are joined just once, however often ALS reads them.
+        stored = materialize(rows.select(*PAIR, *targets, "user_code", "item_code"))
+        return cls(stored, entities, n_rows or 0, global_mean)
+
+    @property
+    def means(self) -> BiasModel:
+        """The means of the ratings, from which the residuals were taken."""
+
+        def of(kind: str) -> DataFrame:
+            side = _side(self.entities, kind).select(f"{kind}_id", "n_ratings", "mean")
+            return side.toDF(f"{kind}_id", f"{kind}_count", f"{kind}_mean")
+
+        return BiasModel(self.global_mean, of("user"), of("item"))
 
     def fit(self, settings: AlsSettings, target: str = "rating") -> FactorModel:
         """Fit ALS to one target column and store the factors under the original ids."""
@@ -208,26 +219,12 @@ class TrainingSet:
             nobody = nobody.select("kind", "entity_id", "n_ratings", "factors")
             return FactorModel(settings, _side(nobody, "user"), _side(nobody, "item"))
         fitted = _estimator(settings, self.n_rows).setRatingCol(target).fit(self.rows)
-        users = self._decoded(fitted.userFactors, "user", settings.rank)
-        items = self._decoded(fitted.itemFactors, "item", settings.rank)
-        if not self.has_stand_ins:
-            users, items = map_concurrently(self.rows.sparkSession, materialize, [users, items])
-            return FactorModel(settings, users, items)
-        merged = FactorModel(settings, users, materialize(items))
-        ratings = self.rows.select(*PAIR, F.col(target).alias("rating"))
-        return replace(merged, users=materialize(merged.solve_users(ratings)))
-
-    def _decoded(self, coded_factors: DataFrame, kind: str, rank: int) -> DataFrame:
-        key = f"{kind}_id"
-        codes = (
-            _side(self.entities, kind)
-            .withColumn("stand_in", every_piece(F.col("n_codes")))
-            .withColumn("id", (F.col("first_code") + F.col("stand_in")).cast("int"))
-        )
-        factors = coded_factors.join(codes, "id").withColumnRenamed("features", "factors")
-        if not self.has_stand_ins:
-            return factors.select(key, "n_ratings", "factors")
-        return factors.groupBy(key, "n_ratings").agg(_mean_factors(rank).alias("factors"))
+        sides = self._decoded(fitted.userFactors, "user"), self._decoded(fitted.itemFactors, "item")
+        return FactorModel(settings, *map_concurrently(self.rows.sparkSession, materialize, sides))
+
+    def _decoded(self, coded_factors: DataFrame, kind: str) -> DataFrame:
+        factors = coded_factors.toDF("code", "factors").join(_side(self.entities, kind), "code")
+        return factors.select(f"{kind}_id", "n_ratings", "factors")
 
 
 def _estimator(settings: AlsSettings, n_rows: int) -> ALS:
@@ -248,22 +245,18 @@ def _estimator(settings: AlsSettings, n_rows: int) -> ALS:
     )
 
 
-def _mean_factors(rank: int) -> Column:
-    return F.array(*(F.avg(F.col("factors")[at]).cast("float") for at in range(rank)))
-
-
-def _code_book(ratings: DataFrame, rows_per_code: int) -> DataFrame:
-    """Per user and item: ``n_ratings``, and ``n_codes`` codes from ``first_code`` on."""
-    used = F.sum("n_codes").over(Window.partitionBy("kind", "series").orderBy("entity_id"))
+def _code_book(ratings: DataFrame) -> DataFrame:
+    """Per user and item: ``n_ratings``, ``rating_sum``, ``mean`` and ``code``."""
+    place = F.row_number().over(Window.partitionBy("kind", "series").orderBy("entity_id"))
     overflow = F.raise_error("Spark's ALS takes at most four billion users, and as many items")
-    offset = F.when(used <= _SERIES_LENGTH, used - F.col("n_codes")).otherwise(overflow)
+    offset = F.when(place <= _SERIES_LENGTH, place - 1).otherwise(overflow)
     return (
-        by_entity(ratings)
+        by_entity(ratings, "rating")
         .groupBy("kind", "entity_id")
-        .agg(F.count("*").alias("n_ratings"))
-        .withColumn("n_codes", piece_count(F.col("n_ratings"), rows_per_code))
+        .agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("rating_sum"))
+        .withColumn("mean", F.col("rating_sum") / F.col("n_ratings"))
         .withColumn("series", piece_of("entity_id", F.lit(_N_SERIES)).cast("long"))
-        .withColumn("first_code", F.col("series") * _SERIES_LENGTH + offset - 2**31)
+        .withColumn("code", (F.col("series") * _SERIES_LENGTH + offset - 2**31).cast("int"))
     )
 
 

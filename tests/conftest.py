@@ -39,6 +39,12 @@ def data_dir(request) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], request.config.getoption("--scale")))
 
 
+@pytest.fixture(scope="session")
+def larger_dir() -> str:
+    """A data set with enough held-out ratings to tell a good model from a lucky one."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(data_dir, tmp_path_factory) -> str:
     """The sample data with the awkward rows added."""

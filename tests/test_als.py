@@ -4,11 +4,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reelrank.operators import als
 from reelrank.operators.als import AlsSettings, FactorModel, TrainingSet
+from reelrank.operators.bias import BiasModel
 from reelrank.operators.blending import Blend
 from reelrank.operators.metrics import prediction_error
 from reelrank.storage.outputs import OutputFolder
-from tests.helpers import assert_rows, frame
+from tests.helpers import assert_rows, frame, rows_of
 from tests.samples import assert_same_vectors, planted_ratings, ridge_solutions, vectors_by_id
 
 SETTINGS = AlsSettings(rank=3, regularization=0.02)
@@ -57,15 +59,26 @@ def test_a_seed_gives_the_same_model_whatever_the_partitioning(spark, model):
     assert_same_vectors(factors(again)[1], factors(model)[1])
 
 
-def test_popular_items_train_as_stand_ins_and_lose_nothing(spark, model):
-    training = TrainingSet.of(frame(spark, TRAIN), rows_per_code=100)
+def test_an_item_that_overflows_a_block_is_trained_whole_and_repeatably(spark, monkeypatch):
+    monkeypatch.setattr(als, "ROWS_PER_BLOCK", 1_500)
+    skewed = TRAIN + 12 * [row for row in TRAIN if row[1] == 0]
+    training = TrainingSet.of(frame(spark, skewed))
     largest_share = training.rows.groupBy("item_code").count().agg(F.max("count")).first()[0]
-    merged = training.fit(SETTINGS)
-    users, items = factors(merged)
-    assert largest_share <= 110 < sum(row[1] == 0 for row in TRAIN)
-    assert items.keys() == factors(model)[1].keys()
-    assert_same_vectors(users, ridge_solutions(TRAIN, items, SETTINGS.regularization))
-    assert held_out_error(spark, merged) < 1.2 * held_out_error(spark, model)
+    assert largest_share == sum(row[1] == 0 for row in skewed) > als.ROWS_PER_BLOCK
+
+    users, items = factors(training.fit(SETTINGS))
+    again = FactorModel.fit(frame(spark, skewed[::-1]).repartition(5), SETTINGS)
+    assert_same_vectors(users, ridge_solutions(skewed, items, SETTINGS.regularization))
+    assert_same_vectors(factors(again)[0], users)
+    assert_same_vectors(factors(again)[1], items)
+
+
+def test_training_residuals_are_those_of_the_bias_model(spark):
+    ratings, columns = frame(spark, TRAIN), ["user_id", "item_id", "residual"]
+    training = TrainingSet.of(ratings, ["residual"])
+    expected = rows_of(BiasModel.fit(ratings).remove_bias(ratings).select(columns))
+    assert_rows(training.rows.select(columns), expected)
+    assert_rows(training.means.remove_bias(ratings).select(columns), expected)
 
 
 def test_a_model_of_no_ratings_predicts_nothing(spark):
