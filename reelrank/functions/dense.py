@@ -79,12 +79,6 @@ def to_floors(scores: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.maximum(floors - 1e-6 * (1 + np.abs(floors)), np.finfo(float).min)
 
 
-def unit_rows(matrix: np.ndarray) -> np.ndarray:
-    """The rows scaled to length 1. Rows of zeros stay as they are."""
-    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
-    return matrix / np.where(lengths > 0, lengths, 1.0)
-
-
 def row_slices(n_rows: int, n_columns: int) -> Iterator[slice]:
     """Cut the rows of a matrix into slices of about ``SLICE_SIZE`` numbers."""
     height = max(SLICE_SIZE // n_columns, 1)
@@ -97,18 +91,6 @@ def best_centre(vectors: np.ndarray, centres: np.ndarray, metric: Metric) -> np.
     return np.concatenate([metric.scores(vectors[rows], centres).argmax(axis=1) for rows in slices])
 
 
-def refine_centres(sample: np.ndarray, n_centres: int, sweeps: int = 8) -> np.ndarray:
-    """Up to ``n_centres`` k-means centres of a sample that is in random order."""
-    centres = np.unique(sample[:n_centres], axis=0)
-    for _ in range(sweeps):
-        nearest = best_centre(sample, centres, Nearness)
-        sums = np.zeros_like(centres)
-        np.add.at(sums, nearest, sample)
-        members = np.bincount(nearest, minlength=len(centres))
-        centres = sums[members > 0] / members[members > 0, None]
-    return centres
-
-
 def best_in_tile(queries: pa.Table, others: pa.Table, k: int, metric: Metric) -> pa.Table:
     """Each query's ``k`` best items that reach its ``floor``, if any. Ties go to the lower id.
 

@@ -17,6 +17,9 @@ ITEM_PAIR = ["item_id", "other_id"]
 # A history longer than this is paired in tiles of about this many items a side.
 TILE_SIDE = 256
 
+# An item's pairs meet its raters in tiles of about this many raters.
+RATERS_PER_TILE = 4096
+
 
 def square_sums(ratings: DataFrame) -> DataFrame:
     """Each item's ``square_sum``: the squared length of its rating vector."""
@@ -89,14 +92,17 @@ def dot_products(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
     """The ``dot_product`` of just the given distinct pairs; no row if they share no rater.
 
     Each pair walks the raters of its less rated item and looks them up under the other, so a
-    pair with a very popular item costs no more than its partner has ratings.
+    pair with a very popular item costs no more than its partner has ratings. The raters are cut
+    into tiles, so that the pairs of two popular items are spread over many tasks.
     """
     sizes = ratings.groupBy("item_id").agg(F.count("*").alias("size"))
     other_sizes = sizes.toDF("other_id", "other_size")
     sized = lookup(lookup(pairs, sizes, "item_id"), other_sizes, "other_id")
-    small_first = _swap_sides(sized, F.col("size") > F.col("other_size")).select(ITEM_PAIR)
-    cells = ratings.select(*PAIR, "rating")
-    walked = small_first.join(cells, "item_id")
+    small_first = _swap_sides(sized, F.col("size") > F.col("other_size"))
+    cells, n_tiles = ratings.select(*PAIR, "rating"), piece_count(F.col("size"), RATERS_PER_TILE)
+    walkers = small_first.select(*ITEM_PAIR, every_piece(n_tiles).alias("tile"))
+    raters = lookup(cells, sizes, "item_id").withColumn("tile", piece_of("user_id", n_tiles))
+    walked = join_tiles(walkers, raters.drop("size"), ["item_id", "tile"])
     common = walked.join(cells.toDF("user_id", "other_id", "other_rating"), ["user_id", "other_id"])
     return common.groupBy(
         F.least(*ITEM_PAIR).alias("item_id"), F.greatest(*ITEM_PAIR).alias("other_id")

@@ -14,8 +14,10 @@ from reelrank.operators.partners import PartnerSearch
 from reelrank.sources.schemas import PAIR
 from reelrank.storage.scratch import materialize
 
-# How many of a user's weightiest items propose neighbours, and the proposals checked per place.
-PROPOSERS_PER_USER = 32
+# The most similarity that an estimated list may lack at any place.
+SIMILARITY_TOLERANCE = 0.25
+
+# One proposal per place keeps to the tolerance; a second settles most close calls as well.
 PROPOSALS_PER_PLACE = 2
 
 # The share of the similarity threshold that may be left unmeasured while proposing pairs.
@@ -23,18 +25,20 @@ DEFERRED_SHARE = 0.7
 
 
 def estimated_cosine_neighbors(
-    ratings: DataFrame, k: int, proposers: int = PROPOSERS_PER_USER
+    ratings: DataFrame, k: int, tolerance: float = SIMILARITY_TOLERANCE
 ) -> DataFrame:
-    """Nearly all of each item's ``k`` most similar items, at a cost linear in the ratings.
+    """Each item's ``k`` most similar items, to within a ``tolerance``.
 
-    A user adds most to the pairs among their weightiest items. Those contributions propose each
-    item's neighbours. The proposed pairs are then measured on all ratings, so every similarity
-    that is returned is exact.
+    Neighbours are proposed without each item's most active raters, as far as their joint weight is
+    under the tolerance, which therefore bounds what any pair loses. The proposals are measured on
+    all ratings. So each similarity is exact, and at most the tolerance below the one at the same
+    place of the exact list; a place stays empty only if that one is under the tolerance.
     """
-    units = materialize(_unit_vectors(ratings))
-    weightiest = top_per_group(units, ["user_id"], [F.desc("rating"), "item_id"], proposers)
+    if not 0 <= tolerance < 1:
+        raise ValueError(f"A similarity tolerance must lie in [0, 1), not {tolerance}")
+    units = _unit_vectors(ratings)
     search = PartnerSearch(PROPOSALS_PER_PLACE * k, "cosine")
-    proposals = search.per_item(materialize(weightiest), unit_length=True)
+    proposals = search.per_item(_without_active_raters(units, tolerance), unit_length=True)
     proposed = proposals.select(F.least(*ITEM_PAIR), F.greatest(*ITEM_PAIR)).distinct()
     measured = both_ways(dot_products(proposed.toDF(*ITEM_PAIR), units)).select(
         "item_id",
@@ -54,24 +58,11 @@ def pairs_above(ratings: DataFrame, threshold: float) -> DataFrame:
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"A similarity threshold must lie in (0, 1], not {threshold}")
-    # Four levels per doubling of activity: the window below holds at most 256 rows per item.
-    levels = ratings.groupBy("user_id").agg(F.floor(4 * F.log2(F.count("*"))).alias("level"))
-    units = materialize(lookup(_unit_vectors(ratings), levels, "user_id"))
-    from_level_up = Window.partitionBy("item_id").orderBy(F.desc("level"))
-    weight = F.sqrt(F.sum(F.sum(F.col("rating") * F.col("rating"))).over(from_level_up))
-    is_deferred = F.col("weight") < DEFERRED_SHARE * threshold
-    deferred = F.max(F.when(is_deferred, F.col("weight")).otherwise(0.0))
-    kept_levels = (
-        units.groupBy("item_id", "level")
-        .agg(weight.alias("weight"))
-        .withColumn("deferred", deferred.over(Window.partitionBy("item_id")))
-        .where(~is_deferred)
-    )
-    prefixes = lookup(units, kept_levels, ["item_id", "level"]).select(*PAIR, "rating", "deferred")
+    units = _unit_vectors(ratings)
     ceiling = _dot() + F.max(F.greatest("deferred", "other_deferred"))
     least_accepted = threshold - 1e-9
     in_doubt = (
-        co_rated(materialize(prefixes))
+        co_rated(_without_active_raters(units, DEFERRED_SHARE * threshold))
         .groupBy(ITEM_PAIR)
         .agg(ceiling.alias("ceiling"))
         .where(F.col("ceiling") >= least_accepted)
@@ -81,8 +72,28 @@ def pairs_above(ratings: DataFrame, threshold: float) -> DataFrame:
 
 
 def _unit_vectors(ratings: DataFrame) -> DataFrame:
+    """The stored weights as ``rating``, each with its user's ``level`` of activity."""
+    # Four levels per doubling of activity: a window over them holds at most 256 rows.
+    levels = ratings.groupBy("user_id").agg(F.floor(4 * F.log2(F.count("*"))).alias("level"))
     weight = F.col("rating") / F.sqrt("square_sum")
-    return with_square_sums(ratings).select(*PAIR, weight.alias("rating"))
+    weights = with_square_sums(ratings).select(*PAIR, weight.alias("rating"))
+    return materialize(lookup(weights, levels, "user_id"))
+
+
+def _without_active_raters(units: DataFrame, max_weight: float) -> DataFrame:
+    """Leave out each item's highest levels, whose joint weight ``deferred`` is under the limit."""
+    from_level_up = Window.partitionBy("item_id").orderBy(F.desc("level"))
+    weight = F.sqrt(F.sum(F.sum(F.col("rating") * F.col("rating"))).over(from_level_up))
+    is_deferred = F.col("weight") < max_weight
+    deferred = F.max(F.when(is_deferred, F.col("weight")).otherwise(0.0))
+    kept_levels = (
+        units.groupBy("item_id", "level")
+        .agg(weight.alias("weight"))
+        .withColumn("deferred", deferred.over(Window.partitionBy("item_id")))
+        .where(~is_deferred)
+    )
+    kept = lookup(units, kept_levels, ["item_id", "level"])
+    return materialize(kept.select(*PAIR, "rating", "deferred"))
 
 
 def _dot() -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from reelrank.functions import dense
 from reelrank.operators import factor_search, recommending
 from reelrank.operators.factor_search import best_matches
+from reelrank.plans.recommendations import SCORE_TOLERANCE
 from tests.helpers import assert_rows, frame
 
 rng = np.random.default_rng(2)
@@ -47,10 +48,29 @@ def test_factor_search_is_exact(spark, monkeypatch, metric, scores, items_per_ti
     assert_rows(found, expected)
 
 
+def test_default_tolerance_bounds_the_loss_however_much_was_seen(spark):
+    random = np.random.default_rng(3)
+    items, queries = (random.normal(0.65, 0.25, (n, 8)).astype(np.float32) for n in (3_000, 60))
+    is_seen = random.random((len(queries), len(items))) < np.linspace(0, 0.9, len(queries))[:, None]
+    found = best_matches(
+        vectors(spark, queries, "query_id"),
+        vectors(spark, items, "item_id"),
+        frame(spark, np.argwhere(is_seen).tolist(), "query_id long, item_id long"),
+        k=25,
+        metric=dense.DotProduct,
+        items_per_tile=60,
+        tolerance=SCORE_TOLERANCE,
+    )
+    scores = found.orderBy("query_id", "rank").toArrow()["score"].to_numpy().reshape(-1, 25)
+    exact = -np.sort(np.where(is_seen, np.inf, -queries @ items.T))[:, :25]
+    assert (exact - scores <= SCORE_TOLERANCE).all() and (scores <= exact + 1e-5).all()
+    assert (scores >= exact[:, -1:] - 1e-5).mean() >= 0.95
+
+
 @pytest.mark.parametrize("metric", [dense.DotProduct, dense.Nearness])
-def test_ceilings_hold_and_rule_out_most_cells(metric):
+def test_ceilings_hold_and_rule_out_most_cells(spark, metric):
     items, queries = rng.normal(size=(20_000, 4)), rng.normal(size=(50, 4))
-    centres = dense.refine_centres(items[:3_200], 100)
+    centres = factor_search._fit_centres(vectors(spark, items, "item_id"), 100)
     cell = dense.best_centre(items, centres, dense.Nearness)
     members = [items[cell == number] for number in range(len(centres))]
     radii = np.array([np.linalg.norm(m - c, axis=1).max() for m, c in zip(members, centres)])
