@@ -1,21 +1,30 @@
 """What genres and tags say about items."""
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizerModel, Normalizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.defaults import MAX_RATING, MIN_RATING
+from reelrank.functions.integers import every_piece
 from reelrank.functions.ratings import clamp
 from reelrank.functions.text import genre_names
 from reelrank.operators.ordering import top_per_group
 from reelrank.sources.schemas import PAIR
 from reelrank.storage.scratch import materialize
 
-# The regression uses the most widespread genres and tags; a rare tag would only fit noise.
-LABELS_PER_SOURCE = 512
-MIN_ITEMS_PER_TAG = 5
+# Genres are hashed into this many features, and tags into as many more. Up to 2048 each, Spark
+# solves the regression in one pass; with more it iterates.
+LABEL_SLOTS = 1024
+
+# Two labels that meet in one feature are still told apart by their others.
+HASHES_PER_LABEL = 3
+
+# Labels are gathered per item as hashes of this range, which bounds a row however many there are.
+_HASH_RANGE = 2**18
+
+_SOURCES = ("genre", "tag")
 
 
 def top_tags(tags: DataFrame, k: int) -> DataFrame:
@@ -40,57 +49,48 @@ def ratings_by_tag(tags: DataFrame, residuals: DataFrame) -> DataFrame:
     )
 
 
-def with_predicted_mean(items: DataFrame, tags: DataFrame) -> DataFrame:
+def with_predicted_mean(
+    items: DataFrame, tags: DataFrame, label_slots: int = LABEL_SLOTS
+) -> DataFrame:
     """Add ``predicted_mean``, learned from the ``genres`` and tags of the ``is_training`` items.
 
-    The model is a ridge regression of ``mean_rating``. An item's genres share one unit of weight,
-    and so do its tags, so that the many tags of a popular item do not set it apart from the rarely
-    rated items that the model is for.
+    The model is a ridge regression of ``mean_rating`` on all labels; its penalty keeps rare ones
+    from fitting noise. An item's genres share one unit of weight, and so do its tags, so that the
+    many tags of a popular item do not set it apart from the rarely rated items that it is for.
     """
     items = materialize(items)
-    training = items.where("is_training")
-    n_training, average = training.agg(F.count("*"), F.avg("mean_rating")).first()
-    labels = materialize(_labels(items, tags))
-    vocabulary = _vocabulary(labels.join(training, "item_id", "left_semi"))
-    if not vocabulary:
+    n_training, average = items.where("is_training").agg(F.count("*"), F.avg("mean_rating")).first()
+    if n_training < 2:
         fallback = average if n_training else (MIN_RATING + MAX_RATING) / 2
         return items.withColumn("predicted_mean", F.lit(fallback))
 
-    described = items
-    for source, words in vocabulary.items():
-        known = labels.where((F.col("source") == source) & F.col("label").isin(words))
-        lists = known.groupBy("item_id").agg(F.collect_list("label").alias(source))
-        described = described.join(lists, "item_id", "left")
-        described = described.withColumn(source, F.coalesce(source, F.array()))
-    model = _regression(vocabulary, 1 / n_training).fit(described.where("is_training"))
+    described = materialize(items.join(_label_hashes(items, tags), "item_id", "left"))
+    described = described.withColumns({name: F.coalesce(name, F.array()) for name in _SOURCES})
+    # A label's weight is shared among its features, so each of them bears a share of the penalty.
+    penalty = 1 / n_training / HASHES_PER_LABEL
+    model = _regression(label_slots, penalty).fit(described.where("is_training"))
     predicted = clamp(F.col("prediction"), MIN_RATING, MAX_RATING)
     return model.transform(described).select(*items.columns, predicted.alias("predicted_mean"))
 
 
-def _labels(items: DataFrame, tags: DataFrame) -> DataFrame:
+def _label_hashes(items: DataFrame, tags: DataFrame) -> DataFrame:
+    """Each item's sets of ``genre`` and ``tag`` hashes."""
     genres = items.select("item_id", F.lit("genre"), F.explode(genre_names(F.col("genres"))))
-    given = tags.select("item_id", F.lit("tag"), "tag").distinct()
-    return genres.union(given).toDF("item_id", "source", "label")
+    labels = genres.union(tags.select("item_id", F.lit("tag"), "tag"))
+    labels = labels.withColumn("salt", every_piece(F.lit(HASHES_PER_LABEL)))
+    code = F.pmod(F.xxhash64("label", "salt"), F.lit(_HASH_RANGE))
+    sets = (F.collect_set(F.when(F.col("source") == name, code)).alias(name) for name in _SOURCES)
+    return labels.toDF("item_id", "source", "label", "salt").groupBy("item_id").agg(*sets)
 
 
-def _vocabulary(training_labels: DataFrame) -> dict[str, list[str]]:
-    counts = training_labels.groupBy("source", "label").count()
-    common = counts.where((F.col("source") == "genre") | (F.col("count") >= MIN_ITEMS_PER_TAG))
-    chosen = top_per_group(common, ["source"], [F.desc("count"), "label"], LABELS_PER_SOURCE)
-    words = chosen.groupBy("source").agg(F.sort_array(F.collect_list("label")))
-    return dict(sorted(words.collect()))
-
-
-def _regression(vocabulary: dict[str, list[str]], penalty: float) -> Pipeline:
+def _regression(n_slots: int, penalty: float) -> Pipeline:
     stages = []
-    for source, words in vocabulary.items():
+    for source in _SOURCES:
         stages += [
-            CountVectorizerModel.from_vocabulary(words, source, f"{source}_marks"),
+            HashingTF(numFeatures=n_slots, inputCol=source, outputCol=f"{source}_marks"),
             Normalizer(p=1.0, inputCol=f"{source}_marks", outputCol=f"{source}_shares"),
         ]
-    shares = [f"{source}_shares" for source in vocabulary]
+    shares = [f"{source}_shares" for source in _SOURCES]
     features = VectorAssembler(inputCols=shares, outputCol="features")
-    ridge = LinearRegression(
-        labelCol="mean_rating", regParam=penalty, standardization=False, solver="normal"
-    )
+    ridge = LinearRegression(labelCol="mean_rating", regParam=penalty, standardization=False)
     return Pipeline(stages=[*stages, features, ridge])

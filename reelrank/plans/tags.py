@@ -25,7 +25,10 @@ def tag_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cold_item_mean_model(
-    spark: SparkSession, data_dir: str, min_support: int = MIN_SUPPORT
+    spark: SparkSession,
+    data_dir: str,
+    min_support: int = MIN_SUPPORT,
+    label_slots: int = content.LABEL_SLOTS,
 ) -> DataFrame:
     """Predict every film's mean rating from genres and tags, learned on well-supported films."""
     stats = rating_stats(usable_ratings(spark, data_dir), "item_id")
@@ -35,7 +38,7 @@ def cold_item_mean_model(
         .fillna(0, ["n_ratings"])
         .withColumn("is_training", F.col("n_ratings") >= max(min_support, 1))
     )
-    return content.with_predicted_mean(films, _tags(spark, data_dir)).drop("genres")
+    return content.with_predicted_mean(films, _tags(spark, data_dir), label_slots).drop("genres")
 
 
 def _tags(spark: SparkSession, data_dir: str) -> DataFrame:

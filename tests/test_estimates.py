@@ -5,10 +5,13 @@ from bisect import bisect_left, bisect_right
 import numpy as np
 import pytest
 
+from reelrank.operators import pairs
 from reelrank.operators.content import with_predicted_mean
+from reelrank.operators.similarity_search import SIMILARITY_TOLERANCE, estimated_cosine_neighbors
 from reelrank.plans import evaluation, matrix, preparation, similarity, tags
 from reelrank.plans.inputs_sql import DATED, GEOMETRY, SPLIT, USED, with_means
 from tests.helpers import assert_rows, frame, rows_of, run_sql
+from tests.samples import as_ratings
 
 
 def assert_near_place(value, ordered, target, slack):
@@ -61,6 +64,33 @@ def test_estimated_neighbours_are_mostly_right_and_exactly_measured(spark, data_
     assert (both.similarity >= lowest - 1e-9).sum() >= 0.9 * len(true_lists)
 
 
+def test_estimated_neighbours_keep_their_tolerance_when_all_histories_are_long(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "RATERS_PER_TILE", 40)
+    rng = np.random.default_rng(1)
+    affinity = rng.normal(size=(300, 3)) @ rng.normal(size=(3, 400)) + rng.normal(size=(300, 400))
+    is_rated = (-affinity).argsort().argsort() < rng.integers(60, 200, (300, 1))
+    is_rated[:3] = True
+    stars = is_rated * rng.integers(1, 6, is_rated.shape).astype(float)
+    found = estimated_cosine_neighbors(frame(spark, as_ratings(stars)), 10)
+
+    units = stars / np.linalg.norm(stars, axis=0)
+    exact = -np.sort(-units.T @ units)[:, 1:11]
+    listed = found.orderBy("item_id", "rank").toArrow()["similarity"].to_numpy().reshape(-1, 10)
+    assert (exact - listed <= SIMILARITY_TOLERANCE).all() and (listed <= exact + 1e-9).all()
+    assert (listed >= exact[:, -1:] - 1e-9).mean() >= 0.9
+
+
+def test_a_rare_tag_among_many_moves_a_prediction(spark):
+    schema = "item_id long, genres string, mean_rating double, is_training boolean"
+    films = [(item, None, 3.0, True) for item in range(1, 700)]
+    films += [(0, None, 5.0, True), (900, None, None, False), (901, None, None, False)]
+    given = [(1, item, f"tag {item + n}", 0) for item in range(1, 700) for n in range(6)]
+    given += [(1, 0, "rare", 0), (1, 900, "rare", 0)]
+    predicted = with_predicted_mean(frame(spark, films, schema), frame(spark, given, "movie_tags"))
+    tagged, plain = predicted.where("NOT is_training").orderBy("item_id").collect()
+    assert tagged.predicted_mean > plain.predicted_mean + 0.1
+
+
 def test_genres_and_tags_predict_the_means_of_rarely_rated_films(spark, data_dir):
     films = tags.cold_item_mean_model(spark, data_dir).toArrow().to_pandas()
     cold = films[~films.is_training & (films.n_ratings > 0)]
@@ -72,8 +102,14 @@ def test_genres_and_tags_predict_the_means_of_rarely_rated_films(spark, data_dir
 
 @pytest.mark.parametrize(
     ("training", "expected"),
-    [([], 2.75), ([(1, None, 4.0, True)], 4.0), ([(1, "Spy", 4.0, True)], 4.0)],
-    ids=["no films", "no labels", "one film"],
+    [
+        ([], 2.75),
+        ([(1, None, 4.0, True)], 4.0),
+        ([(1, "Spy", 4.0, True)], 4.0),
+        ([(1, None, 4.0, True), (2, "", 3.0, True)], 3.5),
+        ([(1, "Spy", 4.0, True), (2, "Fable", 4.0, True)], 4.0),
+    ],
+    ids=["no films", "no labels", "one film", "two films without labels", "equal means"],
 )
 def test_content_model_with_little_to_learn_from(spark, training, expected):
     schema = "item_id long, genres string, mean_rating double, is_training boolean"
