@@ -12,14 +12,14 @@ from reelrank.functions.dense import Nearness
 from reelrank.joins import lookup
 from reelrank.operators.als import AlsSettings, DebiasedModel, FactorModel
 from reelrank.operators.bias import stack_sides
-from reelrank.operators.cleaning import usable
+from reelrank.operators.cleaning import fingerprint, usable
 from reelrank.operators.factor_search import best_matches
 from reelrank.operators.metrics import prediction_error
-from reelrank.operators.updates import after_changes, as_upsert, pending_changes
+from reelrank.operators.updates import after_changes, as_first_state, as_upsert, pending_changes
 from reelrank.plans.inputs import current_ratings, score_requests, usable_ratings
 from reelrank.sources.schemas import PAIR
 from reelrank.sources.tables import read_table
-from reelrank.storage.outputs import Append, OutputFolder, Replace
+from reelrank.storage.outputs import Append, Note, OutputFolder, Replace, Upsert
 from reelrank.storage.scratch import materialize
 
 
@@ -45,16 +45,28 @@ def als_fold_in_users(
     """Add the feed's new users to the stored model without changing any of its other factors.
 
     If ``output_dir`` holds no model yet, one is first trained on the history with ``settings``.
-    Returns the added users' factors and the films' factors that they were solved against.
+    The added users' ratings are kept as ``folded_ratings``, once per batch, so a user who rates
+    again is solved anew from all of them. Returns the factors of this batch's added users, and the
+    films' factors that they were solved against.
     """
     output = OutputFolder(spark, output_dir)
     if "user_factors" not in output:
         output.commit(**FactorModel.fit(usable_ratings(spark, data_dir), settings).contents())
     model = FactorModel.load(output)
     feed = usable(read_table(spark, data_dir, "rating_updates"))
-    by_newcomers = lookup(feed, model.users.select("user_id"), "user_id", "left_anti")
-    newcomers = materialize(model.solve_users(by_newcomers))
-    output.commit(user_factors=Append(newcomers))
+    batch, folded = fingerprint(feed), output.notes.get("folded_batches", [])
+    raters = feed.select("user_id")
+    earlier = output.read("folded_ratings", matching=raters) if folded else feed.limit(0)
+    trained = output.read("user_factors", matching=raters).select("user_id")
+    trained = trained.subtract(earlier.select("user_id"))
+    fresh = feed.limit(0) if batch in folded else lookup(feed, trained, "user_id", "left_anti")
+    newcomers = materialize(model.solve_users(earlier.union(fresh)))
+    if batch not in folded:
+        output.commit(
+            user_factors=Upsert(newcomers, ["user_id"]),
+            folded_ratings=(Append if folded else Replace)(fresh, bucket_by="user_id"),
+            folded_batches=Note([*folded, batch]),
+        )
     return stack_sides(newcomers, model.items, user_kind="new_user")
 
 
@@ -73,7 +85,8 @@ def als_retrain_on_updates(
     output = OutputFolder(spark, output_dir)
     if "ratings" not in output:
         history = current_ratings(spark, data_dir)
-        output.commit(ratings=Replace(history), **FactorModel.fit(history, settings).contents())
+        first_model = FactorModel.fit(history, settings)
+        output.commit(ratings=as_first_state(history), **first_model.contents())
     fresh = pending_changes(output, usable(read_table(spark, data_dir, "rating_updates")))
     if "report" in output and fresh.isEmpty():
         return output.read("report")

@@ -43,7 +43,8 @@ def stream_item_stats(
         totals = updates.with_stored(job.output, "items", increments, "item_id").agg(
             *updates.mean_totals(), F.max("last_ts").alias("last_ts")
         )
-        return {"ratings": updates.as_upsert(changes), "items": Upsert(totals, ["item_id"])}
+        items = Upsert(totals, ["item_id"], bucket_by="item_id")
+        return {"ratings": updates.as_upsert(changes), "items": items}
 
     job.run(usable(job.watch_table(data_dir, "rating_updates")).select(RATING_COLUMNS), absorb)
     return job.output.read("items").drop("rating_sum").withColumnRenamed("n_ratings", "n_raters")
@@ -118,7 +119,10 @@ def stream_support_reached(
             F.array_max("earliest").alias("reached_ts"),
             "n_ratings",
         )
-        return {"progress": Upsert(progress, key), "eligible": Upsert(eligible, key)}
+        return {
+            "progress": Upsert(progress, key, bucket_by="item_id"),
+            "eligible": Upsert(eligible, key),
+        }
 
     job.run(usable(job.watch_table(data_dir, "ratings")).select("item_id", "ts"), absorb)
     return job.output.read("eligible")
@@ -181,7 +185,10 @@ def stream_request_outcomes(
         requests = materialize(asked.union(revisited.select(request_columns)).distinct())
         earlier = job.output.read("ratings", matching=requests.select(PAIR))
         outcomes = with_outcomes(requests, given.union(earlier), horizon_seconds)
-        return {"ratings": Append(given), "outcomes": Upsert(outcomes, ["request_id"])}
+        return {
+            "ratings": Append(given, bucket_by="user_id"),
+            "outcomes": Upsert(outcomes, ["request_id"], bucket_by="user_id"),
+        }
 
     log = job.watch_table(data_dir, "score_requests")
     timed = log.withColumn("ts", epoch_seconds(F.col("requested_at"))).select(request_columns)

@@ -1,5 +1,7 @@
 """Jobs that store and serve ALS models, against brute force on the same factors."""
 
+from datetime import datetime
+
 import numpy as np
 import pytest
 
@@ -13,12 +15,13 @@ from tests.helpers import (
     assert_matches_sql,
     assert_rows,
     crash_at_commit,
+    deliver,
     export_lines,
     frame,
     rows_of,
     run_sql,
 )
-from tests.samples import assert_same_vectors, best_unseen, ridge_solutions, vectors_by_id
+from tests.samples import TWELVE, assert_same_vectors, best_unseen, ridge_solutions, vectors_by_id
 
 LIST_COLUMNS = ["user_id", "rank", "item_id", "prediction"]
 
@@ -62,12 +65,26 @@ def test_folding_in_adds_only_new_users(spark, data_dir, output_dir, factors):
     assert_same_vectors(vectors_by_id(listed.where("kind = 'new_user'"), "entity_id"), newcomers)
     assert_same_vectors(vectors_by_id(listed.where("kind = 'item'"), "entity_id"), items)
 
-    models.als_fold_in_users(spark, data_dir, output_dir)
+    assert_rows(models.als_fold_in_users(spark, data_dir, output_dir), rows_of(listed), 1e-6)
     stored = FactorModel.load(OutputFolder(spark, output_dir)).users
     assert stored.count() == len(users) + len(newcomers)
     assert_same_vectors(vectors_by_id(stored, "user_id"), users | newcomers)
 
 
+def test_a_folded_in_user_is_solved_anew_from_all_their_batches(spark, tmp_path, output_dir):
+    batches = {"a": [(9, 10, 5.0), (1, 10, 1.0)], "b": [(9, 20, 1.0), (8, 30, 2.0)]}
+    for name, rows in batches.items():
+        deliver(tmp_path / name, "ratings", TWELVE)
+        deliver(tmp_path / name, "rating_updates", [(*r, 7, datetime(2011, 1, 1)) for r in rows])
+    for name in "abab":
+        models.als_fold_in_users(spark, str(tmp_path / name), output_dir, AlsSettings(iterations=1))
+    model = FactorModel.load(OutputFolder(spark, output_dir))
+    used = [*TWELVE, batches["a"][0], *batches["b"]]
+    expected = ridge_solutions(used, vectors_by_id(model.items, "item_id"), 0.1)
+    assert model.users.count() == len(expected)
+    assert_same_vectors(vectors_by_id(model.users, "user_id"), expected)
+
+
 def test_previous_model_serves_until_retraining_is_complete(spark, data_dir, output_dir):
     with crash_at_commit(2):
         models.als_retrain_on_updates(spark, data_dir, output_dir)
@@ -120,14 +137,10 @@ def test_lists_for_all_users(spark, data_dir, factors, eligible, history):
     assert_rows(lists.select(LIST_COLUMNS), best_unseen(*factors, eligible, history), 1e-4)
 
 
-def test_shortlists_find_nearly_the_same_lists(spark, data_dir, factors, eligible, history):
-    shortlist_length = min(256, len(eligible) // 2)
-    length = shortlist_length // 10
-    lists = recommendations.approx_als_top_n(
-        spark, data_dir, length=length, shortlist_length=shortlist_length
-    )
+def test_estimated_lists_are_nearly_the_exact_ones(spark, data_dir, factors, eligible, history):
+    lists = recommendations.approx_als_top_n(spark, data_dir)
     found = set(rows_of(lists.select("user_id", "item_id")))
-    exact = {(user, item) for user, _, item, _ in best_unseen(*factors, eligible, history, length)}
+    exact = {(user, item) for user, _, item, _ in best_unseen(*factors, eligible, history)}
     assert len(found) == len(exact) == lists.count()
     assert found.isdisjoint(row[:2] for row in history)
     assert len(found & exact) >= 0.95 * len(exact)
