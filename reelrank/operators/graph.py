@@ -44,33 +44,26 @@ def supported_core(ratings: DataFrame, min_item_support: int, min_user_support:
     """The users and items that keep their minimum support when all others are removed.
 
     Gives ``kind``, ``entity_id``, ``n_pairs`` inside the core and ``n_pairs_before``. Each pass
-    drops those who have fallen short and takes their pairs off their partners' counts. Only the
-    counts are rewritten; the pairs are stored once.
+    stores only the pairs that survive it, so later passes of a long cascade read ever less.
     """
-    pairs = materialize(ratings.select(PAIR).distinct())
+    minimums = {"user_id": min_user_support, "item_id": min_item_support}
     minimum = F.when(F.col("kind") == "user", min_user_support).otherwise(min_item_support)
-    falls_short = F.col("n_pairs") < minimum
-
-    def drop_short(counts: DataFrame, kind: str, partner_kind: str) -> DataFrame:
-        leaves = falls_short & (F.col("kind") == kind)
-        leaving = counts.where(leaves).select(F.col("entity_id").alias(f"{kind}_id"))
-        losses = lookup(pairs, leaving, f"{kind}_id", "left_semi").select(
-            F.lit(partner_kind), f"{partner_kind}_id", F.lit(-1), F.lit(None)
-        )
-        return (
-            counts.where(~leaves)
-            .union(losses)
-            .groupBy("kind", "entity_id")
-            .agg(F.sum("n_pairs").alias("n_pairs"), F.max("n_pairs_before").alias("n_pairs_before"))
-            .where(F.col("n_pairs_before").isNotNull())
-        )
-
-    start = by_entity(pairs).groupBy("kind", "entity_id").agg(F.count("*").alias("n_pairs"))
-    return iterate(
-        start.withColumn("n_pairs_before", F.col("n_pairs")),
-        lambda counts: drop_short(drop_short(counts, "user", "item"), "item", "user"),
-        lambda counts: counts.where(falls_short).isEmpty(),
-    )
+
+    def support(pairs: DataFrame, name: str) -> DataFrame:
+        return by_entity(pairs).groupBy("kind", "entity_id").agg(F.count("*").alias(name))
+
+    def drop_short(pairs: DataFrame) -> DataFrame:
+        for key, needed in minimums.items():
+            short = pairs.groupBy(key).count().where(F.col("count") < needed)
+            pairs = lookup(pairs, short.select(key), key, "left_anti")
+        return pairs
+
+    def is_settled(pairs: DataFrame) -> bool:
+        return support(pairs, "n_pairs").where(F.col("n_pairs") < minimum).isEmpty()
+
+    all_pairs = materialize(ratings.select(PAIR).distinct())
+    core = support(iterate(drop_short(all_pairs), drop_short, is_settled), "n_pairs")
+    return core.join(support(all_pairs, "n_pairs_before"), ["kind", "entity_id"])
 
 
 def _rewire(edges: DataFrame) -> DataFrame:

@@ -4,7 +4,9 @@ from random import Random
 
 import pytest
 
+from reelrank.operators import graph
 from reelrank.operators.graph import item_components, rating_components, supported_core
+from reelrank.storage.scratch import iterate
 from tests.helpers import assert_rows, frame
 
 
@@ -32,3 +34,19 @@ def test_losses_cascade_along_a_tail(spark, closes_ring):
     core = supported_core(frame(spark, [(*pair, 3.0, 0) for pair in 2 * (tail + ring)]), 2, 2)
     expected = [("user", 0, 2, 2), ("user", 1, 2, 3), ("item", 0, 2, 2), ("item", 1, 2, 2)]
     assert_rows(core, expected if closes_ring else [])
+
+
+def test_each_pass_of_a_deep_cascade_reads_only_survivors(spark, monkeypatch):
+    sizes = []
+
+    def measuring(start, step, is_settled):
+        return iterate(start, step, lambda pairs: sizes.append(pairs.count()) or is_settled(pairs))
+
+    monkeypatch.setattr(graph, "iterate", measuring)
+    tail = [(user, item) for user in range(1, 14) for item in (user, user + 1)]
+    loners = [(user, 0) for user in range(100, 600)]
+    pairs = [(0, 0), (0, 1), (1, 0), *tail, *loners]
+    core = supported_core(frame(spark, [(*pair, 3.0, 0) for pair in pairs]), 2, 2)
+    expected = [("user", 0, 2, 2), ("user", 1, 2, 3), ("item", 0, 2, 502), ("item", 1, 2, 2)]
+    assert_rows(core, expected)
+    assert sizes == list(range(28, 2, -2))
