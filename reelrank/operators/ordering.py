@@ -61,9 +61,8 @@ def totals_before(ratings: DataFrame, keys: Sequence[str]) -> DataFrame:
     holds at most one row per second of a period, or thirty rows per year, however hot its key.
     """
 
-    def earlier(group: Sequence[str], step: str, scope: str) -> DataFrame:
+    def earlier(steps: DataFrame, group: Sequence[str], step: str, scope: str) -> DataFrame:
         past = Window.partitionBy(*group).orderBy(step).rowsBetween(Window.unboundedPreceding, -1)
-        steps = timed.groupBy(*group, step).agg(F.count("*").alias("n"), F.sum("rating").alias("s"))
         return steps.select(
             *group,
             step,
@@ -71,9 +70,14 @@ def totals_before(ratings: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.coalesce(F.sum("s").over(past), F.lit(0.0)).alias(f"sum_{scope}"),
         )
 
+    # The join would infer this filter for one side only, and the two could not share a shuffle.
     timed = ratings.withColumn("period", F.shiftright("ts", _PERIOD_BITS))
+    timed = timed.where(F.col("period").isNotNull())
     period = [*keys, "period"]
-    both = earlier(period, "ts", "within").join(earlier(keys, "period", "across"), period)
+    seconds = timed.groupBy(*period, "ts").agg(F.count("*").alias("n"), F.sum("rating").alias("s"))
+    periods = seconds.groupBy(period).agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
+    within = earlier(seconds, period, "ts", "within")
+    both = within.join(earlier(periods, keys, "period", "across"), period)
     return both.select(
         *keys,
         "ts",

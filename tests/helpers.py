@@ -13,7 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -107,6 +107,19 @@ def session_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterat
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Gather the physical plan of every table that the block writes."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, *arguments: Any, **options: Any) -> None:
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", recording):
+        yield plans
+
+
 @contextmanager
 def crash_at_commit(nth: int = 1, after_writing: bool = False) -> Iterator[None]:
     """Expect the block to be stopped at its ``nth`` commit, just before or after the manifest."""

@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.joins import lookup
+from reelrank.operators.als import TrainingSet
 from reelrank.operators.bias import BiasModel
 from reelrank.operators.ordering import top_per_group
 from reelrank.operators.pairs import co_rated
-from reelrank.plans import evaluation, recommendations
-from tests.helpers import frame, session_settings
+from reelrank.plans import bias, evaluation, loading, recommendations
+from tests.helpers import frame, session_settings, write_lines, written_plans
 
 # Scales Spark's thresholds down, so that small tables are treated like large ones.
 LIKE_A_CLUSTER = {
@@ -78,3 +79,25 @@ def test_time_cuts_reach_the_scans_and_no_python_runs(spark, data_dir, final_pla
     plan = final_plan(evaluation.error_by_support(spark, data_dir))
     assert "LessThan(ts," in plan and "GreaterThanOrEqual(ts," in plan
     assert not re.search("Python|Arrow|Window", plan)
+
+
+def test_codes_and_means_reach_the_training_rows_in_one_join_per_side(hot_ratings):
+    with written_plans() as plans:
+        TrainingSet.of(hot_ratings, ["rating", "residual"])
+    assert [plan.count("Join") for plan in plans] == [0, 2]
+
+
+def test_a_load_reads_its_files_once(spark, tmp_path):
+    with written_plans() as plans:
+        loading.load_ratings_dat(spark, write_lines(tmp_path, "a.dat", ["1::2::4::5", "bad"]))
+    assert "".join(plans).count("FileScan text") == 1
+
+
+def test_period_totals_reuse_the_totals_per_second(spark, data_dir, final_plan):
+    plan = final_plan(bias.point_in_time_baseline(spark, data_dir)).partition("Initial Plan")[0]
+    assert (plan.count("Scan parquet"), plan.count("ReusedExchange")) == (4, 3)
+
+
+def test_neighbour_averages_are_joined_back_without_another_shuffle(spark, data_dir, final_plan):
+    plan = final_plan(bias.neighbor_offsets(spark, data_dir))
+    assert not re.search(r"hashpartitioning\(greatest\([^)]*\), greatest", plan)
