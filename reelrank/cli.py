@@ -49,11 +49,11 @@ JOB_MODULES = (
 )
 
 
-def all_jobs() -> dict[str, Job]:
+def all_jobs(modules: Sequence[types.ModuleType] = JOB_MODULES) -> dict[str, Job]:
     """The public functions of the job modules, by name."""
     return {
         name: member
-        for module in JOB_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
@@ -61,11 +61,11 @@ def all_jobs() -> dict[str, Job]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[types.ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="reelrank", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(modules).items():
         description = inspect.getdoc(job).replace("``", "'")
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -96,10 +96,12 @@ def job_arguments(job: Job, options: argparse.Namespace) -> dict[str, Any]:
     return arguments
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None, modules: Sequence[types.ModuleType] = JOB_MODULES
+) -> None:
     """Run one job, then remove the intermediate tables that it made."""
-    options = build_parser().parse_args(argv)
-    job = all_jobs()[options.job]
+    options = build_parser(modules).parse_args(argv)
+    job = all_jobs(modules)[options.job]
     arguments = job_arguments(job, options)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("reelrank").setLevel(logging.INFO)
