@@ -1,6 +1,8 @@
 """From raw documents to token ids that are fit for training.
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder.
+Stages read whole texts of any length, allow nulls anywhere, and turn no rows into no rows. All but
+the last keep any further columns, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +18,7 @@ from reelrank.llm.tables import read_corpus_table
 from reelrank.storage.scratch import materialize
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that are in none of them.
 
     Null texts and texts without a letter go too. Without any label, only those go.
@@ -25,18 +27,27 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return predicted.where(~F.col("rejected")).select("row.*")
 
 
-def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the lowest ``doc_id`` of each group of exact and near copies, and that only once."""
+def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the lowest ``doc_id`` of each group of exact and near copies, and that only once.
+
+    Texts without words and rows without an id are copies of nothing.
+    """
     return drop_near_duplicates(docs)
 
 
-def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that quote ten words in a row, or all words, of a benchmark item."""
-    return drop_contaminated(docs, read_corpus_table(spark, data_dir, "benchmark"))
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop the documents that quote ten words in a row, or all words, of a benchmark item.
+
+    Null and empty texts stay, and repeated rows are judged alike.
+    """
+    return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
+
 
+def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Put surrogates in place of personal data, and correct ``n_chars`` of the changed texts.
 
-def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data, and correct ``n_chars`` of the changed texts."""
+    Every row stays. Null, empty and clean texts are unchanged.
+    """
     others = F.struct("*").dropFields("text").alias("others")
     replaced = replace_personal_data(docs.select("text", others), session_key(spark))
     is_changed = F.size("replacements") > 0
@@ -45,7 +56,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     return replaced.select(*(row[name].alias(name) for name in docs.columns))
 
 
-def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's packed ``token_ids`` and whether they decode to its text; null is empty."""
     encoded = BytePairCodec(spark, RANKS_FILE).encode(docs, round_trip=True)
     is_lossless = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
@@ -62,10 +73,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, storing each result for the next to read.
-
-    Stages keep any further columns until the last one, and an empty table passes through them all.
-    """
+    """Apply the stages to the folder's ``documents``, storing each result for the next."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))

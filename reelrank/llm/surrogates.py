@@ -4,7 +4,9 @@ A secret key decides the surrogates. Within a corpus, all mentions of an entity
 different entities get different ones, and none is a value that the corpus really holds. Given
 names are the exception to the last rule: each becomes another real name of its script and gender.
 
-Everything is a Spark SQL expression. Texts without personal data are never shuffled.
+Everything is a Spark SQL expression. Texts without personal data are never shuffled. The key
+is part of the query plans and the real values lie in intermediate tables, so guard event logs and
+the checkpoint folder like the corpus itself.
 """
 
 import hmac
@@ -33,7 +35,7 @@ TRIAL_KEY = "for trial runs only"
 
 # After this many collisions a format counts as exhausted, and the surrogate grows by a character.
 ATTEMPTS_PER_LENGTH = 16
-MAX_ROUNDS = 10
+MAX_PASSES = 10
 
 # For each class of lower-case characters, what one of them may become. Others stay as they are.
 _ALPHABETS = {
@@ -105,15 +107,15 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """Add a ``surrogate`` to distinct rows of ``kind`` and ``identity``.
 
-    Each round, the entities without one draw twice as many candidates as before. Candidates that
+    In each pass, those without one draw twice as many candidates as before. Candidates that
     are real or taken are dropped; of rivals for one, the earliest attempt and least identity wins.
     """
     given_names = _given_name_surrogates(key)
-    rounds = count()
+    passes = count()
 
     def draw(state: DataFrame) -> DataFrame:
-        number = next(rounds)
-        if number == MAX_ROUNDS:
+        number = next(passes)
+        if number == MAX_PASSES:
             raise RuntimeError("The corpus leaves too few unused values for distinct surrogates")
         attempts = F.sequence(F.lit(2**number - 1), F.lit(2 ** (number + 1) - 2))
         proposals = (

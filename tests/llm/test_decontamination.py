@@ -57,7 +57,8 @@ def test_spans_point_into_the_original_text(spark):
     benchmark = frame(spark, [item], "item_id string, question string, answer string")
     text = "\U0001f600 é: IS the -- größte\ncity of ALL!! Well... (köln naturally)"
     settings = WindowSettings(fields=("question", "answer"), window_words=4)
-    (found,) = find_benchmark_passages(frame(spark, [(1, text)], TEXTS), benchmark, settings).collect()
+    docs = frame(spark, [(1, text)], TEXTS)
+    (found,) = find_benchmark_passages(docs, benchmark, settings).collect()
     quoted = [text[span.start : span.end] for span in found.spans]
     assert quoted == ["IS the -- größte\ncity of ALL", "köln naturally"]
     assert (found.n_hit, found.item_ids) == (8, ["q1"])

@@ -66,7 +66,8 @@ def test_groups_match_all_pairs_across_blocks(spark, tmp_path):
 
 
 def test_a_cosine_at_the_threshold_links_at_any_magnitude(spark):
-    rows = [(1, [2.0**900, 0.0], "x"), (2, [4 * 2.0**-900, 3 * 2.0**-900], "x"), (3, [0.0, 1.0], "x")]
+    huge = 2.0**900
+    rows = [(1, [huge, 0.0], "x"), (2, [4 / huge, 3 / huge], "x"), (3, [0.0, 1.0], "x")]
     embeddings = frame(spark, rows, "vec_id int, embedding array<double>, label string")
     result = embedding_duplicate_groups(embeddings, TileSettings(threshold=0.8))
     assert_rows(result, [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)])

@@ -41,12 +41,13 @@ def test_held_out_texts_are_identified_without_their_labels(spark, tmp_path, cor
     *foreign, long_text = (found[at] for at in range(1004, 1000 + len(unlabelled)))
     assert all(row["rejected"] and row["lang_pred"] in ("one", "two") for row in foreign)
     assert (long_text["lang_pred"], long_text["rejected"]) == ("one", False)
-    for at in range(1000, 1004):
-        assert (found[at]["lang_pred"], found[at]["score"], found[at]["rejected"]) == ("und", 0, True)
+    for row in map(found.get, range(1000, 1004)):
+        assert (row["lang_pred"], row["score"], row["rejected"]) == ("und", 0, True)
 
 
 def test_statistics_cover_all_rows_however_they_are_partitioned(spark, corpus):
-    docs, settings = frame(spark, corpus * 2, LABELLED), CentroidSettings(max_sample_per_language=30)
+    docs = frame(spark, corpus * 2, LABELLED)
+    settings = CentroidSettings(max_sample_per_language=30)
     model, other = (LanguageModel.fit(rows, settings) for rows in (docs, docs.repartition(5)))
     assert np.array_equal(model.centroids, other.centroids)
     assert model.languages.count("two") > 1

@@ -25,8 +25,8 @@ def base_spans(text):
 
 def test_base_spans_match_python_patterns(spark, tmp_path):
     random = Random(1)
-    pieces = "token= Secret: API_KEY' passwd = : \" AKIA MADEUP01 0123456789abcdef é \U0001f600 to\u212aen="
-    pieces = [*pieces.split(), " ", "\n"]
+    pieces = """token= Secret: API_KEY' passwd = : " AKIA MADEUP01 0123456789abcdef é"""
+    pieces = [*pieces.split(), "\U0001f600", "to\N{KELVIN SIGN}en=", " ", "\n"]
     texts = ["".join(random.choices(pieces, k=60)) for _ in range(300)]
     texts += [*ODD_TEXTS, "token=secret: abcdefghij", "token=made-up-1 é " * 20_000]
     rows = [(at, text, None, random.choice(["a/x", "b", None])) for at, text in enumerate(texts)]
@@ -53,7 +53,7 @@ def test_ownership_separates_examples_from_live_credentials(spark):
         "db://app:fc1made5up6g@host": [("ann", "r"), ("bob", "r"), ("cy", "r")],
         "Bearer 0made1up2for3the4test5only": [("ann", "r")],
     }
-    rows = [(at, text, *place) for at, (text, where) in enumerate(places.items()) for place in where]
+    rows = [(at, text, *place) for at, text in enumerate(places) for place in places[text]]
     docs = frame(spark, rows, "doc_id long, text string, owner string, repository string")
     expected = [
         (0, "assign", 6, 18, 1, 12, "live"),

@@ -22,7 +22,7 @@ def test_rules_and_odd_urls(spark, tmp_path):
         ("http://a.test/" + "x/" * 50_000, "a.test", "/" + "x/" * 50_000, None, "allow"),
         *((url, "", "", None, "allow") for url in (None, "", "example.com/en/")),
     ]
-    rows = [(at, url, "<p>fine words</p>" if at % 2 else None) for at, (url, *_) in enumerate(cases)]
+    rows = [(at, url, "<p>words</p>" if at % 2 else None) for at, (url, *_) in enumerate(cases)]
     junk = [(100 + at, f"http://junk.test/{at}", "<b>$$$ win!!!</b>" * at) for at in range(20)]
     data_dir = store(tmp_path, "pages", [*rows, rows[0], *junk, (120, "http://junk.test/20", None)])
     result = filter_urls(spark, data_dir, settings=TreeSettings(max_depth=2))
@@ -32,10 +32,10 @@ def test_rules_and_odd_urls(spark, tmp_path):
 
 
 def test_templates_generalise_to_unlabelled_urls(spark):
-    random = Random(1)
+    random, tongues = Random(1), ("de", "en", "fr")
     labelled = [
-        *((f"shop.test/{tongue}/item/{n}", False) for tongue in ("de", "en", "fr") for n in range(20)),
-        *((f"shop.test/{tongue}/ad/{n}", True) for tongue in ("de", "en", "fr") for n in range(6)),
+        *((f"shop.test/{tongue}/item/{n}", False) for tongue in tongues for n in range(20)),
+        *((f"shop.test/{tongue}/ad/{n}", True) for tongue in tongues for n in range(6)),
         *((f"shop.test/tag/{word}", True) for word in words(random, 12)),
         *((f"blog.test/tag/{word}", False) for word in words(random, 40)),
         ("tiny.test/page/1", True),
