@@ -58,13 +58,11 @@ def export_lines(data_dir: str, table: str, parent: Path) -> str:
 def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                pattern = path / "*.parquet" if path.is_dir() else path
-                # Otherwise DuckDB trusts Parquet's statistics, which leave out NaN.
-                source = f"read_parquet('{pattern}', can_have_nan = true)"
-                connection.execute(f"CREATE VIEW {name} AS FROM {source}")
+        for path in Path(data_dir).glob("*.parquet"):
+            pattern = path / "*.parquet" if path.is_dir() else path
+            # Otherwise DuckDB trusts Parquet's statistics, which leave out NaN.
+            source = f"read_parquet('{pattern}', can_have_nan = true)"
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM {source}")
         return pa.table(connection.sql(statement))
 
 
