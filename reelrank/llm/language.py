@@ -10,6 +10,7 @@ a sample. The model's size is bounded by ``MAX_MODEL_VALUES``, whatever the size
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from math import sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,9 @@ MAX_SWEEPS = 15
 # A cluster with less of its language's sample holds strays, such as mislabelled texts.
 MIN_CLUSTER_SHARE = 0.05
 
+# By how many standard deviations the texts that are ranked for a sample exceed its size.
+_SAMPLE_MARGIN = 8
+
 # Texts fall into length classes by the number of binary digits in their count of n-grams.
 _N_LENGTH_CLASSES = 40
 
@@ -187,17 +191,24 @@ def _inverse_document_frequencies(labelled: DataFrame, hash_bits: int) -> np.nda
 
 
 def _sample(labelled: DataFrame, settings: CentroidSettings) -> DataFrame:
-    """Each language's distinct texts of lowest hash. Only those texts are ever shuffled."""
+    """Each language's distinct texts of lowest hash.
+
+    Hashes are uniform, so a language's size tells roughly which place a hash has among its texts.
+    Only the texts near the front are shuffled and ranked, however large the language is.
+    """
     hashed = labelled.withColumn("hash", F.xxhash64("text"))
-    hashes = hashed.select("lang", "hash").distinct()
-    lowest = top_per_group(hashes, ["lang"], ["hash"], settings.max_sample_per_language)
     max_languages = (MAX_MODEL_VALUES >> settings.hash_bits) // settings.centroids_per_language
-    cutoffs = lowest.groupBy("lang").agg(F.max("hash").alias("cutoff")).limit(max_languages + 1)
-    known = cutoffs.toArrow()
+    sizes = hashed.groupBy("lang").agg(F.count_distinct("hash").alias("n_texts"))
+    known = sizes.limit(max_languages + 1).toArrow()
     if len(known) > max_languages:
         raise ValueError(f"These settings allow at most {max_languages} languages: {settings}")
-    cutoffs = F.broadcast(labelled.sparkSession.createDataFrame(known, cutoffs.schema))
-    return hashed.join(cutoffs, "lang").where(F.col("hash") <= F.col("cutoff")).distinct()
+    sizes = F.broadcast(labelled.sparkSession.createDataFrame(known, sizes.schema))
+
+    n_wanted = settings.max_sample_per_language
+    expected_place = (F.col("hash") / 2.0**64 + 0.5) * F.col("n_texts")
+    is_near_front = expected_place <= (sqrt(n_wanted) + _SAMPLE_MARGIN / 2) ** 2
+    front = hashed.join(sizes, "lang").where(is_near_front).drop("n_texts").distinct()
+    return top_per_group(front, ["lang"], ["hash"], n_wanted).drop("rank")
 
 
 def _centroids(

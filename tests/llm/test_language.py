@@ -1,15 +1,18 @@
 """Language identification, judged on texts that it was not trained on."""
 
 import zlib
+from itertools import groupby
+from operator import itemgetter
 from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reelrank.llm import language
 from reelrank.llm.jobs import identify_languages
 from reelrank.llm.language import CentroidSettings, LanguageModel, NgramCounter
-from tests.helpers import assert_rows, frame
+from tests.helpers import assert_rows, frame, rows_of
 from tests.llm.samples import ODD_TEXTS, prose, records, store
 
 LABELLED = "doc_id bigint, text string, lang string"
@@ -58,6 +61,15 @@ def test_statistics_cover_all_rows_however_they_are_partitioned(spark, corpus):
     assert np.allclose(model.idf, 1 + np.log((1 + 2 * len(corpus)) / (1 + frequencies)))
 
 
+@pytest.mark.parametrize("size", [1, 20, 1000])
+def test_the_sample_is_each_languages_distinct_texts_of_lowest_hash(spark, corpus, size):
+    docs = frame(spark, corpus * 2, LABELLED).drop("doc_id")
+    ranked = groupby(rows_of(docs.select("lang", F.xxhash64("text")).distinct()), itemgetter(0))
+    sample = language._sample(docs, CentroidSettings(max_sample_per_language=size))
+    expected = [row for _, own in ranked for row in sorted(own)[:size]]
+    assert_rows(sample.select("lang", "hash"), expected)
+
+
 def test_ties_go_to_the_first_language_and_rows_stay_repeated(spark):
     docs = frame(spark, [(1, "same text", "zz"), (1, "same text", "mm")], LABELLED)
     predicted = LanguageModel.fit(docs).predict(docs).select("lang_pred", "score")
