@@ -97,11 +97,13 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("place", replacement)))["replacement"]
     per_row = assigned.groupBy("row_number").agg(in_order.alias("replacements"))
 
-    rewritten = _interleave(F.split("row.text", F.col("pattern")), F.col("replacements.surrogate"))
-    row = F.col("row").withField("text", rewritten).withField("replacements", F.col("replacements"))
-    changed = found.join(per_row, "row_number").select(row.alias("row")).select("row.*")
-    unchanged = docs.where(~has_personal_data(text))
-    return unchanged.withColumn("replacements", F.array().cast(_REPLACEMENTS)).union(changed)
+    # A supposed name may be nothing but titles, so a found text may have no mention.
+    nothing = F.array().cast(_REPLACEMENTS)
+    replacements = F.coalesce("replacements", nothing)
+    rewritten = _interleave(F.split("row.text", F.col("pattern")), replacements["surrogate"])
+    row = F.col("row").withField("text", rewritten).withField("replacements", replacements)
+    changed = found.join(per_row, "row_number", "left").select(row.alias("row")).select("row.*")
+    return docs.where(~has_personal_data(text)).withColumn("replacements", nothing).union(changed)
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
