@@ -42,6 +42,12 @@ def test_base_spans_match_python_patterns(spark, tmp_path):
     assert all(sum(row[f"n_{kind}"] for row in found.values()) for kind, *_ in FORMS)
 
 
+def test_rows_without_an_id_are_reported_together(spark, tmp_path):
+    rows = [(None, "token=made-up-1"), (None, "a token=made-up-2"), (1, "clean")]
+    found = report_secrets(spark, store(tmp_path, "documents", rows)).select("doc_id", "spans")
+    assert_rows(found, [(None, "assign:6:15,assign:8:17"), (1, "")])
+
+
 def test_ownership_separates_examples_from_live_credentials(spark):
     places = {
         "token=qz7made9up1k": [("ann", f"repo{n}") for n in range(12)],
