@@ -6,6 +6,8 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelrank.llm.check_digits import with_luhn_digit
+
 # Common given names by script and gender, without those that are also everyday words.
 GIVEN_NAMES = {
     ("latin", "female"): """
@@ -33,6 +35,38 @@ GIVEN_NAMES = {
 # Forms of address, after which capitalised words are a name.
 TITLES = "Mr Mrs Ms Dr Prof Herr Frau Madame Monsieur Mme Señor Señora Sr Sra".split()
 
+# What marks a street in English, French, Spanish and German, and the particles in its name.
+_STREET_AFTER_NAME = "Street|Avenue|Road|Lane|Boulevard|Terrace|St|Ave|Rd|Blvd"
+_STREET_AFTER_NUMBER = "[Rr]ue|[Aa]venue|[Bb]oulevard|[Ii]mpasse|[Qq]uai"
+_STREET_BEFORE_NAME = "Calle|Avenida|Paseo"
+_STREET_ENDING = "straße|strasse|gasse|allee"
+_STREET_PARTICLE = "de|del|des|du|la|las|los"
+
+# The parts of a lower-cased address that say nothing about where it is.
+STREET_WORDS = (
+    rf"(?i)(?<!\p{{L}})(?:{_STREET_AFTER_NAME}|{_STREET_AFTER_NUMBER}|{_STREET_BEFORE_NAME}"
+    rf"|{_STREET_PARTICLE})(?!\p{{L}})|(?:{_STREET_ENDING})(?= )"
+)
+
+# The countries whose international bank account numbers have each length.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|NL",
+    19: "SI",
+    20: "AT|EE|LT|LU",
+    21: "CH|HR|LI|LV",
+    22: "BG|DE|GB|IE|RS",
+    23: "AE|IL",
+    24: "CZ|ES|RO|SA|SE|SK",
+    25: "PT",
+    26: "IS|TR",
+    27: "FR|GR|IT|MC",
+    28: "CY|HU|PL",
+    29: "BR|UA",
+    31: "MT",
+}
+
 # Digits and the letters of the Latin, Greek and Cyrillic scripts.
 _ALPHANUMERIC = "a-z0-9A-ZÀ-ÖØ-öø-ɏΆ-ώЀ-ӿ"
 _EMAIL = (
@@ -40,6 +74,32 @@ _EMAIL = (
     rf"@[{_ALPHANUMERIC}.-]*[{_ALPHANUMERIC}]\.(?!\d)[{_ALPHANUMERIC}]{{2,}}"
 )
 
+_NAME_WORD = r"\p{Lu}\p{Ll}\p{L}*+"
+_STREET_NAME = rf"(?:(?: (?:{_STREET_PARTICLE})){{0,2}} {_NAME_WORD}(?:-{_NAME_WORD})?){{1,3}}"
+_ADDRESS = (
+    rf"\d{{1,5}}(?: {_NAME_WORD}){{1,3}} (?:{_STREET_AFTER_NAME})(?!\p{{L}})"
+    rf"|\d{{1,4}},? (?:{_STREET_AFTER_NUMBER}){_STREET_NAME}"
+    rf"|(?:{_STREET_BEFORE_NAME}){_STREET_NAME},? \d{{1,4}}"
+    rf"|(?<!\p{{L}}){_NAME_WORD}(?= \d)(?<={_STREET_ENDING}) \d{{1,4}}"
+)
+
+_IBAN = "|".join(
+    rf"(?:{countries})\d\d(?: ?[0-9A-Z]){{{length - 4}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
+)
+
+# Global, private and link-local addresses. A lone group before ``::`` is more often program code.
+_HEXTET = "(?::[0-9A-Fa-f]{1,4})"
+_IPV6 = (
+    rf"(?<![0-9A-Fa-f]{{4}}:)(?:[Ff][Ee]80:{_HEXTET}{{4}}"
+    rf"|[23Ff][0-9A-Fa-f]{{3}}(?:{_HEXTET}{{7}}|{_HEXTET}{{1,5}}:{_HEXTET}{{1,5}}))(?!{_HEXTET})"
+)
+
+# Most numbers of these forms are no cards, so they count only with the right check digit.
+_RARE_CARD = (
+    r"(?:[7-9]\d{3}(?:[ -]?\d{4}){3}|3[0689]\d\d[ -]?\d{6}[ -]?\d{4}|[4-6]\d{18})(?! \d{4})"
+)
+
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _NUMBERS = {
     "card": r"[2-6]\d{3}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}",
@@ -49,15 +109,18 @@ _NUMBERS = {
         r"(?:\+1[ .-]?|1[.-])?(?:\(\d{3}\)[ -]?|\d{3}[ .-])\d{3}[ .-]\d{4}"
         r"|\+[1-9]\d{0,2}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){7,12}"
     ),
+    "iban": rf"(?=[A-Z]{{2}}\d)(?:{_IBAN})",
+    "ipv6": _IPV6,
+    "address": _ADDRESS,
 }
+# The lookahead rules out most places by their first characters.
 _ANY_NUMBER = (
-    r"(?=[(-9])(?<![0-9A-Za-z])(?<!\d[.-])"
-    rf"(?:{'|'.join(_NUMBERS.values())})"
+    r"(?=[(-9A-ZÀ-Þ]|f[c-e][0-9a-f])(?<![0-9A-Za-z])(?<!\d[.-])"
+    rf"(?:{'|'.join(_NUMBERS.values())}|{_RARE_CARD})"
     r"(?![0-9A-Za-z]|[.-]\d)"
 )
 _COUNTRY_CODE = r"^(?:\+(?:[17]|\d{2,3}(?=\D)|\d\d)|1(?=[.-]))"
 
-_NAME_WORD = r"\p{Lu}\p{Ll}\p{L}*+"
 _SURNAME = rf"(?:O['’]|v[ao]n |de )?{_NAME_WORD}(?:-{_NAME_WORD})?"
 _GIVEN_NAME = "|".join(name for names in GIVEN_NAMES.values() for name in names)
 _PERSON = (
@@ -91,16 +154,18 @@ def mention_pattern(text: Column) -> Column:
 
 
 def kind_of(mention: Column) -> Column:
-    """``email``, ``card``, ``ssn``, ``ip``, ``phone`` or ``name``."""
+    """``email``, ``name`` or a kind in ``_NUMBERS``; null for a number that proves to be no card."""
     kind = F.when(mention.contains("@"), "email")
     for name, pattern in _NUMBERS.items():
         kind = kind.when(mention.rlike(f"^(?:{pattern})$"), name)
-    return kind.otherwise("name")
+    digits = F.regexp_replace(mention, r"\D", "")
+    card_if_valid = F.when(with_luhn_digit(digits) == digits, "card")
+    return kind.when(mention.rlike(f"^{_RARE_CARD}$"), card_if_valid).otherwise("name")
 
 
-def is_digit_string(kind: Column) -> Column:
-    """Whether entities of this kind are their digits, however those are grouped."""
-    return kind.isin("card", "ssn", "phone")
+def is_grouped(kind: Column) -> Column:
+    """Whether entities of this kind are their digits and capitals, however those are grouped."""
+    return kind.isin("card", "ssn", "phone", "iban")
 
 
 def split_country_code(mention: Column) -> tuple[Column, Column]:
@@ -109,6 +174,6 @@ def split_country_code(mention: Column) -> tuple[Column, Column]:
 
 
 def identity_of(kind: Column, mention: Column) -> Column:
-    """What all ways of writing an entity have in common: its own digits, or its lower case."""
-    digits = F.regexp_replace(split_country_code(mention)[1], r"\D", "")
-    return F.when(is_digit_string(kind), digits).otherwise(F.lower(mention))
+    """What all ways of writing an entity have in common: its lower case, without any grouping."""
+    ungrouped = F.regexp_replace(split_country_code(mention)[1], "[^0-9A-Z]", "")
+    return F.lower(F.when(is_grouped(kind), ungrouped).otherwise(mention))

@@ -11,17 +11,20 @@ the checkpoint folder like the corpus itself.
 
 import hmac
 import logging
+from collections.abc import Mapping
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.joins import lookup
+from reelrank.llm.check_digits import iban_of, with_luhn_digit
 from reelrank.llm.personal_data import (
     GIVEN_NAMES,
+    STREET_WORDS,
     has_personal_data,
     identity_of,
-    is_digit_string,
+    is_grouped,
     kind_of,
     mention_pattern,
     split_country_code,
@@ -49,6 +52,10 @@ _ALPHABETS = {
     r"\p{IsGreek}": "βγδζθκλμνπρτφχ",
     r"\p{L}": "bcdfghklmnprstvz",
 }
+_HEX_LETTERS = {"[a-f]": "abcdef"}
+
+# For numbers that are not written with a leading zero.
+_NO_ZERO = {"[0-9]": "123456789"}
 
 # The endings of names that show gender, such as those of Slavic and Greek surnames.
 _NAME_ENDING = "(?<=..)(?:(?:ов|ев|ин)а?|ск(?:ий|ая)|[οηα]ς|ου|sk[ia]|ov[aá]?|[aeoаяαη])$"
@@ -68,9 +75,10 @@ def session_key(spark: SparkSession) -> str:
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Rewrite each ``text``, and list its ``replacements`` (``kind``, ``surrogate``) in order.
 
-    Covers names, email and IPv4 addresses, and phone, payment card and social security numbers.
-    Separators, letter case, country codes, top-level domains and card networks are kept. A card
-    number with a wrong check digit is taken for a mistyped one; its surrogate is valid.
+    Covers names; email, street, IPv4 and IPv6 addresses; and phone, payment card, bank account and
+    social security numbers. Separators, letter case, country codes, top-level domains, kinds of
+    street and card networks are kept, and check digits are valid. A number with a wrong check digit
+    is taken for a mistyped one if it has the form of an IBAN or a major card, and otherwise stays.
 
     Every row stays, with all its columns; one named ``replacements`` is replaced. Texts are
     searched whole. Null and empty ones, and those without personal data, stay as they are.
@@ -91,8 +99,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         .withColumn("kind", kind_of(F.col("mention")))
         .withColumn("identity", identity_of(F.col("kind"), F.col("mention")))
     )
-    surrogates = assign_surrogates(mentions.select(_ENTITY).distinct(), key)
-    assigned = lookup(mentions, surrogates, _ENTITY)
+    surrogates = assign_surrogates(mentions.select(_ENTITY).dropna().distinct(), key)
+    assigned = lookup(mentions, surrogates, _ENTITY, "left")
     replacement = F.struct("kind", _in_format_of_mention().alias("surrogate")).alias("replacement")
     in_order = F.sort_array(F.collect_list(F.struct("place", replacement)))["replacement"]
     per_row = assigned.groupBy("row_number").agg(in_order.alias("replacements"))
@@ -101,7 +109,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     nothing = F.array().cast(_REPLACEMENTS)
     replacements = F.coalesce("replacements", nothing)
     rewritten = _interleave(F.split("row.text", F.col("pattern")), replacements["surrogate"])
-    row = F.col("row").withField("text", rewritten).withField("replacements", replacements)
+    made = F.filter(replacements, lambda replacement: replacement["kind"].isNotNull())
+    row = F.col("row").withField("text", rewritten).withField("replacements", made)
     changed = found.join(per_row, "row_number", "left").select(row.alias("row")).select("row.*")
     return docs.where(~has_personal_data(text)).withColumn("replacements", nothing).union(changed)
 
@@ -170,15 +179,21 @@ def _with_candidate(proposals: DataFrame, key: str) -> DataFrame:
     after_first = F.substr(body, F.lit(2))
     candidate = (
         F.when(kind == "ip", _ip_address(identity, keep_widths=growth == 0))
-        .when(kind == "card", _with_check_digit(F.concat(F.substring(identity, 1, 1), after_first)))
-        .when(is_digit_string(kind), F.concat(2 + _draw(F.lit(-1), F.lit(7)), after_first))
+        .when(kind == "card", with_luhn_digit(F.concat(F.substring(identity, 1, 1), after_first)))
+        .when(kind == "iban", iban_of(F.substring(identity, 1, 2), F.substr(body, F.lit(5))))
+        .when(is_grouped(kind), F.concat(2 + _draw(F.lit(-1), F.lit(7)), after_first))
         .otherwise(F.concat(body, "ending"))
     )
+    redrawn = (
+        F.when(kind == "address", _redrawn(grown, _ALPHABETS | _NO_ZERO, kept=STREET_WORDS))
+        .when(kind == "ipv6", _redrawn(grown, _HEX_LETTERS | _NO_ZERO, kept="^[^:]+"))
+        .otherwise(_redrawn(grown, _ALPHABETS))
+    )
     return (
         proposals.withColumn("ending", ending)
         .withColumn("stem", F.left(identity, F.length(identity) - F.length("ending")))
         .withColumn("seed", seed)
-        .withColumn("body", F.array_join(F.transform(F.split(grown, ""), _similar_character), ""))
+        .withColumn("body", redrawn)
         .select(*_ENTITY, "attempt", candidate.alias("candidate"))
     )
 
@@ -187,15 +202,17 @@ def _draw(place: Column, n_choices: Column) -> Column:
     return F.pmod(F.xxhash64("seed", place), n_choices).cast("int")
 
 
-def _similar_character(character: Column, place: Column) -> Column:
-    choices = [
-        F.when(
-            character.rlike(members),
-            F.substr(F.lit(alphabet), _draw(place, F.lit(len(alphabet))) + 1, F.lit(1)),
-        )
-        for members, alphabet in _ALPHABETS.items()
-    ]
-    return F.coalesce(*choices, character)
+def _redrawn(value: Column, alphabets: Mapping[str, str], kept: str = "(?!)") -> Column:
+    """Draw each character anew from the alphabet of its class, except in the words ``kept``."""
+
+    def redraw(piece: Column, place: Column) -> Column:
+        choice = F.when(F.length(piece) > 1, piece)
+        for members, alphabet in alphabets.items():
+            drawn = F.substr(F.lit(alphabet), _draw(place, F.lit(len(alphabet))) + 1, F.lit(1))
+            choice = choice.when(piece.rlike(members), drawn)
+        return choice.otherwise(piece)
+
+    return F.array_join(F.transform(F.regexp_extract_all(value, F.lit(f"{kept}|."), 0), redraw), "")
 
 
 def _ip_address(address: Column, keep_widths: Column) -> Column:
@@ -207,30 +224,21 @@ def _ip_address(address: Column, keep_widths: Column) -> Column:
     return F.array_join(F.transform(F.split(address, r"\."), octet), ".")
 
 
-def _with_check_digit(number: Column) -> Column:
-    """Replace a number's last digit by the one that makes it pass the Luhn check."""
-    payload = F.left(number, F.length(number) - 1)
-    terms = F.transform(
-        F.split(F.reverse(payload), ""),
-        lambda digit, place: F.when(
-            place % 2 == 0, F.translate(digit, "0123456789", "0246813579")
-        ).otherwise(digit),
-    )
-    total = F.aggregate(terms, F.lit(0), lambda so_far, term: so_far + term.cast("int"))
-    return F.concat(payload, F.pmod(-total, F.lit(10)))
-
-
 def _in_format_of_mention() -> Column:
-    """The ``surrogate`` with the separators or the letter case of the ``mention``."""
+    """The ``surrogate`` with the separators or the letter case of a ``mention`` that has one."""
     mention, characters = F.col("mention"), F.split("surrogate", "")
     country_code, national = split_country_code(mention)
-    grouped = F.concat(country_code, _interleave(F.split(national, r"\d"), characters))
+    grouped = F.concat(country_code, _interleave(F.split(national, "[0-9A-Z]"), characters))
     cased = F.zip_with(
         F.split(mention, ""),
         characters,
         lambda old, new: F.when(old != F.lower(old), F.upper(new)).otherwise(new),
     )
-    return F.when(is_digit_string(F.col("kind")), grouped).otherwise(F.array_join(cased, ""))
+    return (
+        F.when(F.col("kind").isNull(), mention)
+        .when(is_grouped(F.col("kind")), F.upper(grouped))
+        .otherwise(F.array_join(cased, ""))
+    )
 
 
 def _interleave(gaps: Column, fillings: Column) -> Column:
