@@ -42,10 +42,11 @@ def test_base_spans_match_python_patterns(spark, tmp_path):
     assert all(sum(row[f"n_{kind}"] for row in found.values()) for kind, *_ in FORMS)
 
 
-def test_rows_without_an_id_are_reported_together(spark, tmp_path):
-    rows = [(None, "token=made-up-1"), (None, "a token=made-up-2"), (1, "clean")]
-    found = report_secrets(spark, store(tmp_path, "documents", rows)).select("doc_id", "spans")
-    assert_rows(found, [(None, "assign:6:15,assign:8:17"), (1, "")])
+def test_spans_of_different_texts_are_never_mixed(spark, tmp_path):
+    spans = {"token=made-up-1": "assign:6:15", "a token=made-up-2": "assign:8:17", "clean": ""}
+    rows = [(doc_id, text) for doc_id in (None, 1) for text in spans]
+    found = report_secrets(spark, store(tmp_path, "documents", rows * 2)).select("doc_id", "spans")
+    assert_rows(found, [(doc_id, spans[text]) for doc_id, text in rows])
 
 
 def test_ownership_separates_examples_from_live_credentials(spark):
