@@ -59,11 +59,17 @@ class StreamJob:
         writer = stream.writeStream.format("parquet").option("path", f"{self.output.root}/{name}")
         self._side_outputs.append(self._paced(name, writer))
 
-    def run(self, stream: DataFrame, absorb: Callable[[DataFrame], Mapping[str, Change]]) -> None:
+    def run(
+        self,
+        stream: DataFrame,
+        absorb: Callable[[DataFrame], Mapping[str, Change]],
+        after_batch: Callable[[], None] = lambda: None,
+    ) -> None:
         """Commit the changes that ``absorb`` derives from each batch's new or updated rows.
 
         The batch's number is committed with them, so a batch that Spark repeats after a stop is not
-        absorbed twice. If one of the job's queries fails, the others are stopped too.
+        absorbed twice. ``after_batch`` is called once a batch is committed. If one of the job's
+        queries fails, the others are stopped too.
         """
 
         def write(batch: DataFrame, batch_id: int) -> None:
@@ -73,6 +79,7 @@ class StreamJob:
                 rows = materialize(batch, self.spark)
                 if batch_id > self.output.notes.get("last_batch", -1):
                     self.output.commit(**absorb(rows), last_batch=Note(batch_id))
+            after_batch()
 
         main = self._paced("batches", stream.writeStream.outputMode("update").foreachBatch(write))
         queries = []

@@ -2,6 +2,7 @@
 
 import os
 import shutil
+import time
 from datetime import datetime, timedelta
 from pathlib import Path
 from random import Random
@@ -10,7 +11,7 @@ import numpy as np
 import pytest
 
 from reelrank.operators.als import AlsSettings, FactorModel
-from reelrank.storage.outputs import OutputFolder
+from reelrank.storage.outputs import OutputFolder, as_notes
 from reelrank.streaming import (
     ingestion,
     ingestion_sql,
@@ -19,6 +20,7 @@ from reelrank.streaming import (
     serving,
     serving_sql,
 )
+from reelrank.streaming.retraining import Retrainer
 from reelrank.streaming.runtime import Pace
 from tests.helpers import (
     assert_matches_sql,
@@ -127,19 +129,30 @@ def test_a_failing_query_ends_a_job_that_would_run_on(spark, data_dir):
     assert not spark.streams.active
 
 
-def test_als_lists_follow_the_feed_and_switch_models(spark, tmp_path, output_dir):
+def test_als_lists_follow_the_feed_and_switch_models(spark, tmp_path, output_dir, monkeypatch):
     settings, start = AlsSettings(rank=3, iterations=3), datetime(2009, 1, 1)
     history = planted_ratings(seed=4)
     films = {row[1] for row in history}
     early = [(0, 0, 1.0, 2 * 10**9, start), (1, 0, 5.0, 1, start), (2, 123, 5.0, 1, start)]
     late = [(3, 0, 2.0, 1, start + timedelta(days=14))]
+    during, after = ([(user, 0, 2.0, 2 * 10**9, start + timedelta(days=15))] for user in (4, 5))
+    models_dir, fit = f"{output_dir}/models", FactorModel.fit
 
     def run():
-        data_dir = str(tmp_path)
-        return serving.stream_als_recommendations(spark, data_dir, output_dir, settings=settings)
+        return serving.stream_als_recommendations(
+            spark, str(tmp_path), output_dir, Pace(max_batch_bytes=1), settings=settings
+        )
+
+    def fit_once_the_next_batch_is_served(ratings, settings):
+        deadline = time.monotonic() + 120
+        while OutputFolder(spark, output_dir).notes["last_batch"] < 2:
+            assert time.monotonic() < deadline, "serving waits for the training"
+            time.sleep(0.2)
+        assert ratings.where("user_id = 3 AND item_id = 0 AND rating = 2").count() == 1
+        return fit(ratings, settings)
 
     def expected_lists(users, feed, version):
-        model = FactorModel.load(OutputFolder(spark, output_dir))
+        model = FactorModel.load(OutputFolder(spark, models_dir, version))
         items = vectors_by_id(model.items, "item_id")
         current = list({row[:2]: row for row in history + feed}.values())
         solved = ridge_solutions(current, items, settings.regularization)
@@ -157,6 +170,32 @@ def test_als_lists_follow_the_feed_and_switch_models(spark, tmp_path, output_dir
     deliver(tmp_path, "rating_updates", late)
     with crash_at_commit():
         run()
-    assert OutputFolder(spark, output_dir).notes["model_version"] == 1
+    assert OutputFolder(spark, models_dir).version == 1
+
+    deliver(tmp_path, "rating_updates", during)
+    monkeypatch.setattr(FactorModel, "fit", fit_once_the_next_batch_is_served)
+    lists = run()
+    old_lists = first_lists + expected_lists([3, 4], early + late + during, version=1)
+    assert_rows(lists, old_lists, 1e-4)
+
+    deliver(tmp_path, "rating_updates", after)
     lists = run()
-    assert_rows(lists, first_lists + expected_lists([3], early + late, version=2), 1e-4)
+    new_lists = expected_lists([5], early + late + during + after, version=2)
+    assert_rows(lists, old_lists + new_lists, 1e-4)
+    assert OutputFolder(spark, models_dir).version == 2
+
+
+def test_a_failed_training_is_raised_and_made_up_for_at_the_next_start(spark, output_dir):
+    store, settings = OutputFolder(spark, output_dir), AlsSettings(rank=1, iterations=1)
+    ratings = spark.range(6).selectExpr("id % 2 AS user_id", "id % 3 AS item_id", "3d AS rating")
+    store.publish("ratings", ratings, **as_notes(fed_since=0, fed_until=0))
+    with pytest.raises(ZeroDivisionError), pytest.MonkeyPatch.context() as patch:
+        with Retrainer(store, settings, interval=10) as retrainer:
+            patch.setattr(FactorModel, "fit", lambda *_: 1 / 0)
+            store.commit(**as_notes(fed_until=10))
+            retrainer.start_if_due()
+    assert retrainer.latest()[0] == 1
+
+    with Retrainer(store, settings, interval=10) as retrainer:
+        pass
+    assert retrainer.latest()[0] == 2
