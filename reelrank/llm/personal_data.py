@@ -135,32 +135,39 @@ def has_personal_data(text: Column) -> Column:
     return F.coalesce(reduce(or_, found), F.lit(False))
 
 
-def mention_pattern(text: Column) -> Column:
-    """A regular expression for all mentions in this text.
+def name_words(text: Column) -> Column:
+    """The distinct words in the names of a text's people.
 
     A person is a known given name or a title, followed by a surname. Each word of such a name is
     then a mention throughout the text, also where it stands alone.
     """
     people = F.array_join(F.regexp_extract_all(text, F.lit(_PERSON), 0), " ")
-    words = F.array_except(F.regexp_extract_all(people, F.lit(_NAME_WORD), 0), F.lit(TITLES))
+    return F.array_except(F.regexp_extract_all(people, F.lit(_NAME_WORD), 0), F.lit(TITLES))
+
+
+def mention_pattern(text: Column, names: Column) -> Column:
+    """A regular expression for all that may be a mention in a text with these ``name_words``.
+
+    It knows names by their first two letters, so it stays short however many people a text lists.
+    """
+    openings = F.array_distinct(F.transform(names, lambda name: F.substring(name, 1, 2)))
     # The last alternative never matches; it stands in where there is no name.
-    names = F.concat_ws("|", words, F.lit("(?!)"))
+    any_opening = F.concat_ws("|", openings, F.lit("(?!)"))
     return F.concat_ws(
         "|",
         F.when(text.contains("@"), _EMAIL),
         F.lit(_ANY_NUMBER),
-        F.concat(F.lit(r"(?=\p{Lu})(?<!\p{L})(?:"), names, F.lit(r")(?!\p{L})")),
+        F.concat(F.lit(r"(?=\p{Lu})(?<!\p{L})(?:"), any_opening, F.lit(r")\p{L}*+")),
     )
 
 
-def kind_of(mention: Column) -> Column:
-    """``email``, ``name`` or a kind in ``_NUMBERS``; null for a number that proves to be no card."""
-    kind = F.when(mention.contains("@"), "email")
+def kind_of(mention: Column, is_name: Column) -> Column:
+    """``name``, ``email`` or a kind in ``_NUMBERS``; null for a match that is none of them."""
+    kind = F.when(is_name, "name").when(mention.contains("@"), "email")
     for name, pattern in _NUMBERS.items():
         kind = kind.when(mention.rlike(f"^(?:{pattern})$"), name)
     digits = F.regexp_replace(mention, r"\D", "")
-    card_if_valid = F.when(with_luhn_digit(digits) == digits, "card")
-    return kind.when(mention.rlike(f"^{_RARE_CARD}$"), card_if_valid).otherwise("name")
+    return kind.when(mention.rlike(f"^{_RARE_CARD}$") & (with_luhn_digit(digits) == digits), "card")
 
 
 def is_grouped(kind: Column) -> Column:

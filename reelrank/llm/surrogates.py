@@ -11,7 +11,7 @@ the checkpoint folder like the corpus itself.
 
 import hmac
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +27,7 @@ from reelrank.llm.personal_data import (
     is_grouped,
     kind_of,
     mention_pattern,
+    name_words,
     split_country_code,
 )
 from reelrank.storage.scratch import iterate, materialize
@@ -90,15 +91,11 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     found = docs.where(has_personal_data(text)).select(
         F.monotonically_increasing_id().alias("row_number"),
         F.struct("*").alias("row"),
-        mention_pattern(text).alias("pattern"),
-    )
-    found = materialize(found)
-    listed = F.regexp_extract_all("row.text", F.col("pattern"), 0)
-    mentions = materialize(
-        found.select("row_number", F.posexplode(listed).alias("place", "mention"))
-        .withColumn("kind", kind_of(F.col("mention")))
-        .withColumn("identity", identity_of(F.col("kind"), F.col("mention")))
+        name_words(text).alias("names"),
     )
+    pattern = mention_pattern(F.col("row.text"), F.col("names"))
+    found = materialize(found.withColumn("pattern", pattern))
+    mentions = materialize(_mentions(found))
     surrogates = assign_surrogates(mentions.select(_ENTITY).dropna().distinct(), key)
     assigned = lookup(mentions, surrogates, _ENTITY, "left")
     replacement = F.struct("kind", _in_format_of_mention().alias("surrogate")).alias("replacement")
@@ -122,6 +119,8 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     are real or taken are dropped; of rivals for one, the earliest attempt and least identity wins.
     """
     given_names = _given_name_surrogates(key)
+    with_candidate = _candidate_step(key)
+    is_given_name = F.col("candidate").isin(*given_names)
     passes = count()
 
     def draw(state: DataFrame) -> DataFrame:
@@ -132,8 +131,8 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
         proposals = (
             state.where(F.col("surrogate").isNull())
             .select(*_ENTITY, F.explode(attempts).alias("attempt"))
-            .transform(_with_candidate, key)
-            .where(~F.col("candidate").isin(*given_names))
+            .transform(with_candidate)
+            .where(~is_given_name)
         )
         used = F.array_compact(F.array("identity", "surrogate"))
         taken = state.select("kind", F.explode(used).alias("candidate"))
@@ -155,6 +154,19 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _mentions(found: DataFrame) -> DataFrame:
+    """Each match of a row's ``pattern``, with its ``place`` among them and the entity it means."""
+    listed = F.regexp_extract_all("row.text", F.col("pattern"), 0)
+    matches = found.select("row_number", F.posexplode(listed).alias("place", "mention"))
+    names = found.select("row_number", F.explode("names").alias("mention"))
+    marked = lookup(matches, names.withColumn("is_name", F.lit(True)), names.columns, "left")
+    return (
+        marked.withColumn("kind", kind_of(F.col("mention"), F.col("is_name")))
+        .withColumn("identity", identity_of(F.col("kind"), F.col("mention")))
+        .drop("is_name")
+    )
+
+
 def _given_name_surrogates(key: str) -> dict[str, str]:
     """A keyed cycle through the names of each script and gender, so that none keeps its own."""
     surrogates = {}
@@ -165,8 +177,8 @@ def _given_name_surrogates(key: str) -> dict[str, str]:
     return surrogates
 
 
-def _with_candidate(proposals: DataFrame, key: str) -> DataFrame:
-    """Add each attempt's ``candidate``. Names that differ only in their ending share a new stem."""
+def _candidate_step(key: str) -> Callable[[DataFrame], DataFrame]:
+    """What adds each attempt's ``candidate``. Names that differ only in the ending share a stem."""
     kind, identity, stem, body = map(F.col, ("kind", "identity", "stem", "body"))
     ending = (
         F.when(kind == "name", F.regexp_extract(identity, _NAME_ENDING, 0))
@@ -189,7 +201,7 @@ def _with_candidate(proposals: DataFrame, key: str) -> DataFrame:
         .when(kind == "ipv6", _redrawn(grown, _HEX_LETTERS | _NO_ZERO, kept="^[^:]+"))
         .otherwise(_redrawn(grown, _ALPHABETS))
     )
-    return (
+    return lambda proposals: (
         proposals.withColumn("ending", ending)
         .withColumn("stem", F.left(identity, F.length(identity) - F.length("ending")))
         .withColumn("seed", seed)
