@@ -3,8 +3,8 @@
 Services often log the whole conversation so far with every request. Training on all of these
 snapshots would repeat the early turns many times.
 
-Turns are handled in segments of ``TURNS_PER_SEGMENT`` consecutive turn numbers, so a runaway
-conversation is spread over many tasks and rows.
+A conversation of over ``TURNS_PER_SEGMENT`` turns is handled in segments of about that many at
+most, however its turns are numbered. So a runaway one is spread over many tasks and rows.
 """
 
 import re
@@ -20,9 +20,13 @@ from reelrank.storage.scratch import materialize
 TURNS_PER_SEGMENT = 4096
 UNKNOWN_ROLE = "unknown"
 
-_SEGMENT = ["conv_id", "segment"]
-_TURN_ORDER = ["unnumbered", "turn", "digest"]
+_BLOCK = ["conv_id", "block"]
+_SEGMENT_ORDER = ["block", "piece"]
+_SEGMENT = ["conv_id", *_SEGMENT_ORDER]
+_NUMBER = ["unnumbered", "turn"]
+_TURN_ORDER = [*_NUMBER, "digest"]
 _HASH = ["hash_high", "hash_low"]
+_LAST_NUMBER = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -46,26 +50,29 @@ def format_conversations(log: DataFrame, template: ChatTemplate = ChatTemplate()
 
     A conversation goes if its roles and texts are the first turns of a longer one. Of equal
     conversations the lowest ``conv_id`` stays. Gives ``conv_id``, ``n_turns``, ``n_copies``,
-    ``part`` and ``text``. There is one part, numbered from 0, for each segment with a turn, so an
-    ordinary conversation is one row.
+    ``part`` and ``text``. A conversation of up to ``TURNS_PER_SEGMENT`` turns is one row, and a
+    longer one has a part, numbered from 0, for each of its segments.
 
     Turn numbers only order the turns. Repeated rows count once, and different turns with one number
-    all stay, ordered by a digest of their content. Unnumbered turns end the first segment. A null
-    role is ``unknown`` and a null text is empty; texts of any length are kept whole. Rows without a
+    all stay, ordered by a digest of their content. Unnumbered turns come last. A null role is
+    ``unknown`` and a null text is empty; texts of any length are kept whole. Rows without a
     ``conv_id`` belong to no conversation. Other columns are ignored, and no turns give no rows.
     """
     turns = _clean_turns(log)
-    prefixes = materialize(_prefix_hashes(turns.select(*_SEGMENT, *_TURN_ORDER).distinct()))
+    outline = materialize(turns.select("conv_id", *_TURN_ORDER).distinct())
+    in_segments = _segment_step(outline)
+    prefixes = materialize(_prefix_hashes(in_segments(outline)))
     parts = prefixes.select(*_SEGMENT, "part").distinct()
     kept = lookup(parts, _maximal_conversations(prefixes), "conv_id")
 
     rendered = template.render(F.col("role"), F.col("text")).alias("rendered")
     in_order = F.sort_array(F.collect_set(F.struct(*_TURN_ORDER, rendered)))
     return (
-        turns.join(kept, _SEGMENT)
+        in_segments(turns)
+        .join(kept, _SEGMENT)
         .groupBy(*_SEGMENT, "n_turns", "n_copies", "part")
         .agg(F.array_join(in_order["rendered"], "").alias("text"))
-        .drop("segment")
+        .drop(*_SEGMENT_ORDER)
     )
 
 
@@ -73,15 +80,48 @@ def _clean_turns(log: DataFrame) -> DataFrame:
     role, text = F.coalesce("role", F.lit(UNKNOWN_ROLE)), F.coalesce("text", F.lit(""))
     return log.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
-        F.expr(f"coalesce(turn, 0) DIV {TURNS_PER_SEGMENT}").alias("segment"),
         F.col("turn").isNull().alias("unnumbered"),
-        "turn",
+        F.coalesce("turn", F.lit(_LAST_NUMBER)).alias("turn"),
         F.md5(F.concat_ws(":", F.length(role), role, text)).alias("digest"),
         role.alias("role"),
         text.alias("text"),
     )
 
 
+def _segment_step(outline: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """What adds a turn's ``block`` and ``piece``, which follow the order of the distinct turns.
+
+    A long conversation has a block for each run of ``TURNS_PER_SEGMENT`` numbers. A block that is
+    still too full, because its turns share numbers, is cut into pieces. Digests are uniform, so
+    they tell roughly which place a turn has among those of its number, without any sorting.
+    """
+
+    def too_full(turns: DataFrame, keys: list[str]) -> DataFrame:
+        return materialize(turns.groupBy(keys).count().where(F.col("count") > TURNS_PER_SEGMENT))
+
+    long_conversations = too_full(outline, ["conv_id"])
+
+    def in_blocks(turns: DataFrame) -> DataFrame:
+        block = F.expr(f"if(count IS NULL, 0, turn DIV {TURNS_PER_SEGMENT})")
+        counted = lookup(turns, long_conversations, "conv_id", "left")
+        return counted.withColumn("block", block).drop("count")
+
+    blocks = in_blocks(outline)
+    crowded = lookup(blocks, too_full(blocks, _BLOCK), _BLOCK, "left_semi")
+    n_before = F.sum("count").over(Window.partitionBy(_BLOCK).orderBy(_NUMBER)) - F.col("count")
+    numbers = crowded.groupBy(*_BLOCK, *_NUMBER).count().withColumn("n_before", n_before)
+    numbers = materialize(numbers.drop("block"))
+
+    fraction = F.conv(F.substring("digest", 1, 8), 16, 10).cast("bigint") / 16**8
+    place = F.col("n_before") + F.floor(fraction * F.col("count"))
+    piece = F.coalesce(F.floor(place / TURNS_PER_SEGMENT), F.lit(0))
+    return lambda turns: (
+        lookup(in_blocks(turns), numbers, ["conv_id", *_NUMBER], "left")
+        .withColumn("piece", piece)
+        .drop("count", "n_before")
+    )
+
+
 def _prefix_hashes(turns: DataFrame) -> DataFrame:
     """Per turn, its ``position`` and a 128-bit hash of the conversation up to it.
 
@@ -90,7 +130,7 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
     conversation = Window.partitionBy("conv_id")
     segments = turns.groupBy(_SEGMENT).count().select(
         *_SEGMENT,
-        (F.row_number().over(conversation.orderBy("segment")) - 1).alias("part"),
+        (F.row_number().over(conversation.orderBy(_SEGMENT_ORDER)) - 1).alias("part"),
         F.sum("count").over(conversation).alias("n_turns"),
     )
     placed = _rolling(turns, {"position": F.lit(1)}, F.sum, lambda left, right: left + right)
@@ -107,9 +147,8 @@ def _rolling(
 ) -> DataFrame:
     """Fold each term over the turns so far: within the segment, and over the earlier segments."""
     so_far = Window.partitionBy(_SEGMENT).orderBy(_TURN_ORDER)
-    earlier = (
-        Window.partitionBy("conv_id").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    conversation = Window.partitionBy("conv_id").orderBy(_SEGMENT_ORDER)
+    earlier = conversation.rowsBetween(Window.unboundedPreceding, -1)
     totals = turns.groupBy(_SEGMENT).agg(*(fold(term).alias(name) for name, term in terms.items()))
     carries = (F.coalesce(fold(name).over(earlier), F.lit(0)).alias(name) for name in terms)
     carried = turns.join(totals.select(*_SEGMENT, F.struct(*carries).alias("carry")), _SEGMENT)

@@ -30,15 +30,21 @@ def _word_runs(table: str, key: str, words: str, width: int) -> str:
 
 RENDER_CONVERSATIONS = r"""
     WITH turns AS (
-        SELECT *, coalesce(turn, 0) // 4096 AS segment,
-               md5(concat_ws(':', length(role), role, text)) AS digest,
+        SELECT *, md5(concat_ws(':', length(role), role, text)) AS digest,
+               if(count(*) OVER (PARTITION BY conv_id) > 4096,
+                  coalesce(turn, 9223372036854775807) // 4096, 0) AS block,
                regexp_replace(role || chr(10) || text, '<\|im_(start|end)\|>', ' ', 'g') AS body
         FROM (SELECT DISTINCT conv_id, turn, coalesce(role, 'unknown') AS role,
                      coalesce(text, '') AS text
               FROM conversations WHERE conv_id IS NOT NULL)),
+    placed AS (
+        SELECT *, (rank() OVER (PARTITION BY conv_id, block ORDER BY turn NULLS LAST) - 1
+                   + (count(*) OVER (PARTITION BY conv_id, turn)
+                      * ('0x' || digest[:8])::BIGINT >> 32)) // 4096 AS piece
+        FROM turns),
     logs AS (
         SELECT conv_id, count(*) AS n_turns,
-               string_agg(digest, '' ORDER BY segment, turn NULLS LAST, digest) AS digests
+               string_agg(digest, '' ORDER BY turn NULLS LAST, digest) AS digests
         FROM turns GROUP BY conv_id),
     maximal AS (
         SELECT min(conv_id) AS conv_id, n_turns, count(*) AS n_copies
@@ -47,11 +53,11 @@ RENDER_CONVERSATIONS = r"""
             FROM logs WHERE n_turns > own.n_turns AND starts_with(digests, own.digests))
         GROUP BY digests, n_turns)
     SELECT conv_id, n_turns, n_copies,
-           (row_number() OVER (PARTITION BY conv_id ORDER BY segment) - 1)::INTEGER AS part,
+           (row_number() OVER (PARTITION BY conv_id ORDER BY block, piece) - 1)::INTEGER AS part,
            string_agg('<|im_start|>' || body || '<|im_end|>' || chr(10), ''
                       ORDER BY turn NULLS LAST, digest) AS text
-    FROM turns JOIN maximal USING (conv_id)
-    GROUP BY conv_id, segment, n_turns, n_copies"""
+    FROM placed JOIN maximal USING (conv_id)
+    GROUP BY conv_id, block, piece, n_turns, n_copies"""
 
 GROUP_NEAR_DUPLICATES = f"""
     WITH RECURSIVE shingles AS ({_word_runs("documents", "doc_id", _SHINGLE_WORDS, 5)}),
