@@ -11,6 +11,7 @@ a sample. The model's size is bounded by ``MAX_MODEL_VALUES``, whatever the size
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from math import sqrt
+from unicodedata import category, normalize
 
 import numpy as np
 import pyarrow as pa
@@ -66,21 +67,26 @@ class CentroidSettings:
 
 
 class NgramCounter:
-    """Counts the hashed n-grams of lower-cased letters, with one blank for anything between."""
+    """Counts the hashed n-grams of lower-cased words, with one blank for anything between.
+
+    Words consist of letters and combining marks, such as the vowel signs of Indic scripts, in their
+    composed form. Hashes and serial numbers are in no language, so they count only in a text that
+    has no other letter.
+    """
 
     def __init__(self, hash_bits: int):
         self._hash_bits = hash_bits
-        self._is_letter = np.zeros(0, bool)
+        self._classes = np.zeros(0, np.uint8)
 
     def __call__(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """A text's features and their counts; none if it has no letter."""
-        codes = np.frombuffer(f" {text} ".lower().encode("utf-32-le"), "<u4")
-        if (highest := codes.max()) >= len(self._is_letter):
-            self._is_letter = np.char.isalpha(np.arange(highest + 1, dtype="<u4").view("<U1"))
-        is_letter = self._is_letter.take(codes)
+        codes = np.frombuffer(normalize("NFC", f" {text} ").lower().encode("utf-32-le"), "<u4")
+        classes = self._classes_of(codes)
+        is_letter = classes == ord("L")
         if not is_letter.any():
             return np.zeros((2, 0), np.int64)
-        codes = (codes * is_letter)[is_letter | np.append(True, is_letter[:-1])] + np.uint32(1)
+        in_word = _outside_serials(codes, is_letter) | (classes == ord("M"))
+        codes = (codes * in_word)[in_word | np.append(True, in_word[:-1])] + np.uint32(1)
         features, counts = self._count(codes, 0)
         for start in range(CHARACTERS_PER_STEP, len(codes), CHARACTERS_PER_STEP):
             more_features, more_counts = self._count(codes, start)
@@ -88,6 +94,13 @@ class NgramCounter:
             counts = np.bincount(places, np.append(counts, more_counts))
         return features.astype(np.int64), counts
 
+    def _classes_of(self, codes: np.ndarray) -> np.ndarray:
+        """The initial of each character's Unicode category, from a table that grows as needed."""
+        if unseen := range(len(self._classes), codes.max() + 1):
+            initials = "".join(map(category, map(chr, unseen)))[::2].encode()
+            self._classes = np.append(self._classes, np.frombuffer(initials, np.uint8))
+        return self._classes.take(codes)
+
     def _count(self, codes: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray]:
         """Count the n-grams that begin within one step from ``start``."""
         hashes, features = np.zeros_like(codes[start : start + CHARACTERS_PER_STEP]), []
@@ -161,6 +174,18 @@ class LanguageModel:
         return np.array([np.interp(classes, *zip(*curves[name])) for name in self.languages])
 
 
+def _outside_serials(codes: np.ndarray, is_letter: np.ndarray) -> np.ndarray:
+    """The letters outside runs of ASCII letters and digits that have a digit, or else all."""
+    is_digit = (codes >= ord("0")) & (codes <= ord("9"))
+    if not is_digit.any():
+        return is_letter
+    in_run = is_digit | (is_letter & (codes < 128))
+    starts = np.flatnonzero(np.diff(in_run, prepend=~in_run[0]))
+    in_serial = np.logical_or.reduceat(is_digit, starts).repeat(np.diff(starts, append=len(codes)))
+    outside = is_letter & ~in_serial
+    return outside if outside.any() else is_letter
+
+
 def _unit_vectors(texts: pa.Array, idf: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
     """Each text's features, their weights, and its number of n-grams."""
     count_ngrams = NgramCounter(len(idf).bit_length() - 1)

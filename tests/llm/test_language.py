@@ -82,6 +82,23 @@ def test_without_labels_only_letterless_texts_are_rejected(spark):
     assert_rows(predicted, [(1, "und", False), (2, "und", True)])
 
 
+def test_hashes_do_not_get_a_short_text_rejected(spark, corpus):
+    random = Random(4)
+    sentence, hashes = prose(random, 8, "bb"), " ".join(random.randbytes(20).hex() for _ in "abc")
+    docs = frame(spark, enumerate([sentence, f"{hashes} {sentence}", hashes]), LABELLED)
+    found = records(LanguageModel.fit(frame(spark, corpus, LABELLED)).predict(docs))
+    assert found[0]["score"] == found[1]["score"] and not found[1]["rejected"]
+    assert found[2]["rejected"] and found[2]["lang_pred"] in ("one", "two")
+
+
+def test_combining_marks_belong_to_their_words():
+    count = NgramCounter(16)
+    assert np.array_equal(count("e\u0301te\u0301"), count("été"))
+    assert not np.array_equal(count("किताब"), count("कुतुब"))
+    assert np.array_equal(count("第3章"), count("第 章"))
+    assert not count("\u0301 1")[0].size
+
+
 def test_too_many_languages_are_refused(spark, monkeypatch):
     monkeypatch.setattr(language, "MAX_MODEL_VALUES", 2 * 4 << 16)
     with pytest.raises(ValueError, match="at most 2 languages"):
