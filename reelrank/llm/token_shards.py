@@ -31,6 +31,9 @@ from reelrank.storage.outputs import OutputFolder, as_notes
 TOKENS_PER_BATCH = 1 << 20
 WORDS_PER_CALL = 1024
 
+# Spark samples sort keys to draw the bounds of partitions, so a key cannot hold a whole text.
+_SORT_KEY_CHARACTERS = 16
+
 _SHARD = "shard string, first_doc_id bigint, last_doc_id bigint, n_docs bigint, n_tokens bigint"
 _DOCUMENT = "doc_id bigint, start bigint, n_tokens bigint, token_ids binary, shard string"
 
@@ -53,15 +56,16 @@ def write_token_shards(
     """Encode each whole ``text`` with a tokenizers file and store the ids in ``doc_id`` order.
 
     Returns the manifest. A null or empty text is just the end id, and the spellings of special
-    tokens are ordinary text. Rows with one ``doc_id`` are all stored, ordered by text. Rows without
-    one cannot be asked for and are left out. Other columns are ignored, and no rows give no shards.
+    tokens are ordinary text. Rows with one ``doc_id`` are all stored, ordered by the opening of
+    their text and then by its hash. Rows without one cannot be asked for and are left out. Other
+    columns are ignored, and no rows give no shards.
     """
     spark = docs.sparkSession
     # A worker keeps a broadcast value between tasks, and with it the encoder that it has set up.
     shared = spark.sparkContext.broadcast({"definition": read_vocabulary(tokenizer_path).decode()})
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text")).dropna()
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    shards = ordered.mapInArrow(partial(_write, shared, _shard_folder(output), settings), _SHARD)
+    write = partial(_write, shared, _shard_folder(output), settings)
+    shards = _in_id_order(texts).mapInArrow(write, _SHARD)
     # This window has one row per shard.
     start = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
     notes = as_notes(tokenizer=tokenizer_path, end_id=settings.end_id)
@@ -82,6 +86,17 @@ def read_token_shards(output: OutputFolder, doc_ids: Collection[int] | None = No
     return shards.repartition(max(n_tasks, 1)).mapInArrow(read, _DOCUMENT)
 
 
+def _in_id_order(texts: DataFrame) -> DataFrame:
+    """Sort into consecutive partitions, which may divide the different texts of a hot id."""
+    tie_breakers = {
+        "opening": F.substring("text", 1, _SORT_KEY_CHARACTERS),
+        "text_hash": F.xxhash64("text"),
+    }
+    keys = ["doc_id", *tie_breakers]
+    runs = texts.withColumns(tie_breakers).repartitionByRange(*keys)
+    return runs.sortWithinPartitions(keys).drop(*tie_breakers)
+
+
 def _shard_folder(output: OutputFolder) -> str:
     """The shards' full URI. Tasks would take a bare path for one on their own disk."""
     file_system, folder = files.locate(output.spark, f"{output.root}/shards")
