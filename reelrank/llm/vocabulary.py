@@ -16,6 +16,9 @@ TOKEN_ID = np.dtype("<u4")
 MAX_VOCABULARY_BYTES = 64 << 20
 MAX_CACHED_WORDS = 600_000
 
+# In scripts without blanks a word is a whole line, which is large and hardly ever comes again.
+MAX_CACHED_LENGTH = 32
+
 # The pieces that byte-level BPE vocabularies encode separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -52,6 +55,9 @@ def encode_by_words(
     unknown = [word for word in distinct if word not in cache]
     cache.update(zip(unknown, encode_words(unknown), strict=True))
     encoded = pa.array([cache[word] for word in distinct], pa.binary()).take(words.indices)
+    for word in unknown:
+        if len(word) > MAX_CACHED_LENGTH:
+            del cache[word]
     if len(cache) > MAX_CACHED_WORDS:
         # Frequent words come early, so the newest entries are the cheapest to lose.
         for _ in range(len(cache) - MAX_CACHED_WORDS * 3 // 4):

@@ -1,5 +1,6 @@
 """Byte-level BPE against the tiktoken library and against merging by a linear search."""
 
+from functools import partial
 from hashlib import sha256
 from itertools import pairwise
 from random import Random
@@ -90,3 +91,10 @@ def test_ranks_must_cover_all_bytes(spark, tmp_path):
     (tmp_path / "ranks").write_text("YQ== 0\n")
     with pytest.raises(ValueError, match="not byte-level"):
         BytePairCodec(spark, str(tmp_path / "ranks"))
+
+
+def test_long_lines_without_blanks_are_encoded_but_not_cached():
+    cache, texts = {}, [f"word\n{'漢字' * n}" for n in (20, 20, 5000)]
+    encoded = encode_by_words(pa.array(texts), partial(map, str.encode), cache)
+    assert encoded.to_pylist() == [text.encode() for text in texts]
+    assert set(cache) == {"word", "\n"}
