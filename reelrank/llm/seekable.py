@@ -5,6 +5,8 @@ The last frame before the table is skippable as well, and holds the writer's own
 """
 
 import struct
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import BinaryIO
 
 import numpy as np
@@ -50,7 +52,7 @@ class SeekableWriter:
 
 
 class SeekableReader:
-    """Reads single frames of a ``file``. A cut or damaged file raises ``OSError``.
+    """Reads chosen frames of a ``file``. A cut or damaged file raises ``OSError``.
 
     ``sizes`` gives the decompressed size of each frame, and ``index`` what the writer ended with.
     """
@@ -61,14 +63,20 @@ class SeekableReader:
         compressed_sizes, sizes, self._checksums = self._seek_table().T
         self._offsets = offsets_of(compressed_sizes)
         self.sizes = sizes[:-1].astype(np.int64)
-        self.index = self._decompress(len(self.sizes), _HEADER_BYTES)
+        (stored_index,) = self._fetch([len(self.sizes)])
+        self.index = self._decompress(len(self.sizes), stored_index[_HEADER_BYTES:])
 
     def frame(self, number: int) -> bytes:
-        """The content of one frame. No other frame is read."""
-        content = self._decompress(number)
-        if (len(content), _checksum(content)) != (self.sizes[number], self._checksums[number]):
-            raise OSError(f"Frame {number} is damaged: it fails its checksum")
-        return content
+        """The content of one frame."""
+        return next(self.frames([number]))
+
+    def frames(self, numbers: Sequence[int]) -> Iterator[bytes]:
+        """The contents of these frames. No other frame is read."""
+        for number, stored in zip(numbers, self._fetch(numbers)):
+            content = self._decompress(number, stored)
+            if (len(content), _checksum(content)) != (self.sizes[number], self._checksums[number]):
+                raise OSError(f"Frame {number} is damaged: it fails its checksum")
+            yield content
 
     def _seek_table(self) -> np.ndarray:
         end = self._file.size() - _FOOTER_BYTES
@@ -79,10 +87,16 @@ class SeekableReader:
                 return np.frombuffer(self._file.read_at(length, end - length), "<u4").reshape(-1, 3)
         raise OSError("The file is damaged: it does not end in a seek table")
 
-    def _decompress(self, number: int, skip: int = 0) -> bytes:
-        start, end = int(self._offsets[number]) + skip, int(self._offsets[number + 1])
+    def _fetch(self, numbers: Sequence[int]) -> Iterator[bytes]:
+        """Consecutive frames share one read, since on an object store every read is a request."""
+        for run in np.split(np.asarray(numbers), np.flatnonzero(np.diff(numbers) != 1) + 1):
+            offsets = self._offsets[run[0] : run[-1] + 2]
+            stored = self._file.read_at(int(offsets[-1] - offsets[0]), int(offsets[0]))
+            yield from (stored[start:end] for start, end in pairwise(offsets - offsets[0]))
+
+    def _decompress(self, number: int, stored: bytes) -> bytes:
         try:
-            return self._decompressor.decompress(self._file.read_at(end - start, start))
+            return self._decompressor.decompress(stored)
         except zstandard.ZstdError as error:
             raise OSError(f"Frame {number} is damaged: {error}") from error
 

@@ -192,7 +192,7 @@ def _read_shard(
     chosen = np.arange(len(doc_ids)) if wanted is None else np.flatnonzero(np.isin(doc_ids, wanted))
     batch_numbers = np.cumsum(n_tokens[chosen]) // TOKENS_PER_BATCH
     for frames in np.split(chosen, np.flatnonzero(np.diff(batch_numbers)) + 1):
-        ids = (np.frombuffer(reader.frame(number), f"<u{width}") for number in frames)
+        ids = (np.frombuffer(content, f"<u{width}") for content in reader.frames(frames))
         columns = {
             "doc_id": doc_ids[frames],
             "start": starts[frames],
