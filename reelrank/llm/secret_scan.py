@@ -26,6 +26,7 @@ class SecretKind(NamedTuple):
 
 _KEYWORD = "password|passwd|secret|token|api_?key"
 _VALUE = "[A-Za-z0-9+/_.=-]+"
+_BASE64_LINES = r"[A-Za-z0-9+/=\s]*[A-Za-z0-9+/=]"
 
 # Forms that are reported wherever they occur.
 BASE_KINDS = (
@@ -37,6 +38,8 @@ BASE_KINDS = (
 # Further forms, which are reported only where ownership shows them to be live.
 OWNED_KINDS = (
     SecretKind("vendor", r"(?:gh[opsu]_|glpat-|xox[abp]-|sk_live_|AIza)[\w-]+", 0, 24),
+    SecretKind("pem", rf"-----BEGIN [A-Z ]{{0,16}}PRIVATE KEY-----\s*+({_BASE64_LINES})", 1, 48),
+    SecretKind("jwt", r"eyJ(?<![\w-]eyJ)[\w-]++\.eyJ[\w-]++\.[\w-]++", 0, 32),
     SecretKind("bearer", rf"Bearer\x20+({_VALUE})", 1, 16),
     SecretKind("url", r"://[^\s:/@]++:([^\s/@]++)(?=@)", 1, 8),
     SecretKind("opaque", "[A-Za-z0-9]{24,}", 0, 24),
@@ -64,8 +67,9 @@ def scan_secrets(docs: DataFrame, settings: OwnershipSettings = OwnershipSetting
     ``placeholder`` (does not look random), ``shared`` (a few owners) or ``live`` (one owner).
 
     Matches of one kind are leftmost and do not overlap; those of different kinds may. A further
-    kind is left out where an earlier kind has the very same span. Texts are scanned whole, and null
-    or empty ones hold nothing. All null owners count as one, as do an owner's null repositories.
+    kind is left out where it lies within another secret, or has the span of an earlier kind. Full
+    stops at a secret's end do not make it another secret. Texts are scanned whole, and null or
+    empty ones hold nothing. All null owners count as one, as do an owner's null repositories.
     Repeated rows count once, other columns are ignored, and an empty table gives no rows.
     """
     candidates = materialize(_candidates(docs))
@@ -79,11 +83,10 @@ def scan_secrets(docs: DataFrame, settings: OwnershipSettings = OwnershipSetting
         .when(n_owners > 1, "shared")
         .otherwise("live")
     )
-    is_base = F.col("kind_number") < len(BASE_KINDS)
     return (
         lookup(candidates, _ownership(candidates), "digest")
         .withColumns({"verdict": verdict, "kind": F.lit(KIND_NAMES)[F.col("kind_number")]})
-        .where(is_base | (F.col("is_first_kind") & (F.col("verdict") == "live")))
+        .where(F.col("is_base") | (F.col("is_outermost") & (F.col("verdict") == "live")))
         .select("doc_id", "kind", "start", "end", "digest", "n_owners", "n_repositories", "verdict")
     )
 
@@ -101,11 +104,13 @@ def _candidates(docs: DataFrame) -> DataFrame:
         "match_number",
         "step",
         F.length("secret").alias("length"),
-        F.sha2("secret", 256).alias("digest"),
+        F.sha2(F.rtrim("secret", F.lit(".")), 256).alias("digest"),
         _looks_random(F.col("secret")).alias("looks_random"),
     )
     so_far = Window.partitionBy(*row, "kind_number").orderBy("match_number")
-    same_span = Window.partitionBy(*row, "end", "length")
+    outer_first = Window.partitionBy(row).orderBy("start", F.desc("end"), "kind_number")
+    covering_end = F.when(F.col("is_base") | F.col("looks_random"), F.col("end"))
+    covered_to = F.max(covering_end).over(outer_first.rowsBetween(Window.unboundedPreceding, -1))
     min_length = F.lit([kind.min_length for kind in kinds])[F.col("kind_number")]
     return (
         described.distinct()
@@ -113,7 +118,8 @@ def _candidates(docs: DataFrame) -> DataFrame:
         .withColumn("end", F.sum("step").over(so_far))
         .where(F.col("length") >= min_length)
         .withColumn("start", F.col("end") - F.col("length"))
-        .withColumn("is_first_kind", F.col("kind_number") == F.min("kind_number").over(same_span))
+        .withColumn("is_base", F.col("kind_number") < len(BASE_KINDS))
+        .withColumn("is_outermost", F.col("end") > F.coalesce(covered_to, F.lit(0)))
         .drop("text_hash", "match_number", "step", "length")
     )
 

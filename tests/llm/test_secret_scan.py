@@ -11,6 +11,7 @@ from tests.llm.samples import ODD_TEXTS, records, store
 
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 FORMS = [("assign", ASSIGN, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+OWNED_TEXTS = "doc_id long, text string, owner string, repository string"
 
 
 def base_spans(text):
@@ -61,7 +62,7 @@ def test_ownership_separates_examples_from_live_credentials(spark):
         "Bearer 0made1up2for3the4test5only": [("ann", "r")],
     }
     rows = [(at, text, *place) for at, text in enumerate(places) for place in places[text]]
-    docs = frame(spark, rows, "doc_id long, text string, owner string, repository string")
+    docs = frame(spark, rows, OWNED_TEXTS)
     expected = [
         (0, "assign", 6, 18, 1, 12, "live"),
         (1, "assign", 6, 18, 3, 3, "example"),
@@ -72,3 +73,24 @@ def test_ownership_separates_examples_from_live_credentials(spark):
         (7, "bearer", 7, 33, 1, 1, "live"),
     ]
     assert_rows(scan_secrets(docs).drop("digest").distinct(), expected)
+
+
+def test_an_example_that_ends_a_sentence_is_still_that_example(spark):
+    endings = {"ann": "", "bob": " and", "cy": "."}
+    rows = [(0, f"token=wv4made8up2j{ending}", owner, "r") for owner, ending in endings.items()]
+    found = scan_secrets(frame(spark, rows, OWNED_TEXTS)).select("end", "n_owners", "verdict")
+    assert_rows(found.distinct(), [(18, 3, "example"), (19, 3, "example")])
+
+
+def test_a_secret_of_several_parts_is_reported_once_and_whole(spark):
+    first, second, third = (f"Made0Up1For2The3Test4Only{n}" for n in range(3))
+    secrets = {
+        "pem": f"{first}+{second}\n{third}==",
+        "jwt": f"eyJ{first}.eyJ{second}.{third}",
+        "vendor": f"ghp_{first}",
+    }
+    armoured = "-----BEGIN RSA PRIVATE KEY-----\n{pem}\n-----END RSA PRIVATE KEY-----"
+    text = (armoured + " Bearer {jwt} {vendor} ").format(**secrets)
+    docs = frame(spark, [(0, text + "eyJ" * 100_000, "ann", "r")], OWNED_TEXTS)
+    found = [(row.kind, text[row.start : row.end]) for row in scan_secrets(docs).collect()]
+    assert sorted(found) == sorted(secrets.items())
