@@ -85,12 +85,14 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep of each group one row, with all of its columns: that of the lowest ``doc_id``.
 
-    Of rows with the same ``doc_id`` the one with the least text stays. Rows without one all stay.
+    Of rows with the same ``doc_id`` the one with the least text stays, and among equal texts the
+    one whose other columns come first as JSON. Rows without a ``doc_id`` all stay.
     """
     surplus = near_duplicate_groups(docs, settings).where(~F.col("kept")).select("doc_id")
     has_id = F.col("doc_id").isNotNull()
     rows = docs.where(has_id).select("doc_id", F.struct("*").alias("row"))
-    by_text = Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("row.text"))
+    others = F.to_json(F.col("row").dropFields("text"))
+    by_text = Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("row.text"), others)
     survivors = rows.join(surplus, "doc_id", "left_anti")
     numbered = survivors.withColumn("place", F.row_number().over(by_text))
     return numbered.where(F.col("place") == 1).select("row.*").union(docs.where(~has_id))
