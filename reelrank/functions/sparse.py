@@ -4,7 +4,8 @@ The module travels to the executors with the functions that use it, so they need
 """
 
 import sys
-from typing import Literal
+from collections.abc import Callable
+from typing import Any, Literal
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Measure = Literal["euclidean", "cosine"]
 
+# Named arithmetic on partners' columns, which must suit a DataFrame and a dict of arrays alike.
+Terms = Callable[[Any], dict[str, Any]]
+
 # Products are formed for a few of the block's items at a time, about this many in all.
 SLICE_SIZE = 2**16
 
@@ -85,6 +89,20 @@ def block_partners(
     )
 
 
+def partner_totals(partners: pa.Table, terms: Terms) -> pa.Table:
+    """Reduce each list of ``block_partners`` to its ids, ``n_partners`` and sums of ``terms``."""
+    values = {name: partners[name].to_numpy() for name in partners.column_names}
+    products = (values[name] for name in ("square_sum", "other_square_sum", "dot_product"))
+    values["distance"] = np.sqrt(_cost("euclidean", *products) / NINE_DECIMALS)
+    is_first = values["rank"] == 1
+    owner = np.cumsum(is_first) - 1
+    return pa.table(
+        {name: values[name][is_first] for name in ("user_id", "item_id")}
+        | {"n_partners": np.bincount(owner)}
+        | {name: np.bincount(owner, term).astype(float) for name, term in terms(values).items()}
+    )
+
+
 def _columns(table: pa.Table, *names: str) -> list[np.ndarray]:
     return [table[name].to_numpy() for name in names]
 

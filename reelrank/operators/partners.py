@@ -19,6 +19,7 @@ Internally, a search runs on two tables. ``entries`` holds a user, an item and:
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -57,15 +58,22 @@ class PartnerSearch:
     If ``k`` is None, each item gets all its partners of higher id, unranked. Ratings must be
     positive, with one row per user and item. Results have ``item_id``, ``other_id``, ``rank``,
     ``n_common``, ``dot_product`` and both items' square sums.
+
+    With ``totals``, ``per_pair`` gives a single row for each list instead: the pair, ``n_partners``
+    and the sum of each term. Terms may use the Euclidean ``distance`` too, and are added up inside
+    the blocks, so the lists never leave them.
     """
 
     k: int | None
     measure: sparse.Measure = "euclidean"
     max_work: int = MAX_WORK_PER_BLOCK
+    totals: sparse.Terms | None = None
 
     def __post_init__(self) -> None:
         if self.k is not None and self.k < 1:
             raise ValueError("At least one neighbour must be asked for")
+        if self.totals and self.k is None:
+            raise ValueError("Only lists of k partners can be summed")
 
     def per_item(
         self, ratings: DataFrame, targets: DataFrame | None = None, unit_length: bool = False
@@ -128,7 +136,7 @@ class PartnerSearch:
             asked = entries.where(F.col("asks") & (F.col("user_id") == user))
             lists = run(narrowed, _aimed_at(items, asked), per_entry=False)
             owned = {"user_id": F.lit(user), "other_rating": F.col(f"other_{mark}")}
-            found = found.union(lists.withColumns(owned))
+            found = found.union(self._summed(lists.withColumns(owned)))
         return found
 
     def _run(self, entries: DataFrame, layout: "_Layout", per_entry: bool) -> DataFrame:
@@ -140,6 +148,8 @@ class PartnerSearch:
         users = placed.where(F.col("block") != _BY_JOINS).select("user_id").distinct()
         found = self._in_blocks(lookup(placed, users, "user_id", "left_semi"), layout, per_entry)
         rest = self._by_joins(placed, per_entry)
+        if per_entry:
+            rest = self._summed(rest)
         return found.unionByName(rest, allowMissingColumns=True).select(found.columns)
 
     def _in_blocks(self, placed: DataFrame, layout: "_Layout", per_entry: bool) -> DataFrame:
@@ -154,14 +164,31 @@ class PartnerSearch:
             .agg(F.collect_set("block").alias("block"), *(history[n].alias(n) for n in brought))
             .withColumn("block", F.explode("block"))
         )
-        k, measure = self.k, self.measure
+        search = partial(sparse.block_partners, k=self.k, measure=self.measure, per_entry=per_entry)
         partner = ", ".join(f"{name} {kind}" for name, kind in brought.items())
         entries = layout.by_block(placed.drop("rating", "offered"))
-        return entries.cogroup(layout.by_block(histories)).applyInArrow(
-            lambda own, theirs: sparse.block_partners(own, theirs, k, measure, per_entry),
+        blocks = entries.cogroup(layout.by_block(histories))
+        lists = blocks.applyInArrow(
+            lambda own, theirs: search(own, theirs),
             f"user_id long, item_id long, square_sum double, {partner},"
             " n_common long, dot_product double, rank int",
         )
+        terms = self.totals
+        if not (per_entry and terms):
+            return lists
+        return blocks.applyInArrow(
+            lambda own, theirs: sparse.partner_totals(search(own, theirs), terms),
+            self._summed(lists).schema,
+        )
+
+    def _summed(self, lists: DataFrame) -> DataFrame:
+        """The ``totals`` of lists that did not come from a block, or without any, the lists."""
+        if not self.totals:
+            return lists
+        measured = lists.withColumn("distance", F.sqrt(pairs.squared_distance()))
+        terms = self.totals(measured)
+        sums = (F.sum(term.cast("double")).alias(name) for name, term in terms.items())
+        return measured.groupBy(PAIR).agg(F.count("*").alias("n_partners"), *sums)
 
     def _by_joins(self, placed: DataFrame, per_entry: bool) -> DataFrame:
         met = pairs.meet(placed.where(F.col("block") == _BY_JOINS), _offered(placed))

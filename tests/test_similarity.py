@@ -120,6 +120,23 @@ def test_dominant_users_cost_little_and_change_nothing(spark, case):
         assert layout.total_work < 400**2 / 4
 
 
+@pytest.mark.parametrize("max_work", [10**6, 3_000, 240])
+def test_totals_are_the_sums_over_each_list(spark, monkeypatch, max_work):
+    """The limits lead to blocks alone, to a search for dominant users, and to blocks and joins."""
+    monkeypatch.setattr(partners, "SMALL_SEARCH_BLOCKS", 0 if max_work == 3_000 else 10**9)
+
+    def terms(lists):
+        return {"weighted": lists["distance"] * lists["other_rating"], "ids": lists["other_id"]}
+
+    distances, expected = costs(MATRIX, "euclidean"), []
+    for user, item in np.argwhere(MATRIX).tolist():
+        if near := [at for _, at in closest(distances, item, np.flatnonzero(MATRIX[user]), 3)]:
+            weighted = distances[item, near] @ MATRIX[user, near]
+            expected.append((user, item, len(near), weighted, float(sum(near))))
+    search = PartnerSearch(3, max_work=max_work, totals=terms)
+    assert_rows(search.per_pair(materialize(frame(spark, as_ratings(MATRIX)))), expected)
+
+
 def test_many_questions_of_one_user_cost_only_their_history(spark, ratings):
     questions = frame(spark, [(59, item) for item in range(200_000)], "user_id long, item_id long")
     found = PartnerSearch(3, "euclidean").per_pair(ratings, questions)
