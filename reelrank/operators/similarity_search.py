@@ -1,4 +1,4 @@
-"""Cosine searches that do not pair every two items of a long history.
+"""Cosine searches that pair the items of a long history only where the result may depend on it.
 
 Both work on unit vectors, where a rating divided by its item's length is the weight with which the
 user adds to that item's similarities. Both expect one positive rating per user and item.
@@ -7,19 +7,30 @@ user adds to that item's similarities. Both expect one positive rating per user
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank.functions.geometry import ranking_key
 from reelrank.joins import lookup
 from reelrank.operators.ordering import top_per_group
-from reelrank.operators.pairs import ITEM_PAIR, both_ways, co_rated, dot_products, with_square_sums
+from reelrank.operators.pairs import (
+    ITEM_PAIR,
+    both_ways,
+    co_rated,
+    dot_products,
+    similarity,
+    with_square_sums,
+)
 from reelrank.operators.partners import PartnerSearch
 from reelrank.sources.schemas import PAIR
 from reelrank.storage.scratch import materialize
 
-# The most similarity that an estimated list may lack at any place.
+# The most similarity that a pair's estimate may lack while neighbours are proposed.
 SIMILARITY_TOLERANCE = 0.25
 
-# One proposal per place keeps to the tolerance; a second settles most close calls as well.
+# More proposals spare more items the full search; the result is the same.
 PROPOSALS_PER_PLACE = 2
 
+# Estimates and similarities are each ranked in whole billionths.
+ROUNDING_MARGIN = 2e-9
+
 # The share of the similarity threshold that may be left unmeasured while proposing pairs.
 DEFERRED_SHARE = 0.7
 
@@ -27,25 +38,29 @@ DEFERRED_SHARE = 0.7
 def estimated_cosine_neighbors(
     ratings: DataFrame, k: int, tolerance: float = SIMILARITY_TOLERANCE
 ) -> DataFrame:
-    """Each item's ``k`` most similar items, to within a ``tolerance``.
+    """Each item's ``k`` most similar items: the exact lists, from estimates where those suffice.
 
     Neighbours are proposed without each item's most active raters, as far as their joint weight is
-    under the tolerance, which therefore bounds what any pair loses. The proposals are measured on
-    all ratings. So each similarity is exact, and at most the tolerance below the one at the same
-    place of the exact list; a place stays empty only if that one is under the tolerance.
+    under the ``tolerance``, which therefore bounds what any pair's estimate lacks. Where that rules
+    out every partner that was not proposed, the proposals are measured on all ratings. All other
+    items are searched again in full. So the tolerance affects the work, but never the result.
     """
     if not 0 <= tolerance < 1:
         raise ValueError(f"A similarity tolerance must lie in [0, 1), not {tolerance}")
     units = _unit_vectors(ratings)
-    search = PartnerSearch(PROPOSALS_PER_PLACE * k, "cosine")
-    proposals = search.per_item(_without_active_raters(units, tolerance), unit_length=True)
-    proposed = proposals.select(F.least(*ITEM_PAIR), F.greatest(*ITEM_PAIR)).distinct()
-    measured = both_ways(dot_products(proposed.toDF(*ITEM_PAIR), units)).select(
-        "item_id",
-        F.col("other_id").alias("neighbor_id"),
-        F.least("dot_product", F.lit(1.0)).alias("similarity"),
+    proposed = _sufficient_proposals(units, k, tolerance)
+    settled = proposed.select("item_id").distinct()
+    once_each = proposed.select(F.least(*ITEM_PAIR), F.greatest(*ITEM_PAIR)).distinct()
+    products = both_ways(dot_products(once_each.toDF(*ITEM_PAIR), units))
+    measured = lookup(products, settled, "item_id", "left_semi").select(
+        *ITEM_PAIR, F.least("dot_product", F.lit(1.0)).alias("similarity")
     )
-    return top_per_group(measured, ["item_id"], [F.desc("similarity"), "neighbor_id"], k)
+    lists = top_per_group(measured, ["item_id"], [-ranking_key(F.col("similarity")), "other_id"], k)
+
+    in_doubt = units.select("item_id").distinct().join(settled, "item_id", "left_anti")
+    searched = PartnerSearch(k, "cosine").per_item(ratings, targets=in_doubt)
+    lists = lists.union(searched.select(*ITEM_PAIR, similarity(), "rank"))
+    return lists.withColumnRenamed("other_id", "neighbor_id")
 
 
 def pairs_above(ratings: DataFrame, threshold: float) -> DataFrame:
@@ -71,6 +86,28 @@ def pairs_above(ratings: DataFrame, threshold: float) -> DataFrame:
     return accepted.select(*ITEM_PAIR, F.least("dot_product", F.lit(1.0)).alias("similarity"))
 
 
+def _sufficient_proposals(units: DataFrame, k: int, tolerance: float) -> DataFrame:
+    """The proposed partners of just those items whose ``k`` best are sure to be among them.
+
+    A partner that was not proposed has at most the last proposal's estimate, or 0 if the list is
+    not full. Either item of a pair may defer their common raters, so an estimate can lack up to
+    the whole tolerance even for an item that defers nobody.
+    """
+
+    def estimate_at(rank: int) -> Column:
+        return F.max(F.when(F.col("rank") == rank, F.col("dot_product")).otherwise(0.0))
+
+    search = PartnerSearch(PROPOSALS_PER_PLACE * k, "cosine")
+    proposals = search.per_item(_without_active_raters(units, tolerance), unit_length=True)
+    lead = estimate_at(k) - estimate_at(search.k)
+    return materialize(
+        proposals.groupBy("item_id")
+        .agg(lead.alias("lead"), F.collect_list("other_id").alias("partners"))
+        .where(F.col("lead") > tolerance + ROUNDING_MARGIN)
+        .select("item_id", F.explode("partners").alias("other_id"))
+    )
+
+
 def _unit_vectors(ratings: DataFrame) -> DataFrame:
     """The stored weights as ``rating``, each with its user's ``level`` of activity."""
     # Four levels per doubling of activity: a window over them holds at most 256 rows.

@@ -1,12 +1,14 @@
 """Jobs that estimate or learn, against the exact answers and held-out accuracy."""
 
 from bisect import bisect_left, bisect_right
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from reelrank.operators import pairs
 from reelrank.operators.content import with_predicted_mean
+from reelrank.operators.partners import PartnerSearch
 from reelrank.operators.similarity_search import SIMILARITY_TOLERANCE, estimated_cosine_neighbors
 from reelrank.plans import evaluation, matrix, preparation, similarity, tags
 from reelrank.plans.inputs_sql import DATED, GEOMETRY, SPLIT, USED, with_means
@@ -80,6 +82,43 @@ def test_estimated_neighbours_keep_their_tolerance_when_all_histories_are_long(s
     assert (listed >= exact[:, -1:] - 1e-9).mean() >= 0.9
 
 
+def assert_exact_neighbours(spark, stars, k):
+    ratings = [(user, item, stars[user, item], 0) for user, item in np.argwhere(stars).tolist()]
+    units, expected = stars / np.linalg.norm(stars, axis=0), []
+    for item, cosines in enumerate(units.T @ units):
+        in_order = np.argsort(-cosines.round(9), kind="stable").tolist()
+        best = [other for other in in_order if other != item and cosines[other] > 0][:k]
+        expected += [(item, other, float(cosines[other]), at + 1) for at, other in enumerate(best)]
+    assert_rows(estimated_cosine_neighbors(frame(spark, ratings), k), expected)
+
+
+def test_a_user_who_rated_everything_costs_no_neighbour(spark):
+    rng = np.random.default_rng(2)
+    is_rated = rng.random((1500, 120)) < rng.uniform(0.002, 0.03, 120)
+    is_rated[0] = True
+    assert_exact_neighbours(spark, is_rated * rng.integers(1, 11, is_rated.shape) / 2, 10)
+
+
+def test_a_neighbour_is_found_through_a_rater_that_only_the_neighbour_defers(spark):
+    # Film 0 defers nobody and proposes film 2. Film 1 is nearer, but defers user 0.
+    stars = np.zeros((4, 4))
+    stars[0], stars[1], stars[2, 1], stars[3, 2] = [5, 1, 0, 0.5], [0.5, 0, 2, 0], 5, 5
+    stars[2, 3] = 5
+    assert_exact_neighbours(spark, stars, 1)
+
+
+def test_only_films_in_doubt_are_searched_again(spark):
+    # Two trilogies with fans of their own, and a film that meets them only through user 0.
+    stars = np.zeros((4, 7))
+    stars[0], stars[1, :3], stars[2, 3:6], stars[3, 6] = 0.5, [3, 4, 5], 4, 5
+    search = patch.object(
+        PartnerSearch, "per_item", autospec=True, side_effect=PartnerSearch.per_item
+    )
+    with search as calls:
+        assert_exact_neighbours(spark, stars, 2)
+    assert_rows(calls.call_args.kwargs["targets"], [(6,)])
+
+
 def test_a_rare_tag_among_many_moves_a_prediction(spark):
     schema = "item_id long, genres string, mean_rating double, is_training boolean"
     films = [(item, None, 3.0, True) for item in range(1, 700)]
