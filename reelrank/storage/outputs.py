@@ -4,8 +4,8 @@ Spark writes new rows to new subfolders; then one small numbered JSON manifest n
 that make up each table. A job that stops before the manifest appears has changed nothing. Nothing
 is overwritten or removed, so readers of an earlier version are never disturbed.
 
-A table that is looked up by a column names it as ``bucket_by``. Its parts are then split into
-folders by a hash of that column, and a lookup opens only the folders of the keys that it asks for.
+A table that is looked up by a column names it as ``bucket_by``. Its large parts are then
+partitioned by a hash of that column, and Spark prunes a lookup to the partitions of its keys.
 """
 
 import json
@@ -32,6 +32,9 @@ PARTS_PER_FOLD = 8
 BYTES_PER_BUCKET = 32 << 20
 MAX_BUCKETS = 2**16
 
+# Ends the name of a part that is partitioned by ``_n_buckets``, a power of two, and ``_bucket``.
+_BUCKETED = "-buckets"
+
 
 @dataclass(frozen=True)
 class Replace:
@@ -76,17 +79,17 @@ def as_notes(**values: Any) -> dict[str, Note]:
 
 @dataclass(frozen=True)
 class _Table:
-    """A table's entry in the manifest.
-
-    ``parts`` gives each subfolder's bytes, oldest first. ``n_buckets`` gives a power of two for
-    those parts that have more than one bucket.
-    """
+    """A table's entry in the manifest. ``parts`` gives each subfolder's bytes, oldest first."""
 
     schema: dict[str, Any]
     key: Sequence[str] = ()
     parts: dict[str, int] = field(default_factory=dict)
     bucket_by: str | None = None
-    n_buckets: dict[str, int] = field(default_factory=dict)
+
+    @classmethod
+    def of(cls, entry: dict[str, Any]) -> "_Table":
+        """A stored entry, without the bucket counts that older manifests hold."""
+        return cls(**{name: value for name, value in entry.items() if name != "n_buckets"})
 
 
 class OutputFolder:
@@ -104,7 +107,7 @@ class OutputFolder:
         if self.version:
             manifest = json.loads(files.read_text(spark, self._manifest_path(self.version)))
             self.notes = manifest["notes"]
-            self._tables = {name: _Table(**entry) for name, entry in manifest["tables"].items()}
+            self._tables = {name: _Table.of(entry) for name, entry in manifest["tables"].items()}
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -131,7 +134,7 @@ class OutputFolder:
         """Read a table, or only its rows that agree with some row of ``matching``.
 
         No upsert may have changed a key's values in the columns of ``matching``. If those include
-        the table's ``bucket_by``, the cost follows the keys asked for and not the table's size.
+        the table's ``bucket_by``, Spark lists all buckets but opens only those of the keys.
         """
         return self._read(self._tables[name], matching)
 
@@ -177,16 +180,15 @@ class OutputFolder:
         path = f"{self.root}/{part}"
         rows.write.parquet(path, partitionBy=list(partition_by))
         size = files.size_of(self.spark, path)
-        counts = {old: count for old, count in table.n_buckets.items() if old in table.parts}
         if table.bucket_by and size > BYTES_PER_BUCKET:
-            part += "-buckets"
-            counts[part] = min(1 << (ceil(size / BYTES_PER_BUCKET) - 1).bit_length(), MAX_BUCKETS)
-            stored = self.spark.read.schema(rows.schema).parquet(path)
-            dealt = stored.withColumn("_bucket", _bucket_of(table, counts[part]))
-            ordered = dealt.hint("rebalance", "_bucket").sortWithinPartitions("_bucket")
-            ordered.write.parquet(f"{self.root}/{part}", partitionBy="_bucket")
+            part += _BUCKETED
+            n_buckets = min(1 << (ceil(size / BYTES_PER_BUCKET) - 1).bit_length(), MAX_BUCKETS)
+            place = {"_n_buckets": F.lit(n_buckets), "_bucket": _bucket_of(table, n_buckets)}
+            dealt = self.spark.read.schema(rows.schema).parquet(path).withColumns(place)
+            ordered = dealt.hint("rebalance", "_bucket").sortWithinPartitions(*place)
+            ordered.write.parquet(f"{self.root}/{part}", partitionBy=list(place))
             files.remove_own(self.spark, path)
-        return replace(table, parts=table.parts | {part: size}, n_buckets=counts)
+        return replace(table, parts=table.parts | {part: size})
 
     def _folded(self, name: str, table: _Table) -> _Table:
         """Rewrite a table's newest parts as one when there are many.
@@ -201,25 +203,25 @@ class OutputFolder:
                 return self._with_part(name, replace(table, parts=dict(parts[:start])), newest)
         return table
 
-    def _folders_to_read(self, table: _Table, matching: DataFrame | None) -> dict[str, list[str]]:
-        """For each part, its folder or just the buckets that can hold a row of ``matching``."""
-        folders = {part: [f"{self.root}/{part}"] for part in table.parts}
-        if matching is not None and table.n_buckets and table.bucket_by in matching.columns:
-            finest = matching.select(_bucket_of(table, MAX_BUCKETS)).distinct().collect()
-            for part in folders.keys() & table.n_buckets.keys():
-                wanted = {f"_bucket={bucket % table.n_buckets[part]}" for (bucket,) in finest}
-                present = wanted.intersection(files.list_names(self.spark, f"{self.root}/{part}"))
-                folders[part] = [f"{self.root}/{part}/{bucket}" for bucket in sorted(present)]
-        return folders
+    def _scan_buckets(self, table: _Table, part: str, matching: DataFrame | None) -> DataFrame:
+        """A bucketed part, or just its partitions that can hold a row of ``matching``."""
+        schema = StructType.fromJson(table.schema)
+        stored = StructType(list(schema)).add("_n_buckets", "long").add("_bucket", "long")
+        rows = self.spark.read.schema(stored).parquet(f"{self.root}/{part}")
+        if matching is not None and table.bucket_by in matching.columns:
+            rows = rows.where(_in_buckets_of(table, matching))
+        return rows.select(schema.names)
 
     def _read(self, table: _Table, matching: DataFrame | None = None) -> DataFrame:
         schema, key = StructType.fromJson(table.schema), list(table.key)
-        folders = self._folders_to_read(table, matching)
 
         def scan(*parts: str) -> DataFrame:
-            paths = [path for part in parts for path in folders[part]]
-            reader = self.spark.read.schema(schema)
-            rows = reader.parquet(*paths, recursiveFileLookup=bool(table.n_buckets))
+            bucketed = [part for part in parts if part.endswith(_BUCKETED)]
+            plain = [f"{self.root}/{part}" for part in parts if part not in bucketed]
+            scans = [self._scan_buckets(table, part, matching) for part in bucketed]
+            if plain or not scans:
+                scans.append(self.spark.read.schema(schema).parquet(*plain))
+            rows = reduce(DataFrame.unionByName, scans)
             if matching is not None:
                 rows = lookup(rows, matching.distinct(), matching.columns, "left_semi")
             return rows.select(schema.names)
@@ -234,6 +236,20 @@ class OutputFolder:
         return oldest.join(newest.select(key), key, "left_anti").select(schema.names).union(newest)
 
 
+def _in_buckets_of(table: _Table, keys: DataFrame) -> Column:
+    """Whether a partition can hold one of the ``keys``; true if it does not state its bucket count.
+
+    Spark always prunes partitions by a scalar subquery, but by a join only if it expects a gain.
+    """
+    # Counts are powers of two, so a count plus one of its buckets names both.
+    counts = [1 << bits for bits in range(MAX_BUCKETS.bit_length())]
+    finest = keys.select(_bucket_of(table, MAX_BUCKETS).alias("finest")).distinct()
+    at_each_count = finest.withColumn("n", F.explode(F.lit(counts)))
+    wanted = at_each_count.agg(F.collect_set(F.expr("n + finest % n"))).scalar()
+    is_wanted = F.array_contains(wanted, F.col("_n_buckets") + F.col("_bucket"))
+    return F.col("_n_buckets").isNull() | is_wanted
+
+
 def _bucket_of(table: _Table, n_buckets: int) -> Column:
     # Equal values of different types would hash differently.
     stored_type = StructType.fromJson(table.schema)[table.bucket_by].dataType

@@ -1,15 +1,16 @@
 """Output folders and intermediate tables."""
 
+import json
 from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
 
-from reelrank.storage import outputs
+from reelrank.storage import files, outputs
 from reelrank.storage.outputs import Append, Note, OutputFolder, Replace, Upsert
 from reelrank.storage.scratch import iterate, materialize, scratch_scope, shared_root
-from tests.helpers import assert_rows, crash_at_commit, frame
+from tests.helpers import assert_rows, crash_at_commit, frame, session_settings
 
 KEYED = "key long, value long"
 
@@ -18,6 +19,16 @@ def folder_of(table) -> Path:
     return Path(urlparse(table.inputFiles()[0]).path).parent
 
 
+def bytes_read(table) -> int:
+    """The size of the files that a table's scans open; ``inputFiles`` ignores partition pruning."""
+    with session_settings(table.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        plan = table.select("*")._jdf.queryExecution().executedPlan()
+        plan.execute().count()
+    leaves = plan.collectLeaves()
+    sizes = [leaves.apply(at).metrics().get("filesSize") for at in range(leaves.size())]
+    return sum(size.get().value() for size in sizes if size.isDefined())
+
+
 def test_tables_change_together_and_old_versions_stay(spark, output_dir):
     old, new = frame(spark, [(1, 1)], KEYED), frame(spark, [(2, 2)], KEYED)
     OutputFolder(spark, output_dir).commit(a=Replace(old), b=Replace(old), note=Note(1))
@@ -67,9 +78,6 @@ def test_a_small_batch_reads_a_small_share_of_a_large_table(spark, output_dir, m
         rows = spark.range(n_keys).selectExpr("id AS key", f"{step}L AS value")
         output.commit(t=Upsert(rows, ["key"]) if step else Replace(rows, bucket_by="key"))
 
-    def bytes_read(table):
-        return sum(Path(urlparse(file).path).stat().st_size for file in table.inputFiles())
-
     output = OutputFolder(spark, output_dir)
     found = output.read("t", frame(spark, [(2,), (77,), (150_000,), (-1,), (None,)], "key int"))
     assert_rows(found, [(2, 3), (77, 2), (150_000, 0)])
@@ -78,6 +86,33 @@ def test_a_small_batch_reads_a_small_share_of_a_large_table(spark, output_dir, m
     assert output.read("t", frame(spark, [], "key long")).isEmpty()
 
 
+def test_spark_prunes_the_buckets_without_the_manifest(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(outputs, "BYTES_PER_BUCKET", 10_000)
+    rows = spark.range(20_000).selectExpr("id AS key", "id % 7 AS value")
+    OutputFolder(spark, output_dir).commit(t=Replace(rows, bucket_by="key"))
+
+    output = OutputFolder(spark, output_dir)
+    whole, found = output.read("t"), output.read("t", frame(spark, [(9,)], "key long"))
+    assert_rows(found, [(9, 2)])
+    assert set(found.inputFiles()) == set(whole.inputFiles())
+    assert 0 < bytes_read(found) < bytes_read(whole) / 5
+    assert "n_buckets" not in Path(output_dir, "_versions", "00000001.json").read_text()
+
+
+def test_parts_whose_bucket_count_is_in_the_manifest_stay_readable(spark, output_dir):
+    rows, part = spark.range(50).selectExpr("id AS key", "0L AS value"), "t/00000001-a-buckets"
+    dealt = rows.selectExpr("*", "pmod(xxhash64(key), 4) AS _bucket")
+    dealt.write.parquet(f"{output_dir}/{part}", partitionBy="_bucket")
+    entry = {"schema": rows.schema.jsonValue(), "parts": {part: 1}, "bucket_by": "key"}
+    manifest = {"notes": {}, "tables": {"t": entry | {"n_buckets": {part: 4}}}}
+    files.create_text(spark, f"{output_dir}/_versions/00000001.json", json.dumps(manifest))
+
+    output = OutputFolder(spark, output_dir)
+    output.commit(t=Upsert(frame(spark, [(3, 1)], KEYED), ["key"]))
+    assert_rows(output.read("t", frame(spark, [(3,), (4,)], "key long")), [(3, 1), (4, 0)])
+    assert output.read("t").count() == 50
+
+
 def test_second_writer_of_a_version_is_refused(spark, output_dir):
     first, second = OutputFolder(spark, output_dir), OutputFolder(spark, output_dir)
     first.commit(writer=Note(1))
