@@ -59,7 +59,9 @@ class OwnershipSettings:
     example_repositories: int = 10
 
 
-def scan_secrets(docs: DataFrame, settings: OwnershipSettings = OwnershipSettings()) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, settings: OwnershipSettings = OwnershipSettings(), whole_matches: bool = False
+) -> DataFrame:
     """One row per secret found in ``docs`` of ``doc_id``, ``text``, ``owner`` and ``repository``.
 
     Gives ``doc_id``, ``kind``, ``start`` and ``end`` in code points, the secret's ``digest``, its
@@ -71,8 +73,14 @@ def scan_secrets(docs: DataFrame, settings: OwnershipSettings = OwnershipSetting
     stops at a secret's end do not make it another secret. Texts are scanned whole, and null or
     empty ones hold nothing. All null owners count as one, as do an owner's null repositories.
     Repeated rows count once, other columns are ignored, and an empty table gives no rows.
+
+    A span holds just the secret. With ``whole_matches``, that of a base kind is its pattern's whole
+    match, so an assignment starts at its keyword. Digests and verdicts are the same either way.
     """
     candidates = materialize(_candidates(docs))
+    if whole_matches:
+        start = F.when(F.col("is_base"), F.col("end") - F.col("match_length"))
+        candidates = candidates.withColumn("start", start.otherwise(F.col("start")))
     n_owners, n_repositories = F.col("n_owners"), F.col("n_repositories")
     is_widespread = (n_owners >= settings.example_owners) | (
         (n_owners > 1) & (n_repositories >= settings.example_repositories)
@@ -103,6 +111,7 @@ def _candidates(docs: DataFrame) -> DataFrame:
         "kind_number",
         "match_number",
         "step",
+        "match_length",
         F.length("secret").alias("length"),
         F.sha2(F.rtrim("secret", F.lit(".")), 256).alias("digest"),
         _looks_random(F.col("secret")).alias("looks_random"),
@@ -138,6 +147,7 @@ def _matches(number: int, kind: SecretKind) -> Column:
             F.lit(number).alias("kind_number"),
             at.alias("match_number"),
             (F.length(piece["gap"]) + F.length(piece["match"])).alias("step"),
+            F.length(piece["match"]).alias("match_length"),
             piece["secret"].alias("secret"),
         ),
     )

@@ -16,7 +16,7 @@ OWNED_TEXTS = "doc_id long, text string, owner string, repository string"
 
 def base_spans(text):
     spans = [
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, length) in enumerate(FORMS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= length
@@ -44,12 +44,18 @@ def test_base_spans_match_python_patterns(spark, tmp_path):
 
 
 def test_spans_of_different_texts_are_never_mixed(spark, tmp_path):
-    spans = {"token=made-up-1": "assign:6:15", "a token=made-up-2": "assign:8:17", "clean": ""}
+    spans = {"token=made-up-1": "assign:0:15", "a token=made-up-2": "assign:2:17", "clean": ""}
     rows = [(doc_id, text) for doc_id in (None, 1) for text in spans]
     found = report_secrets(spark, store(tmp_path, "documents", rows * 2)).select("doc_id", "spans")
     assert_rows(found, [(doc_id, spans[text]) for doc_id, text in rows])
 
 
+def test_a_reported_assignment_starts_at_its_keyword(spark, tmp_path):
+    rows = [(1, f'é token = "{"0a" * 16}"'), (2, "password = short")]
+    found = report_secrets(spark, store(tmp_path, "documents", rows)).select("doc_id", "spans")
+    assert_rows(found, [(1, "assign:2:43,hex:11:43"), (2, "")])
+
+
 def test_ownership_separates_examples_from_live_credentials(spark):
     places = {
         "token=qz7made9up1k": [("ann", f"repo{n}") for n in range(12)],
