@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
+from types import SimpleNamespace
 from typing import Any
 from unittest.mock import patch
 from uuid import uuid4
@@ -118,6 +119,24 @@ def written_plans() -> Iterator[list[str]]:
         yield plans
 
 
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[SimpleNamespace]:
+    """Give the block's shuffled ``n_bytes`` and its widest stage's ``n_tasks`` once it ends."""
+    context, group, figures = spark.sparkContext, uuid4().hex, SimpleNamespace()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield figures
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    ids = {at for job in jobs for at in job.stageIds}
+    stages = [store.lastStageAttempt(at) for at in ids if tracker.getStageInfo(at)]
+    figures.n_bytes = sum(stage.shuffleWriteBytes() for stage in stages)
+    figures.n_tasks = max(stage.numTasks() for stage in stages)
+
+
 @contextmanager
 def crash_at_commit(nth: int = 1, after_writing: bool = False) -> Iterator[None]:
     """Expect the block to be stopped at its ``nth`` commit, just before or after the manifest."""

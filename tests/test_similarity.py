@@ -16,7 +16,7 @@ from reelrank.operators import neighbors, pairs, partners
 from reelrank.operators.partners import PartnerSearch, item_pairs
 from reelrank.operators.similarity_search import pairs_above
 from reelrank.storage.scratch import materialize
-from tests.helpers import assert_rows, frame
+from tests.helpers import assert_rows, frame, measured
 from tests.samples import TWELVE, as_ratings, skewed_matrix
 
 MATRIX = skewed_matrix(seed=3)
@@ -198,3 +198,25 @@ def test_prefix_filter_misses_no_pair(ratings, threshold):
     expected = [row for row in measured if row[2] >= threshold]
     assert expected
     assert_rows(pairs_above(ratings, threshold), expected)
+
+
+def test_a_copied_history_takes_few_bytes_per_rating(spark):
+    random = np.random.default_rng(0)
+    stars = random.integers(1, 11, (1_500, 400)) / 2 * (random.random((1_500, 400)) < 0.15)
+    ratings = materialize(frame(spark, as_ratings(stars)))
+    work = int((np.count_nonzero(stars, axis=1) ** 2).sum())
+    with measured(spark) as shuffled:
+        found = PartnerSearch(None, max_work=work // 50).per_item(ratings)
+        total = found.agg(F.sum("dot_product")).first()[0]
+    assert total == np.triu(stars.T @ stars, 1).sum()
+    assert shuffled.n_bytes < 3 * work
+
+
+def test_popular_items_are_joined_only_with_each_other(spark, monkeypatch):
+    monkeypatch.setattr(partners, "SMALL_SEARCH_BLOCKS", 10**9)
+    rows = [(user, item, 2.0, 0) for user in range(40) for item in (0, 1, 2 + user)]
+    with patch.object(pairs, "meet", side_effect=pairs.meet) as meet:
+        found = PartnerSearch(2, max_work=100).per_pair(materialize(frame(spark, rows)))
+    expected = [(user, *entry) for user in range(40) for entry in [(1, 1), (2, 2 + user)]]
+    assert_rows(found.where("item_id = 0").select("user_id", "rank", "other_id"), expected)
+    assert_rows(meet.call_args.args[1].select("item_id").distinct(), [(0,), (1,)])
