@@ -6,12 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.joins import lookup
+from reelrank.operators import recommending
 from reelrank.operators.als import TrainingSet
 from reelrank.operators.bias import BiasModel
 from reelrank.operators.ordering import top_per_group
 from reelrank.operators.pairs import co_rated
 from reelrank.plans import bias, evaluation, loading, recommendations
-from tests.helpers import frame, session_settings, write_lines, written_plans
+from reelrank.storage.scratch import materialize
+from tests.helpers import assert_rows, frame, rows_of, session_settings, write_lines, written_plans
+from tests.samples import as_ratings, skewed_matrix
 
 # Scales Spark's thresholds down, so that small tables are treated like large ones.
 LIKE_A_CLUSTER = {
@@ -101,3 +104,16 @@ def test_period_totals_reuse_the_totals_per_second(spark, data_dir, final_plan):
 def test_neighbour_averages_are_joined_back_without_another_shuffle(spark, data_dir, final_plan):
     plan = final_plan(bias.neighbor_offsets(spark, data_dir))
     assert not re.search(r"hashpartitioning\(greatest\([^)]*\), greatest", plan)
+
+
+def test_votes_are_counted_in_place_unless_a_user_casts_very_many(spark, monkeypatch):
+    def shuffles_votes(lists):
+        plan = lists._jdf.queryExecution().executedPlan().toString()
+        return bool(re.search(r"hashpartitioning\(user_id#\w+, neighbor_id", plan))
+
+    ratings = materialize(frame(spark, as_ratings(skewed_matrix(seed=3))))
+    in_place = recommending.best_by_neighbors(ratings, 3, 2, 5)
+    monkeypatch.setattr(recommending, "MAX_VOTES_PER_TASK", 15)
+    divided = recommending.best_by_neighbors(ratings, 3, 2, 5)
+    assert not shuffles_votes(in_place) and shuffles_votes(divided)
+    assert_rows(divided, rows_of(in_place))
