@@ -1,6 +1,9 @@
 """Top lists from factors and from a common ranking, against brute force."""
 
+from unittest.mock import patch
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -103,3 +106,34 @@ def test_unseen_pairs_span_several_tiles(spark):
     seen = frame(spark, [(1, 1, 1.0, 0), (1, 1, 2.0, 0), (2, None, 1.0, 0), (-1, 1, 1.0, 0)])
     counts = recommending.unseen_pairs(users, items, seen).groupBy("user_id").count()
     assert_rows(counts, [(user, 1_100 - (user == 1)) for user in range(1_100)])
+
+
+@pytest.mark.parametrize("tolerance", [0.0, 0.05])
+def test_a_large_tile_is_scored_only_as_deep_as_needed(monkeypatch, tolerance):
+    monkeypatch.setattr(dense, "EXACT_DEPTH", dense.FIRST_DEPTH)
+    random = np.random.default_rng(4)
+    items, queries = (random.normal(0.65, 0.25, (n, 8)).astype(np.float32) for n in (40_000, 50))
+    exact = queries.astype(float) @ items.astype(float).T
+    is_seen = random.random(exact.shape) < np.linspace(0, 1, len(queries))[:, None] ** 8
+    seen = pa.table(dict(zip(["query_id", "item_id"], np.nonzero(is_seen))))
+    offered = pa.table({"item_id": np.arange(len(items)), "factors": dense.to_lists(items)})
+    asking = pa.table({"query_id": np.arange(len(queries)), "factors": dense.to_lists(queries)})
+    others = pa.concat_tables([offered, seen], promote_options="default")
+    with patch.object(dense.DotProduct, "scores", side_effect=dense.DotProduct.scores) as scores:
+        found = dense.best_in_tile(asking, others, 25, dense.DotProduct, tolerance)
+    assert sum(len(call.args[0]) * len(call.args[1]) for call in scores.mock_calls) < exact.size / 3
+
+    found = found.sort_by([("query_id", "ascending"), ("rank", "ascending")])
+    best = -np.sort(np.where(is_seen, np.inf, -exact))[:-1, :25]
+    shortfalls = best.ravel() - found["score"].to_numpy()
+    assert -1e-9 <= shortfalls.min() and shortfalls.max() <= tolerance + 1e-9
+    assert not is_seen[found["query_id"].to_numpy(), found["item_id"].to_numpy()].any()
+
+
+def test_a_list_may_be_longer_than_the_first_look_at_a_tile(monkeypatch):
+    monkeypatch.setattr(dense, "FIRST_DEPTH", 2)
+    factors = dense.to_lists(np.arange(9.0)[:, None])
+    items = pa.table({"item_id": range(9), "factors": factors, "query_id": pa.nulls(9, pa.int64())})
+    query = pa.table({"query_id": [0], "factors": [[1.0]]})
+    found = dense.best_in_tile(query, items, 4, dense.DotProduct)
+    assert found["item_id"].to_pylist() == [8, 7, 6, 5]
