@@ -28,8 +28,14 @@ MAX_BLOCKS = 4096
 ROWS_PER_SMALL_BLOCK = 20_000
 MAX_SMALL_BLOCKS = 8
 
-# Ten iterations of lineage can overflow a task's stack, and are costly to redo after a failure.
-CHECKPOINT_INTERVAL = 5
+# Every iteration copies a user's factors to each item block that holds one of their items, which
+# is most of ALS's shuffle. So item blocks are larger, as far as the factors they receive allow.
+# Their number does not affect the model, as only the users' first factors are used.
+MAX_ITEM_BLOCK_SCALE = 4
+FACTORS_PER_ITEM_BLOCK = 160_000_000
+
+# A checkpoint cuts the lineage and lets ALS drop the shuffle files of the iterations before it.
+CHECKPOINT_INTERVAL = 3
 
 # The 32-bit codes are handed out in independent series. ALS picks a block by a code's remainder,
 # so the length of a series is a prime: that spreads the series' first codes over all blocks.
@@ -228,17 +234,20 @@ class TrainingSet:
 
 
 def _estimator(settings: AlsSettings, n_rows: int) -> ALS:
-    blocks = settings.blocks or max(
-        min(ceil(n_rows / ROWS_PER_BLOCK), MAX_BLOCKS),
-        min(ceil(n_rows / ROWS_PER_SMALL_BLOCK), MAX_SMALL_BLOCKS),
-    )
+    def n_blocks(rows_per_block: int) -> int:
+        return settings.blocks or max(
+            min(ceil(n_rows / rows_per_block), MAX_BLOCKS),
+            min(ceil(n_rows / ROWS_PER_SMALL_BLOCK), MAX_SMALL_BLOCKS),
+        )
+
+    affordable_rows = max(FACTORS_PER_ITEM_BLOCK // settings.rank, ROWS_PER_BLOCK)
     return ALS(
         rank=settings.rank,
         maxIter=settings.iterations,
         regParam=settings.regularization,
         seed=settings.seed,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
+        numUserBlocks=n_blocks(ROWS_PER_BLOCK),
+        numItemBlocks=n_blocks(min(affordable_rows, MAX_ITEM_BLOCK_SCALE * ROWS_PER_BLOCK)),
         checkpointInterval=CHECKPOINT_INTERVAL,
         userCol="user_code",
         itemCol="item_code",

@@ -96,3 +96,17 @@ def test_blend_copes_with_identical_predictions(spark):
     scored = frame(spark, [(1.0, 1.0, 3.0), (2.0, 2.0, 5.0)], "a double, b double, rating double")
     blend = Blend.fit(scored, ["a", "b"])
     assert_rows(blend.predict(scored).select("prediction"), [(3.0,), (5.0,)])
+
+
+@pytest.mark.parametrize(("rank", "n_item_blocks"), [(8, 8), (50, 19), (200, 30)])
+def test_item_blocks_are_as_large_as_the_rank_allows(spark, rank, n_item_blocks):
+    estimator = als._estimator(AlsSettings(rank=rank), 60_000_000)
+    assert (estimator.getNumUserBlocks(), estimator.getNumItemBlocks()) == (30, n_item_blocks)
+
+
+def test_larger_item_blocks_give_the_same_model(spark, monkeypatch):
+    monkeypatch.setattr(als, "ROWS_PER_BLOCK", 2_000)
+    training = TrainingSet.of(frame(spark, TRAIN))
+    larger = factors(training.fit(SETTINGS))[1]
+    monkeypatch.setattr(als, "MAX_ITEM_BLOCK_SCALE", 1)
+    assert_same_vectors(larger, factors(training.fit(SETTINGS))[1])
