@@ -7,11 +7,15 @@ from reelrank.operators import graph, statistics, vectors
 from reelrank.operators.cleaning import latest_per_pair
 from reelrank.plans.inputs import usable_ratings
 from reelrank.storage.outputs import OutputFolder
+from reelrank.storage.scratch import materialize
+from reelrank.tuning import small_tasks
 
 
 def ratings_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the matrix's size and density, its largest user id and the global mean rating."""
-    return statistics.matrix_summary(usable_ratings(spark, data_dir))
+    ratings = usable_ratings(spark, data_dir)
+    with small_tasks(ratings):
+        return materialize(statistics.matrix_summary(ratings))
 
 
 def user_means(spark: SparkSession, data_dir: str) -> DataFrame:

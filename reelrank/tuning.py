@@ -5,7 +5,11 @@ from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from threading import Lock
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Compressed ratings of this size are about half a million to a million rows.
+BYTES_PER_SMALL_TASK = 8 << 20
+ROWS_PER_SMALL_TASK = 500_000
 
 _lock = Lock()
 _n_holders: Counter[tuple[SparkSession, str]] = Counter()
@@ -21,6 +25,25 @@ def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return _holding(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
+def small_tasks(rows: DataFrame) -> AbstractContextManager[None]:
+    """Give the block's queries over ``rows`` tasks of a fixed, small size, however many that takes.
+
+    Spark sizes tasks by compressed bytes. That suits most steps, but narrow rows with nearly
+    distinct keys take some twenty times as much in an aggregate's hash table.
+    """
+    spark = rows.sparkSession
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_partitions = max(usual, rows.count() // ROWS_PER_SMALL_TASK)
+    return _holding(
+        spark,
+        {
+            "spark.sql.files.maxPartitionBytes": str(BYTES_PER_SMALL_TASK),
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(BYTES_PER_SMALL_TASK),
+            "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(n_partitions),
+        },
+    )
+
+
 @contextmanager
 def _holding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` until the last of the threads that hold them is done."""

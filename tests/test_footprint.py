@@ -4,8 +4,11 @@ from time import monotonic
 
 import pytest
 
+from reelrank import tuning
+from reelrank.plans import matrix
 from reelrank.storage.outputs import OutputFolder
 from reelrank.storage.scratch import materialize
+from tests.helpers import assert_rows, measured, rows_of, session_settings
 
 
 @pytest.mark.parametrize("is_output", [False, True])
@@ -23,3 +26,14 @@ def test_a_stored_table_leaves_no_shuffle_files(spark, output_dir, is_output):
         assert monotonic() < deadline
     assert len(stored.collect()) == 1_000
     assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("job", [matrix.ratings_summary])
+def test_more_ratings_make_more_tasks_instead_of_larger_ones(spark, data_dir, monkeypatch, job):
+    expected = rows_of(job(spark, data_dir))
+    monkeypatch.setattr(tuning, "ROWS_PER_SMALL_TASK", 100)
+    monkeypatch.setattr(tuning, "BYTES_PER_SMALL_TASK", 4_000)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": 1}):
+        with measured(spark) as figures:
+            assert_rows(job(spark, data_dir), expected)
+    assert figures.n_tasks > 16
