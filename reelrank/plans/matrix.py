@@ -30,7 +30,9 @@ def item_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow volume, newcomers and the mean rating by month, to see what a time split shifts."""
-    return statistics.monthly_drift(usable_ratings(spark, data_dir))
+    ratings = usable_ratings(spark, data_dir)
+    with small_tasks(ratings):
+        return materialize(statistics.monthly_drift(ratings))
 
 
 def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:

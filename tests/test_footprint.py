@@ -28,7 +28,7 @@ def test_a_stored_table_leaves_no_shuffle_files(spark, output_dir, is_output):
     assert spark.conf.getAll == settings
 
 
-@pytest.mark.parametrize("job", [matrix.ratings_summary])
+@pytest.mark.parametrize("job", [matrix.ratings_summary, matrix.monthly_rating_drift])
 def test_more_ratings_make_more_tasks_instead_of_larger_ones(spark, data_dir, monkeypatch, job):
     expected = rows_of(job(spark, data_dir))
     monkeypatch.setattr(tuning, "ROWS_PER_SMALL_TASK", 100)
