@@ -50,9 +50,7 @@ def partner_slices(
     """The rows of ``block_partners``, for a few whole items at a time."""
     listed = [name for name in histories.column_names if name.startswith("other_")]
     others = pa.table({name: pc.list_flatten(histories[name]) for name in listed}).combine_chunks()
-    lengths = pc.list_value_length(histories["other_id"]).to_numpy()
-    history = pc.index_in(entries["user_id"], histories["user_id"]).to_numpy()
-    starts, sizes = (np.cumsum(lengths) - lengths)[history], lengths[history]
+    starts, sizes = _history_spans(entries, histories)
     item, weight, square_sum, asks = _columns(entries, "item_id", "weight", "square_sum", "asks")
     other_item, other_rating, other_square_sum = _columns(
         others, "other_id", "other_rating", "other_square_sum"
@@ -93,11 +91,84 @@ def partner_slices(
         )
 
 
+def dots_for_histories(entries: pa.Table, histories: pa.Table, k: int) -> Iterator[pa.Table]:
+    """The dot products that ``nearest_in_histories`` cannot work out from a history alone.
+
+    The arguments are those of ``block_partners``, with each entry's ``share``, ``row`` and whether
+    its history ``is_long``. An entry that asks gets the products that other raters add to or, in a
+    long history, those of its ``k`` nearest partners. A partner lies ``step`` rows further on.
+    """
+    other_item, other_rating, other_square_sum, other_row = (
+        pc.list_flatten(histories[f"other_{name}"]).to_numpy()
+        for name in ("id", "rating", "square_sum", "row")
+    )
+    starts, sizes = _history_spans(entries, histories)
+    item, weight, square_sum = _columns(entries, "item_id", "weight", "square_sum")
+    share, row, asks, is_long = _columns(entries, "share", "row", "asks", "is_long")
+    item_code, other_code = _codes(item), _codes(other_item)
+
+    for chosen in _slices_of_whole_items(item_code, sizes):
+        own, other = meetings(chosen, starts[chosen], sizes[chosen])
+        pair = _codes(item_code[own] << 32 | other_code[other])
+        products = weight[own] * other_rating[other]
+        dots = np.bincount(pair, products)[pair]
+        is_wanted = asks[own] & (item[own] != other_item[other])
+        long = np.flatnonzero(is_wanted & is_long[own])
+        cost = _cost("euclidean", square_sum[own[long]], other_square_sum[other[long]], dots[long])
+        is_sent = is_wanted & ~is_long[own] & (dots != products)
+        is_sent[long[_cheapest(own[long], cost, other_item[other[long]], k)[0]]] = True
+        own, other = own[is_sent], other[is_sent]
+        places = {"share": share[own], "row": row[own], "step": other_row[other] - row[own]}
+        yield pa.table(places | {"dot_product": dots[is_sent]})
+
+
+def nearest_in_histories(
+    entries: pa.Table, dots: pa.Table, k: int
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """The ``k`` nearest of its user's other items, for each entry that ``asks``.
+
+    ``entries`` are whole histories sorted by user, and ``dots`` all their ``dots_for_histories``.
+    For a slice of the rows at a time, gives own rows, partners' rows, dot products and ranks.
+    """
+    item, rating, square_sum = _columns(entries, "item_id", "rating", "square_sum")
+    asks, is_long = _columns(entries, "asks", "is_long")
+    user, offered = _codes(entries["user_id"].to_numpy()), np.flatnonzero(rating > 0)
+    lengths = np.bincount(user[offered], minlength=user[-1] + 1)
+    starts, sizes = (np.cumsum(lengths) - lengths)[user], lengths[user] * (asks & ~is_long)
+    place_in_history = np.cumsum(rating > 0) - 1 - starts
+    given = _columns(dots, "row", "step", "dot_product")
+    by_row = np.argsort(given[0], kind="stable")
+    first_given = np.append(0, np.cumsum(np.bincount(given[0], minlength=len(item))))
+    first_met = np.append(0, np.cumsum(sizes))
+    cuts = np.flatnonzero(np.diff((first_given + first_met)[:-1] // SLICE_SIZE, prepend=-1))
+
+    for start, end in zip(cuts.tolist(), [*cuts[1:].tolist(), len(item)]):
+        own, places = meetings(np.arange(start, end), starts[start:end], sizes[start:end])
+        other = offered[places]
+        products = rating[own] * rating[other]
+        row, step, dot = (column[by_row[first_given[start] : first_given[end]]] for column in given)
+        position = first_met[row] - first_met[start] + place_in_history[row + step]
+        is_added, is_pair = is_long[row], item[own] != item[other]
+        products[position[~is_added]] = dot[~is_added]
+        own, other, products = (
+            np.concatenate([met[is_pair], added[is_added]])
+            for met, added in ((own, row), (other, row + step), (products, dot))
+        )
+        cost = _cost("euclidean", square_sum[own], square_sum[other], products)
+        best, rank = _cheapest(own, cost, item[other], k)
+        yield slice(start, end), own[best], other[best], products[best], rank.astype(np.int32)
+
+
+def distances(partners: dict[str, np.ndarray]) -> np.ndarray:
+    """The Euclidean distances that follow from partners' square sums and dot products."""
+    products = (partners[name] for name in ("square_sum", "other_square_sum", "dot_product"))
+    return np.sqrt(_cost("euclidean", *products) / NINE_DECIMALS)
+
+
 def partner_totals(partners: pa.Table, terms: Terms) -> pa.Table:
     """Reduce each list of ``block_partners`` to its ids, ``n_partners`` and sums of ``terms``."""
     values = {name: partners[name].to_numpy() for name in partners.column_names}
-    products = (values[name] for name in ("square_sum", "other_square_sum", "dot_product"))
-    values["distance"] = np.sqrt(_cost("euclidean", *products) / NINE_DECIMALS)
+    values["distance"] = distances(values)
     is_first = values["rank"] == 1
     owner = np.cumsum(is_first) - 1
     return pa.table(
@@ -119,6 +190,13 @@ def _columns(table: pa.Table, *names: str) -> list[np.ndarray]:
     return [table[name].to_numpy() for name in names]
 
 
+def _history_spans(entries: pa.Table, histories: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Where each entry's history starts in the flattened lists, and its length."""
+    lengths = pc.list_value_length(histories["other_id"]).to_numpy()
+    history = pc.index_in(entries["user_id"], histories["user_id"]).to_numpy()
+    return (np.cumsum(lengths) - lengths)[history], lengths[history]
+
+
 def _codes(values: np.ndarray) -> np.ndarray:
     """Number the distinct values from 0."""
     return pc.dictionary_encode(values).indices.to_numpy().astype(np.int64)

@@ -1,10 +1,13 @@
 """Pack and multiply one tile: the ratings that two groups of items have from their common raters.
 
+An entry with a rating of 0 is no part of its user's history; it only asks for partners there.
+
 The module travels to the executors with the functions that use it, so they need no installation.
 """
 
 import sys
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -29,25 +32,40 @@ PARTNERS = {
     "dot_product": "double",
 }
 
+# A tile sends dot products back to the shares whenever it has gathered this many.
+DOTS_PER_DELIVERY = 2**22
+
+_DOTS = pa.schema({"row": pa.int32(), "step": pa.int32(), "dot_product": pa.float64()})
+_BY_PAIR = [("user_id", "ascending"), ("item_id", "ascending")]
+_ROLES = ["asks", "is_long"]
+
 
 def pack_ratings(share: pa.Table) -> Iterator[pa.RecordBatch]:
     """For each tile, the ratings of those of a ``share`` of the users who have a pair in it."""
-    share = share.sort_by([("user_id", "ascending"), ("item_id", "ascending")]).combine_chunks()
+    share = share.sort_by(_BY_PAIR).combine_chunks()
+    return _for_tiles(share, share.select(["item_id", "rating"]))
+
+
+def bundle(share: pa.Table, long_history: int) -> Iterator[pa.RecordBatch]:
+    """A share's entries as one parcel in which each has a fixed row, and ``is_long`` if it is."""
+    number, share = share["share"][0].as_py(), share.drop_columns("share").sort_by(_BY_PAIR)
     user = np.unique(share["user_id"].to_numpy(), return_inverse=True)[1]
-    group, cells = share["group"].to_numpy(), share.select(["item_id", "rating"])
-    rows = {number: np.flatnonzero(group == number) for number in np.unique(group).tolist()}
-    raters = {number: user[own] for number, own in rows.items()}
-    n_rated = {
-        number: np.minimum(np.bincount(own, minlength=user[-1] + 1), 2).astype(np.int8)
-        for number, own in raters.items()
-    }
-    for low, high in combinations_with_replacement(rows, 2):
-        sides = [rows[a][n_rated[b][raters[a]] > (a == b)] for a, b in {(low, high), (high, low)}]
-        sent = np.sort(np.concatenate(sides))
-        if len(sent):
-            is_first = pa.array(np.diff(user[sent], prepend=-1) > 0)
-            entries = cells.take(sent).append_column("starts_history", is_first)
-            yield _parcel(_tile_of(low, high), to_bytes(entries, item_id="BYTE_STREAM_SPLIT"))
+    lengths = np.bincount(user, share["rating"].to_numpy() > 0)
+    marked = share.append_column("is_long", pa.array(lengths[user] > long_history))
+    yield _parcel(number, to_bytes(marked, user_id="PLAIN", item_id="BYTE_STREAM_SPLIT"))
+
+
+def pack_bundles(bundles: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``pack_ratings`` for each bundle, with the place to which an entry's answers must go."""
+    for batch in bundles:
+        for number, content in zip(batch["address"], batch["content"]):
+            share = from_bytes(content).combine_chunks()
+            cells = (
+                share.select(["item_id", "rating", *_ROLES])
+                .append_column("share", pa.repeat(number, len(share)))
+                .append_column("row", pa.array(np.arange(len(share), dtype=np.int32)))
+            )
+            yield from _for_tiles(share, cells, row="DELTA_BINARY_PACKED")
 
 
 def pack_items(items: pa.Table, n_groups: int) -> Iterator[pa.RecordBatch]:
@@ -91,27 +109,125 @@ def choose(
     yield from best.append_column("rank", pa.array(rank, pa.int32())).to_batches(sparse.SLICE_SIZE)
 
 
-def _sides(parcels: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table, pa.Table]]:
-    """Each of a tile's groups with its entries, and its raters' histories in the opposite group."""
-    ratings, items = [], []
+def answer(parcels: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """A tile's ``sparse.dots_for_histories``, packed for the shares that they concern."""
+    gathered, n_gathered = [], 0
+    for _, entries, histories in _sides(parcels):
+        for dots in sparse.dots_for_histories(entries, histories, k):
+            gathered.append(dots)
+            n_gathered += len(dots)
+            if n_gathered >= DOTS_PER_DELIVERY:
+                yield from _for_shares(pa.concat_tables(gathered))
+                gathered, n_gathered = [], 0
+    if n_gathered:
+        yield from _for_shares(pa.concat_tables(gathered))
+
+
+def list_nearest(
+    parcels: Iterable[pa.RecordBatch], k: int, brought: list[str]
+) -> Iterator[pa.RecordBatch]:
+    """From a bundle and its answers, each entry's ``k`` partners with their ``brought`` columns."""
+    entries, dots = _answered(parcels)
+    owners = entries.select(["user_id", "item_id", "square_sum"])
+    others = _as_others(entries, brought)
+    names = [*owners.column_names, *others.column_names, "dot_product", "rank"]
+    for _, own, other, *found in sparse.nearest_in_histories(entries, dots, k):
+        columns = [*owners.take(own).columns, *others.take(other).columns, *found]
+        yield from pa.table(columns, names).to_batches()
+
+
+def sum_nearest(
+    parcels: Iterable[pa.RecordBatch], k: int, brought: list[str], terms: sparse.Terms
+) -> Iterator[pa.RecordBatch]:
+    """Each entry that asks, its user's count and mean, and the sums over its ``list_nearest``."""
+    entries, dots = _answered(parcels)
+    others = _as_others(entries, brought)
+    others = {name: others[name].to_numpy() for name in others.column_names}
+    user = np.unique(entries["user_id"].to_numpy(), return_inverse=True)[1]
+    counts = np.bincount(user, others["other_rating"] > 0).astype(np.int64)
+    means = np.bincount(user, others["other_rating"]) / np.maximum(counts, 1)
+    owners = entries.drop_columns(["square_sum", "group", *_ROLES])
+    for rows, own, other, products, _ in sparse.nearest_in_histories(entries, dots, k):
+        lists = {name: values[other] for name, values in others.items()}
+        lists |= {"square_sum": others["other_square_sum"][own], "dot_product": products}
+        lists["distance"] = sparse.distances(lists)
+        total = partial(np.bincount, own - rows.start, minlength=rows.stop - rows.start)
+        columns = dict(zip(owners.column_names, owners[rows].columns))
+        columns |= {"user_count": counts[user[rows]], "user_mean": means[user[rows]]}
+        columns |= {"n_partners": total()}
+        columns |= {name: total(term).astype(float) for name, term in terms(lists).items()}
+        yield from pa.table(columns).filter(entries["asks"][rows]).to_batches()
+
+
+def _for_tiles(share: pa.Table, cells: pa.Table, **encodings: str) -> Iterator[pa.RecordBatch]:
+    user = np.unique(share["user_id"].to_numpy(), return_inverse=True)[1]
+    group = share["group"].to_numpy()
+    rows = {number: np.flatnonzero(group == number) for number in np.unique(group).tolist()}
+    raters = {number: user[own] for number, own in rows.items()}
+    n_rated = {
+        number: np.minimum(np.bincount(own, minlength=user[-1] + 1), 2).astype(np.int8)
+        for number, own in raters.items()
+    }
+    for low, high in combinations_with_replacement(rows, 2):
+        sides = [rows[a][n_rated[b][raters[a]] > (a == b)] for a, b in {(low, high), (high, low)}]
+        sent = np.sort(np.concatenate(sides))
+        if len(sent):
+            is_first = pa.array(np.diff(user[sent], prepend=-1) > 0)
+            entries = cells.take(sent).append_column("starts_history", is_first)
+            content = to_bytes(entries, item_id="BYTE_STREAM_SPLIT", **encodings)
+            yield _parcel(_tile_of(low, high), content)
+
+
+def _for_shares(dots: pa.Table) -> Iterator[pa.RecordBatch]:
+    share = dots["share"].to_numpy().astype(np.int64)
+    order = np.argsort(share << 32 | dots["row"].to_numpy())
+    dots = dots.drop_columns("share").combine_chunks()
+    numbers, firsts = np.unique(share[order], return_index=True)
+    for number, rows in zip(numbers.tolist(), np.split(order, firsts[1:])):
+        yield _parcel(number, to_bytes(dots.take(rows), row="DELTA_BINARY_PACKED"), of_items=True)
+
+
+def _opened(parcels: Iterable[pa.RecordBatch]) -> tuple[list[pa.Table], list[pa.Table]]:
+    """The tables of entries, and those that tell of their items."""
+    entries, items = [], []
     for batch in parcels:
         for of_items, content in zip(batch["of_items"].to_pylist(), batch["content"]):
-            (items if of_items else ratings).append(from_bytes(content))
-    if not ratings:
+            (items if of_items else entries).append(from_bytes(content))
+    return entries, items
+
+
+def _answered(parcels: Iterable[pa.RecordBatch]) -> tuple[pa.Table, pa.Table]:
+    (entries,), dots = _opened(parcels)
+    return entries.combine_chunks(), pa.concat_tables([_DOTS.empty_table(), *dots])
+
+
+def _as_others(entries: pa.Table, brought: list[str]) -> pa.Table:
+    names = ["other_id", *(f"other_{name}" for name in brought)]
+    return entries.select(["item_id", *brought]).rename_columns(names)
+
+
+def _sides(parcels: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table, pa.Table]]:
+    """Each of a tile's groups with its entries, and its raters' histories in the opposite group."""
+    rows, items = _opened(parcels)
+    if not rows:
         return
-    ratings, items = pa.concat_tables(ratings), pa.concat_tables(items).combine_chunks()
-    rows = (
-        items.take(pc.index_in(ratings["item_id"], items["item_id"]))
-        .append_column("rating", ratings["rating"])
-        .append_column("user_id", pc.cumulative_sum(ratings["starts_history"].cast(pa.int32())))
-    )
-    groups = pc.unique(items["group"]).to_pylist()
-    sides = [rows.filter(pc.equal(rows["group"], group)).combine_chunks() for group in groups]
-    del ratings, rows
+    rows, items = pa.concat_tables(rows), pa.concat_tables(items).combine_chunks()
+    user = pc.cumulative_sum(rows["starts_history"].cast(pa.int32()))
+    place = pc.index_in(rows["item_id"], items["item_id"])
+    rows = rows.append_column("user_id", user)
+    rows = rows.append_column("square_sum", items["square_sum"].take(place))
+    homes, groups = items["group"].take(place), pc.unique(items["group"]).to_pylist()
+    sides = [rows.filter(pc.equal(homes, group)).combine_chunks() for group in groups]
+    brought = ["rating", "item_id", "square_sum", *({"row"} & set(rows.column_names))]
+    del rows
     for group, own, opposite in zip(groups, sides, reversed(sides)):
-        own = own.append_column("weight", own["rating"])
-        entries = own.append_column("asks", pa.repeat(True, len(own)))
-        yield group, entries, as_histories(opposite, ["rating", "item_id", "square_sum"])
+        if "asks" in own.column_names:
+            opposite = opposite.filter(pc.greater(opposite["rating"], 0))
+            own = own.filter(np.isin(own["user_id"].to_numpy(), opposite["user_id"].to_numpy()))
+        else:
+            own = own.append_column("asks", pa.repeat(True, len(own)))
+        if len(own):
+            yield group, own.append_column("weight", own["rating"]), as_histories(opposite, brought)
 
 
 def _tile_of(group: int, other: int) -> int:

@@ -5,28 +5,37 @@ which its user has a pair. The number of groups grows about as the root of the n
 long history is copied far less often than to the blocks of ``partners``, which each need it whole.
 An item's square sum travels once per tile, not with every copy of its ratings.
 
+For lists within histories, a share of the users pairs its own histories. The tiles send back only
+the dot products that other raters add to. Of a long history they send each entry's best partners,
+so its pairs stay spread over the grid.
+
 Ratings must be positive, with one row per user and item, and should come from a stored table.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import count
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.concurrency import task_count
 from reelrank.functions import sparse, tiles
 from reelrank.functions.integers import piece_of
+from reelrank.joins import lookup
 from reelrank.operators.dominant_users import MAX_USERS
-from reelrank.operators.pairs import square_sums
+from reelrank.operators.pairs import as_others, square_sums
 from reelrank.sources.schemas import PAIR
+from reelrank.storage.scratch import materialize
 
 MIN_WORK_PER_TILE, MAX_WORK_PER_TILE = 100_000, 32_000_000
-MIN_RATINGS_PER_SHARE, MAX_RATINGS_PER_SHARE = 100_000, 2_000_000
+MIN_RATINGS_PER_SHARE, MAX_RATINGS_PER_SHARE = 100_000, 1_000_000
+WORK_PER_SHARE = 32_000_000
 RATINGS_PER_TILE = 3_000_000
 MAX_TASKS = 2**16
 
@@ -36,6 +45,7 @@ RATINGS_PER_GROUP = 4_000_000
 _PARTNERS = ", ".join(f"{name} {kind}" for name, kind in tiles.PARTNERS.items())
 
 _Batches = Iterator[pa.RecordBatch]
+_Step = Callable[[_Batches], _Batches]
 
 
 @dataclass(frozen=True)
@@ -43,23 +53,31 @@ class ItemGrid:
     """How ``ratings`` are cut: their items into ``n_groups`` and their users into ``n_shares``.
 
     They are lopsided if a few users cause most of the work. The grid still spreads that work
-    evenly, but a search that can skip most of it is then the quicker one.
+    evenly, but a search that can skip most of it is then the quicker one. They also are if one user
+    alone overfills a share.
     """
 
     ratings: DataFrame
     n_groups: int
     n_shares: int
     is_lopsided: bool
+    has_questions: bool
 
     @classmethod
-    def of(cls, ratings: DataFrame) -> "ItemGrid":
-        """The coarsest grid whose tiles fit a task, judged by the lengths of the histories."""
+    def of(cls, ratings: DataFrame, asked: DataFrame | None = None) -> "ItemGrid":
+        """The coarsest grid whose tiles fit a task, judged by the lengths of the histories.
+
+        Distinct ``asked`` pairs take the ratings' place in ``lists_in_histories``, and suit no
+        other search. They join the ``ratings`` with a rating of 0.
+        """
         spark = ratings.sparkSession
-        histories = ratings.groupBy("user_id").agg(F.count("*").alias("length"))
-        # There are fewer distinct lengths than the root of twice the number of ratings.
-        census = sorted(histories.groupBy("length").count().collect(), reverse=True)
-        lengths, n_users = np.array(census, float).reshape(-1, 2).T
-        n_ratings, work = int(lengths @ n_users), int(lengths**2 @ n_users)
+        if asked is not None:
+            ratings = ratings.select(*PAIR, "rating").union(asked.select(*PAIR, F.lit(0.0)))
+        sizes = F.count("*").alias("length"), F.count_if(F.col("rating") > 0).alias("n_rated")
+        # Histories of different lengths soon add up to all ratings, so this table is small.
+        census = ratings.groupBy("user_id").agg(*sizes).groupBy("n_rated", "length").count()
+        n_rated, lengths, n_users = np.array(sorted(census.collect()), float).reshape(-1, 3).T
+        n_ratings, work = int(lengths @ n_users), int(lengths * n_rated @ n_users)
         least_tiles = task_count(spark, work, MIN_WORK_PER_TILE, MAX_WORK_PER_TILE)
 
         def suffices(n_groups: int) -> bool:
@@ -67,12 +85,15 @@ class ItemGrid:
             n_copies = (lengths * n_reached) @ n_users
             return n_tiles >= max(least_tiles, n_copies / RATINGS_PER_TILE)
 
-        longest = np.repeat(lengths, np.minimum(n_users, MAX_USERS).astype(int))[:MAX_USERS]
+        busiest = np.repeat(lengths * n_rated, np.minimum(n_users, MAX_USERS).astype(int))
+        is_dominated = busiest[-MAX_USERS:].sum() > work / 2
+        n_shares = task_count(spark, n_ratings, MIN_RATINGS_PER_SHARE, MAX_RATINGS_PER_SHARE)
         return cls(
             ratings,
             n_groups=next(filter(suffices, count(ceil(n_ratings / RATINGS_PER_GROUP) or 1))),
-            n_shares=task_count(spark, n_ratings, MIN_RATINGS_PER_SHARE, MAX_RATINGS_PER_SHARE),
-            is_lopsided=bool(longest @ longest > work / 2),
+            n_shares=max(n_shares, work // WORK_PER_SHARE),
+            is_lopsided=bool(is_dominated or lengths.max(initial=0) > MAX_RATINGS_PER_SHARE),
+            has_questions=asked is not None,
         )
 
     def pairs(self, min_cosine: float = 0.0) -> DataFrame:
@@ -98,35 +119,95 @@ class ItemGrid:
             f"{_PARTNERS}, rank int",
         )
 
-    def _in_tiles(
-        self, search: Callable[[_Batches], _Batches], schema: str, unit_length: bool = False
+    def lists_in_histories(self, k: int, details: DataFrame | None = None) -> DataFrame:
+        """For each rating or asked pair, the ``k`` nearest other items that its user rated.
+
+        Gives the pair, ``rank``, ``other_id``, ``dot_product`` and both square sums. A partner
+        brings its rating and its columns of the item table ``details``, prefixed ``other_``.
+        """
+        entries, brought = self._entries(self.ratings.select(*PAIR, "rating"), details)
+        partner = _schema(as_others(entries.select("item_id", *brought)))
+        return self._in_histories(
+            entries,
+            k,
+            lambda parcels: tiles.list_nearest(parcels, k, brought),
+            f"user_id long, item_id long, square_sum double, {partner},"
+            " dot_product double, rank int",
+        )
+
+    def totals_in_histories(self, k: int, details: DataFrame, terms: sparse.Terms) -> DataFrame:
+        """Each rating or asked pair with the sums of ``terms`` over its ``lists_in_histories``.
+
+        It keeps its columns and gains its item's ``details``, ``n_partners``, and the
+        ``user_count`` and ``user_mean`` of the history, which are 0 if there is none.
+        """
+        entries, brought = self._entries(self.ratings, details)
+        own = _schema(entries.drop("square_sum"))
+        sums = ", ".join(f"{name} double" for name in terms(defaultdict(lambda: np.empty(0))))
+        return self._in_histories(
+            entries,
+            k,
+            lambda parcels: tiles.sum_nearest(parcels, k, brought, terms),
+            f"{own}, user_count long, user_mean double, n_partners long, {sums}",
+        )
+
+    def _entries(self, rows: DataFrame, details: DataFrame | None) -> tuple[DataFrame, list[str]]:
+        """The ``rows`` with their items' columns, and the columns that a partner brings."""
+        items = square_sums(self.ratings)
+        if details is not None:
+            items = items.join(details, "item_id", "left")
+        return lookup(rows, items, "item_id", "left"), ["rating", *items.drop("item_id").columns]
+
+    def _in_histories(self, entries: DataFrame, k: int, finish: _Step, schema: str) -> DataFrame:
+        # Beyond this length, k partners from each tile are fewer than the history itself.
+        long_history = k * self.n_groups
+        asks = F.col("rating") == 0 if self.has_questions else F.lit(True)
+        bundle = partial(tiles.bundle, long_history=long_history)
+        bundles = materialize(self._per_share(entries.withColumn("asks", asks), bundle))
+        packed = bundles.mapInArrow(tiles.pack_bundles, tiles.SCHEMA)
+        answers = self._per_tile(packed, lambda parcels: tiles.answer(parcels, k), tiles.SCHEMA)
+        return _per_number(bundles.union(answers), "address", self.n_shares, finish, schema)
+
+    def _in_tiles(self, search: _Step, schema: str, unit_length: bool = False) -> DataFrame:
+        packed = self._per_share(self.ratings.select(*PAIR, "rating"), tiles.pack_ratings)
+        return self._per_tile(packed, search, schema, unit_length)
+
+    def _per_share(self, entries: DataFrame, pack: Callable[[pa.Table], _Batches]) -> DataFrame:
+        def pack_share(rows: _Batches) -> _Batches:
+            return pack(pa.Table.from_batches(rows))
+
+        share = piece_of("user_id", F.lit(self.n_shares))
+        placed = entries.withColumns({"group": self._group(), "share": share})
+        return _per_number(placed, "share", self.n_shares, pack_share, tiles.SCHEMA)
+
+    def _per_tile(
+        self, packed: DataFrame, search: _Step, schema: str, unit_length: bool = False
     ) -> DataFrame:
         n_groups = self.n_groups
 
-        def pack_ratings(rows: _Batches) -> _Batches:
-            return tiles.pack_ratings(pa.Table.from_batches(rows))
-
         def pack_items(rows: _Batches) -> _Batches:
             return tiles.pack_items(pa.Table.from_batches(rows), n_groups)
 
-        group = piece_of("item_id", F.lit(n_groups)).alias("group")
-        share = piece_of("user_id", F.lit(self.n_shares)).alias("share")
-        cells = self.ratings.select(*PAIR, "rating", group, share)
-        items = square_sums(self.ratings).select("*", group)
+        items = square_sums(self.ratings).withColumn("group", self._group())
         if unit_length:
             items = items.withColumn("square_sum", F.lit(1.0))
-        parcels = _per_number(cells, "share", self.n_shares, pack_ratings, tiles.SCHEMA).union(
-            _per_number(items, "group", n_groups, pack_items, tiles.SCHEMA)
-        )
+        parcels = packed.union(_per_number(items, "group", n_groups, pack_items, tiles.SCHEMA))
         return _per_number(parcels, "address", _n_tiles(n_groups), search, schema)
 
+    def _group(self) -> Column:
+        return piece_of("item_id", F.lit(self.n_groups))
+
+
+def _schema(rows: DataFrame) -> str:
+    return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+
 
 def _n_tiles(n_groups: int) -> int:
     return n_groups * (n_groups + 1) // 2
 
 
 def _per_number(
-    rows: DataFrame, number: str, n_numbers: int, step: Callable[[_Batches], _Batches], schema: str
+    rows: DataFrame, number: str, n_numbers: int, step: _Step, schema: str
 ) -> DataFrame:
     """Apply ``step`` to the rows of each ``number`` from 0, dealing those evenly to the tasks."""
 

@@ -6,6 +6,7 @@ All functions expect one positive rating per user and item. A missing rating cou
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.operators.item_grid import ItemGrid
 from reelrank.operators.ordering import top_per_group
 from reelrank.operators.pairs import similarity, square_sums, squared_distance
 from reelrank.operators.partners import PartnerSearch
@@ -61,7 +62,11 @@ def neighbors_in_history(
     columns of the item table ``details`` come along with the prefix ``neighbor_``.
     """
     brought = ["id", "rating", *([] if details is None else details.drop("item_id").columns)]
-    partners = PartnerSearch(k, "euclidean").per_pair(ratings, asked, details)
+    search, grid = PartnerSearch(k, "euclidean"), ItemGrid.of(ratings, asked)
+    if grid.is_lopsided:
+        partners = search.per_pair(ratings, asked, details)
+    else:
+        partners = grid.lists_in_histories(k, details)
     return partners.select(
         *PAIR,
         "rank",

@@ -2,11 +2,12 @@
 
 from dataclasses import replace
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
-from reelrank.operators import item_grid, partners
+from reelrank.operators import item_grid, neighbors, partners
 from reelrank.operators.item_grid import ItemGrid
 from reelrank.storage.scratch import materialize
 from tests.helpers import assert_rows, frame, measured, rows_of
@@ -14,6 +15,7 @@ from tests.samples import as_ratings, skewed_matrix
 
 MATRIX = skewed_matrix(seed=3)
 TOTALS = ["item_id", "other_id", "n_common", "dot_product", "square_sum", "other_square_sum"]
+ASKED = [(0, 0), (0, 39), (5, 21), (59, 39), (59, 3), (3, 40), (60, 1), (3, 7), (3, 8)]
 
 _random = np.random.default_rng(0)
 LONG = _random.integers(1, 11, (300, 400)) / 2 * (_random.random((300, 400)) < 0.3)
@@ -59,3 +61,27 @@ def test_all_pairs_take_few_copies_of_a_long_history(spark, long_histories, many
         total = partners.item_pairs(long_histories).groupBy().sum("dot_product").first()[0]
     assert total == np.triu(LONG.T @ LONG, 1).sum()
     assert shuffled.n_bytes < LONG_WORK / 3
+
+
+@pytest.mark.parametrize(("n_groups", "k"), [(1, 50), (3, 2)])
+@pytest.mark.parametrize("asked", [None, ASKED])
+def test_short_and_long_histories_get_their_nearest_items(spark, ratings, n_groups, k, asked):
+    matrix = np.pad(MATRIX, (0, 1))
+    dots, expected = matrix.T @ matrix, []
+    for user, item in asked or np.argwhere(matrix).tolist():
+        others = [j for j in np.flatnonzero(matrix[user]).tolist() if j != item]
+        nearest = sorted((dots[j, j] - 2 * dots[item, j], j) for j in others)[:k]
+        for rank, (_, j) in enumerate(nearest, 1):
+            expected.append((user, item, rank, j, matrix[user, j], dots[item, j]))
+    questions = frame(spark, asked, "user_id long, item_id long") if asked else None
+    grid = replace(ItemGrid.of(ratings, questions), n_groups=n_groups, n_shares=3)
+    columns = ["user_id", "item_id", "rank", "other_id", "other_rating", "dot_product"]
+    assert_rows(grid.lists_in_histories(k).select(columns), expected)
+
+
+def test_lists_in_histories_need_no_copies_of_whole_histories(long_histories):
+    by_blocks = partners.PartnerSearch(1).per_pair(long_histories)
+    expected = rows_of(by_blocks.select("user_id", "item_id", "other_id", "other_rating"))
+    with patch.object(partners.PartnerSearch, "per_pair", side_effect=AssertionError):
+        found = neighbors.neighbors_in_history(long_histories, 1)
+    assert_rows(found.drop("rank", "distance"), expected)
