@@ -7,7 +7,7 @@ from unittest.mock import patch
 import numpy as np
 import pytest
 
-from reelrank.operators import item_grid, neighbors, partners
+from reelrank.operators import adjustment, item_grid, neighbors, partners
 from reelrank.operators.item_grid import ItemGrid
 from reelrank.storage.scratch import materialize
 from tests.helpers import assert_rows, frame, measured, rows_of
@@ -85,3 +85,25 @@ def test_lists_in_histories_need_no_copies_of_whole_histories(long_histories):
     with patch.object(partners.PartnerSearch, "per_pair", side_effect=AssertionError):
         found = neighbors.neighbors_in_history(long_histories, 1)
     assert_rows(found.drop("rank", "distance"), expected)
+
+
+@pytest.fixture(scope="module")
+def even_ratings(spark):
+    random = np.random.default_rng(1)
+    stars = random.integers(1, 11, (200, 40)) / 2 * (random.random((200, 40)) < 0.1)
+    return materialize(frame(spark, as_ratings(stars)))
+
+
+def assert_same_without_blocks(job):
+    with patch.object(item_grid, "MAX_RATINGS_PER_SHARE", 1):
+        by_blocks = job()
+    with patch.object(partners.PartnerSearch, "per_pair", side_effect=AssertionError):
+        by_grid = job()
+    assert by_grid.dtypes == by_blocks.dtypes
+    assert_rows(by_grid, rows_of(by_blocks))
+    return by_grid
+
+
+def test_offsets_are_not_joined_back_to_their_ratings(even_ratings):
+    offsets = assert_same_without_blocks(lambda: adjustment.with_neighbor_offsets(even_ratings, 3))
+    assert "Join" not in offsets._jdf.queryExecution().executedPlan().toString()
