@@ -107,3 +107,9 @@ def assert_same_without_blocks(job):
 def test_offsets_are_not_joined_back_to_their_ratings(even_ratings):
     offsets = assert_same_without_blocks(lambda: adjustment.with_neighbor_offsets(even_ratings, 3))
     assert "Join" not in offsets._jdf.queryExecution().executedPlan().toString()
+
+
+def test_predictions_need_no_copies_of_whole_histories(spark, even_ratings):
+    known = [(user, item, 3.0, 0) for user in range(0, 200, 3) for item in (user % 40, 7)]
+    rows = frame(spark, [*known, *known[:5], (999, 1, 3.0, 0), (3, 999, 3.0, 0), (None, 1, 3.0, 0)])
+    assert_same_without_blocks(lambda: adjustment.predict_from_neighbors(rows, even_ratings, 3))
