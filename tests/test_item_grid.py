@@ -113,3 +113,8 @@ def test_predictions_need_no_copies_of_whole_histories(spark, even_ratings):
     known = [(user, item, 3.0, 0) for user in range(0, 200, 3) for item in (user % 40, 7)]
     rows = frame(spark, [*known, *known[:5], (999, 1, 3.0, 0), (3, 999, 3.0, 0), (None, 1, 3.0, 0)])
     assert_same_without_blocks(lambda: adjustment.predict_from_neighbors(rows, even_ratings, 3))
+
+
+def test_a_user_who_asks_about_everything_stays_in_the_grid(spark, even_ratings):
+    rows = frame(spark, [(3, item) for item in range(150)], "user_id long, item_id long")
+    assert_same_without_blocks(lambda: adjustment.predict_from_neighbors(rows, even_ratings, 2))
