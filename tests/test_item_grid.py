@@ -118,3 +118,7 @@ def test_predictions_need_no_copies_of_whole_histories(spark, even_ratings):
 def test_a_user_who_asks_about_everything_stays_in_the_grid(spark, even_ratings):
     rows = frame(spark, [(3, item) for item in range(150)], "user_id long, item_id long")
     assert_same_without_blocks(lambda: adjustment.predict_from_neighbors(rows, even_ratings, 2))
+
+
+def test_shifted_ratings_need_no_copies_of_whole_histories(even_ratings):
+    assert_same_without_blocks(lambda: adjustment.shifted(even_ratings.drop("ts"), 3))
