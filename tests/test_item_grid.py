@@ -122,3 +122,8 @@ def test_a_user_who_asks_about_everything_stays_in_the_grid(spark, even_ratings)
 
 def test_shifted_ratings_need_no_copies_of_whole_histories(even_ratings):
     assert_same_without_blocks(lambda: adjustment.shifted(even_ratings.drop("ts"), 3))
+
+
+def test_normalized_ratings_keep_their_columns_without_copies_of_histories(even_ratings):
+    rows = even_ratings.selectExpr("user_id", "item_id", "rating", "user_id * item_id AS ts")
+    assert_same_without_blocks(lambda: adjustment.normalized(rows, 3, "swapped"))
