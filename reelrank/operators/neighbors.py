@@ -43,7 +43,7 @@ def euclidean_neighbors(ratings: DataFrame, k: int, targets: DataFrame | None =
 
 def cosine_neighbors(ratings: DataFrame, k: int) -> DataFrame:
     """For every item, the ``k`` most similar of the items that share a rater with it."""
-    partners = PartnerSearch(k, "cosine").per_item(ratings)
+    partners = PartnerSearch(k, "cosine").for_all_items(ratings)
     return partners.select(
         "item_id",
         "rank",

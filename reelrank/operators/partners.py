@@ -78,6 +78,13 @@ class PartnerSearch:
         if self.totals and self.k is None:
             raise ValueError("Only lists of k partners can be summed")
 
+    def for_all_items(self, ratings: DataFrame, unit_length: bool = False) -> DataFrame:
+        """The rows of ``per_item``, from an ``ItemGrid`` unless a few users cause most work."""
+        grid = ItemGrid.of(ratings)
+        if self.k is None or grid.is_lopsided:
+            return self.per_item(ratings, unit_length=unit_length)
+        return grid.closest(self.k, self.measure, unit_length)
+
     def per_item(
         self, ratings: DataFrame, targets: DataFrame | None = None, unit_length: bool = False
     ) -> DataFrame:

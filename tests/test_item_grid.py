@@ -127,3 +127,25 @@ def test_shifted_ratings_need_no_copies_of_whole_histories(even_ratings):
 def test_normalized_ratings_keep_their_columns_without_copies_of_histories(even_ratings):
     rows = even_ratings.selectExpr("user_id", "item_id", "rating", "user_id * item_id AS ts")
     assert_same_without_blocks(lambda: adjustment.normalized(rows, 3, "swapped"))
+
+
+@pytest.mark.parametrize("measure", ["cosine", "euclidean"])
+def test_tiles_and_blocks_choose_the_same_partners(ratings, measure):
+    grid = replace(ItemGrid.of(ratings), n_groups=4, n_shares=2)
+    expected = partners.PartnerSearch(3, measure).per_item(ratings).select(*TOTALS, "rank")
+    assert_rows(grid.closest(3, measure).select(*TOTALS, "rank"), rows_of(expected))
+
+
+def test_only_a_few_overwhelming_users_make_a_grid_lopsided(spark, long_histories):
+    everything = frame(spark, [(-1, item, 3.0, 0) for item in range(3_000)])
+    assert not ItemGrid.of(long_histories).is_lopsided
+    assert ItemGrid.of(long_histories.union(everything)).is_lopsided
+
+
+def test_cosine_lists_take_few_copies_of_a_long_history(spark, long_histories, many_tasks):
+    units = LONG / np.linalg.norm(LONG, axis=0)
+    nearest = (units.T @ units - np.eye(400)).argmax(axis=1).tolist()
+    with measured(spark) as shuffled:
+        found = neighbors.cosine_neighbors(long_histories, 1)
+        assert_rows(found.select("item_id", "neighbor_id"), enumerate(nearest))
+    assert shuffled.n_bytes < LONG_WORK / 3
