@@ -9,8 +9,9 @@ import pytest
 
 from reelrank.operators import adjustment, item_grid, neighbors, partners
 from reelrank.operators.item_grid import ItemGrid
+from reelrank.plans.similarity import neighbor_graph_clusters
 from reelrank.storage.scratch import materialize
-from tests.helpers import assert_rows, frame, measured, rows_of
+from tests.helpers import assert_rows, deliver, frame, measured, rows_of
 from tests.samples import as_ratings, skewed_matrix
 
 MATRIX = skewed_matrix(seed=3)
@@ -149,3 +150,11 @@ def test_cosine_lists_take_few_copies_of_a_long_history(spark, long_histories, m
         found = neighbors.cosine_neighbors(long_histories, 1)
         assert_rows(found.select("item_id", "neighbor_id"), enumerate(nearest))
     assert shuffled.n_bytes < LONG_WORK / 3
+
+
+def test_clusters_need_no_copies_of_whole_histories(spark, tmp_path):
+    rows = [(user, user % 2 * 10 + at, 3.0, 0) for user in range(20) for at in (1, 2)]
+    deliver(tmp_path, "ratings", rows)
+    with patch.object(partners.PartnerSearch, "per_item", side_effect=AssertionError):
+        clusters = neighbor_graph_clusters(spark, str(tmp_path))
+    assert_rows(clusters.select("item_id", "cluster_id"), [(1, 1), (2, 1), (11, 11), (12, 11)])
