@@ -31,7 +31,11 @@ def euclidean_neighbors(ratings: DataFrame, k: int, targets: DataFrame | None =
         .select("item_id", "square_sum", F.inline("fallbacks"), "dot_product")
         .where(F.col("item_id") != F.col("other_id"))
     )
-    partners = PartnerSearch(k, "euclidean").per_item(ratings, targets)
+    search = PartnerSearch(k, "euclidean")
+    if targets is None:
+        partners = search.for_all_items(ratings)
+    else:
+        partners = search.per_item(ratings, targets)
     distances = (
         strangers.union(partners.select(strangers.columns))
         .groupBy("item_id", F.col("other_id").alias("neighbor_id"))

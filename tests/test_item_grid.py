@@ -158,3 +158,13 @@ def test_clusters_need_no_copies_of_whole_histories(spark, tmp_path):
     with patch.object(partners.PartnerSearch, "per_item", side_effect=AssertionError):
         clusters = neighbor_graph_clusters(spark, str(tmp_path))
     assert_rows(clusters.select("item_id", "cluster_id"), [(1, 1), (2, 1), (11, 11), (12, 11)])
+
+
+def test_euclidean_lists_take_few_copies_of_a_long_history(spark, long_histories, many_tasks):
+    costs = (LONG**2).sum(axis=0) - 2 * LONG.T @ LONG
+    np.fill_diagonal(costs, np.inf)
+    nearest = costs.argmin(axis=1).tolist()
+    with measured(spark) as shuffled:
+        found = neighbors.euclidean_neighbors(long_histories, 1)
+        assert_rows(found.select("item_id", "neighbor_id"), enumerate(nearest))
+    assert shuffled.n_bytes < LONG_WORK / 3
