@@ -1,17 +1,23 @@
 """Keep the cluster's task slots busy."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from math import ceil
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Argument = TypeVar("Argument")
 Result = TypeVar("Result")
 
+Batches = Iterator[pa.RecordBatch]
+Step = Callable[[Batches], Batches]
+
+MAX_TASKS = 2**16
+
 
 def task_count(spark: SparkSession, work: int, min_share: int, max_share: int) -> int:
     """How many tasks should share ``work``: none above ``max_share``, and no slot left idle.
@@ -22,6 +28,16 @@ def task_count(spark: SparkSession, work: int, min_share: int, max_share: int) -
     return max(ceil(work / max_share), min(ceil(work / min_share), n_slots), 1)
 
 
+def per_number(rows: DataFrame, number: str, n_numbers: int, step: Step, schema: str) -> DataFrame:
+    """Apply ``step`` to the rows of each ``number`` from 0, dealing those evenly to the tasks."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from step(batches)
+
+    dealt = rows.repartitionById(min(n_numbers, MAX_TASKS), number)
+    return dealt.groupBy(number).applyInArrow(apply, schema)
+
+
 def map_concurrently(
     spark: SparkSession,
     action: Callable[[Argument], Result],

@@ -1,18 +1,25 @@
 """The bias-only model: a rating is explained by the global, user and item means."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.concurrency import map_concurrently
+from reelrank.concurrency import map_concurrently, per_number, task_count
+from reelrank.functions import sweeps as halves
+from reelrank.functions.integers import piece_of
 from reelrank.joins import lookup
 from reelrank.operators.ordering import with_mean_before
 from reelrank.operators.statistics import global_mean, rating_stats
+from reelrank.sources.schemas import PAIR
 from reelrank.storage.outputs import Change, Note, OutputFolder, Replace
 from reelrank.storage.scratch import materialize
+from reelrank.tuning import small_tasks
 
 SWEEPS_PER_QUERY = 3
+MIN_RATINGS_PER_SHARE, MAX_RATINGS_PER_SHARE = 500_000, 4_000_000
 
 
 def baseline() -> Column:
@@ -129,12 +136,43 @@ def with_baseline_of_earlier_years(ratings: DataFrame) -> DataFrame:
 def alternating_biases(ratings: DataFrame, sweeps: int) -> DataFrame:
     """Fit item and user biases in turn, each to what the other side leaves unexplained.
 
-    Gives ``kind``, ``entity_id``, ``n_ratings`` and ``bias``. A few sweeps at a time form one
-    query, in which Spark shuffles the ratings once per side and reuses that.
+    Gives ``kind``, ``entity_id``, ``n_ratings`` and ``bias``. Users are dealt into shares of
+    bounded size, so more ratings make more tasks, not larger ones. A user's bias never leaves its
+    share, which exchanges only one total and one bias per item and sweep.
     """
     if sweeps < 1:
         raise ValueError("At least one sweep is needed")
     excess = F.col("rating") - F.lit(global_mean(ratings))
+    lengths = ratings.groupBy("user_id").count()
+    n_ratings, longest = lengths.agg(F.sum("count"), F.max("count")).first()
+    if not n_ratings or longest > MAX_RATINGS_PER_SHARE:
+        return _alternate_by_joins(ratings, excess, sweeps)
+    spark = ratings.sparkSession
+    n_tasks = task_count(spark, n_ratings, MIN_RATINGS_PER_SHARE, MAX_RATINGS_PER_SHARE)
+    share, group = (piece_of(key, F.lit(n_tasks)) for key in PAIR)
+    rows = ratings.select(*PAIR, excess.alias("excess"), share.alias("share"), group.alias("group"))
+    shares = materialize(per_number(rows, "share", n_tasks, halves.bundle, halves.SCHEMA))
+
+    def fit(half: Callable, messages: DataFrame, is_last: bool = False) -> DataFrame:
+        schema = halves.BIASES if is_last else halves.SCHEMA
+        return per_number(messages, "address", n_tasks, partial(half, is_last=is_last), schema)
+
+    messages = shares
+    for sweeps_left in reversed(range(sweeps)):
+        totals = fit(halves.fit_users, messages)
+        if sweeps_left % SWEEPS_PER_QUERY == 0:
+            totals = materialize(totals)
+        messages = shares.union(fit(halves.fit_items, totals))
+    users = fit(halves.fit_users, messages, is_last=True)
+    return stack_sides(users, fit(halves.fit_items, totals, is_last=True))
+
+
+def _alternate_by_joins(ratings: DataFrame, excess: Column, sweeps: int) -> DataFrame:
+    """The rows of ``alternating_biases`` for histories of any length, at the price of more shuffle.
+
+    A few sweeps at a time form one query, in which Spark shuffles the ratings once per side and
+    reuses that.
+    """
 
     def refit(key: str, others: DataFrame, other_key: str) -> DataFrame:
         rows = lookup(ratings, others, other_key, "left")
@@ -144,11 +182,12 @@ def alternating_biases(ratings: DataFrame, sweeps: int) -> DataFrame:
 
     items = rating_stats(ratings.withColumn("rating", excess), "item_id")
     items = items.withColumnRenamed("mean_rating", "bias")
-    for sweeps_left in reversed(range(sweeps - 1)):
-        items = refit("item_id", refit("user_id", items, "item_id"), "user_id")
-        if sweeps_left % SWEEPS_PER_QUERY == 0:
-            items = materialize(items)
-    return stack_sides(refit("user_id", items, "item_id"), items)
+    with small_tasks(ratings):
+        for sweeps_left in reversed(range(sweeps - 1)):
+            items = refit("item_id", refit("user_id", items, "item_id"), "user_id")
+            if sweeps_left % SWEEPS_PER_QUERY == 0:
+                items = materialize(items)
+        return materialize(stack_sides(refit("user_id", items, "item_id"), items))
 
 
 def stack_sides(users: DataFrame, items: DataFrame, user_kind: str = "user") -> DataFrame:

@@ -13,7 +13,7 @@ Ratings must be positive, with one row per user and item, and should come from a
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from itertools import count
@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.concurrency import task_count
+from reelrank.concurrency import Batches, Step, per_number, task_count
 from reelrank.functions import sparse, tiles
 from reelrank.functions.integers import piece_of
 from reelrank.joins import lookup
@@ -37,16 +37,12 @@ MIN_WORK_PER_TILE, MAX_WORK_PER_TILE = 100_000, 32_000_000
 MIN_RATINGS_PER_SHARE, MAX_RATINGS_PER_SHARE = 100_000, 1_000_000
 WORK_PER_SHARE = 32_000_000
 RATINGS_PER_TILE = 3_000_000
-MAX_TASKS = 2**16
 
 # An item that nearly everybody rated draws all ratings of the opposite group into its tiles.
 RATINGS_PER_GROUP = 4_000_000
 
 _PARTNERS = ", ".join(f"{name} {kind}" for name, kind in tiles.PARTNERS.items())
 
-_Batches = Iterator[pa.RecordBatch]
-_Step = Callable[[_Batches], _Batches]
-
 
 @dataclass(frozen=True)
 class ItemGrid:
@@ -111,7 +107,7 @@ class ItemGrid:
         proposals = self._in_tiles(
             lambda parcels: tiles.propose(parcels, k, measure), tiles.SCHEMA, unit_length
         )
-        return _per_number(
+        return per_number(
             proposals,
             "address",
             self.n_groups,
@@ -158,7 +154,7 @@ class ItemGrid:
             items = items.join(details, "item_id", "left")
         return lookup(rows, items, "item_id", "left"), ["rating", *items.drop("item_id").columns]
 
-    def _in_histories(self, entries: DataFrame, k: int, finish: _Step, schema: str) -> DataFrame:
+    def _in_histories(self, entries: DataFrame, k: int, finish: Step, schema: str) -> DataFrame:
         # Beyond this length, k partners from each tile are fewer than the history itself.
         long_history = k * self.n_groups
         asks = F.col("rating") == 0 if self.has_questions else F.lit(True)
@@ -166,33 +162,33 @@ class ItemGrid:
         bundles = materialize(self._per_share(entries.withColumn("asks", asks), bundle))
         packed = bundles.mapInArrow(tiles.pack_bundles, tiles.SCHEMA)
         answers = self._per_tile(packed, lambda parcels: tiles.answer(parcels, k), tiles.SCHEMA)
-        return _per_number(bundles.union(answers), "address", self.n_shares, finish, schema)
+        return per_number(bundles.union(answers), "address", self.n_shares, finish, schema)
 
-    def _in_tiles(self, search: _Step, schema: str, unit_length: bool = False) -> DataFrame:
+    def _in_tiles(self, search: Step, schema: str, unit_length: bool = False) -> DataFrame:
         packed = self._per_share(self.ratings.select(*PAIR, "rating"), tiles.pack_ratings)
         return self._per_tile(packed, search, schema, unit_length)
 
-    def _per_share(self, entries: DataFrame, pack: Callable[[pa.Table], _Batches]) -> DataFrame:
-        def pack_share(rows: _Batches) -> _Batches:
+    def _per_share(self, entries: DataFrame, pack: Callable[[pa.Table], Batches]) -> DataFrame:
+        def pack_share(rows: Batches) -> Batches:
             return pack(pa.Table.from_batches(rows))
 
         share = piece_of("user_id", F.lit(self.n_shares))
         placed = entries.withColumns({"group": self._group(), "share": share})
-        return _per_number(placed, "share", self.n_shares, pack_share, tiles.SCHEMA)
+        return per_number(placed, "share", self.n_shares, pack_share, tiles.SCHEMA)
 
     def _per_tile(
-        self, packed: DataFrame, search: _Step, schema: str, unit_length: bool = False
+        self, packed: DataFrame, search: Step, schema: str, unit_length: bool = False
     ) -> DataFrame:
         n_groups = self.n_groups
 
-        def pack_items(rows: _Batches) -> _Batches:
+        def pack_items(rows: Batches) -> Batches:
             return tiles.pack_items(pa.Table.from_batches(rows), n_groups)
 
         items = square_sums(self.ratings).withColumn("group", self._group())
         if unit_length:
             items = items.withColumn("square_sum", F.lit(1.0))
-        parcels = packed.union(_per_number(items, "group", n_groups, pack_items, tiles.SCHEMA))
-        return _per_number(parcels, "address", _n_tiles(n_groups), search, schema)
+        parcels = packed.union(per_number(items, "group", n_groups, pack_items, tiles.SCHEMA))
+        return per_number(parcels, "address", _n_tiles(n_groups), search, schema)
 
     def _group(self) -> Column:
         return piece_of("item_id", F.lit(self.n_groups))
@@ -204,15 +200,3 @@ def _schema(rows: DataFrame) -> str:
 
 def _n_tiles(n_groups: int) -> int:
     return n_groups * (n_groups + 1) // 2
-
-
-def _per_number(
-    rows: DataFrame, number: str, n_numbers: int, step: _Step, schema: str
-) -> DataFrame:
-    """Apply ``step`` to the rows of each ``number`` from 0, dealing those evenly to the tasks."""
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from step(batches)
-
-    dealt = rows.repartitionById(min(n_numbers, MAX_TASKS), number)
-    return dealt.groupBy(number).applyInArrow(apply, schema)

@@ -39,6 +39,10 @@ def small_tasks(rows: DataFrame) -> AbstractContextManager[None]:
         {
             "spark.sql.files.maxPartitionBytes": str(BYTES_PER_SMALL_TASK),
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(BYTES_PER_SMALL_TASK),
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(
+                2 * BYTES_PER_SMALL_TASK
+            ),
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
             "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(n_partitions),
         },
     )

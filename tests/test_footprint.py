@@ -2,13 +2,15 @@
 
 from time import monotonic
 
+import numpy as np
 import pytest
 
 from reelrank import tuning
+from reelrank.operators import bias
 from reelrank.plans import matrix
 from reelrank.storage.outputs import OutputFolder
 from reelrank.storage.scratch import materialize
-from tests.helpers import assert_rows, measured, rows_of, session_settings
+from tests.helpers import assert_rows, frame, measured, rows_of, session_settings
 
 
 @pytest.mark.parametrize("is_output", [False, True])
@@ -37,3 +39,27 @@ def test_more_ratings_make_more_tasks_instead_of_larger_ones(spark, data_dir, mo
         with measured(spark) as figures:
             assert_rows(job(spark, data_dir), expected)
     assert figures.n_tasks > 16
+
+
+@pytest.mark.parametrize("ratings_per_share", [50, 1])
+def test_biases_are_fitted_in_more_tasks_instead_of_larger_ones(
+    spark, monkeypatch, ratings_per_share
+):
+    """Under the second limit, histories overfill a share and the fit takes joins."""
+    random = np.random.default_rng(0)
+    user, item = random.permutation(900) % 100, random.permutation(900) % 30
+    stars = random.integers(1, 11, 900) / 2
+    excess, user_bias = stars - stars.mean(), np.zeros(100)
+    for _ in range(2):
+        item_bias = np.bincount(item, excess - user_bias[user]) / 30
+        user_bias = np.bincount(user, excess - item_bias[item]) / 9
+    expected = [("user", at, 9, value) for at, value in enumerate(user_bias)]
+    expected += [("item", at, 30, value) for at, value in enumerate(item_bias)]
+    ratings = frame(spark, list(zip(user.tolist(), item.tolist(), stars.tolist(), range(900))))
+    monkeypatch.setattr(bias, "MAX_RATINGS_PER_SHARE", ratings_per_share)
+    monkeypatch.setattr(tuning, "ROWS_PER_SMALL_TASK", 30)
+    monkeypatch.setattr(tuning, "BYTES_PER_SMALL_TASK", 100)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": 1}):
+        with measured(spark) as figures:
+            assert_rows(bias.alternating_biases(ratings, 2), expected)
+    assert figures.n_tasks > 16
