@@ -11,7 +11,7 @@ from reelrank.concurrency import map_concurrently, per_number, task_count
 from reelrank.functions import sweeps as halves
 from reelrank.functions.integers import piece_of
 from reelrank.joins import lookup
-from reelrank.operators.ordering import with_mean_before
+from reelrank.operators.ordering import is_crowded, with_totals_before
 from reelrank.operators.statistics import global_mean, rating_stats
 from reelrank.sources.schemas import PAIR
 from reelrank.storage.outputs import Change, Note, OutputFolder, Replace
@@ -110,9 +110,14 @@ class BiasModel:
 
 def with_past_baseline(ratings: DataFrame) -> DataFrame:
     """Add to each rating the counts, means and baseline of the strictly earlier ratings."""
-    rows = ratings
-    for name, keys in {"user": ["user_id"], "item": ["item_id"], "global": []}.items():
-        rows = with_mean_before(rows, ratings, keys, name)
+    keys = {"user": "user_id", "item": "item_id", "global": None}
+    rows, crowded = ratings, is_crowded(ratings)
+    for name, key in keys.items():
+        rows = with_totals_before(rows, ratings, key, name, crowded)
+    # Sums of stars compress far better than means, so they are divided after the last shuffle.
+    for name in keys:
+        rows = rows.withColumn(f"{name}_sum", F.try_divide(f"{name}_sum", f"{name}_count"))
+        rows = rows.withColumnRenamed(f"{name}_sum", f"{name}_mean")
     return rows.drop("global_count").withColumn("baseline", baseline())
 
 

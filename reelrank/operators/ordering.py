@@ -15,6 +15,13 @@ _ROW_BITS = 33
 # Running totals restart every 2^20 seconds, which is about twelve days.
 _PERIOD_BITS = 20
 
+# A key is frequent if it has more than one in this many rows, so there are fewer such keys.
+_MAX_FREQUENT = 256
+
+# The rows of a frequent key are cut into steps of 2^16 seconds, which is about 18 hours.
+_STEP_BITS = 16
+ROWS_PER_WINDOW = 500_000
+
 
 def top_rows(rows: DataFrame, order: Order, k: int, place: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order``, numbered from 1. Each task passes on only its best k."""
@@ -86,14 +93,49 @@ def totals_before(ratings: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def with_mean_before(
-    rows: DataFrame, ratings: DataFrame, keys: Sequence[str], name: str
+def is_crowded(ratings: DataFrame) -> Column:
+    """Whether a row's step of time holds too many of the ``ratings`` for one window."""
+    step = F.shiftright("ts", _STEP_BITS)
+    return step.isin(_frequent(ratings, step, ROWS_PER_WINDOW))
+
+
+def with_totals_before(
+    rows: DataFrame, ratings: DataFrame, key: str | None, name: str, crowded: Column
 ) -> DataFrame:
-    """Add ``<name>_count`` and ``<name>_mean`` of the strictly earlier ratings with equal keys."""
-    past = totals_before(ratings, keys).select(
-        *keys,
-        "ts",
-        F.col("n_before").alias(f"{name}_count"),
-        F.try_divide("sum_before", "n_before").alias(f"{name}_mean"),
+    """Add ``<name>_count`` and ``<name>_sum`` of the strictly earlier ratings with an equal key.
+
+    ``rows`` are the ``ratings`` with any further columns, and are shuffled once. A window runs over
+    all rows of an ordinary key. Those of a frequent key, or of none, are cut into steps of time,
+    each starting from its ``totals_before``. In a ``crowded`` step, they look up their own second.
+    """
+    keys = [key] if key else []
+    is_cut = F.col(key).isin(_frequent(ratings, F.col(key))) if key else F.lit(True)
+    step_start = F.shiftleft(F.shiftright("ts", _STEP_BITS), _STEP_BITS)
+    start = F.when(~is_cut, 0).when(crowded, F.col("ts")).otherwise(step_start)
+    earlier = totals_before(ratings.where(is_cut).withColumn("ts", start), keys)
+    earlier, piece = earlier.withColumnRenamed("ts", "_start"), [*keys, "_start"]
+    placed = rows.withColumn("_start", start)
+
+    def with_totals(joined: DataFrame, n_within: Column, sum_within: Column) -> DataFrame:
+        return joined.select(
+            *rows.columns,
+            (F.coalesce("n_before", F.lit(0)) + n_within).alias(f"{name}_count"),
+            (F.coalesce("sum_before", F.lit(0.0)) + sum_within).alias(f"{name}_sum"),
+        )
+
+    so_far = Window.partitionBy(*piece).orderBy("ts")
+    same_second = so_far.rangeBetween(Window.currentRow, Window.currentRow)
+    windowed = with_totals(
+        placed.where(~(is_cut & crowded)).join(earlier, piece, "left"),
+        F.rank().over(so_far) - 1,
+        F.sum("rating").over(so_far) - F.sum("rating").over(same_second),
     )
-    return lookup(rows, past, [*keys, "ts"], "left")
+    looked_up = lookup(placed.where(is_cut & crowded), earlier, piece, "left")
+    return windowed.union(with_totals(looked_up, F.lit(0), F.lit(0.0)))
+
+
+def _frequent(rows: DataFrame, value: Column, min_rows: int = 0) -> list[int]:
+    """The few values that each occur in a large share of the rows, and in over ``min_rows``."""
+    counts = rows.groupBy(value.alias("value")).count()
+    many = max(rows.count() / _MAX_FREQUENT, min_rows)
+    return [row.value for row in counts.where(F.col("count") > many).collect()]
