@@ -9,9 +9,10 @@ import pytest
 
 from reelrank.operators import adjustment, item_grid, neighbors, partners, similarity_search
 from reelrank.operators.item_grid import ItemGrid
+from reelrank.plans.bias import neighbor_score_requests
 from reelrank.plans.similarity import neighbor_graph_clusters
 from reelrank.storage.scratch import materialize
-from tests.helpers import assert_rows, deliver, frame, measured, rows_of
+from tests.helpers import assert_rows, deliver, frame, measured, rows_of, written_plans
 from tests.samples import as_ratings, skewed_matrix
 
 MATRIX = skewed_matrix(seed=3)
@@ -185,3 +186,10 @@ def test_dissimilar_pairs_are_never_shuffled(spark, long_histories):
     with measured(spark) as shuffled:
         assert_rows(similarity_search.pairs_above(long_histories, 0.35), expected)
     assert expected and shuffled.n_bytes < LONG_WORK / 3
+
+
+def test_requests_get_their_means_with_their_neighbours_in_one_join(spark, larger_dir):
+    with written_plans() as plans:
+        answers = neighbor_score_requests(spark, larger_dir)
+    assert "ts#" not in plans[0].partition("output=[")[2].partition("]")[0]
+    assert answers._jdf.queryExecution().executedPlan().toString().count("Join") == 1
