@@ -193,3 +193,19 @@ def test_requests_get_their_means_with_their_neighbours_in_one_join(spark, large
         answers = neighbor_score_requests(spark, larger_dir)
     assert "ts#" not in plans[0].partition("output=[")[2].partition("]")[0]
     assert answers._jdf.queryExecution().executedPlan().toString().count("Join") == 1
+
+
+def test_partners_too_far_for_a_list_stay_in_their_tiles(spark):
+    random = np.random.default_rng(2)
+    is_rated = random.random((200, 600)) < np.geomspace(0.01, 0.3, 600)
+    stars = random.integers(1, 11, (200, 600)) / 2 * is_rated
+    dots, expected = stars.T @ stars, []
+    for user, item in np.argwhere(stars).tolist():
+        others = [j for j in np.flatnonzero(stars[user]).tolist() if j != item]
+        nearest = sorted((dots[j, j] - 2 * dots[item, j], j) for j in others)[:5]
+        expected += [(user, item, rank, j) for rank, (_, j) in enumerate(nearest, 1)]
+    grid = ItemGrid.of(materialize(frame(spark, as_ratings(stars))))
+    lists = replace(grid, n_groups=8, n_shares=1).lists_in_histories(5)
+    with measured(spark) as shuffled:
+        assert_rows(lists.select("user_id", "item_id", "rank", "other_id"), expected)
+    assert shuffled.n_bytes < 18 * len(expected)
