@@ -91,7 +91,8 @@ def als_retrain_on_updates(
     if "report" in output and fresh.isEmpty():
         return output.read("report")
 
-    retrained = FactorModel.fit(after_changes(output.read("ratings"), fresh), settings)
+    merged = materialize(after_changes(output.read("ratings"), fresh).select(*PAIR, "rating"))
+    retrained = FactorModel.fit(merged, settings)
     report = materialize(
         _fit_to_fresh("previous", FactorModel.load(output), fresh).union(
             _fit_to_fresh("retrained", retrained, fresh)
