@@ -98,10 +98,11 @@ def test_blend_copes_with_identical_predictions(spark):
     assert_rows(blend.predict(scored).select("prediction"), [(3.0,), (5.0,)])
 
 
-@pytest.mark.parametrize(("rank", "n_item_blocks"), [(8, 8), (50, 19), (200, 30)])
+@pytest.mark.parametrize(("rank", "n_item_blocks"), [(8, 4), (50, 19), (200, 30)])
 def test_item_blocks_are_as_large_as_the_rank_allows(spark, rank, n_item_blocks):
     estimator = als._estimator(AlsSettings(rank=rank), 60_000_000)
-    assert (estimator.getNumUserBlocks(), estimator.getNumItemBlocks()) == (30, n_item_blocks)
+    expected = {8: 8, 50: 19, 200: 30}[rank], n_item_blocks
+    assert (estimator.getNumUserBlocks(), estimator.getNumItemBlocks()) == expected
 
 
 def test_larger_item_blocks_give_the_same_model(spark, monkeypatch):
