@@ -209,3 +209,12 @@ def test_partners_too_far_for_a_list_stay_in_their_tiles(spark):
     with measured(spark) as shuffled:
         assert_rows(lists.select("user_id", "item_id", "rank", "other_id"), expected)
     assert shuffled.n_bytes < 18 * len(expected)
+
+
+def test_clusters_store_no_times_and_list_their_members_once(spark, tmp_path):
+    deliver(tmp_path, "ratings", [(user, user // 2 + user % 2, 3.0, 0) for user in range(4)])
+    with written_plans() as plans:
+        clusters = neighbor_graph_clusters(spark, str(tmp_path))
+    assert "ts#" not in plans[0].partition("output=[")[2].partition("]")[0]
+    assert clusters._jdf.queryExecution().executedPlan().toString().count("Join") == 1
+    assert_rows(clusters, [(item, None, item, 1) for item in range(3)])
