@@ -60,6 +60,7 @@ def als_fold_in_users(
     trained = output.read("user_factors", matching=raters).select("user_id")
     trained = trained.subtract(earlier.select("user_id"))
     fresh = feed.limit(0) if batch in folded else lookup(feed, trained, "user_id", "left_anti")
+    fresh = materialize(fresh)
     newcomers = materialize(model.solve_users(earlier.union(fresh)))
     if batch not in folded:
         output.commit(
