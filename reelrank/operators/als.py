@@ -202,6 +202,7 @@ class TrainingSet:
         Fits need only the codes, so without ``keep_ids`` the ``rows`` are narrower.
         """
         entities = materialize(_code_book(ratings if counted is None else counted))
+        entities = entities.withColumn("mean", F.col("rating_sum") / F.col("n_ratings"))
         is_item = F.col("kind") == "item"
         count, total = (F.sum(F.when(is_item, F.col(name))) for name in ("n_ratings", "rating_sum"))
         n_rows, n_users, n_items, global_mean = entities.agg(
@@ -285,7 +286,7 @@ def _estimator(
 
 
 def _code_book(ratings: DataFrame) -> DataFrame:
-    """Per user and item: ``n_ratings``, ``rating_sum``, ``mean`` and ``code``."""
+    """Per user and item: ``n_ratings``, ``rating_sum`` and ``code``."""
     place = F.row_number().over(Window.partitionBy("kind", "series").orderBy("entity_id"))
     overflow = F.raise_error("Spark's ALS takes at most four billion users, and as many items")
     offset = F.when(place <= _SERIES_LENGTH, place - 1).otherwise(overflow)
@@ -293,9 +294,9 @@ def _code_book(ratings: DataFrame) -> DataFrame:
         by_entity(ratings, "rating")
         .groupBy("kind", "entity_id")
         .agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("rating_sum"))
-        .withColumn("mean", F.col("rating_sum") / F.col("n_ratings"))
         .withColumn("series", piece_of("entity_id", F.lit(_N_SERIES)).cast("long"))
         .withColumn("code", (F.col("series") * _SERIES_LENGTH + offset - 2**31).cast("int"))
+        .drop("series")
     )
 
 
