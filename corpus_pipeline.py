@@ -15,6 +15,7 @@ from reelrank.llm.language import LanguageModel
 from reelrank.llm.near_duplicates import drop_near_duplicates
 from reelrank.llm.surrogates import replace_personal_data, session_key
 from reelrank.llm.tables import read_corpus_table
+from reelrank.llm.texts import use_small_batches
 from reelrank.storage.scratch import materialize
 
 
@@ -23,6 +24,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null texts and texts without a letter go too. Without any label, only those go.
     """
+    use_small_batches(spark)
     predicted = LanguageModel.fit(docs).predict(docs.select("text", F.struct("*").alias("row")))
     return predicted.where(~F.col("rejected")).select("row.*")
 
@@ -32,6 +34,7 @@ def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Texts without words and rows without an id are copies of nothing.
     """
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -40,6 +43,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null and empty texts stay, and repeated rows are judged alike.
     """
+    use_small_batches(spark)
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
@@ -58,6 +62,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's packed ``token_ids`` and whether they decode to its text; null is empty."""
+    use_small_batches(spark)
     encoded = BytePairCodec(spark, RANKS_FILE).encode(docs, round_trip=True)
     is_lossless = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return encoded.select("doc_id", "n_tokens", "token_ids", is_lossless.alias("round_trip"))

@@ -24,7 +24,13 @@ from reelrank.llm.texts import (
     text_slices,
     with_fields,
 )
-from reelrank.llm.vocabulary import SPLIT_PATTERN, TOKEN_ID, encode_by_words, read_vocabulary
+from reelrank.llm.vocabulary import (
+    SPLIT_PATTERN,
+    TOKEN_ID,
+    PackedWords,
+    encode_by_words,
+    read_vocabulary,
+)
 
 _NO_RANK = 1 << 24
 _ENCODED = pa.struct({"token_ids": pa.binary(), "n_tokens": pa.int64()})
@@ -60,7 +66,8 @@ class BytePairCodec:
         shared, result = self._shared, _ROUND_TRIP if round_trip else _ENCODED
 
         def encode_slice(texts: pa.Array) -> pa.Array:
-            ranks, tokens, cache = shared.value
+            ranks, tokens, kept = shared.value
+            cache = kept.setdefault("words", PackedWords())
             ids = encode_by_words(texts, lambda words: _encode_words(words, ranks), cache)
             n_tokens = pc.binary_length(ids).to_numpy() // TOKEN_ID.itemsize
             decoded = [_decode(ids, tokens)] if round_trip else []

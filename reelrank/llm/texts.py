@@ -7,16 +7,29 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 SLICE_BYTES = 1 << 20
 
+# Just under two slices, since a batch ends with the row that passes its limit.
+BATCH_BYTES = 2_000_000
+
 # What a row weighs besides its text, so that a slice of empty texts is bounded too.
 ROW_BYTES = 256
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python ``BATCH_BYTES`` at a time, unless it sets a size of its own.
+
+    Both sides keep buffers as large as the largest batch. Results are lazy, so the setting stays.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, str(BATCH_BYTES))
+
+
 def whole_text(column: str = "text") -> Column:
     """A text column as valid UTF-8, in which null reads as the empty text."""
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
@@ -40,6 +53,9 @@ def map_texts(
         for texts in batches:
             for rows in text_slices(texts):
                 yield routine(texts[rows])
+        # The worker lives on, and would hold what this task has freed through all later steps.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     # Otherwise the optimizer repeats the call in every filter on its result.
     return over_slices.asNondeterministic()(whole_text(column))

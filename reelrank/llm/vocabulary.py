@@ -13,6 +13,8 @@ from reelrank.llm.texts import as_objects, offsets_of
 # Columns of token ids are binary: ``np.frombuffer(token_ids, TOKEN_ID)`` unpacks one value.
 TOKEN_ID = np.dtype("<u4")
 
+WordEncoder = Callable[[list[str]], Iterable[bytes]]
+
 MAX_VOCABULARY_BYTES = 64 << 20
 MAX_CACHED_WORDS = 600_000
 
@@ -37,8 +39,36 @@ def read_vocabulary(path: str) -> bytes:
     return file.read_bytes()
 
 
+class PackedWords:
+    """A cache of encoded words in two Arrow columns, for workers that keep it between tasks.
+
+    It takes a fraction of the memory of a dictionary, which needs two Python objects for a word.
+    """
+
+    def __init__(self) -> None:
+        self.words, self.ids = pa.array([], pa.large_string()), pa.array([], pa.binary())
+
+    def encode(self, distinct: pa.Array, encode_words: WordEncoder) -> pa.Array:
+        """The packed ids of ``distinct`` words, of which the short ones are kept for next time."""
+        # Asked this way round, Arrow builds a hash table of the few words, not of the cache.
+        asked = pc.fill_null(pc.index_in(self.words, distinct), -1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        unknown = distinct.filter(places < 0)
+        new_ids = pa.array(list(encode_words(as_objects(unknown))), pa.binary())
+        places[places < 0] = len(self.ids) + np.arange(len(new_ids))
+        encoded = pa.concat_arrays([self.ids, new_ids]).take(places)
+        is_short = pc.less_equal(pc.utf8_length(unknown), MAX_CACHED_LENGTH)
+        self.words = pa.concat_arrays([self.words, unknown.filter(is_short)])
+        self.ids = pa.concat_arrays([self.ids, new_ids.filter(is_short)])
+        if len(self.words) > MAX_CACHED_WORDS:
+            oldest = slice(MAX_CACHED_WORDS * 3 // 4)
+            self.words, self.ids = self.words[oldest], self.ids[oldest]
+        return encoded
+
+
 def encode_by_words(
-    texts: pa.Array, encode_words: Callable[[list[str]], Iterable[bytes]], cache: dict[str, bytes]
+    texts: pa.Array, encode_words: WordEncoder, cache: dict[str, bytes] | PackedWords
 ) -> pa.Array:
     """Each text's packed ids, asking ``encode_words`` only for words that ``cache`` lacks.
 
@@ -50,11 +80,20 @@ def encode_by_words(
     words = pa.LargeStringArray.from_buffers(
         len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data)
     ).dictionary_encode()
+    if isinstance(cache, dict):
+        ids = _through_dictionary(as_objects(words.dictionary), encode_words, cache)
+    else:
+        ids = cache.encode(words.dictionary, encode_words)
+    first_words = np.searchsorted(bounds, text_bounds)
+    return pc.binary_join(pa.ListArray.from_arrays(first_words, ids.take(words.indices)), b"")
+
 
-    distinct = as_objects(words.dictionary)
+def _through_dictionary(
+    distinct: list[str], encode_words: WordEncoder, cache: dict[str, bytes]
+) -> pa.Array:
     unknown = [word for word in distinct if word not in cache]
     cache.update(zip(unknown, encode_words(unknown), strict=True))
-    encoded = pa.array([cache[word] for word in distinct], pa.binary()).take(words.indices)
+    encoded = pa.array([cache[word] for word in distinct], pa.binary())
     for word in unknown:
         if len(word) > MAX_CACHED_LENGTH:
             del cache[word]
@@ -62,8 +101,7 @@ def encode_by_words(
         # Frequent words come early, so the newest entries are the cheapest to lose.
         for _ in range(len(cache) - MAX_CACHED_WORDS * 3 // 4):
             cache.popitem()
-    first_words = np.searchsorted(bounds, text_bounds)
-    return pc.binary_join(pa.ListArray.from_arrays(first_words, encoded), b"")
+    return encoded
 
 
 def _certain_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:

@@ -15,7 +15,8 @@ from hypothesis import strategies as st
 from reelrank.llm import vocabulary
 from reelrank.llm.bpe import BytePairCodec, merge_piece
 from reelrank.llm.jobs import RANKS_FILE, audit_bpe_round_trip
-from reelrank.llm.vocabulary import SPLIT_PATTERN, TOKEN_ID, encode_by_words
+from reelrank.llm.texts import use_small_batches
+from reelrank.llm.vocabulary import SPLIT_PATTERN, TOKEN_ID, PackedWords, encode_by_words
 from tests.helpers import assert_rows, frame
 from tests.llm.samples import ODD_TEXTS, SYLLABLES, TEXTS, library_encoding, prose, ranks, store
 
@@ -98,3 +99,23 @@ def test_long_lines_without_blanks_are_encoded_but_not_cached():
     encoded = encode_by_words(pa.array(texts), partial(map, str.encode), cache)
     assert encoded.to_pylist() == [text.encode() for text in texts]
     assert set(cache) == {"word", "\n"}
+
+
+@pytest.mark.parametrize("limit", [40, 10_000])
+def test_packed_words_give_the_same_ids_in_a_few_bytes_each(monkeypatch, limit):
+    monkeypatch.setattr(vocabulary, "MAX_CACHED_WORDS", limit)
+    cache = PackedWords()
+    for texts in ([""], *([prose(Random(seed), 200), "", "漢字" * 5000] for seed in (0, 1, 1, 2))):
+        encoded = encode_by_words(pa.array(texts), marked_pieces, cache)
+        assert encoded.to_pylist() == marked_pieces(texts)
+    assert 0 < len(cache.words.unique()) == len(cache.words) <= limit
+    assert cache.words.nbytes + cache.ids.nbytes < 40 * len(cache.words)
+
+
+@pytest.mark.parametrize(("own", "expected"), [(None, "2000000"), ("9000000", "9000000")])
+def test_texts_reach_python_in_small_batches_unless_a_size_is_set(spark, own, expected):
+    name, session = "spark.sql.execution.arrow.maxBytesPerBatch", spark.newSession()
+    if own:
+        session.conf.set(name, own)
+    use_small_batches(session)
+    assert session.conf.get(name) == expected
