@@ -7,6 +7,7 @@ from reelrank.operators.als import AlsSettings, FactorModel
 from reelrank.operators.metrics import error_by_split
 from reelrank.operators.splitting import HELD_OUT, TimeSplit
 from reelrank.operators.statistics import global_mean
+from reelrank.storage.scratch import materialize
 
 
 def als_holdout_error(ratings: DataFrame, settings: AlsSettings) -> DataFrame:
@@ -16,5 +17,6 @@ def als_holdout_error(ratings: DataFrame, settings: AlsSettings) -> DataFrame:
     """
     split = TimeSplit.of(ratings)
     train = split.train(ratings)
-    scored = FactorModel.fit(train, settings).predict(split.held_out(ratings))
-    return error_by_split(scored, HELD_OUT, {"mean_mse": F.lit(global_mean(train))})
+    scored = FactorModel.fit(train, settings, store=False).predict(split.held_out(ratings))
+    # With the errors stored, nothing holds on to the fit while the caller goes on.
+    return materialize(error_by_split(scored, HELD_OUT, {"mean_mse": F.lit(global_mean(train))}))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import on_scale
-from reelrank.storage.scratch import materialize
+from reelrank.storage.scratch import materialize_compact
 
 OK = "ok"
 
@@ -111,7 +111,8 @@ class LineFormat:
         is_malformed = F.col("status") != OK
         evidence = [F.when(is_malformed, F.col(name)).alias(name) for name in _EVIDENCE]
         names = [field.name for field in self.fields]
-        parsed = materialize(self.parse(lines).select(*names, *carried, *evidence, "status"))
+        columns = [*names, *carried, *evidence, "status"]
+        parsed = materialize_compact(self.parse(lines).select(columns))
         return self._sound(parsed, carried), _malformed(parsed)
 
     def _sound(self, parsed: DataFrame, carried: Sequence[str]) -> DataFrame:
